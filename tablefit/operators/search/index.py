@@ -1,0 +1,102 @@
+"""Exact search, with the index that suits the number of items."""
+
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StructType
+
+from tablefit.operators.blocks import cached_blocks
+from tablefit.operators.joins import measure
+from tablefit.operators.ranking import top_k
+from tablefit.operators.search.cells import CellIndex, fit_centres, group_rows
+from tablefit.operators.search.shard import Shard
+from tablefit.operators.search.space import Space
+from tablefit.runtime import broadcast_budget, checkpoint
+from tablefit.tasks import Batches, map_batches, to_lists
+
+
+@dataclass(frozen=True)
+class BroadcastIndex:
+    """Items that were measured to fit the broadcast budget. Queries stay where they are."""
+
+    ids: DataFrame
+    shard: Broadcast
+
+    @classmethod
+    def build(cls, items: DataFrame, space: Space) -> "BroadcastIndex":
+        shard = Shard.of(items.toArrow(), space)
+        return cls(items.select("id"), items.sparkSession.sparkContext.broadcast(shard))
+
+    def search(self, queries: DataFrame, k: int, excluded: DataFrame | None = None) -> DataFrame:
+        """Replace `features` with `matches` and `scores`."""
+        if excluded is not None:
+            # A query's list holds each indexed item at most once, so it fits the budget too.
+            banned = excluded.join(F.broadcast(self.ids.toDF("match")), "match", "semi")
+            banned = banned.groupBy("id").agg(F.collect_set("match").alias("banned"))
+            queries = queries.join(banned.hint("merge"), "id", "left")
+        shard = self.shard
+        kept = queries.drop("features", "banned").schema
+        names = kept.names
+        schema = StructType(list(kept)).add("matches", ArrayType(self.ids.schema["id"].dataType))
+        schema = schema.add("scores", ArrayType(DoubleType()))
+
+        def task(batches: Batches) -> Batches:
+            for batch in batches:
+                found = shard.value.search(batch, k)
+                counts = np.bincount(found.queries, minlength=batch.num_rows)
+                matches = to_lists(counts, shard.value.ids.take(found.items))
+                columns = [*batch.select(names).columns, matches, to_lists(counts, found.scores)]
+                yield pa.record_batch(columns, names=[*names, "matches", "scores"])
+
+        return map_batches(queries, task, schema)
+
+
+def build_index(items: DataFrame, space: Space) -> BroadcastIndex | CellIndex:
+    """Prepare `id, features` for any number of exact searches.
+
+    `search(queries, k, excluded)` replaces the `features` of queries, whose `id` is unique, with the
+    arrays `matches` and `scores`: best first, ties by lower id. `excluded` is a table of the pairs
+    `id, match` that must not come up.
+    """
+    items = checkpoint(items.select("id", "features"))
+    ids = measure(items.select("id"))
+    if ids.total_bytes + ids.rows * 8 * space.width <= broadcast_budget(items.sparkSession):
+        return BroadcastIndex.build(items, space)
+    with cached_blocks(items, space.width) as blocks:
+        centres = fit_centres(blocks.map(space.place), 4 * ids.rows // group_rows(items, space))
+    return CellIndex.build(items, space, centres)
+
+
+def nearest(
+    queries: DataFrame, items: DataFrame, space: Space, k: int, exclude_self: bool = False
+) -> DataFrame:
+    """Each query's exact best `k` items. With `exclude_self`, never the item with its own id."""
+    index = build_index(without_spare_copies(items, k + exclude_self), space)
+    return index.search(banning_self(queries) if exclude_self else queries, k)
+
+
+def banning_self(queries: DataFrame) -> DataFrame:
+    return queries.withColumn("banned", F.array("id"))
+
+
+def without_spare_copies(items: DataFrame, keep: int) -> DataFrame:
+    """Only the `keep` lowest ids of each distinct vector.
+
+    Ties go to the lower id, so later copies can't reach a list of that length, while a large group
+    of them would tie in every search near it.
+    """
+    same_vector = [F.xxhash64("features"), "features"]
+    return top_k(items.select("id", "features"), same_vector, ["id"], keep).drop("rank")
+
+
+def ranked(found: DataFrame) -> DataFrame:
+    """Search results with one row per `match`, with its `rank` from 1 and its `score`."""
+    return (
+        found.select("*", F.posexplode("matches").alias("rank", "match"))
+        .withColumns({"score": F.col("scores")[F.col("rank")], "rank": F.col("rank") + 1})
+        .drop("matches", "scores")
+    )

@@ -1,0 +1,140 @@
+"""Samples of baseline JPEG files, gray or colour, with or without chroma subsampling."""
+
+import re
+import struct
+from functools import lru_cache
+
+import numpy as np
+
+# From the JPEG and JFIF standards: markers, and the weights of Y, Cb and Cr in red, green and blue.
+START, END = b"\xff\xd8", b"\xff\xd9"
+SEQUENTIAL_FRAMES = (0xC0, 0xC1)
+HUFFMAN_TABLES, SCAN, QUANTISERS, RESTART_INTERVAL = 0xC4, 0xDA, 0xDB, 0xDD
+RESTART_MARKER = re.compile(rb"\xff[\xd0-\xd7]")
+TO_RGB = np.array([[1, 0, 1.402], [1, -0.344136, -0.714136], [1, 1.772, 0]])
+
+
+def read_raster(content: bytes) -> np.ndarray:
+    """The raster (height, width, channels). A `ValueError` carries why a file is unreadable."""
+    if not content.startswith(START):
+        raise ValueError("wrong_format")
+    if not content.endswith(END):
+        raise ValueError("cut_off")
+    try:
+        return _decode(content)
+    except NotImplementedError as error:
+        raise ValueError("unsupported") from error
+    except (ArithmeticError, LookupError, ValueError, struct.error) as error:
+        raise ValueError("corrupt") from error
+
+
+def _decode(content: bytes) -> np.ndarray:
+    segments, data = _segments(content)
+    frame = next((segments[kind] for kind in SEQUENTIAL_FRAMES if kind in segments), None)
+    scan = segments[SCAN]
+    if frame is None or frame[0] != 8 or frame[5] not in (1, 3) or scan[0] != frame[5]:
+        raise NotImplementedError
+    height, width, channels = struct.unpack_from(">HHB", frame, 1)
+    shapes = [divmod(factors, 16) for factors in frame[7::3]] if channels > 1 else [(1, 1)]
+    most_across, most_down = map(max, zip(*shapes))
+    columns, rows = -(-width // (8 * most_across)), -(-height // (8 * most_down))
+    codes, quantisers = _huffman_tables(segments[HUFFMAN_TABLES]), _quantisers(segments[QUANTISERS])
+    unit = [
+        (channel, codes[choice >> 4], codes[16 + (choice & 15)])
+        for channel, ((across, down), choice) in enumerate(zip(shapes, scan[2::2]))
+        for _ in range(across * down)
+    ]
+    units = rows * columns
+    interval = int.from_bytes(segments.get(RESTART_INTERVAL, b"")[-2:], "big") or units
+    runs = zip(range(0, units, interval), RESTART_MARKER.split(data), strict=True)
+    blocks = np.concatenate(
+        [_coefficients(run, unit, min(interval, units - done)) for done, run in runs]
+    ).reshape(units, len(unit), 64)
+
+    planes, first = [], 0
+    for (across, down), table in zip(shapes, frame[8::3]):
+        tiles = (blocks[:, first : first + across * down] * quantisers[table]).reshape(-1, 64)
+        plane = (tiles @ _waves()).reshape(rows, columns, down, across, 8, 8)
+        plane = plane.transpose(0, 2, 4, 1, 3, 5).reshape(rows * down * 8, -1)
+        planes.append(plane.repeat(most_down // down, 0).repeat(most_across // across, 1))
+        first += across * down
+    samples = np.stack(planes, axis=-1)[:height, :width].round().clip(-128, 127)
+    if channels == 3:
+        samples = (samples @ TO_RGB.T).round()
+    return (samples + 128).clip(0, 255).astype(np.uint8)
+
+
+def _segments(content: bytes) -> tuple[dict[int, bytes], bytes]:
+    """The header segments by marker, with repeated ones joined, and the coded data after them."""
+    segments, at = {}, len(START)
+    while SCAN not in segments:
+        lead, marker, length = struct.unpack_from(">BBH", content, at)
+        if lead != 0xFF:
+            raise ValueError("expected a marker")
+        if marker == 0xFF:
+            at += 1
+        else:
+            segments[marker] = segments.get(marker, b"") + content[at + 4 : at + 2 + length]
+            at += 2 + length
+    return segments, content[at : -len(END)]
+
+
+def _quantisers(body: bytes) -> dict[int, np.ndarray]:
+    tables = {}
+    while body:
+        table = np.frombuffer(body, ">u2" if body[0] >> 4 else "u1", 64, offset=1)
+        tables[body[0] & 15], body = table.astype(float), body[1 + table.nbytes :]
+    return tables
+
+
+@lru_cache(maxsize=8)
+def _huffman_tables(body: bytes) -> dict[int, list[tuple[int, int]]]:
+    """For each table, the code length and symbol at the start of any 16 bits."""
+    tables = {}
+    while body:
+        lengths = [length for length, count in enumerate(body[1:17], 1) for _ in range(count)]
+        table = tables[body[0]] = []
+        for length, symbol in zip(lengths, body[17:]):
+            table += [(length, symbol)] * (1 << (16 - length))
+        body = body[17 + len(lengths) :]
+    return tables
+
+
+def _coefficients(run: bytes, unit: list, units: int) -> np.ndarray:
+    """The quantised blocks, in zigzag order, between two restart markers."""
+    data = run.replace(b"\xff\x00", b"\xff")
+    padded = np.frombuffer(data + bytes(3), np.uint8).astype(np.int32)
+    windows = (padded[:-2] << 16 | padded[1:-1] << 8 | padded[2:]).tolist()
+    values, levels, bit, start = {}, [0, 0, 0], 0, 0
+    for _ in range(units):
+        for channel, level_codes, wave_codes in unit:
+            index, codes = 0, level_codes
+            while index < 64:
+                length, symbol = codes[windows[bit >> 3] >> (8 - (bit & 7)) & 0xFFFF]
+                bit += length
+                if index and not symbol:
+                    break
+                index, size = index + (symbol >> 4), symbol & 15
+                if index > 63:
+                    raise ValueError("a block has too many values")
+                if size:
+                    value = windows[bit >> 3] >> (24 - (bit & 7) - size) & (1 << size) - 1
+                    values[start + index] = value if value >> size - 1 else value + 1 - (1 << size)
+                    bit += size
+                index, codes = index + 1, wave_codes
+            values[start] = levels[channel] = levels[channel] + values.get(start, 0)
+            start += 64
+    if bit > 8 * len(data):
+        raise ValueError("the coded data ends early")
+    blocks = np.zeros(start)
+    blocks[list(values)] = list(values.values())
+    return blocks
+
+
+@lru_cache(maxsize=1)
+def _waves() -> np.ndarray:
+    """The 8 by 8 cosine pattern of each coefficient, in zigzag order."""
+    cosines = np.cos(np.outer(np.arange(8), 2 * np.arange(8) + 1) * np.pi / 16) / 2
+    cosines[0] /= np.sqrt(2)
+    zigzag = sorted(np.ndindex(8, 8), key=lambda at: (sum(at), at[0] if sum(at) % 2 else at[1]))
+    return np.array([np.outer(cosines[row], cosines[column]).ravel() for row, column in zigzag])
