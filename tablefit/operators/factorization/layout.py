@@ -45,17 +45,28 @@ class RatingBlock:
     routes: dict[int, np.ndarray]
 
 
+class Census(NamedTuple):
+    """What one side of the ratings looks like."""
+
+    n_ids: int = 0
+    n_pairs: int = 0
+    most_slices: int = 0
+    typical_rating: float = 0.0
+
+
 class Layout(NamedTuple):
     """Rows of `side, block, payload`, each holding a `RatingBlock`."""
 
     frame: DataFrame
     n_blocks: int
-    has_split_ids: bool
-    n_ids: dict[str, int]
+    census: dict[str, Census]
 
     def blocks(self, side: str) -> DataFrame:
         return self.frame.where(F.col("side") == side).select("block", "payload")
 
+    def has_split_ids(self, side: str) -> bool:
+        return self.census[side].most_slices > 1
+
 
 @contextmanager
 def arrange(observations: DataFrame, block_pairs: int = MAX_BLOCK_PAIRS) -> Iterator[Layout]:
@@ -67,21 +78,22 @@ def arrange(observations: DataFrame, block_pairs: int = MAX_BLOCK_PAIRS) -> Iter
             F.count("*").alias("count"), F.sum("rating").alias("total")
         )
     )
-    slices = (
-        _by_side(pairs, lambda side, other: [F.col(f"{side}_id").alias("id")])
+    ids = (
+        _by_side(pairs, lambda side, other: [F.col(f"{side}_id").alias("id"), "count", "total"])
         .groupBy("side", "id")
-        .agg(F.count("*").alias("pairs"))
+        .agg(F.count("*").alias("pairs"), F.expr("sum(abs(total) / count) AS stars"))
         .withColumn("slices", F.ceil(F.col("pairs") / max(1, block_pairs // 4)))
     )
-    census = slices.groupBy("side").agg(F.count("*"), F.sum("pairs"), F.max("slices")).collect()
-    n_blocks = _block_count(census[0][2] if census else 0, block_pairs, core_count(spark))
-    split_sides = {side for side, _, _, most_slices in census if most_slices > 1}
+    counted = ids.groupBy("side").agg(
+        F.count("*"), F.sum("pairs"), F.max("slices"), F.round(F.sum("stars") / F.sum("pairs"), 1)
+    )
+    census = dict.fromkeys(SIDES, Census()) | {row.side: Census(*row[1:]) for row in counted.collect()}
+    n_blocks = _block_count(census["user"].n_pairs, block_pairs, core_count(spark))
 
     for side, other in (SIDES, SIDES[::-1]):
-        if side in split_sides:
-            busy = slices.where((F.col("side") == side) & (F.col("slices") > 1))
-            busy = busy.select(F.col("id").alias(f"{side}_id"), "slices")
-            pairs = lookup(pairs, busy, f"{side}_id")
+        if census[side].most_slices > 1:
+            busy = ids.where((F.col("side") == side) & (F.col("slices") > 1))
+            pairs = lookup(pairs, busy.selectExpr(f"id AS {side}_id", "slices"), f"{side}_id")
         else:
             pairs = pairs.withColumn("slices", F.lit(None).cast("bigint"))
         piece = F.pmod(F.xxhash64(f"{other}_id"), F.coalesce("slices", F.lit(1)))
@@ -89,19 +101,18 @@ def arrange(observations: DataFrame, block_pairs: int = MAX_BLOCK_PAIRS) -> Iter
         placed = {f"{side}_block": block, f"{side}_split": F.col("slices").isNotNull()}
         pairs = pairs.withColumns(placed).drop("slices")
 
-    edges = _by_side(pairs, _edge)
     # Each group gets a task of its own, which hashing the keys would not ensure.
-    slot = 2 * F.col("block") + (F.col("side") == SIDES[0]).cast("int")
+    slot = 2 * F.col("block") + (F.col("side") == SIDES[1]).cast("int")
     packed = (
-        edges.withColumn("slot", slot)
+        _by_side(pairs, _edge)
+        .withColumn("slot", slot)
         .drop("side", "block")
         .repartitionById(2 * n_blocks, "slot")
         .groupBy("slot")
         .applyInArrow(_pack_block, "side string, block int, payload binary")
     )
-    n_ids = dict.fromkeys(SIDES, 0) | {side: count for side, count, _, _ in census}
     with cached(packed):
-        yield Layout(packed, n_blocks, bool(split_sides), n_ids)
+        yield Layout(packed, n_blocks, census)
 
 
 def _block_count(pairs: int, block_pairs: int, cores: int) -> int:
@@ -133,7 +144,7 @@ def _edge(side: str, other: str) -> list[Column]:
 
 
 def _pack_block(edges: pa.Table) -> pa.Table:
-    block, is_user = divmod(edges["slot"][0].as_py(), 2)
+    block, side = divmod(edges["slot"][0].as_py(), 2)
     order = np.lexsort([edges[name].to_numpy() for name in ("partner", "id", "split")])
     column = {name: edges[name].to_numpy()[order] for name in edges.column_names}
     is_first = np.concatenate([[True], column["id"][1:] != column["id"][:-1]])
@@ -153,7 +164,5 @@ def _pack_block(edges: pa.Table) -> pa.Table:
         totals=column["total"],
         routes=dict(zip(targets.tolist(), np.split(wanted.astype(np.int32), firsts[1:]))),
     )
-    side = SIDES[0] if is_user else SIDES[1]
-    return pa.table(
-        {"side": [side], "block": pa.array([block], pa.int32()), "payload": pack([rating_block])}
-    )
+    number = pa.array([block], pa.int32())
+    return pa.table({"side": [SIDES[side]], "block": number, "payload": pack([rating_block])})

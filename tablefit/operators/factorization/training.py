@@ -29,8 +29,8 @@ from tablefit.operators.hashing import uniform_rows
 from tablefit.runtime import checkpoint, concurrently
 from tablefit.tasks import Batches, map_batches, pack, to_arrow, unpack
 
-# A lost executor costs at most this many half-steps.
-CHECKPOINT_EVERY = 6
+# A lost executor costs about this many half-steps at most.
+CHECKPOINT_EVERY = 8
 # With more blocks than this, sums over a whole side go through hubs, not from all to all.
 MAX_DIRECT_BLOCKS = 128
 
@@ -87,10 +87,11 @@ class HalfStep(NamedTuple):
     number: int
     settings: FactorSettings
     n_blocks: int
+    typical_rating: float
 
     @property
     def side(self) -> str:
-        return SIDES[(self.number + 1) % 2]
+        return SIDES[self.number % 2]
 
     @property
     def steps_left(self) -> int:
@@ -155,8 +156,7 @@ class HalfStep(NamedTuple):
         """Vectors are solved in double precision but kept in single, which halves the shuffle."""
         if self.number:
             return np.asarray(solver(), np.float32)
-        drawn = uniform_rows(ids, self.settings.rank, self.settings.seed)
-        return np.asarray(drawn / np.linalg.norm(drawn, axis=1, keepdims=True), np.float32)
+        return starting_vectors(ids, self.settings, self.typical_rating).astype(np.float32)
 
     def _solve_split(self, shares: list[Share]) -> Solved:
         by_id = defaultdict(list)
@@ -170,6 +170,17 @@ class HalfStep(NamedTuple):
         return Solved(self.side, self._hub(ids[0]), ids, support, values, everywhere)
 
 
+def starting_vectors(ids: np.ndarray, settings: FactorSettings, typical_rating: float) -> np.ndarray:
+    """Random vectors that depend only on the id and the seed, so that reruns agree.
+
+    They are positive and as long as the final ones will be. Otherwise the first iterations go into
+    finding the mean rating and evening out the lengths of the two sides.
+    """
+    length = 1.0 if settings.implicit else math.sqrt(typical_rating or 1.0)
+    drawn = uniform_rows(ids, settings.rank, settings.seed)
+    return length * drawn / np.linalg.norm(drawn, axis=1, keepdims=True)
+
+
 def fit_factors(
     observations: DataFrame,
     settings: FactorSettings = FactorSettings(),
@@ -191,19 +202,20 @@ def fit_factor_models(
 
 
 def _alternate(layout: Layout, settings: FactorSettings) -> FactorModel:
-    needs_hubs = layout.has_split_ids or (settings.implicit and layout.n_blocks > MAX_DIRECT_BLOCKS)
+    sums_at_hubs = settings.implicit and layout.n_blocks > MAX_DIRECT_BLOCKS
     ratings = {side: layout.blocks(side) for side in SIDES}
     parcels = None
     for number in range(2 * settings.iterations + 1):
-        step = HalfStep(number, settings, layout.n_blocks)
+        step = HalfStep(number, settings, layout.n_blocks, layout.census["user"].typical_rating)
+        needs_hubs = sums_at_hubs or layout.has_split_ids(step.side)
         # The packed ratings ride along with the vectors, which are many times their size.
         parcels = parcels.union(ratings[step.side]) if number else ratings[step.side]
         for stage in [step.solve, step.deliver] if needs_hubs else [step.solve_and_deliver]:
             parcels = _run_stage(parcels.repartitionById(layout.n_blocks, "block"), stage)
-        if number and step.steps_left > 2 and number % CHECKPOINT_EVERY == 0:
+        if step.steps_left > 3 and (number + 1) % CHECKPOINT_EVERY == 0:
             parcels = checkpoint(parcels)
     factors = checkpoint(map_batches(parcels, _factor_rows, FACTOR_SCHEMA))
-    return FactorModel(factors, settings.rank, layout.n_ids)
+    return FactorModel(factors, settings.rank, {side: layout.census[side].n_ids for side in SIDES})
 
 
 def _run_stage(parcels: DataFrame, stage: Stage) -> DataFrame:
