@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 # What counts as padding, as an integer and as a number in input files.
 PADDING = "".join(map(chr, range(0x21)))
 INTEGER = r"[+-]?[0-9]{1,18}"
-NUMBER = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 
 
 def trimmed(text: Column) -> Column:

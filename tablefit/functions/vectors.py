@@ -18,6 +18,16 @@ def dot(left: Column, right: Column) -> Column:
     return F.aggregate(F.zip_with(left, right, lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
 
 
+def unrolled_dot(left: str, right: str, width: int) -> Column:
+    """`dot` of two named columns with at least `width` values, several times faster on many rows.
+
+    The first `width` products are spelled out so that they are compiled. Leaving the rest to `dot`
+    also keeps the sum out of the stage's single generated method, which would be too long to JIT.
+    """
+    head = F.expr(" + ".join(["0D", *(f"{left}[{at}] * {right}[{at}]" for at in range(width))]))
+    return head + dot(*(F.slice(name, width + 1, F.size(name)) for name in (left, right)))
+
+
 def squared_norm(vector: Column) -> Column:
     return F.aggregate(vector, F.lit(0.0), lambda total, value: total + value * value)
 
@@ -38,15 +48,6 @@ def is_nonzero(vector: Column) -> Column:
     return (F.array_min(vector) != 0) | (F.array_max(vector) != 0)
 
 
-def count_missing(vector: Column) -> Column:
-    return F.size(F.filter(vector, lambda value: value.isNull()))
-
-
-def fill_missing(vector: Column, fill: float = 0.0) -> Column:
-    """`vector` with `fill` in place of its nulls."""
-    return F.transform(vector, lambda value: F.coalesce(value, F.lit(fill)))
-
-
 def count_negative(vector: Column) -> Column:
     return F.size(F.filter(vector, lambda value: value < 0))
 

@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructType
 
 from tablefit.runtime import cached, core_count
 from tablefit.tasks import Batches, cut, map_batches, pack, to_matrix, unpack
@@ -24,9 +25,13 @@ Summary = TypeVar("Summary")
 Transform = Callable[[np.ndarray], np.ndarray]
 
 TASKS_PER_CORE = 4
+# Starting a task costs more than passing over fewer cached values than this.
+MIN_TASK_VALUES = 2**18
 # No task, and no collect, has to merge more partial summaries than this.
 FAN_IN = 64
 
+_SUMMARIES = StructType().add("payload", BinaryType())
+
 
 class Block(NamedTuple):
     """Some rows of a table. `labels` is None unless the table was read with a label."""
@@ -42,6 +47,7 @@ class VectorBlocks:
     frame: DataFrame
     read: Callable[[Batches], Iterator[Block]]
     no_rows: Block
+    max_tasks: int
     transforms: tuple[Transform, ...] = ()
 
     @classmethod
@@ -54,7 +60,8 @@ class VectorBlocks:
                 yield Block(to_matrix(batch["features"], width), labels)
 
         no_rows = Block(np.empty((0, width)), np.empty(0, int) if label else None)
-        return cls(table.select("features", *([label] if label else [])), read, no_rows)
+        frame = table.select("features", *([label] if label else []))
+        return cls(frame, read, no_rows, TASKS_PER_CORE * core_count(table.sparkSession))
 
     @property
     def width(self) -> int:
@@ -82,28 +89,30 @@ class VectorBlocks:
         def merge(batches: Batches) -> Batches:
             return _combined(unpack(batches), combine)
 
-        tasks = TASKS_PER_CORE * core_count(self.frame.sparkSession)
-        partials = map_batches(self.frame.coalesce(tasks), scan, "payload binary")
+        tasks = self.max_tasks
+        partials = map_batches(self.frame.coalesce(tasks), scan, _SUMMARIES)
         while tasks > FAN_IN:
             tasks = math.ceil(tasks / FAN_IN)
             dealt = partials.withColumn("task", F.spark_partition_id())
-            partials = map_batches(dealt.repartitionById(tasks, "task"), merge, "payload binary")
+            partials = map_batches(dealt.repartitionById(tasks, "task"), merge, _SUMMARIES)
         summaries = list(unpack(partials.toArrow().to_batches()))
         return reduce(combine, summaries or [summarise(_transformed(self.no_rows, transforms))])
 
 
 @contextmanager
 def cached_blocks(table: DataFrame, width: int, label: str | None = None) -> Iterator[VectorBlocks]:
-    """Blocks that are computed in the first pass and stay cached inside the `with` block."""
+    """Blocks that are computed once and stay cached inside the `with` block."""
     rows = VectorBlocks.of(table, width, label)
     read = rows.read
 
     def task(batches: Batches) -> Batches:
         for block in read(batches):
-            yield pa.record_batch({"payload": pack([block])})
+            yield pa.record_batch({"values": [block.vectors.size], "payload": pack([block])})
 
-    with cached(map_batches(rows.frame, task, "payload binary")) as packed:
-        yield replace(rows, frame=packed, read=unpack)
+    with cached(map_batches(rows.frame, task, "values bigint, payload binary")) as packed:
+        (values,) = packed.agg(F.sum("values")).collect()[0]
+        tasks = min(rows.max_tasks, 1 + (values or 0) // MIN_TASK_VALUES)
+        yield replace(rows, frame=packed, read=unpack, max_tasks=tasks)
 
 
 def add_each(left: list, right: list) -> list:

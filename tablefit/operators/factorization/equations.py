@@ -12,7 +12,7 @@ from typing import NamedTuple
 import numpy as np
 
 # Equations are solved in stacks that gather about this many partner vectors.
-STACK_ROWS = 4096
+STACK_ROWS = 2048
 
 
 @dataclass(frozen=True)
@@ -94,18 +94,21 @@ def solve_each(
     if shared is not None:
         spectrum, axes = np.linalg.eigh(shared)
         vectors = vectors @ axes
-    scale = np.sqrt(terms.weight)
-    target = np.divide(terms.pull, scale, out=np.zeros(len(scale)), where=scale > 0)
-    solutions = np.empty((len(bounds) - 1, rank))
+    ridges = _positive_ridge(np.add.reduceat(terms.ridge[: bounds[-1]], bounds[:-1]))
+    solutions = np.empty((len(ridges), rank))
     for members, pairs, real in _stacks(bounds):
-        rows = vectors[partners[pairs]] * (scale[pairs] * real)[:, :, None]
-        goals = (target[pairs] * real)[:, :, None]
-        diagonal = spectrum.clip(0) + _positive_ridge((terms.ridge[pairs] * real).sum(1))[:, None]
+        real &= terms.weight[pairs] > 0
+        weight, pull = np.where(real, terms.weight[pairs], 1.0), terms.pull[pairs] * real
+        rows = vectors.take(partners[pairs], axis=0).astype(float, copy=False)
+        rows[~real] = 0
+        ridge = ridges[members, None]
+        diagonal = spectrum.clip(0) + ridge
         if pairs.shape[1] < rank:
-            back = (rows / diagonal[:, None, :]).mT
-            solved = back @ _solve_damped(rows @ back, 1.0, goals)
+            back = (rows if shared is None else rows * (ridge / diagonal)[:, None, :]).mT
+            solved = back @ _solve_damped(rows @ back, ridge / weight, (pull / weight)[:, :, None])
         else:
-            solved = _solve_damped(rows.mT @ rows, diagonal, rows.mT @ goals)
+            matrices = rows.mT @ (rows * weight[:, :, None])
+            solved = _solve_damped(matrices, diagonal, rows.mT @ pull[:, :, None])
         solutions[members] = solved[:, :, 0]
     return solutions if shared is None else solutions @ axes.T
 

@@ -12,18 +12,19 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablefit.operators.joins import lookup
 from tablefit.runtime import cached, checkpoint, core_count
-from tablefit.tasks import pack, ship_package
+from tablefit.tasks import Batches, map_batches, pack
 
 SIDES = ("user", "movie")
 
 # Bounds on the mean number of pairs in a block. An id may fill a quarter of the largest block.
 MAX_BLOCK_PAIRS = 1_000_000
-MIN_BLOCK_PAIRS = 20_000
+MIN_BLOCK_PAIRS = 75_000
 
 
 @dataclass(frozen=True)
@@ -49,8 +50,8 @@ class Census(NamedTuple):
     """What one side of the ratings looks like."""
 
     n_ids: int = 0
-    n_pairs: int = 0
-    most_slices: int = 0
+    n_ratings: int = 0
+    busiest: int = 0
     typical_rating: float = 0.0
 
 
@@ -60,59 +61,55 @@ class Layout(NamedTuple):
     frame: DataFrame
     n_blocks: int
     census: dict[str, Census]
+    split_sides: set[str]
 
     def blocks(self, side: str) -> DataFrame:
         return self.frame.where(F.col("side") == side).select("block", "payload")
 
-    def has_split_ids(self, side: str) -> bool:
-        return self.census[side].most_slices > 1
-
 
 @contextmanager
 def arrange(observations: DataFrame, block_pairs: int = MAX_BLOCK_PAIRS) -> Iterator[Layout]:
     """Sum the repeats of each pair and keep the pairs cached in blocks."""
-    spark = observations.sparkSession
-    ship_package(spark)
-    pairs = checkpoint(
-        observations.groupBy("user_id", "movie_id").agg(
-            F.count("*").alias("count"), F.sum("rating").alias("total")
-        )
-    )
     ids = (
-        _by_side(pairs, lambda side, other: [F.col(f"{side}_id").alias("id"), "count", "total"])
+        observations.selectExpr("stack(2, 0, user_id, 1, movie_id) AS (side, id)", "rating")
         .groupBy("side", "id")
-        .agg(F.count("*").alias("pairs"), F.expr("sum(abs(total) / count) AS stars"))
-        .withColumn("slices", F.ceil(F.col("pairs") / max(1, block_pairs // 4)))
+        .agg(F.count("*").alias("n"), F.sum(F.abs("rating")).alias("stars"))
     )
-    counted = ids.groupBy("side").agg(
-        F.count("*"), F.sum("pairs"), F.max("slices"), F.round(F.sum("stars") / F.sum("pairs"), 1)
+    census = _census(ids)
+    cores = core_count(observations.sparkSession)
+    n_blocks = _block_count(census["user"].n_ratings, block_pairs, cores)
+
+    pairs = observations.groupBy("user_id", "movie_id").agg(
+        F.count("*").alias("count"), F.sum("rating").alias("total")
     )
-    census = dict.fromkeys(SIDES, Census()) | {row.side: Census(*row[1:]) for row in counted.collect()}
-    n_blocks = _block_count(census["user"].n_pairs, block_pairs, core_count(spark))
-
-    for side, other in (SIDES, SIDES[::-1]):
-        if census[side].most_slices > 1:
-            busy = ids.where((F.col("side") == side) & (F.col("slices") > 1))
-            pairs = lookup(pairs, busy.selectExpr(f"id AS {side}_id", "slices"), f"{side}_id")
-        else:
-            pairs = pairs.withColumn("slices", F.lit(None).cast("bigint"))
-        piece = F.pmod(F.xxhash64(f"{other}_id"), F.coalesce("slices", F.lit(1)))
+    slice_pairs, split_sides = max(1, block_pairs // 4), set()
+    for number, (side, other) in enumerate((SIDES, SIDES[::-1])):
+        # However many ratings an id has, it has at most one pair per id of the other side.
+        most_pairs = min(census[side].busiest, census[other].n_ids)
+        slices = F.lit(1)
+        if most_pairs > slice_pairs:
+            split_sides.add(side)
+            busy = ids.where((ids.side == number) & (ids.n > slice_pairs))
+            pairs = lookup(pairs, busy.selectExpr(f"id AS {side}_id", "n"), f"{side}_id")
+            slices = F.ceil(F.least(F.coalesce("n", F.lit(1)), F.lit(most_pairs)) / slice_pairs)
+        piece = F.pmod(F.xxhash64(f"{other}_id"), slices)
         block = F.pmod(F.xxhash64(f"{side}_id", piece), n_blocks).cast("int")
-        placed = {f"{side}_block": block, f"{side}_split": F.col("slices").isNotNull()}
-        pairs = pairs.withColumns(placed).drop("slices")
-
-    # Each group gets a task of its own, which hashing the keys would not ensure.
-    slot = 2 * F.col("block") + (F.col("side") == SIDES[1]).cast("int")
-    packed = (
-        _by_side(pairs, _edge)
-        .withColumn("slot", slot)
-        .drop("side", "block")
-        .repartitionById(2 * n_blocks, "slot")
-        .groupBy("slot")
-        .applyInArrow(_pack_block, "side string, block int, payload binary")
+        pairs = pairs.withColumns({f"{side}_block": block, f"{side}_split": slices > 1}).drop("n")
+
+    edges = pairs.select(F.inline(F.array(_edge(*SIDES), _edge(*SIDES[::-1]))))
+    # Each block gets a task of its own, which hashing the block numbers would not ensure.
+    packed = map_batches(
+        edges.repartitionById(n_blocks, "block"), _pack, "side string, block int, payload binary"
     )
-    with cached(packed):
-        yield Layout(packed, n_blocks, census)
+    with cached(checkpoint(packed)) as frame:
+        frame.count()
+        yield Layout(frame, n_blocks, census, split_sides)
+
+
+def _census(ids: DataFrame) -> dict[str, Census]:
+    typical_rating = F.round(F.sum("stars") / F.sum("n"), 1)
+    rows = ids.groupBy("side").agg(F.count("*"), F.sum("n"), F.max("n"), typical_rating).collect()
+    return dict.fromkeys(SIDES, Census()) | {SIDES[row.side]: Census(*row[1:]) for row in rows}
 
 
 def _block_count(pairs: int, block_pairs: int, cores: int) -> int:
@@ -122,47 +119,52 @@ def _block_count(pairs: int, block_pairs: int, cores: int) -> int:
     return max(1, needed, worthwhile)
 
 
-def _by_side(pairs: DataFrame, columns) -> DataFrame:
-    """Each pair twice, as seen from its user and from its movie."""
-    views = [
-        F.struct(F.lit(side).alias("side"), *columns(side, other))
-        for side, other in (SIDES, SIDES[::-1])
-    ]
-    return pairs.select(F.inline(F.array(*views)))
-
-
-def _edge(side: str, other: str) -> list[Column]:
-    return [
+def _edge(side: str, other: str) -> Column:
+    """A pair as one of its sides sees it."""
+    return F.struct(
+        F.lit(SIDES.index(side)).alias("side"),
         F.col(f"{side}_block").alias("block"),
         F.col(f"{side}_id").alias("id"),
         F.col(f"{side}_split").alias("split"),
         F.col(f"{other}_id").alias("partner"),
         F.col(f"{other}_block").alias("partner_block"),
-        F.col("count"),
-        F.col("total"),
-    ]
+        "count",
+        "total",
+    )
 
 
-def _pack_block(edges: pa.Table) -> pa.Table:
-    block, side = divmod(edges["slot"][0].as_py(), 2)
-    order = np.lexsort([edges[name].to_numpy() for name in ("partner", "id", "split")])
-    column = {name: edges[name].to_numpy()[order] for name in edges.column_names}
-    is_first = np.concatenate([[True], column["id"][1:] != column["id"][:-1]])
-    starts, owner, whole = np.flatnonzero(is_first), is_first.cumsum() - 1, ~column["split"]
-    partner_ids, partners = np.unique(column["partner"], return_inverse=True)
+def _pack(batches: Batches) -> Batches:
+    received = list(batches)
+    for number, side in enumerate(SIDES if received else ()):
+        edges = pa.Table.from_batches(received)
+        edges = edges.filter(pc.equal(edges["side"], number))
+        if edges.num_rows:
+            block = _rating_block({name: edges[name].to_numpy() for name in edges.column_names})
+            address = pa.array([block.number], pa.int32())
+            yield pa.record_batch({"side": [side], "block": address, "payload": pack([block])})
+
+
+def _rating_block(edges: dict[str, np.ndarray]) -> RatingBlock:
+    whole = ~edges["split"]
+    (whole_ids, whole_owners), (split_ids, split_owners) = (
+        np.unique(edges["id"][chosen], return_inverse=True) for chosen in (whole, ~whole)
+    )
+    owners = np.empty(len(whole), np.int64)
+    owners[whole], owners[~whole] = whole_owners, len(whole_ids) + split_owners
+    partner_ids, partners = np.unique(edges["partner"], return_inverse=True)
+    order = np.argsort(owners << 32 | partners)
 
-    wanted = np.unique(column["partner_block"][whole].astype(np.int64) << 32 | owner[whole])
+    wanted = np.sort(edges["partner_block"][whole].astype(np.int64) << 32 | whole_owners)
+    wanted = wanted[np.diff(wanted, prepend=-1) > 0]
     targets, firsts = np.unique(wanted >> 32, return_index=True)
-    rating_block = RatingBlock(
-        number=block,
-        ids=column["id"][starts],
-        n_whole=int(whole[starts].sum()),
-        bounds=np.append(starts, len(order)),
+    return RatingBlock(
+        number=int(edges["block"][0]),
+        ids=np.concatenate([whole_ids, split_ids]),
+        n_whole=len(whole_ids),
+        bounds=np.append(0, np.bincount(owners).cumsum()),
         partner_ids=partner_ids,
-        partners=partners.astype(np.int32),
-        counts=column["count"],
-        totals=column["total"],
+        partners=partners[order].astype(np.int32),
+        counts=edges["count"][order],
+        totals=edges["total"][order],
         routes=dict(zip(targets.tolist(), np.split(wanted.astype(np.int32), firsts[1:]))),
     )
-    number = pa.array([block], pa.int32())
-    return pa.table({"side": [SIDES[side]], "block": number, "payload": pack([rating_block])})

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablefit.functions.vectors import dot
+from tablefit.functions.vectors import unrolled_dot
 from tablefit.operators.joins import TableSize, lookup
 
 # `support` counts an id's ratings, or for implicit feedback its distinct partners.
@@ -42,11 +42,10 @@ class FactorModel:
             vectors = self.vectors(side).toDF(f"{side}_id", f"{side}_vector")
             size = TableSize(self.n_ids[side], self.n_ids[side] * row_bytes, row_bytes)
             pairs = lookup(pairs, vectors, f"{side}_id", size=size)
-        user, movie = F.col("user_vector"), F.col("movie_vector")
         return pairs.withColumns(
             {
-                "known_user": user.isNotNull(),
-                "known_movie": movie.isNotNull(),
-                "prediction": dot(user, movie),
+                "known_user": F.isnotnull("user_vector"),
+                "known_movie": F.isnotnull("movie_vector"),
+                "prediction": unrolled_dot("user_vector", "movie_vector", self.rank),
             }
         ).drop("user_vector", "movie_vector")

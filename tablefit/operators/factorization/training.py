@@ -15,6 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import BinaryType, IntegerType, StructType
 
 from tablefit.operators.factorization.equations import Equation, FactorSettings, Terms, solve_each
 from tablefit.operators.factorization.layout import (
@@ -34,6 +35,8 @@ CHECKPOINT_EVERY = 8
 # With more blocks than this, sums over a whole side go through hubs, not from all to all.
 MAX_DIRECT_BLOCKS = 128
 
+_PARCELS = StructType().add("block", IntegerType()).add("payload", BinaryType())
+
 
 class Solved(NamedTuple):
     """New vectors, with the positions of those that each opposite block needs."""
@@ -207,7 +210,7 @@ def _alternate(layout: Layout, settings: FactorSettings) -> FactorModel:
     parcels = None
     for number in range(2 * settings.iterations + 1):
         step = HalfStep(number, settings, layout.n_blocks, layout.census["user"].typical_rating)
-        needs_hubs = sums_at_hubs or layout.has_split_ids(step.side)
+        needs_hubs = sums_at_hubs or step.side in layout.split_sides
         # The packed ratings ride along with the vectors, which are many times their size.
         parcels = parcels.union(ratings[step.side]) if number else ratings[step.side]
         for stage in [step.solve, step.deliver] if needs_hubs else [step.solve_and_deliver]:
@@ -225,7 +228,7 @@ def _run_stage(parcels: DataFrame, stage: Stage) -> DataFrame:
             blocks, messages = zip(*some)
             yield pa.record_batch({"block": pa.array(blocks, pa.int32()), "payload": pack(messages)})
 
-    return map_batches(parcels, task, "block int, payload binary")
+    return map_batches(parcels, task, _PARCELS)
 
 
 def _by_kind(messages: Iterable) -> dict[type, list]:

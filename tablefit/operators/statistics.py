@@ -35,17 +35,17 @@ def summarise_columns(vectors: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def profile_missing(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """How filling the nulls of `values` with 0, and clipping at 0, changes each feature."""
-    value = F.col("value")
+    """How each feature is changed by filling its `missing` values, and by clipping it at 0."""
+    value, missing = F.col("value"), F.col("missing")[F.col("feature")]
     return (
-        rows.select(*by, F.posexplode("values").alias("feature", "value"))
+        rows.select(*by, "missing", F.posexplode("features").alias("feature", "value"))
         .groupBy(*by, "feature")
         .agg(
             F.count("*").alias("n"),
-            F.count_if(value.isNull()).alias("n_missing"),
+            F.count_if(missing).alias("n_missing"),
             F.count_if(value < 0).alias("n_negative"),
-            F.avg(value).alias("mean_observed"),
-            F.avg(F.coalesce(value, F.lit(0.0))).alias("mean_filled"),
+            F.avg(F.when(~missing, value)).alias("mean_observed"),
+            F.avg(value).alias("mean_filled"),
             F.avg(F.greatest(value, F.lit(0.0))).alias("mean_clipped"),
         )
     )

@@ -23,7 +23,7 @@ def column_summary(spark: SparkSession, source: Source) -> DataFrame:
 
 def missing_value_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Show, per label and feature, how much filling gaps and clipping negatives changes."""
-    parsed = pages.parse_page_values(pages.page_lines(spark, source))
+    parsed = pages.parse_pages(pages.page_lines(spark, source), mark_missing=True)
     return profile_missing(accepted(parsed), ["label"])
 
 

@@ -5,7 +5,6 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablefit.functions.vectors import count_missing, fill_missing
 from tablefit.operators.ratings import latest_ratings, merge_latest
 from tablefit.runtime import cached, checkpoint, concurrently
 from tablefit.sources import movies, pages, ratings
@@ -15,8 +14,8 @@ from tablefit.sources.records import BLANK, OK, MalformedInputError, accepted, r
 from tablefit.sources.tables import AppendTable, UpsertTable
 
 PARSERS = {
-    "page_lines": pages.parse_page_values,
-    "page_feed": partial(pages.parse_page_values, unlabelled=True),
+    "page_lines": pages.parse_pages,
+    "page_feed": partial(pages.parse_pages, unlabelled=True),
     "rating_lines": ratings.parse_ratings,
     "movie_lines": movies.parse_movies,
     "genre_lines": movies.parse_genres,
@@ -28,11 +27,9 @@ def load_page_examples(spark: SparkSession, source: Source, output: str | None =
 
     Writes `examples` and `quarantine/page_lines`.
     """
-    values = F.col("values")
-    parsed = pages.parse_page_values(pages.page_lines(spark, source)).withColumns(
-        {"features": fill_missing(values), "n_missing": count_missing(values)}
-    )
-    return _load(parsed.drop("values"), "page_lines", "examples", Output(spark, output))
+    parsed = pages.parse_pages(pages.page_lines(spark, source), mark_missing=True)
+    counted = parsed.withColumn("n_missing", F.size(F.array_remove("missing", False)))
+    return _load(counted.drop("missing"), "page_lines", "examples", Output(spark, output))
 
 
 def load_rating_lines(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:

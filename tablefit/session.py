@@ -4,6 +4,12 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# Recording the call site of every column expression makes building a plan several times slower.
+STARTUP_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 # Streams remember every id they have seen, which outgrows the heap, so state lives in RocksDB.
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -16,7 +22,7 @@ SQL_DEFAULTS = {
 
 def start_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. `settings` and `spark-submit` options win over `SQL_DEFAULTS`."""
-    options = {"spark.ui.enabled": "false", **(settings or {})}
+    options = {**STARTUP_DEFAULTS, **(settings or {})}
     spark = SparkSession.builder.appName(name).config(map=options).getOrCreate()
     chosen = spark.sparkContext.getConf()
     for key, value in SQL_DEFAULTS.items():

@@ -7,8 +7,8 @@ number, body, category, the numeric features and last the label. `?` marks a mis
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablefit.functions.text import as_number, strip_quotes, trimmed
-from tablefit.functions.vectors import all_finite, fill_missing
+from tablefit.functions.text import NUMBER, matches, strip_quotes, trimmed
+from tablefit.functions.vectors import all_finite
 from tablefit.runtime import spread
 from tablefit.sources.inputs import Source, read_input
 from tablefit.sources.records import accepted, if_ok, with_pinned, with_status
@@ -18,43 +18,46 @@ CATEGORY_FIELD = 3
 FIRST_FEATURE_FIELD = 4
 PAGE_FEATURES = 20
 MISSING = "?"
-LABELS = ("0", "1")
+LABELS = "01"
 
 
-def parse_page_values(
-    lines: DataFrame, unlabelled: bool = False, width: int = PAGE_FEATURES
+def parse_pages(
+    lines: DataFrame,
+    *,
+    unlabelled: bool = False,
+    mark_missing: bool = False,
+    width: int = PAGE_FEATURES,
+    fill: float = 0.0,
 ) -> DataFrame:
-    """Add `status, category, label, values` to lines. A missing value is null in `values`.
+    """Add `status, category, label, features` to lines. A missing feature becomes `fill`.
 
-    With `unlabelled`, a missing label is allowed and becomes null.
+    With `unlabelled`, a missing label is allowed and becomes null. With `mark_missing`, the array
+    `missing` tells which features were filled.
     """
-    fields, values = F.col("fields"), F.col("values")
-    label_field = FIRST_FEATURE_FIELD + width
-    label = F.get(fields, label_field)
-    numbers = F.transform(
-        F.slice(fields, FIRST_FEATURE_FIELD + 1, width),
-        lambda text: F.when(text != MISSING, as_number(text)),
-    )
-    split = with_pinned(lines, "fields", F.split(strip_quotes(trimmed(F.col("line"))), "\t"))
+    fields, tail, numbers = F.col("fields"), F.col("tail"), F.col("numbers")
+    # The features and label stay one text, which is checked and cast whole, not value by value.
+    leading = F.split(trimmed(F.col("line")), "\t", FIRST_FEATURE_FIELD + 1)
+    filled = F.replace(tail, F.lit(MISSING), F.lit(str(fill)))
+    split = with_pinned(lines, "fields", leading)
+    split = with_pinned(split, "tail", strip_quotes(F.get(fields, FIRST_FEATURE_FIELD)))
+    split = with_pinned(split, "numbers", F.split(filled, "\t").try_cast("array<double>"))
+
+    labels = LABELS + MISSING if unlabelled else LABELS
+    layout = rf"(?:(?:[{MISSING}]|{NUMBER})\t)*+[{labels}]"
     checked = with_status(
-        with_pinned(split, "values", numbers),
-        has_fields=F.size(fields) == label_field + 1,
-        has_values=all_finite(values) & label.isin(*LABELS, *([MISSING] if unlabelled else [])),
+        split,
+        has_fields=F.size(numbers) == width + 1,
+        has_values=matches(tail, layout) & all_finite(numbers),
     )
-    typed = if_ok(
-        category=F.get(fields, CATEGORY_FIELD),
-        label=F.when(label != MISSING, label.try_cast("int")),
-        values=values,
-    )
-    return checked.withColumns(typed).drop("fields")
-
-
-def parse_pages(
-    lines: DataFrame, unlabelled: bool = False, width: int = PAGE_FEATURES
-) -> DataFrame:
-    """Add `status, category, label, features` to lines. A missing feature becomes 0."""
-    parsed = parse_page_values(lines, unlabelled, width)
-    return parsed.withColumn("features", fill_missing(F.col("values"))).drop("values")
+    typed = {
+        "category": strip_quotes(F.get(fields, CATEGORY_FIELD)),
+        "label": F.when(~tail.endswith(MISSING), F.get(numbers, width).try_cast("int")),
+        "features": F.slice(numbers, 1, width),
+    }
+    if mark_missing:
+        texts = F.slice(F.split(tail, "\t"), 1, width)
+        typed["missing"] = F.transform(texts, lambda text: text == MISSING)
+    return checked.withColumns(if_ok(**typed)).drop("fields", "tail", "numbers")
 
 
 def page_lines(spark: SparkSession, source: Source) -> DataFrame:
