@@ -1,3 +1 @@
 """Classification, recommendation, clustering and dimension reduction as Spark jobs."""
-
-__version__ = "0.1.0"

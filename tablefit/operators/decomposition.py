@@ -141,6 +141,10 @@ def _multiply(vectors: VectorBlocks, probes: np.ndarray) -> np.ndarray:
 
 def _new_directions(wanted: np.ndarray, basis: np.ndarray) -> np.ndarray:
     """Orthonormal directions for the part of `wanted` that `basis` doesn't span yet."""
-    directions, lengths, _ = np.linalg.svd(wanted - basis @ (basis.T @ wanted), full_matrices=False)
-    directions = directions[:, lengths > 1e-8]
-    return np.linalg.qr(directions - basis @ (basis.T @ directions)).Q
+    # The second sweep removes the rounding errors that the first one magnifies.
+    for _ in range(2):
+        wanted = wanted - basis @ (basis.T @ wanted)
+        squares, turn = np.linalg.eigh(wanted.T @ wanted)
+        solid = squares > NEGLIGIBLE
+        wanted = wanted @ (turn[:, solid] / np.sqrt(squares[solid]))
+    return wanted

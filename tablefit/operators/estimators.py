@@ -65,7 +65,7 @@ def fit_trees(
 
 
 def fit_logistic(examples: DataFrame, width: int, reg: float) -> np.ndarray:
-    """The weights that minimise the mean logistic loss plus `reg / 2` times their squared length."""
+    """The weights that minimise mean logistic loss plus `reg / 2` times their squared length."""
     if examples.isEmpty():
         return np.zeros(width)
     estimator = LogisticRegression(

@@ -30,7 +30,8 @@ def compare_predictors(
         tp, fp = positives.sum(axis=0), negatives.sum(axis=0)
         return np.column_stack([tp, fp, len(positives) - tp, len(negatives) - fp])
 
-    rows = ((*name, *counts) for name, counts in zip(names, examples.reduce(summarise), strict=True))
+    outcomes = examples.reduce(summarise)
+    rows = ((*name, *counts) for name, counts in zip(names, outcomes, strict=True))
     schema += ", tp bigint, fp bigint, fn bigint, tn bigint"
     return small_table(examples.frame.sparkSession, rows, schema).select("*", *prediction_areas())
 

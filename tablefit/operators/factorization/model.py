@@ -37,7 +37,7 @@ class FactorModel:
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add `known_user`, `known_movie` and `prediction`, which is null unless both are known."""
         row_bytes = 8 * self.rank + 32
-        # The larger side is joined first, so that a shuffle for it doesn't carry the other's vectors.
+        # The larger side comes first, so that a shuffle for it doesn't carry the other's vectors.
         for side in sorted(self.n_ids, key=self.n_ids.get, reverse=True):
             vectors = self.vectors(side).toDF(f"{side}_id", f"{side}_vector")
             size = TableSize(self.n_ids[side], self.n_ids[side] * row_bytes, row_bytes)

@@ -173,7 +173,9 @@ class HalfStep(NamedTuple):
         return Solved(self.side, self._hub(ids[0]), ids, support, values, everywhere)
 
 
-def starting_vectors(ids: np.ndarray, settings: FactorSettings, typical_rating: float) -> np.ndarray:
+def starting_vectors(
+    ids: np.ndarray, settings: FactorSettings, typical_rating: float
+) -> np.ndarray:
     """Random vectors that depend only on the id and the seed, so that reruns agree.
 
     They are positive and as long as the final ones will be. Otherwise the first iterations go into
@@ -226,7 +228,7 @@ def _run_stage(parcels: DataFrame, stage: Stage) -> DataFrame:
         outgoing = stage(unpack(batches))
         while some := list(islice(outgoing, 8)):
             blocks, messages = zip(*some)
-            yield pa.record_batch({"block": pa.array(blocks, pa.int32()), "payload": pack(messages)})
+            yield pa.record_batch([pa.array(blocks, pa.int32()), pack(messages)], _PARCELS.names)
 
     return map_batches(parcels, task, _PARCELS)
 

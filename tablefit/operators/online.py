@@ -83,4 +83,5 @@ class OnlineKMeans:
         return OnlineKMeans(centres + pull / np.maximum(sizes, 1)[:, None], sizes)
 
     def to_table(self, spark: SparkSession) -> DataFrame:
-        return small_table(spark, zip(range(len(self.sizes)), self.centres, self.sizes), self.SCHEMA)
+        rows = zip(range(len(self.sizes)), self.centres, self.sizes)
+        return small_table(spark, rows, self.SCHEMA)

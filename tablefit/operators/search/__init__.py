@@ -6,7 +6,7 @@ cells of similar vectors, and a query travels only to the cells that can hold a
 """
 
 from tablefit.operators.search.approximate import approximate_neighbours
-from tablefit.operators.search.index import build_index, nearest, ranked, without_spare_copies
+from tablefit.operators.search.exact import build_index, nearest, ranked, without_spare_copies
 from tablefit.operators.search.space import Space
 
 __all__ = [

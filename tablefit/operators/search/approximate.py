@@ -1,21 +1,103 @@
-"""Approximate neighbours within one table, for tables too large for every row's exact search."""
+"""Approximate neighbours within one table, at a cost that grows about in step with its rows.
 
-import math
+Some items are drawn as landmarks, and every item joins the cell of its closest landmark. A query
+then looks only in the cells of its few closest landmarks. Cells keep their size as the table grows,
+and once the landmarks are too many to broadcast, they are searched in the same way themselves.
+"""
+
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tablefit.operators import kmeans
-from tablefit.operators.blocks import Block, VectorBlocks, cached_blocks
-from tablefit.operators.search.cells import CellIndex, fit_centres
-from tablefit.operators.search.index import banning_self, nearest, without_spare_copies
+from tablefit.functions.sampling import uniform
+from tablefit.operators.blocks import Block, VectorBlocks
+from tablefit.operators.search.broadcast import BroadcastIndex
+from tablefit.operators.search.exact import banning_self, build_index, without_spare_copies
 from tablefit.operators.search.space import Space
+from tablefit.operators.search.visits import visit_cells, with_matches
 from tablefit.runtime import checkpoint
 
+SEED = 7
 # Moving a query to a cell costs about as much as scoring it against this many items there.
-MIN_CELL_ROWS = 256
-TRIAL_QUERIES = 256
-TRIAL_SEED = 7
+CELL_ROWS = 512
+TRIAL_QUERIES = 400
+FIRST_TRIAL_PROBES = 64
+
+
+@dataclass(frozen=True)
+class LandmarkIndex:
+    """Items with their `cell`, and an index of the landmarks, whose ids are the cell numbers."""
+
+    space: Space
+    recall: float
+    landmarks: "BroadcastIndex | LandmarkIndex"
+    items: DataFrame
+    n_cells: int
+
+    @classmethod
+    def build(
+        cls, items: DataFrame, space: Space, recall: float, seed: int = SEED
+    ) -> "LandmarkIndex | None":
+        """An index of `id, features`, or None if they are too few to fill two cells."""
+        drawn = items.where(uniform(F.col("features"), seed) < 1 / CELL_ROWS).select("features")
+        landmarks = checkpoint(drawn.distinct().withColumn("id", F.monotonically_increasing_id()))
+        n_cells = landmarks.count()
+        if n_cells < 2:
+            return None
+        index = BroadcastIndex.if_small(landmarks, space)
+        index = index or cls.build(landmarks, space, recall, seed + 1)
+        if index is None:
+            return None
+        placed = index.search(items, 1, keep_features=True)
+        placed = checkpoint(placed.selectExpr("id", "features", "matches[0] AS cell"))
+        return cls(space, recall, index, placed, n_cells)
+
+    def search(self, queries: DataFrame, k: int, keep_features: bool = False) -> DataFrame:
+        """Replace `features` with `matches` and `scores`."""
+        # Banned ids are those of items, so the search among landmarks must not see them.
+        travellers = queries.withColumnRenamed("banned", "banned_items")
+        found = self.landmarks.search(travellers, self._probes_needed(k), keep_features=True)
+        names = {"matches": "cells"} | dict(zip(travellers.columns, queries.columns))
+        routed = checkpoint(found.drop("scores").withColumnsRenamed(names))
+        kept = routed.drop("cells", "banned", *([] if keep_features else ["features"]))
+        return with_matches(kept, visit_cells(routed, self.items, self.space, k), k)
+
+    def _probes_needed(self, k: int) -> int:
+        """How many cells some items, as trial queries, must visit to meet `recall`."""
+        drawn = self.items.select("id", "features").orderBy(uniform(F.col("id"), SEED))
+        trials = checkpoint(drawn.limit(TRIAL_QUERIES))
+        # A trial's best match is itself, which proves nothing.
+        homes = self._cells_of_true_matches(trials, k + 1)[:, 1:]
+        probes = FIRST_TRIAL_PROBES
+        while True:
+            routes = self.landmarks.search(trials, probes).toArrow().sort_by("id")["matches"]
+            places = [
+                route.index(cell) + 1 if cell in route else self.n_cells
+                for route, cells in zip(routes.to_pylist(), homes)
+                for cell in cells
+            ]
+            needed = int(np.quantile(places, self.recall, method="higher"))
+            if needed <= probes:
+                return needed
+            probes *= 4
+
+    def _cells_of_true_matches(self, trials: DataFrame, k: int) -> np.ndarray:
+        """For the trial queries in id order, where their best `k` items lie, from a full pass."""
+        space = self.space
+        points = space.read(trials.toArrow().sort_by("id")["features"].combine_chunks())
+
+        def best(scores: np.ndarray, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            order = np.argsort(-scores)[:, :k]
+            return np.take_along_axis(scores, order, 1), np.take_along_axis(cells, order, 1)
+
+        def summarise(block: Block) -> tuple[np.ndarray, np.ndarray]:
+            scores = space.score_table(points, space.place(block.vectors))
+            return best(scores, np.broadcast_to(block.labels, scores.shape))
+
+        items = VectorBlocks.of(self.items, space.width, label="cell")
+        return items.reduce(summarise, lambda a, b: best(*map(np.hstack, zip(a, b))))[1]
 
 
 def approximate_neighbours(
@@ -23,38 +105,18 @@ def approximate_neighbours(
 ) -> DataFrame:
     """Replace `features` with `matches` and `scores`, about `recall` of which are the true best k.
 
-    Scores are exact, but each row only looks in its most promising cells. How many that takes
-    depends on the data, so it is found by an exact search for a few trial rows.
+    Scores are exact. How many cells that recall takes depends on the data, so it is measured on
+    trial rows. Rows whose cells hold fewer than `k` others are searched exactly.
     """
-    items = checkpoint(without_spare_copies(vectors, k + 1))
-    count = items.count()
-    cells = count // max(MIN_CELL_ROWS, math.isqrt(count))
-    if cells < 2:
-        return nearest(vectors, items, space, k, exclude_self=True)
-    with cached_blocks(items, space.width) as blocks:
-        points = blocks.map(space.place)
-        centres = fit_centres(points, cells)
-        probes = _probes_needed(points, space, centres, k, recall)
-    return CellIndex.build(items, space, centres).search(banning_self(vectors), k, probes=probes)
-
-
-def _probes_needed(
-    points: VectorBlocks, space: Space, centres: np.ndarray, k: int, recall: float
-) -> int:
-    """How many cells the trial rows have to visit to meet `recall` of their true neighbours."""
-    trials, _ = kmeans.distinct_sample(points, TRIAL_QUERIES, TRIAL_SEED)
-
-    def best(scores: np.ndarray, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        order = np.argsort(-scores)[:, : k + 1]
-        return np.take_along_axis(scores, order, 1), np.take_along_axis(cells, order, 1)
-
-    def summarise(block: Block) -> tuple[np.ndarray, np.ndarray]:
-        scores = space.score_table(trials, block.vectors)
-        cells, _ = kmeans.nearest_centre(block.vectors, centres)
-        return best(scores, np.broadcast_to(cells, scores.shape))
-
-    _, homes = points.reduce(summarise, lambda a, b: best(*map(np.hstack, zip(a, b))))
-    promise = np.argsort(np.argsort(-space.score_table(trials, centres)))
-    # A trial row's best match is itself.
-    needed = np.take_along_axis(promise, homes[:, 1:], 1) + 1
-    return int(np.quantile(needed, recall, method="higher"))
+    if space.metric == "dot":
+        raise ValueError("approximate search needs a metric in which a vector is closest to itself")
+    queries, items = banning_self(vectors), checkpoint(without_spare_copies(vectors, k + 1))
+    index = LandmarkIndex.build(items, space, recall)
+    if index is None:
+        return build_index(items, space).search(queries, k)
+    found = checkpoint(index.search(queries, k))
+    is_short = F.size("matches") < k
+    if found.where(is_short).isEmpty():
+        return found
+    short = queries.join(found.where(is_short).select("id"), "id", "semi")
+    return found.where(~is_short).unionByName(build_index(items, space).search(short, k))

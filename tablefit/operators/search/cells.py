@@ -1,40 +1,23 @@
-"""An index for item tables of any size: cells of similar vectors, searched by shuffling queries."""
+"""Exact search among any number of items, which are grouped into cells of similar vectors."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, StructType
+from pyspark.sql.types import ArrayType, LongType, StructType
 
 from tablefit.operators import kmeans
-from tablefit.operators.blocks import VectorBlocks
-from tablefit.operators.joins import lookup
-from tablefit.operators.ranking import top_k
-from tablefit.operators.search.shard import Shard
+from tablefit.operators.blocks import cached_blocks
 from tablefit.operators.search.space import Space, lengths
-from tablefit.runtime import broadcast_budget, checkpoint, core_count, small_table
+from tablefit.operators.search.visits import best_candidates, group_rows, visit_cells, with_matches
+from tablefit.runtime import broadcast_budget, checkpoint
 from tablefit.tasks import Batches, cut, map_batches, map_vectors, to_lists
 
-# One group of a shuffle holds at most about this many bytes of items, and as many of queries.
-GROUP_BYTES = 32 * 2**20
-MAX_CELLS = 8192
-CENTRE_ITERATIONS = 3
-GROUP = ("cell", "shard", "lane")
-
-
-def group_rows(frame: DataFrame, space: Space) -> int:
-    """How many vectors one task may hold at a time."""
-    return max(1, min(GROUP_BYTES, broadcast_budget(frame.sparkSession)) // (8 * space.width))
-
-
-def fit_centres(points: VectorBlocks, wanted: int) -> np.ndarray:
-    """Cell centres: `wanted` many, or as many as fit a quarter of the broadcast budget."""
-    affordable = broadcast_budget(points.frame.sparkSession) // (4 * 8 * points.width)
-    start, _ = kmeans.distinct_sample(points, max(1, min(wanted, affordable, MAX_CELLS)), kmeans.SEED)
-    return kmeans.refine(points, [start], CENTRE_ITERATIONS - 1)[0].means()
+CELLS_PER_GROUP = 4
+CENTRE_ITERATIONS = 2
 
 
 @dataclass(frozen=True)
@@ -47,146 +30,79 @@ class Cells:
     radii: np.ndarray
     longest: np.ndarray
 
-    def best(self, points: np.ndarray, floors: None) -> np.ndarray:
+    def most_promising(self, queries: pa.RecordBatch) -> np.ndarray:
         """Mark for each query the cell whose centre it matches best."""
-        chosen = self.space.score_table(points, self.centres).argmax(axis=1)
-        return chosen[:, None] == np.arange(len(self.centres))
+        scores = self.space.score_table(self.space.read(queries["features"]), self.centres)
+        return scores.argmax(axis=1)[:, None] == np.arange(len(self.centres))
 
-    def others(self, points: np.ndarray, floors: np.ndarray, probes: int | None) -> np.ndarray:
-        """Mark the other cells that may reach a query's floor, among its `probes` best ones."""
+    def within_reach(self, queries: pa.RecordBatch) -> np.ndarray:
+        """Mark for each query the cells in which an item might score at least its `floor`."""
+        points = self.space.read(queries["features"])
         limits = self.space.limit_by_ball(points, self.centres, self.radii, self.longest)
-        marked = limits >= floors[:, None]
-        if probes is not None and probes < len(self.centres):
-            scores = self.space.score_table(points, self.centres)
-            near = scores >= np.partition(scores, -probes)[:, [-probes]]
-            # A query that is still short of k matches has to look everywhere.
-            marked &= near | np.isinf(floors)[:, None]
-        return marked
+        return limits >= queries["floor"].fill_null(-np.inf).to_numpy()[:, None]
 
 
 @dataclass(frozen=True)
 class CellIndex:
-    """Items with their `cell` and `shard`. A crowded cell is dealt out to several shards."""
+    """Items with the `cell` that each belongs to."""
 
     cells: Cells
     items: DataFrame
-    shards: dict[int, int]
 
     @classmethod
-    def build(cls, items: DataFrame, space: Space, centres: np.ndarray) -> "CellIndex":
+    def build(cls, items: DataFrame, space: Space) -> "CellIndex":
+        centres = _fit_centres(items, space)
+
         def locate(vectors: np.ndarray) -> list[np.ndarray]:
             points = space.place(vectors)
             cells, squared = kmeans.nearest_centre(points, centres)
-            return [cells.astype(np.int32), np.sqrt(squared), lengths(points)]
+            return [cells, np.sqrt(squared), lengths(points)]
 
-        added = "cell int, offset double, length double"
+        added = "cell bigint, offset double, length double"
         placed = checkpoint(map_vectors(items, space.width, locate, added, keep_features=True))
-        census = placed.groupBy("cell").agg(F.count("*"), F.max("offset"), F.max("length"))
-        numbers, sizes, radii, longest = (
-            column.to_numpy() for column in census.toArrow().sort_by("cell").columns
-        )
-        shards = -(-sizes // group_rows(items, space))
-        return cls(
-            Cells(space, numbers, centres[numbers], radii, longest),
-            placed.select("id", "features", "cell"),
-            dict(zip(numbers.tolist(), shards.tolist())),
-        )
-
-    def search(
-        self,
-        queries: DataFrame,
-        k: int,
-        excluded: DataFrame | None = None,
-        probes: int | None = None,
-    ) -> DataFrame:
-        """Replace `features` with `matches` and `scores`. Exact unless `probes` limits the cells.
-
-        Each query first visits its best cell. The k-th score found there is a floor, and the query
-        then visits only the cells whose ball could hold something at least as good.
+        balls = placed.groupBy("cell").agg(F.max("offset"), F.max("length")).toArrow()
+        numbers, radii, longest = (column.to_numpy() for column in balls.sort_by("cell").columns)
+        cells = Cells(space, numbers, centres[numbers], radii, longest)
+        return cls(cells, placed.select("id", "features", "cell"))
+
+    def search(self, queries: DataFrame, k: int, excluded: DataFrame | None = None) -> DataFrame:
+        """Replace `features` with `matches` and `scores`.
+
+        Each query first visits its most promising cell. The k-th score found there is a floor, and
+        the query then visits only the cells whose ball could hold something at least as good.
         """
-        routed = checkpoint(self._route(queries, self.cells.best))
-        first = checkpoint(_best(self._visit(routed, k, excluded), k))
+
+        def visit(routed: DataFrame) -> DataFrame:
+            return visit_cells(routed, self.items, self.cells.space, k, excluded)
+
+        routed = checkpoint(self._route(queries, self.cells.most_promising))
+        first = checkpoint(best_candidates(visit(routed), k))
         floors = first.where(F.col("rank") == k).select("id", F.col("score").alias("floor"))
-        cells = self.cells
-        rerouted = self._route(
-            routed.withColumnRenamed("cells", "visited").join(floors.hint("merge"), "id", "left"),
-            lambda points, floor: cells.others(points, floor, probes),
-        ).withColumn("cells", F.array_except("cells", "visited"))
-        found = first.drop("rank").union(self._visit(checkpoint(rerouted), k, excluded))
-        listed = F.sort_array(F.collect_list(F.struct("rank", "match", "score")))
-        lists = _best(found, k).groupBy("id").agg(listed.alias("best"))
-        return (
-            routed.drop("features", "cells", "banned")
-            .join(lists.hint("merge"), "id", "left")
-            .withColumn("matches", F.coalesce("best.match", F.array()))
-            .withColumn("scores", F.coalesce("best.score", F.array()))
-            .drop("best")
-        )
-
-    def _route(self, queries: DataFrame, choose: Callable) -> DataFrame:
-        """Add `cells`, the numbers of those that `choose` marks for each query."""
-        space, numbers = self.cells.space, self.cells.numbers
+        informed = routed.join(floors.hint("merge"), "id", "left")
+        onward = self._route(informed.withColumnRenamed("cells", "seen"), self.cells.within_reach)
+        second = visit(checkpoint(onward.withColumn("cells", F.array_except("cells", "seen"))))
+        candidates = first.drop("rank").union(second)
+        return with_matches(routed.drop("features", "banned", "cells"), candidates, k)
+
+    def _route(self, queries: DataFrame, mark: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
+        """Add `cells`, the numbers of those that are marked for each query."""
+        width, numbers = self.cells.space.width, self.cells.numbers
 
         def task(batches: Batches) -> Batches:
-            for batch in cut(batches, max(space.width, len(numbers))):
-                has_floor = "floor" in batch.column_names
-                floors = batch["floor"].fill_null(-np.inf).to_numpy() if has_floor else None
-                marked = choose(space.read(batch["features"]), floors)
+            for batch in cut(batches, max(width, len(numbers))):
+                marked = mark(batch)
                 cells = to_lists(marked.sum(axis=1), numbers[marked.nonzero()[1]])
                 yield batch.append_column("cells", cells)
 
-        schema = StructType([*queries.schema, StructField("cells", ArrayType(IntegerType()))])
+        schema = StructType(list(queries.schema)).add("cells", ArrayType(LongType()))
         return map_batches(queries, task, schema)
 
-    def _visit(self, routed: DataFrame, k: int, excluded: DataFrame | None) -> DataFrame:
-        """`id, match, score` of each query's best `k` items in every shard of its `cells`.
 
-        The visitors of a popular cell are dealt out to lanes, each with a copy of the cell's items.
-        """
-        spark, space = routed.sparkSession, self.cells.space
-        carried = [name for name in ("id", "features", "banned", "floor") if name in routed.columns]
-        visits = routed.select(*carried, F.explode("cells").alias("cell"))
-        rows = group_rows(routed, space)
-        sizes = [
-            (cell, self.shards[cell], -(-visitors // rows))
-            for cell, visitors in visits.groupBy("cell").count().collect()
-        ]
-        # There are at most MAX_CELLS rows in this table.
-        plan = F.broadcast(small_table(spark, sizes, "cell int, shards int, lanes int"))
-        items = self.items.join(plan, "cell").withColumn("shard", _one_of("shards"))
-        visits = visits.join(plan, "cell").select(
-            *carried, "cell", _each_of("shards").alias("shard"), _one_of("lanes").alias("lane")
-        )
-        if excluded is not None:
-            homes = items.select(F.col("id").alias("match"), "cell", "shard")
-            banned = lookup(excluded, homes, "match", "inner").groupBy("id", "cell", "shard")
-            banned = banned.agg(F.collect_set("match").alias("banned"))
-            visits = visits.join(banned.hint("merge"), ["id", "cell", "shard"], "left")
-        items = items.select("id", "features", "cell", "shard", _each_of("lanes").alias("lane"))
-
-        def search_group(visitors: pa.Table, residents: pa.Table) -> pa.Table:
-            shard = Shard.of(residents, space)
-            columns = [column.combine_chunks() for column in visitors.columns]
-            found = shard.search(pa.record_batch(columns, names=visitors.column_names), k)
-            ids, matches = visitors["id"].take(found.queries), shard.ids.take(found.items)
-            return pa.table({"id": ids, "match": matches, "score": found.scores})
-
-        schema = StructType().add("id", routed.schema["id"].dataType)
-        schema = schema.add("match", self.items.schema["id"].dataType).add("score", DoubleType())
-        # Groups are heavy in work but light in bytes, so the task count can't be left to Spark.
-        groups = sum(shards * lanes for _, shards, lanes in sizes)
-        tasks = max(2 * core_count(spark), groups // 16)
-        visits, items = (side.repartition(tasks, *GROUP).groupBy(*GROUP) for side in (visits, items))
-        return visits.cogroup(items).applyInArrow(search_group, schema)
-
-
-def _one_of(count: str) -> Column:
-    return F.pmod(F.xxhash64("id"), F.col(count)).cast("int")
-
-
-def _each_of(count: str) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
-
-
-def _best(found: DataFrame, k: int) -> DataFrame:
-    return top_k(found, ["id"], [F.desc("score"), "match"], k)
+def _fit_centres(items: DataFrame, space: Space) -> np.ndarray:
+    """A few centres for each task's worth of items, within a part of the broadcast budget."""
+    wanted = CELLS_PER_GROUP * items.count() // group_rows(items, space)
+    affordable = broadcast_budget(items.sparkSession) // (4 * (8 + 8 * space.width))
+    with cached_blocks(items, space.width) as blocks:
+        points = blocks.map(space.place)
+        start, _ = kmeans.distinct_sample(points, max(1, min(wanted, affordable)), kmeans.SEED)
+        return kmeans.refine(points, [start], CENTRE_ITERATIONS)[0].means()

@@ -135,4 +135,5 @@ def truncated_svd(
     rows = [("v", *row) for row in enumerate(components.loadings)]
     rows.append(("s", 0, components.singular_values))
     small_factors = small_table(spark, rows, "factor string, id bigint, entries array<double>")
-    return small_factors.union(components.left_vectors(vectors).select(F.lit("u"), "id", "features"))
+    left = components.left_vectors(vectors).select(F.lit("u"), "id", "features")
+    return small_factors.union(left)

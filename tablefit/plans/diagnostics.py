@@ -56,7 +56,8 @@ def margin_auc_approx(spark: SparkSession, source: Source, *, error: float = 0.0
     scores = {number: model.score(F.col("features")) for number, model in enumerate(models)}
     areas = approximate_roc_area(_by_model(scaler.transform(examples), scores), ["model"], error)
     names = ((number, *describe(candidate)) for number, candidate in enumerate(CANDIDATES))
-    return small_table(spark, names, f"model int, {CANDIDATE_SCHEMA}").join(areas, "model").drop("model")
+    candidates = small_table(spark, names, f"model int, {CANDIDATE_SCHEMA}")
+    return candidates.join(areas, "model").drop("model")
 
 
 def threshold_curve(spark: SparkSession, source: Source) -> DataFrame:
@@ -66,7 +67,7 @@ def threshold_curve(spark: SparkSession, source: Source) -> DataFrame:
     """
     level = F.floor(LEVELS_PER_UNIT * F.col("score"))
     points = curve(_logistic_scores(spark, source).withColumn("score", level))
-    return points.select(F.col("score").alias("score_level"), "tp", "fp", "precision", "recall", "fpr")
+    return points.selectExpr("score AS score_level", "tp", "fp", "precision", "recall", "fpr")
 
 
 def metrics_by_category(spark: SparkSession, source: Source) -> DataFrame:
@@ -83,5 +84,8 @@ def _logistic_scores(spark: SparkSession, source: Source) -> DataFrame:
 
 def _by_model(examples: DataFrame, scores: dict[object, Column]) -> DataFrame:
     """`label, model, score`, with one row per example and model."""
-    rows = (F.struct(F.lit(key).alias("model"), score.alias("score")) for key, score in scores.items())
+    rows = (
+        F.struct(F.lit(model).alias("model"), score.alias("score"))
+        for model, score in scores.items()
+    )
     return examples.select("label", F.inline(F.array(*rows)))

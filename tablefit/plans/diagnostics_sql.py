@@ -21,7 +21,8 @@ _POINTS = """
 _AREAS = f"""
     {_POINTS},
     strips AS (
-        SELECT *, (fpr - lag(fpr, 1, 0) OVER down) * (recall + lag(recall, 1, 0) OVER down) / 2 AS roc,
+        SELECT *,
+               (fpr - lag(fpr, 1, 0) OVER down) * (recall + lag(recall, 1, 0) OVER down) / 2 AS roc,
                (recall - lag(recall, 1, 0) OVER down)
                    * (precision + lag(precision, 1, precision) OVER down) / 2 AS pr
         FROM points WINDOW down AS (PARTITION BY series ORDER BY score DESC)),
@@ -42,18 +43,19 @@ FEATURE_AUC = f"""
 
 MARGIN_AUC = f"""
     WITH RECURSIVE {LOGISTIC}, {descent("svm", "examples", HINGE)}, {bayes("examples")},
-    scored AS (FROM (
+    scored AS (
         SELECT 'logistic' AS series, {_margin("logistic")} AS score, label FROM scaled
         UNION ALL SELECT 'svm', {_margin("svm")}, label FROM examples
         UNION ALL SELECT 'naive_bayes', (SELECT bias FROM bayes_margin)
-            + {_margin("bayes_margin", "[greatest(x, 0) FOR x IN features]")}, label FROM examples)),
+            + {_margin("bayes_margin", "[greatest(x, 0) FOR x IN features]")}, label FROM examples),
     {_AREAS}
     SELECT series AS model, n, auc_pr, auc_roc FROM areas"""
 
 THRESHOLD_CURVE = f"""
     WITH RECURSIVE {LOGISTIC},
     scored AS (
-        SELECT 0 AS series, floor(1000 * {_margin("logistic")})::BIGINT AS score, label FROM scaled),
+        SELECT 0 AS series, floor(1000 * {_margin("logistic")})::BIGINT AS score, label
+        FROM scaled),
     {_POINTS}
     SELECT score AS score_level, tp, fp, precision, recall, fpr FROM points"""
 

@@ -42,7 +42,9 @@ CANDIDATE_SCHEMA = "penalty string, reg double, step double"
 PROGRESS_SCHEMA = "rounds int, weight_norm double"
 
 
-def compare_classifiers(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+def compare_classifiers(
+    spark: SparkSession, source: Source, output: str | None = None
+) -> DataFrame:
     """Train logistic, support vector, Bayes and tree classifiers on raw features, and compare them.
 
     Bayes learns from features clipped at 0. It is judged on those, and also on unclipped ones to
@@ -209,7 +211,10 @@ def holdout_tree_sweep(
         }
         train, test = (
             _tree_report(blocks, trees, depths).selectExpr(
-                "impurity", "max_depth", f"tp + fp + fn + tn AS n_{name}", f"tp + tn AS {name}_correct"
+                "impurity",
+                "max_depth",
+                f"tp + fp + fn + tn AS n_{name}",
+                f"tp + tn AS {name}_correct",
             )
             for name, blocks in datasets.items()
         )

@@ -28,7 +28,8 @@ BASELINE_RATING_MSE = f"""
                unnest([(SELECT avg(rating) FROM stored), of_user, of_movie]) AS guess
         FROM rated
         LEFT JOIN (SELECT user_id, avg(rating) AS of_user FROM stored GROUP BY 1) USING (user_id)
-        LEFT JOIN (SELECT movie_id, avg(rating) AS of_movie FROM stored GROUP BY 1) USING (movie_id))
+        LEFT JOIN (SELECT movie_id, avg(rating) AS of_movie FROM stored GROUP BY 1)
+            USING (movie_id))
     SELECT predictor, dataset, count(guess) AS n_scored, count(*) - count(guess) AS n_cold,
            avg((rating - guess) ^ 2) AS mse
     FROM guesses GROUP BY predictor, dataset"""

@@ -1,6 +1,6 @@
 """Jobs that turn raw files into typed tables and check them."""
 
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from tablefit.sources.tables import AppendTable, UpsertTable
 
 PARSERS = {
     "page_lines": pages.parse_pages,
-    "page_feed": partial(pages.parse_pages, unlabelled=True),
+    "page_feed": pages.parse_feed,
     "rating_lines": ratings.parse_ratings,
     "movie_lines": movies.parse_movies,
     "genre_lines": movies.parse_genres,
@@ -44,7 +44,9 @@ def load_rating_lines(spark: SparkSession, source: Source, output: str | None =
 def _load(parsed: DataFrame, name: str, table: str, out: Output) -> DataFrame:
     with cached(parsed):
         good, bad = concurrently(
-            out.spark, lambda: out.write(table, accepted(parsed)), lambda: out.quarantine(name, parsed)
+            out.spark,
+            lambda: out.write(table, accepted(parsed)),
+            lambda: out.quarantine(name, parsed),
         )
     return good.select("line_id", F.lit(OK).alias("status"), *good.columns[1:]).unionByName(
         bad.drop("line"), allowMissingColumns=True
@@ -105,7 +107,9 @@ def validate_inputs(spark: SparkSession, source: Source, *, strict: bool = False
     With `strict`, raise `MalformedInputError` for any bad line other than an empty genre line.
     """
     statuses = (
-        parse(read_input(spark, source, name)).select(F.lit(name).alias("source"), "status", "line_id")
+        parse(read_input(spark, source, name))
+        .select("status", "line_id")
+        .withColumn("source", F.lit(name))
         for name, parse in PARSERS.items()
     )
     counts = (

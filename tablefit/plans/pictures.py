@@ -1,6 +1,6 @@
 """Jobs that decode portraits and turn them into vectors.
 
-`codec` names the archive's file format, `png` or `jpeg`.
+`codec` names the archive's file format, one of those in `tablefit.sources.pictures`.
 """
 
 import numpy as np
@@ -25,7 +25,7 @@ def decode_images(
 
     Writes `quarantine/face_files`.
     """
-    decoded = pictures.decode(pictures.picture_files(spark, source, "face_files"), codec)
+    decoded = pictures.decode(pictures.picture_files(spark, source, "face_files", codec), codec)
     return Output(spark, output).sift("face_files", decoded).select(
         "path", (F.col("status") == OK).alias("readable"), "width", "height", "channels", "pixels"
     )

@@ -96,4 +96,6 @@ def match_uploads(spark: SparkSession, source: Source, *, codec: str = "png") ->
     components = portrait_components(archive)
     space = Space(len(components.singular_values), "euclidean")
     found = nearest(components.transform(uploads), components.transform(archive), space, 1)
-    return ranked(found).selectExpr("id AS path", "match AS match_path", "sqrt(abs(score)) AS distance")
+    return ranked(found).selectExpr(
+        "id AS path", "match AS match_path", "sqrt(abs(score)) AS distance"
+    )

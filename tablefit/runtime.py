@@ -39,9 +39,16 @@ def fresh_path(spark: SparkSession, purpose: str) -> str:
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
-    """Compute `frame` once into the shared folder, so that it outlives any executor."""
+    """Compute `frame` once into the shared folder, so that it outlives any executor.
+
+    The shuffles that led to it are released at once. Spark would wait for a garbage collection,
+    by which time a long chain of them can have filled the executors' disks.
+    """
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    own_run = frame.alias("checkpointed")
+    stored = own_run.checkpoint()
+    own_run._jdf.queryExecution().toRdd().cleanShuffleDependencies(False)
+    return stored
 
 
 @contextmanager
@@ -63,13 +70,13 @@ def core_count(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
-def spread(scan: DataFrame, key: str) -> DataFrame:
+def spread(scan: DataFrame, *keys: str) -> DataFrame:
     """Deal a scan with too few splits out to all cores, ahead of costly work on each row.
 
     Large inputs have splits to spare and pass through without a shuffle.
     """
     cores = core_count(scan.sparkSession)
-    return scan.repartition(cores, key) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    return scan.repartition(cores, *keys) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
@@ -79,9 +86,11 @@ def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
         return [step.result() for step in running]
 
 
-def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+def small_table(
+    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
+) -> DataFrame:
     """A model or report as a DataFrame. Values may be NumPy scalars and arrays."""
-    struct = StructType.fromDDL(schema)
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     columns = list(zip(*rows)) or [()] * len(struct)
     table = pa.table([pa.array(column) for column in columns], names=struct.names)
     return spark.createDataFrame(table, struct)

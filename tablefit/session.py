@@ -4,9 +4,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Recording the call site of every column expression makes building a plan several times slower.
 STARTUP_DEFAULTS = {
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the call site of every column expression makes plans much slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

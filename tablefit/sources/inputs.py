@@ -30,6 +30,7 @@ SCHEMAS = {
 
 # The inputs that may be text files, with the column that a file's time stands in for.
 LINE_INPUTS = {
+    "ratings": "received_at",
     "rating_lines": "received_at",
     "movie_lines": None,
     "genre_lines": None,
@@ -56,7 +57,7 @@ def is_table(name: str, location: str) -> bool:
 
 
 def read_input(spark: SparkSession, source: Source, name: str) -> DataFrame:
-    """Input `name` with the columns of `SCHEMAS`. Pictures also have their `length` in bytes."""
+    """Input `name`: a table of `SCHEMAS`, or numbered lines. Pictures also get a `length`."""
     location = locate(spark, source, name)
     if is_table(name, location):
         table = spark.read.schema(SCHEMAS[name]).parquet(location)

@@ -60,6 +60,11 @@ def parse_pages(
     return checked.withColumns(if_ok(**typed)).drop("fields", "tail", "numbers")
 
 
+def parse_feed(lines: DataFrame) -> DataFrame:
+    """Parse crawled pages, which may not have been judged yet."""
+    return parse_pages(lines, unlabelled=True)
+
+
 def page_lines(spark: SparkSession, source: Source) -> DataFrame:
     """The raw training pages, ready to be parsed on every core."""
     return spread(read_input(spark, source, "page_lines"), "line_id")
@@ -73,7 +78,7 @@ def examples(spark: SparkSession, source: Source) -> DataFrame:
 def new_pages(spark: SparkSession, source: Source) -> DataFrame:
     """The usable crawled pages, each once however often it was delivered."""
     feed = read_input(spark, source, "page_feed").select("line_id", "line")
-    return accepted(parse_pages(feed.distinct(), unlabelled=True))
+    return accepted(parse_feed(feed.distinct()))
 
 
 def judged(pages: DataFrame) -> DataFrame:

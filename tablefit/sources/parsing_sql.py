@@ -13,7 +13,7 @@ def _integer(text: str) -> str:
 def _number(text: str) -> str:
     pattern = "[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?"
     value = f"try_cast({text} AS DOUBLE)"
-    return f"CASE WHEN regexp_full_match({text}, '{pattern}') AND isfinite({value}) THEN {value} END"
+    return f"if(regexp_full_match({text}, '{pattern}') AND isfinite({value}), {value}, NULL)"
 
 
 def _checked(table: str, fields: str, has_fields: str, has_values: str) -> str:

@@ -1,7 +1,9 @@
 """Picture files as rasters and gray vectors.
 
-Spark's image source only decodes loose files. Large archives are kept as tables of file contents,
-so these are decoded inside Arrow tasks, and loose files take the same route to get equal pixels.
+The codecs `png` and `jpeg` decode file contents inside Arrow tasks, from tables and loose files
+alike. The codec `any` is Spark's own image source: it reads every format that Java does, but only
+from loose files, and it gives no row for an empty one.
+
 Unreadable files keep a row, whose `status` is `empty`, `wrong_format`, `cut_off`, `corrupt` or
 `unsupported`.
 """
@@ -16,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablefit.runtime import spread
 from tablefit.sources import jpeg, png
-from tablefit.sources.inputs import Source, read_input
+from tablefit.sources.inputs import Source, is_table, locate, read_input
 from tablefit.sources.records import OK, accepted
 from tablefit.tasks import Batches, map_batches, map_vectors
 
@@ -47,14 +49,23 @@ _PICTURE_COLUMNS = pa.schema(
 class _Codec(NamedTuple):
     """`read` opens one file, `size` counts its samples, and `finish` makes rasters of many."""
 
-    read: Callable[[bytes], object]
+    read: Callable[[bytes | dict], object]
     size: Callable[[object], int]
     finish: Callable[[list], list[np.ndarray]]
 
 
+def _image_raster(image: dict) -> np.ndarray:
+    """A row of Spark's image source, whose colours are in the order blue, green, red."""
+    if image["width"] < 0:
+        raise ValueError("corrupt")
+    raster = np.frombuffer(image["data"], np.uint8).reshape(image["height"], image["width"], -1)
+    return np.dstack([raster[:, :, 2::-1], raster[:, :, 3:]])
+
+
 CODECS = {
     "png": _Codec(png.read_scanlines, lambda picture: picture.samples.size, png.unfilter),
     "jpeg": _Codec(jpeg.read_raster, np.size, list),
+    "any": _Codec(_image_raster, np.size, list),
 }
 
 
@@ -98,7 +109,7 @@ def _decode(files: DataFrame, codec: str, convert: Callable[[np.ndarray], np.nda
 
 
 def _open_files(batch: pa.RecordBatch, codec: _Codec) -> Iterator[tuple[list, list]]:
-    """Groups of (path, opened picture) of bounded size, each with the (path, status) of failures."""
+    """Bounded groups of (path, opened picture), each with the (path, status) of its failures."""
     opened, failed, samples = [], [], 0
     for path, content in zip(batch["path"].to_pylist(), batch["content"].to_pylist()):
         try:
@@ -117,16 +128,22 @@ def _open_files(batch: pa.RecordBatch, codec: _Codec) -> Iterator[tuple[list, li
         yield opened, failed
 
 
-def picture_files(spark: SparkSession, source: Source, name: str) -> DataFrame:
-    """The files of a picture input, ready to be decoded on every core."""
-    return spread(read_input(spark, source, name).select("path", "content"), "path")
+def picture_files(spark: SparkSession, source: Source, name: str, codec: str) -> DataFrame:
+    """The files of a picture input, ready to be decoded with `codec` on every core."""
+    if codec != "any":
+        return spread(read_input(spark, source, name).select("path", "content"), "path")
+    location = locate(spark, source, name)
+    if is_table(name, location):
+        raise ValueError(f"the codec 'any' reads only loose files, not the table {location}")
+    images = spark.read.format("image").load(location, recursiveFileLookup=True)
+    return images.selectExpr("image.origin AS path", "image AS content")
 
 
 def archive(
     spark: SparkSession, source: Source, side: int = VECTOR_SIDE, codec: str = "png"
 ) -> DataFrame:
     """Every archived portrait, with its gray values as the byte vector `features`."""
-    gray = decode_gray(picture_files(spark, source, "face_files"), codec, side, side)
+    gray = decode_gray(picture_files(spark, source, "face_files", codec), codec, side, side)
     return gray.withColumnRenamed("pixels", "features")
 
 
@@ -139,7 +156,7 @@ def portraits(
 
 def uploads(spark: SparkSession, source: Source) -> DataFrame:
     """Every uploaded portrait, in the same form as the archive."""
-    files = picture_files(spark, source, "face_uploads")
+    files = picture_files(spark, source, "face_uploads", "jpeg")
     gray = decode_gray(files, "jpeg", VECTOR_SIDE, VECTOR_SIDE)
     return gray.withColumnRenamed("pixels", "features")
 

@@ -47,8 +47,11 @@ def delivered_ratings(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def stored_ratings(spark: SparkSession, source: Source) -> DataFrame:
-    """The rows of the rating log that have a user, a movie and a finite rating."""
-    return read_input(spark, source, "ratings").where(
+    """The rows of the rating log, a table or text files, with a user, movie and finite rating."""
+    log = read_input(spark, source, "ratings")
+    if "line" in log.columns:
+        return accepted(parse_ratings(log)).select(*OBSERVATION, "rated_at")
+    return log.where(
         F.col("user_id").isNotNull() & F.col("movie_id").isNotNull() & is_finite(F.col("rating"))
     )
 

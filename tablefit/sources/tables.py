@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from tablefit import storage
+from tablefit.runtime import small_table
 from tablefit.sources.outputs import Output
 
 
@@ -32,7 +33,7 @@ class _NumberedFolders:
 
     def _read(self, folders: list[str]) -> DataFrame:
         if not folders:
-            return self._spark.createDataFrame([], self._schema)
+            return small_table(self._spark, [], self._schema)
         return self._spark.read.schema(self._schema).parquet(*folders)
 
     def _commit(self, rows: DataFrame, folder: str, **options) -> None:

@@ -23,7 +23,7 @@ from tablefit.sources.outputs import Output
 from tablefit.sources.pages import PAGE_FEATURES
 from tablefit.sources.records import accepted
 from tablefit.sources.tables import AppendTable, VersionedTable, stored_once
-from tablefit.streaming.runner import drain, drain_screened, open_stream
+from tablefit.streaming.runner import drain, drain_screened, first_deliveries, open_stream
 
 
 def stream_column_summary(
@@ -34,7 +34,7 @@ def stream_column_summary(
     Keeps `daily_summary`.
     """
     out = Output(spark, output)
-    summary = summarise_columns(_dated(accepted(_feed(source, out))), ["crawl_day"])
+    summary = summarise_columns(_dated(_new_pages(source, out)), ["crawl_day"])
     return _keep_report(summary.drop("norm_l1", "norm_l2"), "daily_summary", out)
 
 
@@ -54,7 +54,7 @@ def stream_classify_pages(
         verdict = [sigmoid(score).alias("probability"), decision(score).alias("prediction")]
         predictions.append(batch.select("line_id", "label", *verdict), number)
 
-    drain_screened(_feed(source, out), "page_feed", out, classify)
+    drain_screened(_feed(source, out), pages.parse_feed, "page_feed", out, classify)
     return predictions.read()
 
 
@@ -67,7 +67,7 @@ def stream_daily_metrics(
     """
     out = Output(spark, output)
     prediction = decision(_logistic_score(source, out))
-    judged = _dated(pages.judged(accepted(_feed(source, out))))
+    judged = _dated(pages.judged(_new_pages(source, out)))
     quality = prediction_quality(judged.withColumn("prediction", prediction), ["crawl_day"])
     return _keep_report(quality, "daily_metrics", out)
 
@@ -87,11 +87,13 @@ def stream_naive_bayes(spark: SparkSession, source: Source, output: str | None =
         totals = add_totals(model.read(before=number + 1), class_totals(batch))
         model.store(with_log_probabilities(totals), number + 1)
 
-    drain(pages.judged(accepted(_feed(source, out))), out, learn)
+    drain(pages.judged(_new_pages(source, out)), out, learn)
     return model.read().drop("total")
 
 
-def stream_logistic_fit(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+def stream_logistic_fit(
+    spark: SparkSession, source: Source, output: str | None = None
+) -> DataFrame:
     """Learn a logistic classifier from judged pages as they arrive.
 
     Keeps `model`, with a version for each batch, and `scaler`.
@@ -105,7 +107,7 @@ def stream_logistic_fit(spark: SparkSession, source: Source, output: str | None
         blocks = VectorBlocks.of(batch, PAGE_FEATURES, "label").map(scaler.apply)
         model.store(current.update(blocks).to_table(spark).coalesce(1), number)
 
-    drain(pages.judged(accepted(_feed(source, out))), out, learn)
+    drain(pages.judged(_new_pages(source, out)), out, learn)
     return model.read().drop("curvature")
 
 
@@ -123,17 +125,20 @@ def stream_kmeans(
     def learn(batch: DataFrame, number: int) -> None:
         current = OnlineKMeans.from_table(model.read(before=number), k, PAGE_FEATURES)
         with cached_blocks(batch, PAGE_FEATURES) as blocks:
-            model.store(current.update(blocks.map(scaler.apply)).to_table(spark).coalesce(1), number)
+            updated = current.update(blocks.map(scaler.apply))
+        model.store(updated.to_table(spark).coalesce(1), number)
 
-    drain(accepted(_feed(source, out)), out, learn)
+    drain(_new_pages(source, out), out, learn)
     final = OnlineKMeans.from_table(model.read(), k, PAGE_FEATURES)
     return final.to_table(spark).withColumn("n_seen", F.lit(int(final.sizes.sum())).cast("bigint"))
 
 
 def _feed(source: Source, out: Output) -> DataFrame:
-    """The feed's lines, parsed, each the first time that it is delivered."""
-    lines = open_stream(source, "page_feed", out).dropDuplicates(["line_id"])
-    return pages.parse_pages(lines, unlabelled=True)
+    return first_deliveries(open_stream(source, "page_feed", out), "line_id")
+
+
+def _new_pages(source: Source, out: Output) -> DataFrame:
+    return accepted(pages.parse_feed(_feed(source, out)))
 
 
 def _dated(feed: DataFrame) -> DataFrame:

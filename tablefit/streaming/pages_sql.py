@@ -16,7 +16,8 @@ STREAM_COLUMN_SUMMARY = f"""
 STREAM_CLASSIFY_PAGES = f"""
     WITH RECURSIVE {LOGISTIC}, {SCALED_NEW}
     SELECT line_id, label, 1 / (1 + exp(-score)) AS probability, (score > 0)::INTEGER AS prediction
-    FROM (SELECT *, list_dot_product((SELECT w FROM logistic), features) AS score FROM scaled_new)"""
+    FROM (SELECT *, list_dot_product((SELECT w FROM logistic), features) AS score
+          FROM scaled_new)"""
 
 STREAM_DAILY_METRICS = f"""
     WITH RECURSIVE {LOGISTIC}, {SCALED_NEW}

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablefit.operators.blocks import VectorBlocks
 from tablefit.operators.statistics import Moments, moments
-from tablefit.runtime import core_count, small_table
+from tablefit.runtime import small_table, spread
 from tablefit.sources.inputs import Source
 from tablefit.sources.outputs import Output
 from tablefit.sources.pictures import VECTOR_SIDE, VECTOR_WIDTH, decode_gray
@@ -23,15 +23,16 @@ def stream_mean_face(
     vectors = AppendTable(out, "vectors", "path string, features binary")
     running = VersionedTable(out, "moments", Moments.SCHEMA)
 
+    def decode(files: DataFrame) -> DataFrame:
+        return decode_gray(spread(files, "path"), codec, VECTOR_SIDE, VECTOR_SIDE)
+
     def add(batch: DataFrame, number: int) -> None:
         arrived = vectors.append(batch.selectExpr("path", "pixels AS features"), number)
         before = Moments.from_table(running.read(before=number))
         total = before + moments(VectorBlocks.of(arrived, VECTOR_WIDTH))
         running.store(total.to_table(spark).coalesce(1), number)
 
-    # A batch may be a single file of many pictures, which one core would take long to decode.
-    files = open_stream(source, "face_files", out).repartition(core_count(spark), "path")
-    drain_screened(decode_gray(files, codec, VECTOR_SIDE, VECTOR_SIDE), "face_files", out, add)
+    drain_screened(open_stream(source, "face_files", out), decode, "face_files", out, add)
     total = Moments.from_table(running.read())
     pixels = enumerate(zip(total.mean, total.variance)) if total.count else ()
     rows = ((pixel, total.count, *values) for pixel, values in pixels)

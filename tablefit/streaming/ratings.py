@@ -37,7 +37,8 @@ def stream_merge_ratings(
     def upsert(batch: DataFrame, number: int) -> None:
         table.upsert(batch.selectExpr(*OBSERVATION, "rated_at", "1L AS n_lines"), number)
 
-    drain_screened(_lines(source, out), "rating_lines", out, upsert)
+    lines = open_stream(source, "rating_lines", out)
+    drain_screened(lines, parse_ratings, "rating_lines", out, upsert)
     return table.read()
 
 
@@ -53,7 +54,7 @@ def stream_top_rated(
     def best(rows: DataFrame) -> DataFrame:
         return top_k(rows, ["user_id"], [F.desc("rating"), "movie_id", "line_id"], k)
 
-    lines = accepted(_lines(source, out)).select(
+    lines = _new_ratings(source, out).select(
         "user_id", F.lit(None).cast("int").alias("rank"), "movie_id", "rating", "line_id"
     )
     table = UpsertTable(out, "top_rated", lines.schema, merge=best)
@@ -114,18 +115,19 @@ def stream_rating_error(
     schema = "received_day date, n_scored bigint, n_cold bigint, baseline double, error double"
     sums = AppendTable(out, "error_sums", schema)
     rating, prediction = F.col("rating"), F.col("prediction")
+    baseline = F.when(prediction.isNotNull(), mean)
 
     def measure(batch: DataFrame, number: int) -> None:
         days = factors.predict(batch).groupBy(utc_day(F.col("received_at")).alias("received_day"))
         totals = days.agg(
             F.count(prediction).alias("n_scored"),
             F.count_if(prediction.isNull()).alias("n_cold"),
-            F.sum(F.when(prediction.isNotNull(), squared_error(rating, F.lit(mean)))).alias("baseline"),
+            F.sum(squared_error(rating, baseline)).alias("baseline"),
             F.sum(squared_error(rating, prediction)).alias("error"),
         )
         sums.append(totals, number)
 
-    drain(accepted(_lines(source, out)), out, measure)
+    drain(_new_ratings(source, out), out, measure)
     n_scored = F.sum("n_scored")
     return (
         sums.read()
@@ -139,8 +141,8 @@ def stream_rating_error(
     )
 
 
-def _lines(source: Source, out: Output) -> DataFrame:
-    return parse_ratings(open_stream(source, "rating_lines", out))
+def _new_ratings(source: Source, out: Output) -> DataFrame:
+    return accepted(parse_ratings(open_stream(source, "rating_lines", out)))
 
 
 def _fixed_model(source: Source, out: Output, model: str | None) -> FactorModel:

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Callable
 
+import numpy as np
 from pyspark.sql import DataFrame
 
 from tablefit import storage
@@ -11,7 +12,7 @@ from tablefit.sources.inputs import PICTURE_INPUTS, SCHEMAS, Source, is_table, l
 from tablefit.sources.outputs import Output
 from tablefit.sources.records import accepted, rejected
 from tablefit.sources.tables import AppendTable
-from tablefit.tasks import ship_package
+from tablefit.tasks import Batches, map_batches, ship_package
 
 BatchHandler = Callable[[DataFrame, int], object]
 
@@ -42,7 +43,9 @@ def open_stream(source: Source, name: str, out: Output) -> DataFrame:
     options = {"format": form, "schema": schema, "recursiveFileLookup": True}
     backlog = len(spark.read.load(location, **options).inputFiles())
     per_batch = min(max(1, backlog // MIN_BATCHES), per_core * core_count(spark))
-    return spark.readStream.load(location, maxFilesPerTrigger=per_batch, maxFileAge="36500d", **options)
+    # By default Spark would skip files that are a week older than the newest one.
+    limits = {"maxFilesPerTrigger": per_batch, "maxFileAge": "36500d"}
+    return spark.readStream.load(location, **options, **limits)
 
 
 def _deliveries(table: str, name: str, out: Output) -> str:
@@ -54,6 +57,20 @@ def _deliveries(table: str, name: str, out: Output) -> str:
     return out.path(f"deliveries/{name}")
 
 
+def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
+    """Each `key` only the first time that it ever arrives.
+
+    Unlike its batch form, a stream's `dropDuplicates` does nothing ahead of its shuffle. Repeats
+    are therefore thinned out first, or a flood of one row would all land in one task.
+    """
+
+    def thin(batches: Batches) -> Batches:
+        for batch in batches:
+            yield batch.take(np.unique(batch[key], return_index=True)[1])
+
+    return map_batches(stream, thin, stream.schema).dropDuplicates([key])
+
+
 def drain(stream: DataFrame, out: Output, handle: BatchHandler, mode: str = "append") -> None:
     """Pass every waiting batch to `handle` with its number, and stop.
 
@@ -74,13 +91,19 @@ def drain(stream: DataFrame, out: Output, handle: BatchHandler, mode: str = "app
         query.stop()
 
 
-def drain_screened(parsed: DataFrame, name: str, out: Output, handle: BatchHandler) -> None:
-    """As `drain`, but `handle` gets the usable rows, and the others go to `quarantine/<name>`."""
-    quarantine = AppendTable(out, f"quarantine/{name}", rejected(parsed).schema)
+def drain_screened(
+    stream: DataFrame,
+    parse: Callable[[DataFrame], DataFrame],
+    name: str,
+    out: Output,
+    handle: BatchHandler,
+) -> None:
+    """As `drain`, but `handle` gets the rows that parse. The others go to `quarantine/<name>`."""
 
-    def split(batch: DataFrame, number: int) -> None:
-        with cached(batch):
-            quarantine.append(rejected(batch), number)
-            handle(accepted(batch), number)
+    def screen(batch: DataFrame, number: int) -> None:
+        with cached(parse(batch)) as parsed:
+            bad = rejected(parsed)
+            AppendTable(out, f"quarantine/{name}", bad.schema).append(bad, number)
+            handle(accepted(parsed), number)
 
-    drain(parsed, out, split)
+    drain(stream, out, screen)

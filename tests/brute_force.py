@@ -61,7 +61,8 @@ def greedy_tree(vectors, labels, scored, kind: str, depth: int) -> np.ndarray:
         gain, feature, threshold = best_split(vectors, labels, kind)
         for side in (np.less_equal, np.greater) if gain > 1e-9 else ():
             here, there = side(vectors[:, feature], threshold), side(scored[:, feature], threshold)
-            predicted[there] = greedy_tree(vectors[here], labels[here], scored[there], kind, depth - 1)
+            branch = vectors[here], labels[here], scored[there]
+            predicted[there] = greedy_tree(*branch, kind, depth - 1)
     return predicted
 
 

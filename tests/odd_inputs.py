@@ -52,19 +52,16 @@ def page_line(features, label, category: str = "news") -> str:
 def write_odd_inputs(folder: Path) -> str:
     random = np.random.default_rng(5)
     feed = _pages(random, 60, ["news", "?", "unseen"]) + [page_line([1], "?")] * 3
-    crawled = [(at, None if at % 9 == 0 else hours(at * 7 % 72), line) for at, line in numbered(feed)]
+    crawled = [(at, hours(at * 7 % 72) if at % 9 else None, line) for at, line in numbered(feed)]
+    categories = ["news", "News", "news ", "?", "", "é", "\U0001f600", "\uff5a"]
+    asked = [(1, 567), (1, 567), (HUGE_ID, 3), (None, 3), (2, None), (777, 3), (2, 888), (90, 90)]
     return write_inputs(
         folder,
-        page_lines=numbered(_pages(random, 150, ["news", "News", "news ", "?", "", "é", "\U0001f600", "ｚ"])),
+        page_lines=numbered(_pages(random, 150, categories)),
         page_feed=crawled + crawled[:20],
         ratings=_ratings(random),
         rating_lines=[(at, hours(at), line) for at, line in numbered(_rating_lines(random))],
-        rating_requests=[
-            (at, *pair, hours(-at))
-            for at, pair in numbered(
-                [(1, 567), (1, 567), (HUGE_ID, 3), (None, 3), (2, None), (777, 3), (2, 888), (90, 90)]
-            )
-        ],
+        rating_requests=[(at, *pair, hours(-at)) for at, pair in numbered(asked)],
         movie_lines=numbered(_MOVIE_LINES),
         genre_lines=numbered(_GENRE_LINES),
         face_files=[(path, hours(1), content) for path, content in _faces(random).items()],

@@ -23,7 +23,8 @@ def png_bytes(raster: np.ndarray, filters=(0, 1, 2, 3, 4), interlace: int = 0) -
         kind = filters[row % len(filters)]
         data += bytes([kind]) + (raster[row] - guesses[kind % 5][row]).astype(np.uint8).tobytes()
     packed = zlib.compress(data)
-    header = struct.pack(">IIBBBBB", width, height, 8, {1: 0, 3: 2, 4: 6}[channels], 0, 0, interlace)
+    colour = {1: 0, 3: 2, 4: 6}[channels]
+    header = struct.pack(">IIBBBBB", width, height, 8, colour, 0, 0, interlace)
     chunks = [
         (b"IHDR", header),
         (b"tEXt", b"Comment\0test"),

@@ -74,7 +74,9 @@ def test_summaries_are_merged_in_a_tree(spark, monkeypatch):
     np.testing.assert_allclose(found.variance, vectors.var(axis=0, ddof=1), rtol=1e-8)
 
 
-@given(arrays(float, (12, 3), elements=st.integers(-50, 50).map(lambda n: n / 10)), st.integers(0, 12))
+@given(
+    arrays(float, (12, 3), elements=st.integers(-50, 50).map(lambda n: n / 10)), st.integers(0, 12)
+)
 def test_moments_add_up_wherever_rows_are_cut(vectors, cut):
     total = Moments.of(vectors[:cut]) + Moments.of(vectors[cut:])
     np.testing.assert_allclose(total.mean, vectors.mean(axis=0), atol=1e-12)

@@ -50,9 +50,10 @@ def test_gray_values_and_stretching_by_hand():
 
 
 def test_jpeg_agrees_with_sparks_decoder_for_gray_subsampled_and_restarted_files(spark, tmp_path):
+    noise = np.random.default_rng(0).integers(0, 256, (16, 24, 1), np.uint8)
     files = {
         "gray": jpeg_bytes(spark, smooth_picture(37, 21, 1)),
-        "noise": jpeg_bytes(spark, np.random.default_rng(0).integers(0, 256, (16, 24, 1), np.uint8)),
+        "noise": jpeg_bytes(spark, noise),
         "colour": jpeg_bytes(spark, smooth_picture(45, 70, 3)),
         "restarts": jpeg_bytes(spark, smooth_picture(45, 70, 3), restart=2),
         "dot": jpeg_bytes(spark, smooth_picture(1, 1, 3)),

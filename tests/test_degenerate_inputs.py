@@ -34,6 +34,7 @@ def scanty(request, spark, tmp_path_factory):
 @pytest.mark.parametrize("name", JOBS)
 def test_job_gives_finite_values_and_releases_its_caches(spark, scanty, name):
     for row in records(JOBS[name](spark, scanty)):
-        values = [x for value in row.values() for x in (value if isinstance(value, list) else [value])]
-        assert all(math.isfinite(value) for value in values if isinstance(value, float))
+        for value in row.values():
+            entries = value if isinstance(value, list) else [value]
+            assert all(math.isfinite(entry) for entry in entries if isinstance(entry, float))
     assert spark._jsparkSession.sharedState().cacheManager().isEmpty()

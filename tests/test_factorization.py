@@ -4,6 +4,7 @@ from pyspark.ml.recommendation import ALS
 
 from tablefit.operators.factorization import FactorSettings, fit_factors, training
 from tablefit.operators.factorization.layout import arrange
+from tablefit.runtime import small_table
 from tablefit.sources.ratings import stored_ratings
 from tablefit.tasks import unpack
 from tests.helpers import column, records, stored_rows
@@ -67,11 +68,11 @@ def test_the_fit_is_as_good_as_the_built_in_one(spark, small):
     ratings = stored_ratings(spark, small).selectExpr(
         "bigint(hash(user_id)) AS user_id", "bigint(hash(movie_id)) AS movie_id", "rating"
     )
-    built_in = ALS(rank=50, regParam=0.1, userCol="user_id", itemCol="movie_id", seed=1).fit(ratings)
-    ours = fit_factors(ratings, FactorSettings(reg=0.1))
+    estimator = ALS(rank=50, regParam=0.1, userCol="user_id", itemCol="movie_id", seed=1)
+    built_in, ours = estimator.fit(ratings), fit_factors(ratings, FactorSettings(reg=0.1))
 
-    def loss(users, movies):
-        u, m = ({row.id: np.array(row.features) for row in side.collect()} for side in (users, movies))
+    def loss(*sides):
+        u, m = ({row.id: np.array(row.features) for row in side.collect()} for side in sides)
         return sum(
             (rating - u[a] @ m[b]) ** 2 + 0.1 * (u[a] @ u[a] + m[b] @ m[b])
             for a, b, rating in ratings.collect()
@@ -86,8 +87,7 @@ def test_a_planted_structure_is_recovered_on_held_out_pairs(spark):
     truth = random.normal(size=(80, 3)) @ random.normal(size=(3, 60))
     seen = random.random(truth.shape) < 0.5
     train, test = (
-        spark.createDataFrame([(int(u), int(m), float(truth[u, m])) for u, m in np.argwhere(mask)], SCHEMA)
-        for mask in (seen, ~seen)
+        small_table(spark, zip(*mask.nonzero(), truth[mask]), SCHEMA) for mask in (seen, ~seen)
     )
     rows = records(fit_factors(train, FactorSettings(rank=3)).predict(test))
     assert np.mean((column(rows, "rating") - column(rows, "prediction")) ** 2) < 0.01 * truth.var()

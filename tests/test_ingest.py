@@ -6,6 +6,7 @@ from tablefit.plans import ingest
 from tablefit.sources.files import read_lines
 from tablefit.sources.inputs import read_input
 from tablefit.sources.pages import parse_pages
+from tablefit.sources.ratings import stored_ratings
 from tablefit.sources.records import MalformedInputError
 from tests.helpers import assert_same_rows, plan_of, query, records
 from tests.odd_inputs import hours, numbered, page_line, write_inputs
@@ -15,12 +16,14 @@ def test_a_page_line_of_any_width_becomes_an_example(spark):
     line = "\t".join(f'"{field}"' for field in ["u", 1, "body", "news", 0.5, "?", -2, 1])
     lines = spark.createDataFrame([(1, line)], "line_id long, line string")
     page = parse_pages(lines, width=3).first()
-    assert (page.status, page.category, page.label, page.features) == ("ok", "news", 1, [0.5, 0, -2])
+    assert (page.status, page.category, page.label) == ("ok", "news", 1)
+    assert page.features == [0.5, 0, -2]
 
 
 def test_lines_are_split_only_once_however_they_are_filtered(spark, small):
     parsed = parse_pages(read_input(spark, small, "page_lines"))
-    assert plan_of(parsed.where("status = 'ok' AND label = 1")).count("split(") == 1
+    plan = plan_of(parsed.where("status = 'ok' AND label = 1"))
+    assert plan.count("split(trim(line") == plan.count("split(replace(tail") == 1
 
 
 def test_text_lines_are_numbered_through_all_files_and_splits(spark, tmp_path):
@@ -49,6 +52,13 @@ def test_text_files_give_the_same_rows_as_tables(spark, medium, tmp_path, job, n
     assert_same_rows(job(spark, str(tmp_path)), job(spark, medium))
 
 
+def test_the_rating_log_can_be_a_text_file(spark, tmp_path):
+    (tmp_path / "ratings").write_text("user\tmovie\trating\n7\t8\t4.5\t1704067200\n")
+    assert records(stored_ratings(spark, str(tmp_path))) == [
+        {"user_id": 7, "movie_id": 8, "rating": 4.5, "rated_at": hours(0)}
+    ]
+
+
 def test_bad_lines_are_quarantined_with_their_text(spark, odd, tmp_path):
     statuses = records(ingest.load_page_examples(spark, odd, str(tmp_path)))
     lines = {row["line_id"]: row["line"] for row in records(query(odd, "FROM page_lines"))}

@@ -66,7 +66,8 @@ def test_malformed_feed_lines_are_set_aside_once(spark, odd, tmp_path):
 def test_online_models_come_close_to_batch_ones(spark, request, folder):
     source = request.getfixturevalue(folder)
     feed = feed_rows(source)
-    vectors = brute_force.standardize(column(feed, "features"), column(page_rows(source), "features"))
+    training = column(page_rows(source), "features")
+    vectors = brute_force.standardize(column(feed, "features"), training)
 
     centres = records(pages.stream_kmeans(spark, source))
     cost = brute_force.squared_distances(vectors, column(centres, "center")).min(axis=1).sum()
@@ -86,6 +87,9 @@ def test_online_models_come_close_to_batch_ones(spark, request, folder):
 def test_centres_are_started_as_distinct_pages_trickle_in(spark, odd, tmp_path):
     feed = [(at, None, page_line([100 * at], "?")) for at in range(1, 4)]
     write_inputs(tmp_path, page_feed=feed)
-    source = {"page_lines": f"{odd}/page_lines.parquet", "page_feed": f"{tmp_path}/page_feed.parquet"}
+    source = {
+        "page_lines": f"{odd}/page_lines.parquet",
+        "page_feed": f"{tmp_path}/page_feed.parquet",
+    }
     sizes = column(records(pages.stream_kmeans(spark, source), "cluster"), "size")
     assert sizes.tolist() == [1, 1, 1, 0, 0]

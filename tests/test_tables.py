@@ -32,7 +32,8 @@ def test_a_repeated_batch_starts_from_the_version_before_it(spark, out):
     table = VersionedTable(out, "model", "id bigint")
     for batch in (0, 2, 10):
         table.store(spark.range(batch, batch + 1), batch)
-    assert [records(table.read(before)) for before in (0, 10, None)] == [[], [{"id": 2}], [{"id": 10}]]
+    versions = [records(table.read(before)) for before in (0, 10, None)]
+    assert versions == [[], [{"id": 2}], [{"id": 10}]]
 
 
 def test_a_stored_table_is_computed_only_once(spark, out):
