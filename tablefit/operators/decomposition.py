@@ -37,7 +37,8 @@ class Components:
     singular_values: np.ndarray
 
     def project(self, vectors: np.ndarray) -> np.ndarray:
-        return (vectors - self.mean) @ self.loadings
+        """Equal vectors get exactly equal results, which a matrix product would not promise."""
+        return np.einsum("ij,kj->ik", vectors - self.mean, np.ascontiguousarray(self.loadings.T))
 
     def transform(self, table: DataFrame) -> DataFrame:
         """Replace `features` with their coordinates along the components."""

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from tablefit.functions.vectors import constant, dot
 from tablefit.operators.blocks import Block, Transform, VectorBlocks, add_each
+from tablefit.operators.encoding import Scaler
 from tablefit.runtime import small_table
 
 LOSSES = ("logistic", "hinge")
@@ -92,6 +93,29 @@ class LinearModel:
         return small_table(spark, rows, "feature int, weight double, rounds int")
 
 
+@dataclass(frozen=True)
+class ScaledClassifier:
+    """Weights with the scaler that they were trained behind: all it takes to score raw features."""
+
+    SCHEMA = f"{Scaler.SCHEMA}, weight double"
+
+    scaler: Scaler
+    weights: np.ndarray
+
+    def score(self, features: Column) -> Column:
+        return dot(self.scaler.scaled(features), constant(self.weights))
+
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        rows = enumerate(zip(self.scaler.mean, self.scaler.deviation, self.weights))
+        return small_table(spark, ((feature, *row) for feature, row in rows), self.SCHEMA)
+
+    @classmethod
+    def from_table(cls, table: DataFrame) -> "ScaledClassifier":
+        stored = table.select("feature", "mean", "deviation", "weight").toArrow().sort_by("feature")
+        _, mean, deviation, weights = (column.to_numpy() for column in stored.columns)
+        return cls(Scaler(mean, deviation), weights)
+
+
 def probability(margins: np.ndarray) -> np.ndarray:
     """The logistic function, in a form that doesn't overflow."""
     return 0.5 + 0.5 * np.tanh(margins / 2)

@@ -12,7 +12,14 @@ from tablefit.operators.bayes import BayesModel, class_totals, with_log_probabil
 from tablefit.operators.blocks import VectorBlocks, cached_blocks
 from tablefit.operators.encoding import Scaler
 from tablefit.operators.estimators import fit_logistic, fit_trees
-from tablefit.operators.linear import LOGISTIC, SVM, Descent, LinearModel, fit_linear
+from tablefit.operators.linear import (
+    LOGISTIC,
+    SVM,
+    Descent,
+    LinearModel,
+    ScaledClassifier,
+    fit_linear,
+)
 from tablefit.operators.trees import Tree
 from tablefit.runtime import cached, concurrently, small_table
 from tablefit.sources import pages
@@ -28,7 +35,7 @@ def page_blocks(examples: DataFrame) -> AbstractContextManager[VectorBlocks]:
 
 
 def fit_standardized(
-    examples: DataFrame, candidates: Sequence[Descent] = (LOGISTIC,)
+    examples: DataFrame, candidates: Sequence[Descent]
 ) -> tuple[Scaler, list[LinearModel]]:
     """The pages' scaler, and linear models trained on the scaled pages."""
     with page_blocks(examples) as blocks:
@@ -36,6 +43,12 @@ def fit_standardized(
         return scaler, fit_linear(blocks.map(scaler.apply), candidates)
 
 
+def fit_page_classifier(examples: DataFrame) -> ScaledClassifier:
+    """The standard page classifier: unpenalised logistic weights on standardized features."""
+    scaler, (model,) = fit_standardized(examples, [LOGISTIC])
+    return ScaledClassifier(scaler, model.weights)
+
+
 def fit_page_tree(examples: DataFrame, impurity: str = "entropy", depth: int = TREE_DEPTH) -> Tree:
     return fit_trees(examples, PAGE_FEATURES, [impurity], depth)[0]
 

@@ -14,7 +14,7 @@ from tablefit.operators.evaluation import (
     score_areas,
 )
 from tablefit.operators.linear import SVM, Descent, fit_linear
-from tablefit.plans.classifiers import fit_standardized, page_blocks
+from tablefit.plans.classifiers import fit_page_classifier, fit_standardized, page_blocks
 from tablefit.plans.experiments import CANDIDATE_SCHEMA, CANDIDATES, describe
 from tablefit.runtime import checkpoint, concurrently, small_table
 from tablefit.sources import pages
@@ -78,8 +78,7 @@ def metrics_by_category(spark: SparkSession, source: Source) -> DataFrame:
 
 def _logistic_scores(spark: SparkSession, source: Source) -> DataFrame:
     examples = checkpoint(pages.examples(spark, source))
-    scaler, (model,) = fit_standardized(examples)
-    return examples.withColumn("score", model.score(scaler.scaled(F.col("features"))))
+    return examples.withColumn("score", fit_page_classifier(examples).score(F.col("features")))
 
 
 def _by_model(examples: DataFrame, scores: dict[object, Column]) -> DataFrame:

@@ -18,7 +18,15 @@ from tablefit.operators.decomposition import fit_pca
 from tablefit.operators.encoding import OneHot, Scaler, index_categories
 from tablefit.operators.estimators import fit_trees
 from tablefit.operators.evaluation import compare_predictors
-from tablefit.operators.linear import LOGISTIC, PENALTIES, SVM, Descent, LinearModel, fit_linear
+from tablefit.operators.linear import (
+    LOGISTIC,
+    PENALTIES,
+    SVM,
+    Descent,
+    LinearModel,
+    ScaledClassifier,
+    fit_linear,
+)
 from tablefit.operators.statistics import summarise_columns
 from tablefit.operators.trees import Tree
 from tablefit.plans.classifiers import fit_page_tree, fit_standardized, page_blocks
@@ -155,7 +163,8 @@ def holdout_model_selection(
 ) -> DataFrame:
     """Rank the tuning candidates by their accuracy on judged pages that training never saw.
 
-    On a tie the simpler candidate wins. Writes `chosen_model`: the winner's weights and scaler.
+    On a tie the simpler candidate wins. Writes `chosen_model`, the winner's weights and scaler,
+    which the page streams accept as their `model`.
     """
     scaler, models = fit_standardized(pages.examples(spark, source), CANDIDATES)
     held_out = _held_out(spark, source).map(scaler.apply)
@@ -164,12 +173,8 @@ def holdout_model_selection(
     rows.sort(key=lambda row: (-row.tp - row.tn, PENALTIES.index(row.penalty), row.reg, row.step))
 
     chosen = next(model for model in models if describe(model.settings) == rows[0][:3])
-    parameters = enumerate(zip(chosen.weights, scaler.mean, scaler.deviation))
-    chosen_model = small_table(
-        spark,
-        ((*describe(chosen.settings), feature, *values) for feature, values in parameters),
-        f"{CANDIDATE_SCHEMA}, feature int, weight double, mean double, deviation double",
-    )
+    settings = {name: F.lit(rows[0][name]) for name in ("penalty", "reg", "step")}
+    chosen_model = ScaledClassifier(scaler, chosen.weights).to_table(spark).withColumns(settings)
     Output(spark, output).report("chosen_model", chosen_model)
     return small_table(
         spark,

@@ -4,7 +4,7 @@
 """
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tablefit.functions.vectors import head_text
@@ -14,9 +14,11 @@ from tablefit.runtime import checkpoint, small_table
 from tablefit.sources import pictures
 from tablefit.sources.inputs import Source
 from tablefit.sources.outputs import Output
-from tablefit.sources.pictures import THUMBNAIL_SIDE, VECTOR_WIDTH, as_doubles
+from tablefit.sources.pictures import THUMBNAIL_SIDE, VECTOR_SIDE, VECTOR_WIDTH, as_doubles
 from tablefit.sources.records import OK, accepted
 
+PREVIEW_SPARES = 10
+
 
 def decode_images(
     spark: SparkSession, source: Source, output: str | None = None, *, codec: str = "png"
@@ -73,9 +75,18 @@ def preview_vectors(
     spark: SparkSession, source: Source, *, rows: int = 10, values: int = 10, codec: str = "png"
 ) -> DataFrame:
     """Show how the first few pixel vectors begin, in path order."""
-    first = pictures.portraits(spark, source, codec=codec).orderBy("path").limit(rows)
-    heads = as_doubles(first).select("path", head_text(F.col("features"), values))
-    in_order = sorted(heads.collect(), key=lambda row: row.path.encode())
+    files = pictures.picture_files(spark, source, "face_files", codec)
+
+    def heads(some: DataFrame) -> list[Row]:
+        gray = accepted(pictures.decode_gray(some, codec, VECTOR_SIDE, VECTOR_SIDE))
+        first = as_doubles(gray.select("path", "features").orderBy("path").limit(rows))
+        return sorted(first.select("path", head_text(F.col("features"), values)).collect())
+
+    # The first few files nearly always hold enough readable ones, which spares decoding the rest.
+    paths = files.select("path").orderBy("path").take(PREVIEW_SPARES * rows)
+    in_order = heads(files.where(F.col("path") <= paths[-1].path)) if paths else []
+    if len(in_order) < rows:
+        in_order = heads(files)
     numbered = ((rank, *row) for rank, row in enumerate(in_order, 1))
     return small_table(spark, numbered, "rank int, path string, head string")
 

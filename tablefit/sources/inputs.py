@@ -38,16 +38,17 @@ LINE_INPUTS = {
     "page_feed": "crawled_at",
 }
 PICTURE_INPUTS = ("face_files", "face_uploads")
+SUFFIXES = (".parquet", ".tsv", ".txt")
 
 
 def locate(spark: SparkSession, source: Source, name: str) -> str:
-    """Where input `name` lies. In a folder, `<name>.parquet` is preferred to `<name>`."""
+    """Where input `name` lies. In a folder it has that name, with one of `SUFFIXES` or none."""
     if isinstance(source, Mapping):
         if name not in source:
             raise ValueError(f"this job needs a location for {name}")
         return source[name]
-    table = f"{source}/{name}.parquet"
-    return table if storage.exists(spark, table) else f"{source}/{name}"
+    candidates = (f"{source}/{name}{suffix}" for suffix in SUFFIXES)
+    return next((path for path in candidates if storage.exists(spark, path)), f"{source}/{name}")
 
 
 def is_table(name: str, location: str) -> bool:

@@ -75,8 +75,9 @@ def decode(files: DataFrame, codec: str) -> DataFrame:
 
 
 def decode_gray(files: DataFrame, codec: str, width: int, height: int) -> DataFrame:
-    """As `decode`, but `pixels` holds the picture in gray, stretched to `width` by `height`."""
-    return _decode(files, codec, partial(gray_resize, width=width, height=height))
+    """As `decode`, with `features` for `pixels`: the gray bytes at `width` by `height`."""
+    gray = _decode(files, codec, partial(gray_resize, width=width, height=height))
+    return gray.withColumnRenamed("pixels", "features")
 
 
 def gray_resize(raster: np.ndarray, width: int, height: int) -> np.ndarray:
@@ -143,8 +144,7 @@ def archive(
     spark: SparkSession, source: Source, side: int = VECTOR_SIDE, codec: str = "png"
 ) -> DataFrame:
     """Every archived portrait, with its gray values as the byte vector `features`."""
-    gray = decode_gray(picture_files(spark, source, "face_files", codec), codec, side, side)
-    return gray.withColumnRenamed("pixels", "features")
+    return decode_gray(picture_files(spark, source, "face_files", codec), codec, side, side)
 
 
 def portraits(
@@ -157,8 +157,7 @@ def portraits(
 def uploads(spark: SparkSession, source: Source) -> DataFrame:
     """Every uploaded portrait, in the same form as the archive."""
     files = picture_files(spark, source, "face_uploads", "jpeg")
-    gray = decode_gray(files, "jpeg", VECTOR_SIDE, VECTOR_SIDE)
-    return gray.withColumnRenamed("pixels", "features")
+    return decode_gray(files, "jpeg", VECTOR_SIDE, VECTOR_SIDE)
 
 
 def as_doubles(

@@ -2,21 +2,24 @@
 
 The feed repeats pages and delivers them late without limit. So these jobs remember every line id
 and set no watermark, which would drop late pages.
+
+Jobs with a `model` option use the classifier stored there, instead of training one.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablefit.functions.dates import utc_day
 from tablefit.functions.metrics import decision
-from tablefit.functions.vectors import constant, dot, sigmoid
+from tablefit.functions.vectors import sigmoid
 from tablefit.operators.bayes import add_totals, class_totals, with_log_probabilities
 from tablefit.operators.blocks import VectorBlocks, cached_blocks
 from tablefit.operators.encoding import Scaler
 from tablefit.operators.evaluation import prediction_quality
+from tablefit.operators.linear import ScaledClassifier
 from tablefit.operators.online import OnlineKMeans, OnlineLogistic
 from tablefit.operators.statistics import summarise_columns
-from tablefit.plans.classifiers import fit_standardized
+from tablefit.plans.classifiers import fit_page_classifier
 from tablefit.sources import pages
 from tablefit.sources.inputs import Source
 from tablefit.sources.outputs import Output
@@ -39,14 +42,14 @@ def stream_column_summary(
 
 
 def stream_classify_pages(
-    spark: SparkSession, source: Source, output: str | None = None
+    spark: SparkSession, source: Source, output: str | None = None, *, model: str | None = None
 ) -> DataFrame:
     """Classify each crawled page once, with the logistic model of the training pages.
 
     Keeps `predictions`, `classifier` and `quarantine/page_feed`.
     """
     out = Output(spark, output)
-    score = _logistic_score(source, out)
+    score = _fixed_classifier(source, out, model).score(F.col("features"))
     schema = "line_id bigint, label int, probability double, prediction int"
     predictions = AppendTable(out, "predictions", schema)
 
@@ -59,14 +62,14 @@ def stream_classify_pages(
 
 
 def stream_daily_metrics(
-    spark: SparkSession, source: Source, output: str | None = None
+    spark: SparkSession, source: Source, output: str | None = None, *, model: str | None = None
 ) -> DataFrame:
     """Watch the logistic classifier's quality on the judged pages of each crawl day.
 
     Keeps `daily_metrics` and `classifier`.
     """
     out = Output(spark, output)
-    prediction = decision(_logistic_score(source, out))
+    prediction = decision(_fixed_classifier(source, out, model).score(F.col("features")))
     judged = _dated(pages.judged(_new_pages(source, out)))
     quality = prediction_quality(judged.withColumn("prediction", prediction), ["crawl_day"])
     return _keep_report(quality, "daily_metrics", out)
@@ -160,15 +163,14 @@ def _training_scaler(source: Source, out: Output) -> Scaler:
     return Scaler.from_table(stored_once(out, "scaler", Scaler.SCHEMA, fit))
 
 
-def _logistic_score(source: Source, out: Output) -> Column:
-    """The margin of a page's `features`, from the model that was trained when the job began."""
-    schema = f"{Scaler.SCHEMA}, weight double"
+def _fixed_classifier(source: Source, out: Output, model: str | None) -> ScaledClassifier:
+    """The classifier as it was when the job began, so that a restart changes no prediction."""
 
-    def fit() -> DataFrame:
-        scaler, (model,) = fit_standardized(pages.examples(out.spark, source))
-        weight = constant(model.weights)[F.col("feature")]
-        return scaler.to_table(out.spark).withColumn("weight", weight).coalesce(1)
+    def load() -> DataFrame:
+        if model:
+            return out.spark.read.schema(ScaledClassifier.SCHEMA).parquet(model)
+        classifier = fit_page_classifier(pages.examples(out.spark, source))
+        return classifier.to_table(out.spark).coalesce(1)
 
-    stored = stored_once(out, "classifier", schema, fit).toArrow().sort_by("feature")
-    mean, deviation, weights = (column.to_numpy() for column in stored.columns[1:])
-    return dot(Scaler(mean, deviation).scaled(F.col("features")), constant(weights))
+    stored = stored_once(out, "classifier", ScaledClassifier.SCHEMA, load)
+    return ScaledClassifier.from_table(stored)

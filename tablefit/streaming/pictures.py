@@ -27,7 +27,7 @@ def stream_mean_face(
         return decode_gray(spread(files, "path"), codec, VECTOR_SIDE, VECTOR_SIDE)
 
     def add(batch: DataFrame, number: int) -> None:
-        arrived = vectors.append(batch.selectExpr("path", "pixels AS features"), number)
+        arrived = vectors.append(batch.select("path", "features"), number)
         before = Moments.from_table(running.read(before=number))
         total = before + moments(VectorBlocks.of(arrived, VECTOR_WIDTH))
         running.store(total.to_table(spark).coalesce(1), number)
