@@ -42,13 +42,13 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    """Run the chosen job. One that keeps no tables of its own has its rows written as `result`."""
+    """Run the chosen job, leaving its tables in the output folder."""
     job = JOBS[arguments.job]
     source = _source(spark, arguments.input)
     options = {option.name: getattr(arguments, option.name) for option in _options(job)}
     if "output" in inspect.signature(job).parameters:
         return job(spark, source, arguments.output, **options)
-    return Output(spark, arguments.output).write("result", job(spark, source, **options))
+    return Output(spark, arguments.output).result(job(spark, source, **options))
 
 
 def main(argv: Sequence[str] | None = None) -> None:

@@ -12,8 +12,9 @@ from tablefit.runtime import small_table
 
 # Pulls the weights towards 0 about as hard as four examples would, so small batches are safe.
 PRIOR_CURVATURE = 1.0
-# Iterations spent on placing centres within the batch that starts them.
-STARTING_ITERATIONS = 3
+# A batch is summarised by this many clusters per centre, found in so many iterations.
+FINE_CLUSTERS = 4
+FINE_ITERATIONS = 2
 
 
 @dataclass(frozen=True)
@@ -55,7 +56,7 @@ class OnlineLogistic:
 
 @dataclass(frozen=True)
 class OnlineKMeans:
-    """Centres that each are the mean of all vectors assigned to them on arrival."""
+    """Centres that each are the mean of the vectors that were given to them on arrival."""
 
     SCHEMA = "cluster int, center array<double>, size bigint"
 
@@ -71,17 +72,33 @@ class OnlineKMeans:
         return cls(np.array(stored["center"]), np.array(stored["size"]))
 
     def update(self, batch: VectorBlocks) -> "OnlineKMeans":
-        """Take in a batch. Centres that are still unused start from a clustering of it."""
-        centres = self.centres.copy()
-        unused = np.flatnonzero(self.sizes == 0)
-        if unused.size:
-            starts = kmeans.fit_kmeans(batch, [unused.size], STARTING_ITERATIONS)[0].best.centres
-            centres[unused[: len(starts)]] = starts
-        arrivals = kmeans.measure(batch, [centres])[0]
-        sizes = self.sizes + arrivals.sizes
-        pull = arrivals.sums - arrivals.sizes[:, None] * centres
-        return OnlineKMeans(centres + pull / np.maximum(sizes, 1)[:, None], sizes)
+        """Cluster a batch finely, then merge old and new clusters, cheapest first, back to k.
+
+        Mostly new clusters join old ones. But a new kind of vector can also take over a centre,
+        which merely moving the centres towards each batch would never allow.
+        """
+        k = len(self.sizes)
+        (fit,) = kmeans.fit_kmeans(batch, [FINE_CLUSTERS * k], FINE_ITERATIONS, restarts=1)
+        centres = np.vstack([self.centres, fit.best.centres])
+        sizes = np.concatenate([self.sizes, fit.best.sizes])
+        while len(sizes) > k:
+            kept, freed = _cheapest_merge(centres, sizes)
+            total = sizes[kept] + sizes[freed]
+            centres[kept] += (centres[freed] - centres[kept]) * sizes[freed] / max(total, 1)
+            sizes[kept] = total
+            centres[freed], sizes[freed] = centres[-1], sizes[-1]
+            centres, sizes = centres[:-1], sizes[:-1]
+        return OnlineKMeans(centres, sizes)
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         rows = zip(range(len(self.sizes)), self.centres, self.sizes)
         return small_table(spark, rows, self.SCHEMA)
+
+
+def _cheapest_merge(centres: np.ndarray, sizes: np.ndarray) -> tuple[int, int]:
+    """The two clusters, lower number first, whose union adds least to the squared distances."""
+    first, second = np.triu_indices(len(sizes), 1)
+    gaps = centres[first] - centres[second]
+    weights = sizes[first] * (sizes[second] / np.maximum(sizes[first] + sizes[second], 1))
+    cheapest = (weights * np.vecdot(gaps, gaps)).argmin()
+    return first[cheapest], second[cheapest]

@@ -121,7 +121,7 @@ def truncated_svd(
 ) -> DataFrame:
     """Decompose the stored vectors, uncentred, into the factors `u`, `s` and `v`.
 
-    Writes `summary`, with the matrix's shape and the number of rows left out.
+    Writes `result` and `summary`, with the matrix's shape and the number of rows left out.
     """
     vectors = stored_vectors(spark, source).select("id", "features")
     components = fit_svd(VectorBlocks.of(vectors, EMBEDDING_WIDTH), k)
@@ -131,9 +131,10 @@ def truncated_svd(
         F.lit(EMBEDDING_WIDTH).alias("n_cols"),
         F.count_if(~whole).alias("n_left_out"),
     )
-    Output(spark, output).report("summary", summary)
+    out = Output(spark, output)
+    out.report("summary", summary)
     rows = [("v", *row) for row in enumerate(components.loadings)]
     rows.append(("s", 0, components.singular_values))
     small_factors = small_table(spark, rows, "factor string, id bigint, entries array<double>")
     left = components.left_vectors(vectors).select(F.lit("u"), "id", "features")
-    return small_factors.union(left)
+    return out.result(small_factors.union(left))

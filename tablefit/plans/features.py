@@ -41,12 +41,13 @@ def one_hot_append(spark: SparkSession, source: Source) -> DataFrame:
 def standardize(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Scale each page feature to mean 0 and deviation 1.
 
-    Writes `scaler`, which `Scaler.from_table` can apply to other rows.
+    Writes `result` and `scaler`, which `Scaler.from_table` can apply to other rows.
     """
     examples = checkpoint(pages.examples(spark, source).select("line_id", "label", "features"))
     scaler = Scaler.fit(VectorBlocks.of(examples, PAGE_FEATURES))
-    Output(spark, output).report("scaler", scaler.to_table(spark))
-    return scaler.transform(examples)
+    out = Output(spark, output)
+    out.report("scaler", scaler.to_table(spark))
+    return out.result(scaler.transform(examples))
 
 
 def clip_negative(spark: SparkSession, source: Source) -> DataFrame:
@@ -63,7 +64,7 @@ def clip_negative(spark: SparkSession, source: Source) -> DataFrame:
 def encode_new_pages(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Encode crawled pages with the category dictionary and scaler of the training pages.
 
-    Writes `unknown_categories`, the pages that can't be encoded. Their features are null.
+    Writes `result` and `unknown_categories`, the pages whose features have to stay null.
     """
     with cached(pages.examples(spark, source).select("category", "features")) as examples:
         one_hot = OneHot.fit(examples)
@@ -71,9 +72,9 @@ def encode_new_pages(spark: SparkSession, source: Source, output: str | None = N
         scaler = Scaler.fit(VectorBlocks.of(one_hot.transform(examples), width))
     encoded = checkpoint(scaler.transform(one_hot.transform(pages.new_pages(spark, source))))
     known = F.col("features").isNotNull()
-    unknown = encoded.where(~known).select("line_id", "category")
-    Output(spark, output).write("unknown_categories", unknown)
-    return encoded.select("line_id", "label", known.alias("known_category"), "features")
+    out = Output(spark, output)
+    out.write("unknown_categories", encoded.where(~known).select("line_id", "category"))
+    return out.result(encoded.select("line_id", "label", known.alias("known_category"), "features"))
 
 
 def train_test_split(

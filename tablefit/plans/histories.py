@@ -84,7 +84,7 @@ def popularity_apk(
 ) -> DataFrame:
     """Score one list of the most rated movies against every user's ratings.
 
-    Writes `summary`, with the mean over users.
+    Writes `result` and `summary`, with the mean over users.
     """
     ratings = stored_ratings(spark, source)
     popular = ratings.groupBy("movie_id").count().orderBy(F.desc("count"), "movie_id").take(k)
@@ -105,6 +105,6 @@ def popularity_apk(
             average_precision(F.col("hits"), F.col("n_actual"), k).alias("apk"),
         )
     )
-    summary = users.agg(F.count("*").alias("n_users"), F.avg("apk").alias("mean_apk"))
-    Output(spark, output).report("summary", summary)
-    return users
+    out = Output(spark, output)
+    out.report("summary", users.agg(F.count("*").alias("n_users"), F.avg("apk").alias("mean_apk")))
+    return out.result(users)

@@ -74,17 +74,18 @@ def load_genre_dictionary(spark: SparkSession, source: Source) -> DataFrame:
 def decode_genres(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Give each movie the names of its flagged genres.
 
-    Writes `unknown_flags`, the movies with a flag that the dictionary lacks.
+    Writes `result` and `unknown_flags`, the movies with a flag that the dictionary lacks.
     """
+    out = Output(spark, output)
     named = checkpoint(movies.movie_genres(spark, source))
-    Output(spark, output).write("unknown_flags", named.where("genres IS NULL").drop("genres"))
-    return named.drop("unknown_positions")
+    out.write("unknown_flags", named.where("genres IS NULL").drop("genres"))
+    return out.result(named.drop("unknown_positions"))
 
 
 def list_image_files(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Count the files and bytes in each picture folder, without decoding anything.
 
-    Writes `summary`, with the totals.
+    Writes `result` and `summary`, with the totals.
     """
     listings = (read_input(spark, source, name).select("path", "length") for name in PICTURE_INPUTS)
     folders = checkpoint(
@@ -97,8 +98,9 @@ def list_image_files(spark: SparkSession, source: Source, output: str | None = N
         )
     )
     totals = [F.zeroifnull(F.sum(name)).alias(name) for name in ("n_files", "n_bytes")]
-    Output(spark, output).report("summary", folders.agg(F.count("*").alias("n_folders"), *totals))
-    return folders
+    out = Output(spark, output)
+    out.report("summary", folders.agg(F.count("*").alias("n_folders"), *totals))
+    return out.result(folders)
 
 
 def validate_inputs(spark: SparkSession, source: Source, *, strict: bool = False) -> DataFrame:
@@ -139,10 +141,9 @@ def merge_ratings(spark: SparkSession, source: Source, output: str | None = None
     out = Output(spark, output)
     table = UpsertTable(out, "latest_ratings", SCHEMAS["ratings"], latest_ratings)
     table.upsert(ratings.stored_ratings(spark, source), batch=0)
-    batch = table.next_batch()
-    with cached(ratings.delivered_ratings(spark, source)) as parsed:
-        bad = rejected(parsed)
-        AppendTable(out, "quarantine/rating_lines", bad.schema).append(bad, batch)
-        merged = checkpoint(merge_latest(table.read(), latest_ratings(accepted(parsed))))
-    table.upsert(merged.where(F.col("action") != "kept").drop("action"), batch)
-    return merged
+    before, batch = table.read(), table.next_batch()
+    parsed = checkpoint(ratings.delivered_ratings(spark, source))
+    bad, incoming = rejected(parsed), latest_ratings(accepted(parsed))
+    AppendTable(out, "quarantine/rating_lines", bad.schema).append(bad, batch)
+    table.upsert(incoming, batch)
+    return merge_latest(before, incoming)

@@ -25,12 +25,13 @@ def decode_images(
 ) -> DataFrame:
     """Decode every archived file to its raster, or flag it as unreadable.
 
-    Writes `quarantine/face_files`.
+    Writes `result` and `quarantine/face_files`.
     """
-    decoded = pictures.decode(pictures.picture_files(spark, source, "face_files", codec), codec)
-    return Output(spark, output).sift("face_files", decoded).select(
-        "path", (F.col("status") == OK).alias("readable"), "width", "height", "channels", "pixels"
-    )
+    out = Output(spark, output)
+    files = pictures.picture_files(spark, source, "face_files", codec)
+    decoded = out.sift("face_files", pictures.decode(files, codec))
+    readable = (F.col("status") == OK).alias("readable")
+    return out.result(decoded.select("path", readable, "width", "height", "channels", "pixels"))
 
 
 def image_gray_resize(
@@ -43,12 +44,12 @@ def image_gray_resize(
 ) -> DataFrame:
     """Make a square gray thumbnail of every archived portrait.
 
-    Writes `quarantine/face_files`.
+    Writes `result` and `quarantine/face_files`.
     """
-    gray = Output(spark, output).sift("face_files", pictures.archive(spark, source, side, codec))
-    return accepted(gray).selectExpr(
-        "path", "width AS source_width", "height AS source_height", "features AS pixels"
-    )
+    out = Output(spark, output)
+    gray = out.sift("face_files", pictures.archive(spark, source, side, codec))
+    columns = ["path", "width AS source_width", "height AS source_height", "features AS pixels"]
+    return out.result(accepted(gray).selectExpr(*columns))
 
 
 def image_pixel_vectors(
@@ -56,19 +57,21 @@ def image_pixel_vectors(
 ) -> DataFrame:
     """Turn every archived portrait into its 50 by 50 gray values, row by row.
 
-    Writes `quarantine/face_files`.
+    Writes `result` and `quarantine/face_files`.
     """
-    gray = Output(spark, output).sift("face_files", pictures.archive(spark, source, codec=codec))
-    return as_doubles(accepted(gray).select("path", "features"))
+    out = Output(spark, output)
+    gray = out.sift("face_files", pictures.archive(spark, source, codec=codec))
+    return out.result(as_doubles(accepted(gray).select("path", "features")))
 
 
 def jpeg_pixel_vectors(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Turn every uploaded JPEG portrait into a vector like those of the archive.
 
-    Writes `quarantine/face_uploads`.
+    Writes `result` and `quarantine/face_uploads`.
     """
-    gray = Output(spark, output).sift("face_uploads", pictures.uploads(spark, source))
-    return as_doubles(accepted(gray).select("path", "width", "height", "features"))
+    out = Output(spark, output)
+    gray = out.sift("face_uploads", pictures.uploads(spark, source))
+    return out.result(as_doubles(accepted(gray).select("path", "width", "height", "features")))
 
 
 def preview_vectors(
@@ -101,12 +104,13 @@ def mean_center(
 ) -> DataFrame:
     """Subtract the mean face from every portrait's vector.
 
-    Writes `mean_face`, so that other pictures can be centred the same way.
+    Writes `result` and `mean_face`, so that other pictures can be centred the same way.
     """
     portraits = checkpoint(pictures.portraits(spark, source, codec=codec))
     mean = moments(VectorBlocks.of(portraits, VECTOR_WIDTH)).mean
-    Output(spark, output).report("mean_face", mean_table(spark, mean))
-    return as_doubles(portraits, origin=mean)
+    out = Output(spark, output)
+    out.report("mean_face", mean_table(spark, mean))
+    return out.result(as_doubles(portraits, origin=mean))
 
 
 def mean_table(spark: SparkSession, mean: np.ndarray) -> DataFrame:

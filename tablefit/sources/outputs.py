@@ -21,6 +21,7 @@ class Output:
 
     def __init__(self, spark: SparkSession, location: str | None):
         self.spark = spark
+        self._is_named = bool(location)
         self.location = str(location).rstrip("/") if location else fresh_path(spark, "output")
 
     def path(self, name: str) -> str:
@@ -36,6 +37,10 @@ class Output:
         """Write a model or summary, whose size doesn't grow with the data, as a single file."""
         return self.write(name, table.coalesce(1))
 
+    def result(self, table: DataFrame) -> DataFrame:
+        """A job's rows: stored as `result` if the caller named a folder, and else left lazy."""
+        return self.write("result", table) if self._is_named else table
+
     def quarantine(self, name: str, parsed: DataFrame) -> DataFrame:
         """Set the rejected rows of input `name` aside, with their reasons."""
         return self.write(f"quarantine/{name}", rejected(parsed))

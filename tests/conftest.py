@@ -32,11 +32,6 @@ def medium() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
-@pytest.fixture(scope="session")
-def large() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
-
-
 @pytest.fixture(scope="session")
 def odd(tmp_path_factory) -> str:
     """A folder of small hand-built inputs, full of nulls, repeats and malformed rows."""

@@ -31,6 +31,7 @@ def test_a_named_input_wins_over_the_folder(spark, odd, tmp_path):
     inputs = ["--input", f"genre_lines={tmp_path}/genres.txt", "--input", odd]
     run(spark, "decode_genres", *inputs, "--output", tmp_path / "out")
     assert records(tmp_path / "out" / "unknown_flags") == []
+    assert records(tmp_path / "out" / "result", "movie_id")[0]["genres"] == ["A", "C"]
 
 
 def test_a_whole_job_runs_as_a_program_from_a_text_file(tmp_path):

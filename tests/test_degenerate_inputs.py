@@ -31,6 +31,7 @@ def scanty(request, spark, tmp_path_factory):
     return write_inputs(tmp_path_factory.mktemp(request.param), **tables)
 
 
+@pytest.mark.exhaustive
 @pytest.mark.parametrize("name", JOBS)
 def test_job_gives_finite_values_and_releases_its_caches(spark, scanty, name):
     for row in records(JOBS[name](spark, scanty)):

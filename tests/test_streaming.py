@@ -7,10 +7,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from tablefit.jobs import JOBS
+from tablefit.operators.blocks import VectorBlocks
+from tablefit.operators.online import OnlineKMeans
 from tablefit.sources.inputs import SCHEMAS
 from tablefit.streaming import pages
 from tests import brute_force
-from tests.helpers import assert_same_rows, column, feed_rows, page_rows, records
+from tests.helpers import assert_same_rows, column, feed_rows, page_rows, records, vector_table
 from tests.odd_inputs import page_line, write_inputs
 
 
@@ -92,4 +94,11 @@ def test_centres_are_started_as_distinct_pages_trickle_in(spark, odd, tmp_path):
         "page_feed": f"{tmp_path}/page_feed.parquet",
     }
     sizes = column(records(pages.stream_kmeans(spark, source), "cluster"), "size")
-    assert sizes.tolist() == [1, 1, 1, 0, 0]
+    assert sorted(sizes) == [0, 0, 1, 1, 1]
+
+
+def test_a_new_kind_of_vector_takes_over_a_centre(spark):
+    model = OnlineKMeans(np.array([[0.0], [1.0], [10.0]]), np.array([30, 10, 40]))
+    updated = model.update(VectorBlocks.of(vector_table(spark, [[10], [500]]), 1))
+    assert updated.centres.tolist() == [[0.25], [500], [10]]
+    assert updated.sizes.tolist() == [40, 1, 41]
