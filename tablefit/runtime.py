@@ -17,6 +17,10 @@ BROADCAST_SETTING = "spark.tablefit.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every machine of the cluster can reach, named by `spark.checkpoint.dir`.
 
@@ -25,7 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not is_single_machine(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="tablefit-")
     if context.getCheckpointDir() is None:

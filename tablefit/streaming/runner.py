@@ -4,10 +4,11 @@ import math
 from collections.abc import Callable
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tablefit import storage
-from tablefit.runtime import cached, core_count
+from tablefit.runtime import cached, core_count, is_single_machine
 from tablefit.sources.inputs import PICTURE_INPUTS, SCHEMAS, Source, is_table, locate
 from tablefit.sources.outputs import Output
 from tablefit.sources.records import accepted, rejected
@@ -78,19 +79,34 @@ def drain(stream: DataFrame, out: Output, handle: BatchHandler, mode: str = "app
     `tablefit.sources.tables` recognise it, so no input is lost or counted twice.
     """
     ship_package(out.spark)
-    query = (
+    writer = (
         stream.writeStream.foreachBatch(handle)
         .outputMode(mode)
         .option("checkpointLocation", out.path("progress"))
         .trigger(availableNow=True)
-        .start()
     )
+    query = _start(writer, out.spark)
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
+def _start(writer: DataStreamWriter, spark: SparkSession) -> StreamingQuery:
+    """Start a stream, on one machine with a partition per core unless the session chose a number.
+
+    Spark never coalesces a stream's state, and the default 200 stores would dwarf the real work.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    if spark.conf.get(setting, None) or not is_single_machine(spark):
+        return writer.start()
+    spark.conf.set(setting, core_count(spark))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.unset(setting)
+
+
 def drain_screened(
     stream: DataFrame,
     parse: Callable[[DataFrame], DataFrame],
