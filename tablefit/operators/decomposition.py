@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tablefit.operators.blocks import VectorBlocks
 from tablefit.operators.statistics import moments
 from tablefit.runtime import small_table
-from tablefit.tasks import map_vectors
+from tablefit.tasks import map_vectors, row_products
 
 SEED = 123
 NARROW_WIDTH = 512
@@ -37,8 +37,7 @@ class Components:
     singular_values: np.ndarray
 
     def project(self, vectors: np.ndarray) -> np.ndarray:
-        """Equal vectors get exactly equal results, which a matrix product would not promise."""
-        return np.einsum("ij,kj->ik", vectors - self.mean, np.ascontiguousarray(self.loadings.T))
+        return row_products(vectors - self.mean, self.loadings.T)
 
     def transform(self, table: DataFrame) -> DataFrame:
         """Replace `features` with their coordinates along the components."""

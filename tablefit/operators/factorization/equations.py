@@ -13,6 +13,8 @@ import numpy as np
 
 # Equations are solved in stacks that gather about this many partner vectors.
 STACK_ROWS = 2048
+# An equation's pairs are padded to the next power of this.
+SIZE_STEP = 1.1
 
 
 @dataclass(frozen=True)
@@ -86,39 +88,59 @@ def solve_each(
 ) -> np.ndarray:
     """Solve many equations. Equation i has the pairs from `bounds[i]` up to `bounds[i + 1]`.
 
-    `partners` gives each pair's row of `vectors`, and `shared` is G. Turning the axes makes G
-    diagonal, which lets an equation with fewer pairs than unknowns be solved in its pairs instead.
+    `partners` gives each pair's row of `vectors`, and `shared` is G. The axes are turned so that G
+    is diagonal, and equations with about as many pairs are padded and solved as one stack.
     """
-    rank = vectors.shape[1]
-    spectrum = np.zeros(rank)
+    spectrum = None
     if shared is not None:
         spectrum, axes = np.linalg.eigh(shared)
-        vectors = vectors @ axes
+        spectrum, vectors = spectrum.clip(0), vectors @ axes
     ridges = _positive_ridge(np.add.reduceat(terms.ridge[: bounds[-1]], bounds[:-1]))
-    solutions = np.empty((len(ridges), rank))
+    solutions = np.empty((len(ridges), vectors.shape[1]))
     for members, pairs, real in _stacks(bounds):
         real &= terms.weight[pairs] > 0
         weight, pull = np.where(real, terms.weight[pairs], 1.0), terms.pull[pairs] * real
         rows = vectors.take(partners[pairs], axis=0).astype(float, copy=False)
         rows[~real] = 0
-        ridge = ridges[members, None]
-        diagonal = spectrum.clip(0) + ridge
-        if pairs.shape[1] < rank:
-            back = (rows if shared is None else rows * (ridge / diagonal)[:, None, :]).mT
-            solved = back @ _solve_damped(rows @ back, ridge / weight, (pull / weight)[:, :, None])
-        else:
-            matrices = rows.mT @ (rows * weight[:, :, None])
-            solved = _solve_damped(matrices, diagonal, rows.mT @ pull[:, :, None])
-        solutions[members] = solved[:, :, 0]
+        solve = _solve_for_pairs if pairs.shape[1] < vectors.shape[1] else _solve_for_unknowns
+        solutions[members] = solve(rows, weight, pull, ridges[members, None], spectrum)[:, :, 0]
     return solutions if shared is None else solutions @ axes.T
 
 
+def _solve_for_unknowns(
+    rows: np.ndarray,
+    weight: np.ndarray,
+    pull: np.ndarray,
+    ridge: np.ndarray,
+    spectrum: np.ndarray | None,
+) -> np.ndarray:
+    """Solve a stack of equations as they stand."""
+    diagonal = ridge if spectrum is None else ridge + spectrum
+    matrices = rows.mT @ (rows * weight[:, :, None])
+    return _solve_damped(matrices, diagonal, rows.mT @ pull[:, :, None])
+
+
+def _solve_for_pairs(
+    rows: np.ndarray,
+    weight: np.ndarray,
+    pull: np.ndarray,
+    ridge: np.ndarray,
+    spectrum: np.ndarray | None,
+) -> np.ndarray:
+    """The same solutions from systems with one unknown per pair, by the Woodbury identity.
+
+    Most ids have far fewer pairs than their vector has values, so these systems are much smaller.
+    """
+    back = rows if spectrum is None else rows * (ridge / (ridge + spectrum))[:, None, :]
+    return back.mT @ _solve_damped(rows @ back.mT, ridge / weight, (pull / weight)[:, :, None])
+
+
 def _positive_ridge(ridge: np.ndarray | float) -> np.ndarray:
     """No ridge means no pull either, and then any ridge gives the right answer of all zeros."""
     return np.where(ridge > 0, ridge, 1.0)
 
 
-def _solve_damped(matrices: np.ndarray, diagonal, goals: np.ndarray) -> np.ndarray:
+def _solve_damped(matrices: np.ndarray, diagonal: np.ndarray, goals: np.ndarray) -> np.ndarray:
     """Add `diagonal` to `matrices` in place and solve them."""
     np.einsum("...ii->...i", matrices)[...] += diagonal
     try:
@@ -131,7 +153,8 @@ def _solve_damped(matrices: np.ndarray, diagonal, goals: np.ndarray) -> np.ndarr
 def _stacks(bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Equations of about equal size: their numbers, their pairs once padded, and which are real."""
     sizes = np.diff(bounds)
-    padded = np.maximum(sizes, (1.1 ** np.ceil(np.log(sizes) / np.log(1.1))).astype(int))
+    powers = np.ceil(np.log(sizes) / np.log(SIZE_STEP))
+    padded = np.maximum(sizes, (SIZE_STEP**powers).astype(int))
     for size in np.unique(padded):
         alike, steps = np.flatnonzero(padded == size), np.arange(size)
         at_once = max(1, STACK_ROWS // size)

@@ -34,6 +34,8 @@ from tablefit.tasks import Batches, map_batches, pack, to_arrow, unpack
 CHECKPOINT_EVERY = 8
 # With more blocks than this, sums over a whole side go through hubs, not from all to all.
 MAX_DIRECT_BLOCKS = 128
+# A parcel can hold all vectors of a block, so a task hands over only a few at a time.
+PARCELS_PER_BATCH = 8
 
 _PARCELS = StructType().add("block", IntegerType()).add("payload", BinaryType())
 
@@ -226,7 +228,7 @@ def _alternate(layout: Layout, settings: FactorSettings) -> FactorModel:
 def _run_stage(parcels: DataFrame, stage: Stage) -> DataFrame:
     def task(batches: Batches) -> Batches:
         outgoing = stage(unpack(batches))
-        while some := list(islice(outgoing, 8)):
+        while some := list(islice(outgoing, PARCELS_PER_BATCH)):
             blocks, messages = zip(*some)
             yield pa.record_batch([pa.array(blocks, pa.int32()), pack(messages)], _PARCELS.names)
 

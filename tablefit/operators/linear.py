@@ -10,11 +10,13 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablefit.functions.vectors import constant, dot
 from tablefit.operators.blocks import Block, Transform, VectorBlocks, add_each
 from tablefit.operators.encoding import Scaler
 from tablefit.runtime import small_table
+from tablefit.tasks import map_vectors, row_products
 
 LOSSES = ("logistic", "hinge")
 PENALTIES = ("none", "l2", "l1")
@@ -134,6 +136,17 @@ def fit_linear(examples: VectorBlocks, candidates: Sequence[Descent]) -> list[Li
     return models
 
 
+def score_all(table: DataFrame, scaler: Scaler, models: Sequence[LinearModel]) -> DataFrame:
+    """Replace raw `features` with a row per model: its position `model`, and its `score`."""
+    weights = np.array([model.weights for model in models])
+
+    def margins(vectors: np.ndarray) -> list[np.ndarray]:
+        return [row_products(scaler.apply(vectors), weights)]
+
+    scored = map_vectors(table, len(scaler.mean), margins, "scores array<double>")
+    return scored.select("*", F.posexplode("scores").alias("model", "score")).drop("scores")
+
+
 def _gradient_sums(examples: VectorBlocks, models: list[LinearModel]) -> list:
     def summarise(block: Block) -> list:
         return [len(block.labels), *(model.gradient_sum(block) for model in models)]

@@ -1,6 +1,6 @@
 """Jobs that look closer at page classifiers: continuous scores, thresholds and weak spots."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablefit.functions.metrics import decision
@@ -13,7 +13,7 @@ from tablefit.operators.evaluation import (
     prediction_quality,
     score_areas,
 )
-from tablefit.operators.linear import SVM, Descent, fit_linear
+from tablefit.operators.linear import SVM, Descent, fit_linear, score_all
 from tablefit.plans.classifiers import fit_page_classifier, fit_standardized, page_blocks
 from tablefit.plans.experiments import CANDIDATE_SCHEMA, CANDIDATES, describe
 from tablefit.runtime import checkpoint, concurrently, small_table
@@ -46,15 +46,15 @@ def margin_auc(spark: SparkSession, source: Source) -> DataFrame:
         "svm": svm.score(features),
         "naive_bayes": bayes.score(zero_negative(features)),
     }
-    return score_areas(_by_model(examples, scores), ["model"]).drop("n_scores")
+    scored = examples.withColumns(scores).unpivot("label", list(scores), "model", "score")
+    return score_areas(scored, ["model"]).drop("n_scores")
 
 
 def margin_auc_approx(spark: SparkSession, source: Source, *, error: float = 0.004) -> DataFrame:
     """Estimate the ROC area of every tuning candidate's scores, without ranking the pages."""
     examples = checkpoint(pages.examples(spark, source).select("label", "features"))
-    scaler, models = fit_standardized(examples, CANDIDATES)
-    scores = {number: model.score(F.col("features")) for number, model in enumerate(models)}
-    areas = approximate_roc_area(_by_model(scaler.transform(examples), scores), ["model"], error)
+    scored = score_all(examples, *fit_standardized(examples, CANDIDATES))
+    areas = approximate_roc_area(scored, ["model"], error)
     names = ((number, *describe(candidate)) for number, candidate in enumerate(CANDIDATES))
     candidates = small_table(spark, names, f"model int, {CANDIDATE_SCHEMA}")
     return candidates.join(areas, "model").drop("model")
@@ -79,12 +79,3 @@ def metrics_by_category(spark: SparkSession, source: Source) -> DataFrame:
 def _logistic_scores(spark: SparkSession, source: Source) -> DataFrame:
     examples = checkpoint(pages.examples(spark, source))
     return examples.withColumn("score", fit_page_classifier(examples).score(F.col("features")))
-
-
-def _by_model(examples: DataFrame, scores: dict[object, Column]) -> DataFrame:
-    """`label, model, score`, with one row per example and model."""
-    rows = (
-        F.struct(F.lit(model).alias("model"), score.alias("score"))
-        for model, score in scores.items()
-    )
-    return examples.select("label", F.inline(F.array(*rows)))

@@ -1,8 +1,10 @@
 """Samples of baseline JPEG files, gray or colour, with or without chroma subsampling."""
 
+import math
 import re
 import struct
 from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 
@@ -14,6 +16,16 @@ RESTART_MARKER = re.compile(rb"\xff[\xd0-\xd7]")
 TO_RGB = np.array([[1, 0, 1.402], [1, -0.344136, -0.714136], [1, 1.772, 0]])
 
 
+class _Channel(NamedTuple):
+    """A channel's blocks per unit, and the codes of a block's mean level and of its other waves."""
+
+    across: int
+    down: int
+    quantiser: np.ndarray
+    level_codes: list[tuple[int, int]]
+    wave_codes: list[tuple[int, int]]
+
+
 def read_raster(content: bytes) -> np.ndarray:
     """The raster (height, width, channels). A `ValueError` carries why a file is unreadable."""
     if not content.startswith(START):
@@ -29,41 +41,50 @@ def read_raster(content: bytes) -> np.ndarray:
 
 
 def _decode(content: bytes) -> np.ndarray:
+    """A picture is a grid of units, each with a few 8 by 8 blocks of every channel in turn."""
     segments, data = _segments(content)
-    frame = next((segments[kind] for kind in SEQUENTIAL_FRAMES if kind in segments), None)
-    scan = segments[SCAN]
-    if frame is None or frame[0] != 8 or frame[5] not in (1, 3) or scan[0] != frame[5]:
-        raise NotImplementedError
-    height, width, channels = struct.unpack_from(">HHB", frame, 1)
-    shapes = [divmod(factors, 16) for factors in frame[7::3]] if channels > 1 else [(1, 1)]
-    most_across, most_down = map(max, zip(*shapes))
-    columns, rows = -(-width // (8 * most_across)), -(-height // (8 * most_down))
-    codes, quantisers = _huffman_tables(segments[HUFFMAN_TABLES]), _quantisers(segments[QUANTISERS])
-    unit = [
-        (channel, codes[choice >> 4], codes[16 + (choice & 15)])
-        for channel, ((across, down), choice) in enumerate(zip(shapes, scan[2::2]))
-        for _ in range(across * down)
-    ]
+    height, width, channels = _frame(segments)
+    across, down = max(c.across for c in channels), max(c.down for c in channels)
+    columns, rows = math.ceil(width / (8 * across)), math.ceil(height / (8 * down))
     units = rows * columns
     interval = int.from_bytes(segments.get(RESTART_INTERVAL, b"")[-2:], "big") or units
     runs = zip(range(0, units, interval), RESTART_MARKER.split(data), strict=True)
     blocks = np.concatenate(
-        [_coefficients(run, unit, min(interval, units - done)) for done, run in runs]
-    ).reshape(units, len(unit), 64)
-
-    planes, first = [], 0
-    for (across, down), table in zip(shapes, frame[8::3]):
-        tiles = (blocks[:, first : first + across * down] * quantisers[table]).reshape(-1, 64)
-        plane = (tiles @ _waves()).reshape(rows, columns, down, across, 8, 8)
-        plane = plane.transpose(0, 2, 4, 1, 3, 5).reshape(rows * down * 8, -1)
-        planes.append(plane.repeat(most_down // down, 0).repeat(most_across // across, 1))
-        first += across * down
+        [_coefficients(run, channels, min(interval, units - done)) for done, run in runs]
+    ).reshape(units, -1, 64)
+
+    planes = []
+    for channel in channels:
+        own, blocks = np.split(blocks, [channel.across * channel.down], axis=1)
+        tiles = (own * channel.quantiser).reshape(-1, 64) @ _waves()
+        grid = tiles.reshape(rows, columns, channel.down, channel.across, 8, 8)
+        plane = grid.transpose(0, 2, 4, 1, 3, 5).reshape(rows * channel.down * 8, -1)
+        planes.append(plane.repeat(down // channel.down, 0).repeat(across // channel.across, 1))
     samples = np.stack(planes, axis=-1)[:height, :width].round().clip(-128, 127)
-    if channels == 3:
+    if len(channels) == 3:
         samples = (samples @ TO_RGB.T).round()
     return (samples + 128).clip(0, 255).astype(np.uint8)
 
 
+def _frame(segments: dict[int, bytes]) -> tuple[int, int, list[_Channel]]:
+    """A picture's height, width and channels."""
+    frame = next((segments[kind] for kind in SEQUENTIAL_FRAMES if kind in segments), None)
+    scan = segments[SCAN]
+    if frame is None:
+        raise NotImplementedError
+    depth, height, width, count = struct.unpack_from(">BHHB", frame)
+    if depth != 8 or count not in (1, 3) or scan[0] != count:
+        raise NotImplementedError
+    codes, quantisers = _huffman_tables(segments[HUFFMAN_TABLES]), _quantisers(segments[QUANTISERS])
+    shapes = [divmod(factors, 16) for factors in frame[7::3]] if count > 1 else [(1, 1)]
+    choices = scan[2 : 2 * count + 1 : 2]
+    channels = [
+        _Channel(*shape, quantisers[table], codes[choice >> 4], codes[16 + (choice & 15)])
+        for shape, table, choice in zip(shapes, frame[8::3], choices, strict=True)
+    ]
+    return height, width, channels
+
+
 def _segments(content: bytes) -> tuple[dict[int, bytes], bytes]:
     """The header segments by marker, with repeated ones joined, and the coded data after them."""
     segments, at = {}, len(START)
@@ -100,15 +121,16 @@ def _huffman_tables(body: bytes) -> dict[int, list[tuple[int, int]]]:
     return tables
 
 
-def _coefficients(run: bytes, unit: list, units: int) -> np.ndarray:
+def _coefficients(run: bytes, channels: list[_Channel], units: int) -> np.ndarray:
     """The quantised blocks, in zigzag order, between two restart markers."""
     data = run.replace(b"\xff\x00", b"\xff")
     padded = np.frombuffer(data + bytes(3), np.uint8).astype(np.int32)
     windows = (padded[:-2] << 16 | padded[1:-1] << 8 | padded[2:]).tolist()
     values, levels, bit, start = {}, [0, 0, 0], 0, 0
+    unit = [number for number, c in enumerate(channels) for _ in range(c.across * c.down)]
     for _ in range(units):
-        for channel, level_codes, wave_codes in unit:
-            index, codes = 0, level_codes
+        for channel in unit:
+            index, codes = 0, channels[channel].level_codes
             while index < 64:
                 length, symbol = codes[windows[bit >> 3] >> (8 - (bit & 7)) & 0xFFFF]
                 bit += length
@@ -121,7 +143,7 @@ def _coefficients(run: bytes, unit: list, units: int) -> np.ndarray:
                     value = windows[bit >> 3] >> (24 - (bit & 7) - size) & (1 << size) - 1
                     values[start + index] = value if value >> size - 1 else value + 1 - (1 << size)
                     bit += size
-                index, codes = index + 1, wave_codes
+                index, codes = index + 1, channels[channel].wave_codes
             values[start] = levels[channel] = levels[channel] + values.get(start, 0)
             start += 64
     if bit > 8 * len(data):

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablefit.functions.text import as_integer, as_number, is_finite, matches, trimmed
+from tablefit.runtime import spread
 from tablefit.sources.inputs import Source, read_input
 from tablefit.sources.records import accepted, if_ok, with_pinned, with_status
 
@@ -43,7 +44,7 @@ def parse_ratings(lines: DataFrame) -> DataFrame:
 
 def delivered_ratings(spark: SparkSession, source: Source) -> DataFrame:
     """Every delivered rating line, parsed."""
-    return parse_ratings(read_input(spark, source, "rating_lines"))
+    return parse_ratings(spread(read_input(spark, source, "rating_lines"), "line_id"))
 
 
 def stored_ratings(spark: SparkSession, source: Source) -> DataFrame:

@@ -97,6 +97,14 @@ def to_matrix(column: pa.Array, width: int) -> np.ndarray:
     return values.reshape(len(column), width)
 
 
+def row_products(vectors: np.ndarray, directions: np.ndarray) -> np.ndarray:
+    """`vectors @ directions.T`, but with exactly equal results for equal vectors.
+
+    A matrix product rounds each row according to where it lies, which would break ties at random.
+    """
+    return np.einsum("ij,kj->ik", vectors, np.ascontiguousarray(directions))
+
+
 def to_arrow(values: np.ndarray | pa.Array) -> pa.Array:
     """A column from an array of scalars, or from a matrix with one vector per row."""
     if isinstance(values, pa.Array):
