@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tablefit.jobs import JOBS, Job
@@ -20,7 +21,12 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
         text = inspect.getdoc(job)
-        command = commands.add_parser(name, help=text.splitlines()[0], description=text)
+        command = commands.add_parser(
+            name,
+            help=text.splitlines()[0],
+            description=text,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         command.add_argument(
             "--input",
             action="append",
@@ -60,6 +66,8 @@ def main(argv: Sequence[str] | None = None) -> None:
             run(spark, arguments).show()
         except MalformedInputError as error:
             raise SystemExit(f"malformed input: {error}") from None
+        except AnalysisException as error:
+            raise SystemExit(str(error)) from None
 
 
 def _options(job: Job) -> list[inspect.Parameter]:

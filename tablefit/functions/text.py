@@ -9,14 +9,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # What counts as padding, as an integer and as a number in input files.
-PADDING = "".join(map(chr, range(0x21)))
+PADDING = r"\x00-\x20"
 INTEGER = r"[+-]?[0-9]{1,18}"
 NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 
 
 def trimmed(text: Column) -> Column:
     """`text` without spaces and control characters, tabs included, at either end."""
-    return F.btrim(text, F.lit(PADDING))
+    return F.regexp_extract(text, f"(?s)[^{PADDING}](?:.*[^{PADDING}])?", 0)
 
 
 def strip_quotes(text: Column) -> Column:

@@ -49,7 +49,8 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     by which time a long chain of them can have filled the executors' disks.
     """
     shared_folder(frame.sparkSession)
-    own_run = frame.alias("checkpointed")
+    # Renaming gives the columns new identities, so the result can be joined with its own origin.
+    own_run = frame.toDF(*frame.columns)
     stored = own_run.checkpoint()
     own_run._jdf.queryExecution().toRdd().cleanShuffleDependencies(False)
     return stored

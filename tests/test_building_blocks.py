@@ -14,8 +14,10 @@ from tablefit.operators import blocks
 from tablefit.operators.blocks import VectorBlocks
 from tablefit.operators.joins import lookup, measure
 from tablefit.operators.ranking import running_totals, top_k
+from tablefit.operators.ratings import with_ranking_precision
 from tablefit.operators.statistics import Moments, moments, shape
-from tablefit.runtime import shared_folder
+from tablefit.runtime import checkpoint, shared_folder
+from tablefit.sources.ratings import stored_ratings
 from tests.helpers import assert_same_rows, plan_of, vector_table
 
 
@@ -96,3 +98,13 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_checkpoint_can_be_joined_with_what_it_came_from(spark, small):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    ratings = stored_ratings(session, small)
+    lists = ratings.groupBy("user_id").agg(
+        F.count("*").alias("n_actual"), F.array(F.min("movie_id")).alias("recommended")
+    )
+    assert with_ranking_precision(checkpoint(lists), ratings, 1).agg(F.min("apk")).first()[0] == 1

@@ -23,7 +23,7 @@ def test_a_page_line_of_any_width_becomes_an_example(spark):
 def test_lines_are_split_only_once_however_they_are_filtered(spark, small):
     parsed = parse_pages(read_input(spark, small, "page_lines"))
     plan = plan_of(parsed.where("status = 'ok' AND label = 1"))
-    assert plan.count("split(trim(line") == plan.count("split(replace(tail") == 1
+    assert plan.count("split(regexp_extract(line") == plan.count("split(replace(tail") == 1
 
 
 def test_text_lines_are_numbered_through_all_files_and_splits(spark, tmp_path):
