@@ -8,12 +8,6 @@ def _resolve(spark: SparkSession, location: str):
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
-def qualified(spark: SparkSession, location: str) -> str:
-    """`location` as a full URI, so that it means the same on every machine."""
-    store, path = _resolve(spark, location)
-    return store.makeQualified(path).toUri().toString()
-
-
 def exists(spark: SparkSession, location: str) -> bool:
     store, path = _resolve(spark, location)
     return store.exists(path)
@@ -32,16 +26,6 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in store.listStatus(path)]
 
 
-def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
-    """Create a new file. An existing one is never replaced."""
-    store, path = _resolve(spark, location)
-    stream = store.create(path, False)
-    try:
-        stream.write(content)
-    finally:
-        stream.close()
-
-
 def rename(spark: SparkSession, origin: str, target: str) -> None:
     store, path = _resolve(spark, origin)
     if not store.rename(path, _resolve(spark, target)[1]):

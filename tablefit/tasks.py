@@ -1,8 +1,8 @@
 """Running NumPy code inside Spark tasks, on Arrow batches."""
 
-import io
 import pickle
 import threading
+import uuid
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -11,12 +11,10 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tablefit import storage
-from tablefit.runtime import fresh_path
-
 Batches = Iterator[pa.RecordBatch]
 
 # Matrices are cut to about this many values, which is 4 MiB as doubles.
@@ -34,13 +32,12 @@ def ship_package(spark: SparkSession) -> None:
         root = Path(__file__).parent
         # If it is not a folder, the package came from an archive that Spark already distributes.
         if root.is_dir():
-            content = io.BytesIO()
-            with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+            # Spark serves added files to executors itself, for as long as the application runs.
+            location = Path(SparkFiles.getRootDirectory(), f"{root.name}-{uuid.uuid4().hex}.zip")
+            with zipfile.ZipFile(location, "x", zipfile.ZIP_DEFLATED) as archive:
                 for module in sorted(root.rglob("*.py")):
                     archive.writestr(str(module.relative_to(root.parent)), module.read_bytes())
-            location = fresh_path(spark, root.name) + ".zip"
-            storage.write_bytes(spark, location, content.getvalue())
-            spark.sparkContext.addPyFile(storage.qualified(spark, location))
+            spark.sparkContext.addPyFile(str(location))
         _shipped.add(spark.sparkContext)
 
 
