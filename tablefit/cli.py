@@ -27,23 +27,7 @@ def build_parser() -> argparse.ArgumentParser:
             description=text,
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )
-        command.add_argument(
-            "--input",
-            action="append",
-            required=True,
-            metavar="[NAME=]LOCATION",
-            help="the folder that holds the inputs, or where one of them lies; may be repeated",
-        )
-        command.add_argument("--output", required=True, help="the folder to write tables to")
-        for option in _options(job):
-            flag, default = "--" + option.name.replace("_", "-"), option.default
-            if isinstance(default, bool):
-                form = {"action": "store_true"}
-            elif isinstance(default, tuple):
-                form = {"type": type(default[0]), "nargs": "+"}
-            else:
-                form = {"type": str if default is None else type(default)}
-            command.add_argument(flag, default=default, help="default: %(default)s", **form)
+        _add_arguments(command, job)
     return parser
 
 
@@ -61,7 +45,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tablefit").setLevel(logging.INFO)
-    with start_session(f"tablefit {arguments.job}") as spark:
+    settings = dict(text.partition("=")[::2] for text in arguments.conf)
+    with start_session(f"tablefit {arguments.job}", settings) as spark:
         try:
             run(spark, arguments).show()
         except MalformedInputError as error:
@@ -70,6 +55,33 @@ def main(argv: Sequence[str] | None = None) -> None:
             raise SystemExit(str(error)) from None
 
 
+def _add_arguments(command: argparse.ArgumentParser, job: Job) -> None:
+    command.add_argument(
+        "--input",
+        action="append",
+        required=True,
+        metavar="[NAME=]LOCATION",
+        help="the folder that holds the inputs, or where one of them lies; may be repeated",
+    )
+    command.add_argument("--output", required=True, help="the folder to write tables to")
+    command.add_argument(
+        "--conf",
+        action="append",
+        default=[],
+        metavar="KEY=VALUE",
+        help="a Spark setting; may be repeated",
+    )
+    for option in _options(job):
+        flag, default = "--" + option.name.replace("_", "-"), option.default
+        if isinstance(default, bool):
+            form = {"action": "store_true"}
+        elif isinstance(default, tuple):
+            form = {"type": type(default[0]), "nargs": "+"}
+        else:
+            form = {"type": str if default is None else type(default)}
+        command.add_argument(flag, default=default, help="default: %(default)s", **form)
+
+
 def _options(job: Job) -> list[inspect.Parameter]:
     parameters = inspect.signature(job).parameters.values()
     return [parameter for parameter in parameters if parameter.kind is parameter.KEYWORD_ONLY]

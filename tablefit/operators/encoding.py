@@ -28,6 +28,10 @@ class Scaler:
         summary = moments(blocks)
         return cls(summary.mean, np.sqrt(summary.variance))
 
+    @property
+    def width(self) -> int:
+        return len(self.mean)
+
     def apply(self, vectors: np.ndarray) -> np.ndarray:
         return (vectors - self.mean) / np.where(self.deviation > 0, self.deviation, np.inf)
 
@@ -42,7 +46,7 @@ class Scaler:
         return table.withColumn("features", self.scaled(F.col("features")))
 
     def to_table(self, spark: SparkSession) -> DataFrame:
-        rows = zip(range(len(self.mean)), self.mean, self.deviation)
+        rows = zip(range(self.width), self.mean, self.deviation)
         return small_table(spark, rows, self.SCHEMA)
 
     @classmethod

@@ -12,6 +12,8 @@ from tablefit.operators.blocks import Block, VectorBlocks
 from tablefit.operators.ranking import running_totals
 from tablefit.runtime import small_table
 
+OUTCOME_SCHEMA = "tp bigint, fp bigint, fn bigint, tn bigint"
+
 # Gives a column of labels for a matrix of examples, or one column for each of several models.
 Predictor = Callable[[np.ndarray], np.ndarray]
 
@@ -32,8 +34,8 @@ def compare_predictors(
 
     outcomes = examples.reduce(summarise)
     rows = ((*name, *counts) for name, counts in zip(names, outcomes, strict=True))
-    schema += ", tp bigint, fp bigint, fn bigint, tn bigint"
-    return small_table(examples.frame.sparkSession, rows, schema).select("*", *prediction_areas())
+    counted = small_table(examples.frame.sparkSession, rows, f"{schema}, {OUTCOME_SCHEMA}")
+    return counted.select("*", *prediction_areas())
 
 
 def prediction_quality(predicted: DataFrame, by: Sequence[str] = ()) -> DataFrame:

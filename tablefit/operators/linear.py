@@ -143,7 +143,7 @@ def score_all(table: DataFrame, scaler: Scaler, models: Sequence[LinearModel]) -
     def margins(vectors: np.ndarray) -> list[np.ndarray]:
         return [row_products(scaler.apply(vectors), weights)]
 
-    scored = map_vectors(table, len(scaler.mean), margins, "scores array<double>")
+    scored = map_vectors(table, scaler.width, margins, "scores array<double>")
     return scored.select("*", F.posexplode("scores").alias("model", "score")).drop("scores")
 
 

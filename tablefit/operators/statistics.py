@@ -72,7 +72,10 @@ def shape(vectors: DataFrame) -> DataFrame:
 class Moments:
     """Enough about some vectors to give their mean and variance. Those of two sets add up."""
 
-    SCHEMA = "feature int, n bigint, total double, squares double, low double, high double"
+    SCHEMA = """
+        feature int, n bigint, mean double, variance double,
+        total double, squares double, low double, high double
+    """
 
     count: int
     total: np.ndarray
@@ -115,7 +118,7 @@ class Moments:
         return np.where(self.low < self.high, self.squares / max(1, self.count - 1), 0.0)
 
     def to_table(self, spark: SparkSession) -> DataFrame:
-        columns = zip(self.total, self.squares, self.low, self.high)
+        columns = zip(self.mean, self.variance, self.total, self.squares, self.low, self.high)
         rows = ((feature, self.count, *values) for feature, values in enumerate(columns))
         return small_table(spark, rows, self.SCHEMA)
 

@@ -24,14 +24,14 @@ from tablefit.operators.trees import Tree
 from tablefit.runtime import cached, concurrently, small_table
 from tablefit.sources import pages
 from tablefit.sources.inputs import Source
-from tablefit.sources.pages import PAGE_FEATURES
+from tablefit.sources.pages import page_width
 
 TREE_DEPTH = 5
 
 
 def page_blocks(examples: DataFrame) -> AbstractContextManager[VectorBlocks]:
     """Labelled pages, cached for training."""
-    return cached_blocks(examples, PAGE_FEATURES, "label")
+    return cached_blocks(examples, page_width(examples.sparkSession), "label")
 
 
 def fit_standardized(
@@ -50,7 +50,7 @@ def fit_page_classifier(examples: DataFrame) -> ScaledClassifier:
 
 
 def fit_page_tree(examples: DataFrame, impurity: str = "entropy", depth: int = TREE_DEPTH) -> Tree:
-    return fit_trees(examples, PAGE_FEATURES, [impurity], depth)[0]
+    return fit_trees(examples, page_width(examples.sparkSession), [impurity], depth)[0]
 
 
 def logistic_fit(
@@ -97,8 +97,8 @@ def tree_fit(
 def logistic_fit_converged(spark: SparkSession, source: Source, *, reg: float = 0.01) -> DataFrame:
     """Train a penalised logistic classifier until it can't improve, and give its objective too."""
     with cached(pages.examples(spark, source).select("label", "features")) as examples:
-        scaled = Scaler.fit(VectorBlocks.of(examples, PAGE_FEATURES)).transform(examples)
-        weights = fit_logistic(scaled, PAGE_FEATURES, reg)
+        scaled = Scaler.fit(VectorBlocks.of(examples, page_width(spark))).transform(examples)
+        weights = fit_logistic(scaled, page_width(spark), reg)
         miss = (1 - 2 * F.col("label")) * dot(F.col("features"), constant(weights))
         loss = F.greatest(miss, F.lit(0.0)) + F.log1p(F.exp(-F.abs(miss)))
         penalty = float(reg / 2 * weights @ weights)
@@ -118,7 +118,7 @@ def classify_pages(spark: SparkSession, source: Source) -> DataFrame:
             lambda: fit_page_tree(examples),
         )
     features = F.col("features")
-    scored = tree.transform(pages.new_pages(spark, source), PAGE_FEATURES).withColumns(
+    scored = tree.transform(pages.new_pages(spark, source), scaler.width).withColumns(
         {
             "logistic_score": logistic.score(scaler.scaled(features)),
             "svm_score": svm.score(features),

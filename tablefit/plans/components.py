@@ -10,10 +10,10 @@ from tablefit.operators.encoding import Scaler
 from tablefit.plans.pictures import mean_table
 from tablefit.runtime import checkpoint, concurrently, small_table
 from tablefit.sources import pages, pictures
-from tablefit.sources.embeddings import EMBEDDING_WIDTH, is_whole, stored_vectors
+from tablefit.sources.embeddings import embedding_width, is_whole, stored_vectors
 from tablefit.sources.inputs import Source, read_input
 from tablefit.sources.outputs import Output
-from tablefit.sources.pages import PAGE_FEATURES
+from tablefit.sources.pages import page_width
 from tablefit.sources.pictures import THUMBNAIL_SIDE, VECTOR_WIDTH
 from tablefit.sources.records import accepted
 
@@ -108,7 +108,7 @@ def truncated_svd_approx(
 
 def project_new_pages(spark: SparkSession, source: Source, *, k: int = COMPONENTS) -> DataFrame:
     """Reduce crawled pages to the principal components of the standardized training pages."""
-    with cached_blocks(pages.examples(spark, source), PAGE_FEATURES) as blocks:
+    with cached_blocks(pages.examples(spark, source), page_width(spark)) as blocks:
         scaler = Scaler.fit(blocks)
         # Standardized features are centred already.
         components = fit_svd(blocks.map(scaler.apply), k)
@@ -123,12 +123,13 @@ def truncated_svd(
 
     Writes `result` and `summary`, with the matrix's shape and the number of rows left out.
     """
+    width = embedding_width(spark)
     vectors = stored_vectors(spark, source).select("id", "features")
-    components = fit_svd(VectorBlocks.of(vectors, EMBEDDING_WIDTH), k)
-    whole = is_whole(F.col("embedding"))
+    components = fit_svd(VectorBlocks.of(vectors, width), k)
+    whole = is_whole(F.col("embedding"), width)
     summary = read_input(spark, source, "embeddings").agg(
         F.count_if(whole).alias("n_rows"),
-        F.lit(EMBEDDING_WIDTH).alias("n_cols"),
+        F.lit(width).alias("n_cols"),
         F.count_if(~whole).alias("n_left_out"),
     )
     out = Output(spark, output)

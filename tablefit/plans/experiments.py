@@ -17,7 +17,7 @@ from tablefit.operators.blocks import VectorBlocks, cached_blocks
 from tablefit.operators.decomposition import fit_pca
 from tablefit.operators.encoding import OneHot, Scaler, index_categories
 from tablefit.operators.estimators import fit_trees
-from tablefit.operators.evaluation import compare_predictors
+from tablefit.operators.evaluation import OUTCOME_SCHEMA, compare_predictors
 from tablefit.operators.linear import (
     LOGISTIC,
     PENALTIES,
@@ -34,7 +34,7 @@ from tablefit.runtime import cached, concurrently, small_table
 from tablefit.sources import pages
 from tablefit.sources.inputs import Source
 from tablefit.sources.outputs import Output
-from tablefit.sources.pages import PAGE_FEATURES
+from tablefit.sources.pages import page_width
 
 # The values that the sweeps try.
 GRID = (0.001, 0.01, 0.1, 1.0, 10.0)
@@ -107,11 +107,12 @@ def compare_category_feature(
     out = Output(spark, output)
     with _screened_examples(source, out) as examples:
         one_hot = OneHot.from_table(out.write("categories", index_categories(examples)))
-        width = PAGE_FEATURES + one_hot.width
+        numeric = page_width(spark)
+        width = numeric + one_hot.width
         with cached_blocks(one_hot.transform(examples), width, "label") as blocks:
             scaled = blocks.map(Scaler.fit(blocks).apply)
-            models = fit_linear(scaled, [_on_first(PAGE_FEATURES), LOGISTIC])
-            names = [("numeric", PAGE_FEATURES), ("with_category", width)]
+            models = fit_linear(scaled, [_on_first(numeric), LOGISTIC])
+            names = [("numeric", numeric), ("with_category", width)]
             report = _linear_report(scaled, models, names, "variant string, n_features int")
     return out.report("report", report)
 
@@ -163,8 +164,8 @@ def holdout_model_selection(
 ) -> DataFrame:
     """Rank the tuning candidates by their accuracy on judged pages that training never saw.
 
-    On a tie the simpler candidate wins. Writes `chosen_model`, the winner's weights and scaler,
-    which the page streams accept as their `model`.
+    On a tie the simpler candidate wins. Writes `result` and `chosen_model`, the winner's weights
+    and scaler, which the page streams accept as their `model`.
     """
     scaler, models = fit_standardized(pages.examples(spark, source), CANDIDATES)
     held_out = _held_out(spark, source).map(scaler.apply)
@@ -175,13 +176,11 @@ def holdout_model_selection(
     chosen = next(model for model in models if describe(model.settings) == rows[0][:3])
     settings = {name: F.lit(rows[0][name]) for name in ("penalty", "reg", "step")}
     chosen_model = ScaledClassifier(scaler, chosen.weights).to_table(spark).withColumns(settings)
-    Output(spark, output).report("chosen_model", chosen_model)
-    return small_table(
-        spark,
-        ((*row[:3], rank, *row[3:]) for rank, row in enumerate(rows, 1)),
-        f"{CANDIDATE_SCHEMA}, rank int, tp bigint, fp bigint, fn bigint, tn bigint,"
-        "auc_pr double, auc_roc double",
-    )
+    out = Output(spark, output)
+    out.report("chosen_model", chosen_model)
+    ranking = ((*row[:3], rank, *row[3:]) for rank, row in enumerate(rows, 1))
+    schema = f"{CANDIDATE_SCHEMA}, rank int, {OUTCOME_SCHEMA}, auc_pr double, auc_roc double"
+    return out.result(small_table(spark, ranking, schema))
 
 
 def sweep_tree(
@@ -197,8 +196,8 @@ def sweep_tree(
     """
     out = Output(spark, output)
     with _screened_examples(source, out) as examples:
-        trees = fit_trees(examples, PAGE_FEATURES, IMPURITIES, max(depths))
-        quality = _tree_report(VectorBlocks.of(examples, PAGE_FEATURES, "label"), trees, depths)
+        trees = fit_trees(examples, page_width(spark), IMPURITIES, max(depths))
+        quality = _tree_report(_labelled(examples), trees, depths)
     totals = ["tp + fp + fn + tn AS n", "tp + fn AS n_positive"]
     report = quality.selectExpr("impurity", "max_depth", *totals, *OUTCOMES, "auc_pr", "auc_roc")
     return out.report("report", report)
@@ -209,11 +208,8 @@ def holdout_tree_sweep(
 ) -> DataFrame:
     """Find where trees overfit, by counting right predictions on training and on newer pages."""
     with cached(pages.examples(spark, source)) as examples:
-        trees = fit_trees(examples, PAGE_FEATURES, IMPURITIES, max(depths))
-        datasets = {
-            "train": VectorBlocks.of(examples, PAGE_FEATURES, "label"),
-            "test": _held_out(spark, source),
-        }
+        trees = fit_trees(examples, page_width(spark), IMPURITIES, max(depths))
+        datasets = {"train": _labelled(examples), "test": _held_out(spark, source)}
         train, test = (
             _tree_report(blocks, trees, depths).selectExpr(
                 "impurity",
@@ -254,8 +250,12 @@ def _screened_examples(source: Source, out: Output) -> Iterator[DataFrame]:
         yield examples
 
 
+def _labelled(examples: DataFrame) -> VectorBlocks:
+    return VectorBlocks.of(examples, page_width(examples.sparkSession), "label")
+
+
 def _held_out(spark: SparkSession, source: Source) -> VectorBlocks:
-    return VectorBlocks.of(pages.judged(pages.new_pages(spark, source)), PAGE_FEATURES, "label")
+    return _labelled(pages.judged(pages.new_pages(spark, source)))
 
 
 def _on_first(width: int) -> Descent:

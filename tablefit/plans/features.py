@@ -12,7 +12,7 @@ from tablefit.runtime import cached, checkpoint
 from tablefit.sources import pages
 from tablefit.sources.inputs import Source
 from tablefit.sources.outputs import Output
-from tablefit.sources.pages import PAGE_FEATURES
+from tablefit.sources.pages import page_width
 from tablefit.sources.records import accepted
 
 
@@ -44,7 +44,7 @@ def standardize(spark: SparkSession, source: Source, output: str | None = None)
     Writes `result` and `scaler`, which `Scaler.from_table` can apply to other rows.
     """
     examples = checkpoint(pages.examples(spark, source).select("line_id", "label", "features"))
-    scaler = Scaler.fit(VectorBlocks.of(examples, PAGE_FEATURES))
+    scaler = Scaler.fit(VectorBlocks.of(examples, page_width(spark)))
     out = Output(spark, output)
     out.report("scaler", scaler.to_table(spark))
     return out.result(scaler.transform(examples))
@@ -68,7 +68,7 @@ def encode_new_pages(spark: SparkSession, source: Source, output: str | None = N
     """
     with cached(pages.examples(spark, source).select("category", "features")) as examples:
         one_hot = OneHot.fit(examples)
-        width = PAGE_FEATURES + one_hot.width
+        width = page_width(spark) + one_hot.width
         scaler = Scaler.fit(VectorBlocks.of(one_hot.transform(examples), width))
     encoded = checkpoint(scaler.transform(one_hot.transform(pages.new_pages(spark, source))))
     known = F.col("features").isNotNull()

@@ -12,7 +12,7 @@ from tablefit.plans.components import portrait_components
 from tablefit.plans.recommender import rating_model
 from tablefit.runtime import checkpoint, spread
 from tablefit.sources import pictures
-from tablefit.sources.embeddings import EMBEDDING_WIDTH, stored_vectors
+from tablefit.sources.embeddings import embedding_width, stored_vectors
 from tablefit.sources.inputs import Source
 from tablefit.sources.movies import movie_titles
 from tablefit.sources.pictures import VECTOR_WIDTH
@@ -51,7 +51,7 @@ def similar_vectors(spark: SparkSession, source: Source, *, k: int = 10) -> Data
     """Find every stored vector's exact nearest neighbours by cosine."""
     vectors = spread(stored_vectors(spark, source).select("id", "features"), "id")
     vectors = vectors.where(is_nonzero(F.col("features")))
-    found = nearest(vectors, vectors, Space(EMBEDDING_WIDTH, "cosine"), k, exclude_self=True)
+    found = nearest(vectors, vectors, Space(embedding_width(spark), "cosine"), k, exclude_self=True)
     return ranked(found).selectExpr(
         "id AS query_id", "rank", "match AS item_id", "score AS similarity"
     )
@@ -62,7 +62,7 @@ def recommend_from_factors(spark: SparkSession, source: Source, *, k: int = 10)
 
     Each stored vector holds a user's factors in its first half and an item's in its second.
     """
-    rank = EMBEDDING_WIDTH // 2
+    rank = embedding_width(spark) // 2
     vectors = spread(stored_vectors(spark, source).select("id", "features"), "id")
     users, items = (
         vectors.withColumn("features", F.slice("features", first, rank)) for first in (1, rank + 1)

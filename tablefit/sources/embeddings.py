@@ -6,12 +6,17 @@ from pyspark.sql import functions as F
 from tablefit.functions.text import is_finite
 from tablefit.sources.inputs import Source, read_input
 
-EMBEDDING_WIDTH = 64
+WIDTH_SETTING = "spark.tablefit.embeddingWidth"
+DEFAULT_WIDTH = 64
 
 
-def is_whole(embedding: Column) -> Column:
-    """Whether an embedding consists of exactly `EMBEDDING_WIDTH` finite values."""
-    whole = (F.size(embedding) == EMBEDDING_WIDTH) & F.forall(embedding, is_finite)
+def embedding_width(spark: SparkSession) -> int:
+    return int(spark.conf.get(WIDTH_SETTING, str(DEFAULT_WIDTH)))
+
+
+def is_whole(embedding: Column, width: int) -> Column:
+    """Whether an embedding consists of exactly `width` finite values."""
+    whole = (F.size(embedding) == width) & F.forall(embedding, is_finite)
     return F.coalesce(whole, F.lit(False))
 
 
@@ -20,6 +25,6 @@ def stored_vectors(spark: SparkSession, source: Source) -> DataFrame:
     embedding = F.col("embedding")
     return (
         read_input(spark, source, "embeddings")
-        .where(is_whole(embedding))
+        .where(is_whole(embedding, embedding_width(spark)))
         .select(F.col("vec_id").alias("id"), "label", embedding.alias("features"))
     )

@@ -16,24 +16,27 @@ from tablefit.sources.records import accepted, if_ok, with_pinned, with_status
 # The layout of a line, with fields counted from 0.
 CATEGORY_FIELD = 3
 FIRST_FEATURE_FIELD = 4
-PAGE_FEATURES = 20
 MISSING = "?"
 LABELS = "01"
 
+WIDTH_SETTING = "spark.tablefit.pageFeatures"
+DEFAULT_WIDTH = 20
+
+
+def page_width(spark: SparkSession) -> int:
+    """The number of features in a line. It is declared, since a guess could follow bad lines."""
+    return int(spark.conf.get(WIDTH_SETTING, str(DEFAULT_WIDTH)))
+
 
 def parse_pages(
-    lines: DataFrame,
-    *,
-    unlabelled: bool = False,
-    mark_missing: bool = False,
-    width: int = PAGE_FEATURES,
-    fill: float = 0.0,
+    lines: DataFrame, *, unlabelled: bool = False, mark_missing: bool = False, fill: float = 0.0
 ) -> DataFrame:
     """Add `status, category, label, features` to lines. A missing feature becomes `fill`.
 
     With `unlabelled`, a missing label is allowed and becomes null. With `mark_missing`, the array
     `missing` tells which features were filled.
     """
+    width = page_width(lines.sparkSession)
     fields, tail, numbers = F.col("fields"), F.col("tail"), F.col("numbers")
     # The features and label stay one text, which is checked and cast whole, not value by value.
     leading = F.split(trimmed(F.col("line")), "\t", FIRST_FEATURE_FIELD + 1)

@@ -23,7 +23,6 @@ from tablefit.plans.classifiers import fit_page_classifier
 from tablefit.sources import pages
 from tablefit.sources.inputs import Source
 from tablefit.sources.outputs import Output
-from tablefit.sources.pages import PAGE_FEATURES
 from tablefit.sources.records import accepted
 from tablefit.sources.tables import AppendTable, VersionedTable, stored_once
 from tablefit.streaming.runner import drain, drain_screened, first_deliveries, open_stream
@@ -106,8 +105,8 @@ def stream_logistic_fit(
     model = VersionedTable(out, "model", OnlineLogistic.SCHEMA)
 
     def learn(batch: DataFrame, number: int) -> None:
-        current = OnlineLogistic.from_table(model.read(before=number), PAGE_FEATURES)
-        blocks = VectorBlocks.of(batch, PAGE_FEATURES, "label").map(scaler.apply)
+        current = OnlineLogistic.from_table(model.read(before=number), scaler.width)
+        blocks = VectorBlocks.of(batch, scaler.width, "label").map(scaler.apply)
         model.store(current.update(blocks).to_table(spark).coalesce(1), number)
 
     drain(pages.judged(_new_pages(source, out)), out, learn)
@@ -126,13 +125,13 @@ def stream_kmeans(
     model = VersionedTable(out, "model", OnlineKMeans.SCHEMA)
 
     def learn(batch: DataFrame, number: int) -> None:
-        current = OnlineKMeans.from_table(model.read(before=number), k, PAGE_FEATURES)
-        with cached_blocks(batch, PAGE_FEATURES) as blocks:
+        current = OnlineKMeans.from_table(model.read(before=number), k, scaler.width)
+        with cached_blocks(batch, scaler.width) as blocks:
             updated = current.update(blocks.map(scaler.apply))
         model.store(updated.to_table(spark).coalesce(1), number)
 
     drain(_new_pages(source, out), out, learn)
-    final = OnlineKMeans.from_table(model.read(), k, PAGE_FEATURES)
+    final = OnlineKMeans.from_table(model.read(), k, scaler.width)
     return final.to_table(spark).withColumn("n_seen", F.lit(int(final.sizes.sum())).cast("bigint"))
 
 
@@ -158,7 +157,8 @@ def _keep_report(report: DataFrame, name: str, out: Output) -> DataFrame:
 def _training_scaler(source: Source, out: Output) -> Scaler:
     def fit() -> DataFrame:
         examples = pages.examples(out.spark, source)
-        return Scaler.fit(VectorBlocks.of(examples, PAGE_FEATURES)).to_table(out.spark).coalesce(1)
+        scaler = Scaler.fit(VectorBlocks.of(examples, pages.page_width(out.spark)))
+        return scaler.to_table(out.spark).coalesce(1)
 
     return Scaler.from_table(stored_once(out, "scaler", Scaler.SCHEMA, fit))
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablefit.operators.blocks import VectorBlocks
 from tablefit.operators.statistics import Moments, moments
-from tablefit.runtime import small_table, spread
+from tablefit.runtime import spread
 from tablefit.sources.inputs import Source
 from tablefit.sources.outputs import Output
 from tablefit.sources.pictures import VECTOR_SIDE, VECTOR_WIDTH, decode_gray
@@ -33,7 +33,4 @@ def stream_mean_face(
         running.store(total.to_table(spark).coalesce(1), number)
 
     drain_screened(open_stream(source, "face_files", out), decode, "face_files", out, add)
-    total = Moments.from_table(running.read())
-    pixels = enumerate(zip(total.mean, total.variance)) if total.count else ()
-    rows = ((pixel, total.count, *values) for pixel, values in pixels)
-    return small_table(spark, rows, "pixel int, n bigint, mean double, variance double")
+    return running.read().where("n > 0").selectExpr("feature AS pixel", "n", "mean", "variance")

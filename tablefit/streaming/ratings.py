@@ -15,9 +15,18 @@ from tablefit.sources.inputs import SCHEMAS, Source
 from tablefit.sources.outputs import Output
 from tablefit.sources.ratings import OBSERVATION, parse_ratings, stored_ratings
 from tablefit.sources.records import accepted
-from tablefit.sources.tables import AppendTable, UpsertTable, stored_once
+from tablefit.sources.tables import AppendTable, UpsertTable, VersionedTable, stored_once
 from tablefit.streaming.runner import drain, drain_screened, open_stream
 
+ANSWER_SCHEMA = """
+    request_id bigint, user_id bigint, requested_at timestamp,
+    known_user boolean, recommended array<bigint>
+"""
+DAILY_ERROR_SCHEMA = """
+    received_day date, n_scored bigint, n_cold bigint,
+    baseline_squares double, squares double, baseline_rmse double, rmse double
+"""
+
 
 def stream_merge_ratings(
     spark: SparkSession, source: Source, output: str | None = None
@@ -78,11 +87,7 @@ def stream_recommend(
     factors = _fixed_model(source, out, model)
     movies = without_spare_copies(factors.vectors("movie"), k)
     index = build_index(movies, Space(factors.rank, "dot"))
-    schema = """
-        request_id bigint, user_id bigint, requested_at timestamp,
-        known_user boolean, recommended array<bigint>
-    """
-    answers = AppendTable(out, "answers", schema)
+    answers = AppendTable(out, "answers", ANSWER_SCHEMA)
 
     def answer(batch: DataFrame, number: int) -> None:
         users = factors.vectors_of("user", batch.select("user_id").distinct())
@@ -105,40 +110,36 @@ def stream_rating_error(
 ) -> DataFrame:
     """Watch the factor model's daily error and cold starts, which tell when to retrain.
 
-    `baseline_rmse` is the error of predicting the mean stored rating. Keeps `error_sums`, with a
-    row per batch and day, `factors` and `mean_rating`.
+    `baseline_rmse` is the error of predicting the mean stored rating. Keeps `daily_errors`,
+    `factors` and `mean_rating`.
     """
     out = Output(spark, output)
     factors = _fixed_model(source, out, model)
     training_mean = stored_ratings(spark, source).agg(F.avg("rating").alias("mean"))
     (mean,) = stored_once(out, "mean_rating", "mean double", lambda: training_mean).collect()[0]
-    schema = "received_day date, n_scored bigint, n_cold bigint, baseline double, error double"
-    sums = AppendTable(out, "error_sums", schema)
+    days = VersionedTable(out, "daily_errors", DAILY_ERROR_SCHEMA)
     rating, prediction = F.col("rating"), F.col("prediction")
-    baseline = F.when(prediction.isNotNull(), mean)
-
-    def measure(batch: DataFrame, number: int) -> None:
-        days = factors.predict(batch).groupBy(utc_day(F.col("received_at")).alias("received_day"))
-        totals = days.agg(
-            F.count(prediction).alias("n_scored"),
-            F.count_if(prediction.isNull()).alias("n_cold"),
-            F.sum(squared_error(rating, baseline)).alias("baseline"),
-            F.sum(squared_error(rating, prediction)).alias("error"),
-        )
-        sums.append(totals, number)
-
-    drain(_new_ratings(source, out), out, measure)
-    n_scored = F.sum("n_scored")
-    return (
-        sums.read()
-        .groupBy("received_day")
-        .agg(
-            n_scored.alias("n_scored"),
-            F.sum("n_cold").alias("n_cold"),
-            F.sqrt(F.try_divide(F.sum("baseline"), n_scored)).alias("baseline_rmse"),
-            F.sqrt(F.try_divide(F.sum("error"), n_scored)).alias("rmse"),
+    amounts = {
+        "n_scored": prediction.isNotNull().cast("bigint"),
+        "n_cold": prediction.isNull().cast("bigint"),
+        "baseline_squares": squared_error(rating, F.when(prediction.isNotNull(), mean)),
+        "squares": squared_error(rating, prediction),
+    }
+
+    def add(batch: DataFrame, number: int) -> None:
+        arrived = factors.predict(batch).withColumn("received_day", utc_day(F.col("received_at")))
+        totals = (
+            days.read(before=number)
+            .unionByName(arrived.withColumns(amounts), allowMissingColumns=True)
+            .groupBy("received_day")
+            .agg(*[F.sum(name).alias(name) for name in amounts])
+            .withColumn("baseline_rmse", F.sqrt(F.try_divide("baseline_squares", "n_scored")))
+            .withColumn("rmse", F.sqrt(F.try_divide("squares", "n_scored")))
         )
-    )
+        days.store(totals, number)
+
+    drain(_new_ratings(source, out), out, add)
+    return days.read().drop("baseline_squares", "squares")
 
 
 def _new_ratings(source: Source, out: Output) -> DataFrame:

@@ -35,9 +35,10 @@ def test_a_named_input_wins_over_the_folder(spark, odd, tmp_path):
 
 
 def test_a_whole_job_runs_as_a_program_from_a_text_file(tmp_path):
-    lines = [page_line([value], int(value > 4)) for value in range(10)]
+    lines = [page_line([value] * 22, int(value > 4)) for value in range(10)]
     (tmp_path / "pages.tsv").write_text("\n".join(["header", *lines]))
     command = ["compare_scaling", "--input", f"page_lines={tmp_path}/pages.tsv"]
+    command += ["--conf", "spark.tablefit.pageFeatures=22"]
     subprocess.run(
         [sys.executable, "-m", "tablefit", *command, "--output", tmp_path / "out"],
         cwd=Path(tablefit.__file__).parent.parent,
@@ -46,7 +47,7 @@ def test_a_whole_job_runs_as_a_program_from_a_text_file(tmp_path):
     )
     report = {row["variant"]: row for row in records(tmp_path / "out" / "report")}
     assert report["scaled"]["auc_roc"] == 1 > report["raw"]["auc_roc"]
-    assert len(records(tmp_path / "out" / "feature_summary")) == 20
+    assert len(records(tmp_path / "out" / "feature_summary")) == 22
     assert records(tmp_path / "out" / "quarantine" / "page_lines") == [
         {"line_id": 1, "line": "header", "status": "field_count"}
     ]

@@ -5,7 +5,7 @@ import pytest
 from tablefit.plans import ingest
 from tablefit.sources.files import read_lines
 from tablefit.sources.inputs import read_input
-from tablefit.sources.pages import parse_pages
+from tablefit.sources.pages import WIDTH_SETTING, parse_pages
 from tablefit.sources.ratings import stored_ratings
 from tablefit.sources.records import MalformedInputError
 from tests.helpers import assert_same_rows, plan_of, query, records
@@ -14,8 +14,9 @@ from tests.odd_inputs import hours, numbered, page_line, write_inputs
 
 def test_a_page_line_of_any_width_becomes_an_example(spark):
     line = "\t".join(f'"{field}"' for field in ["u", 1, "body", "news", 0.5, "?", -2, 1])
-    lines = spark.createDataFrame([(1, line)], "line_id long, line string")
-    page = parse_pages(lines, width=3).first()
+    session = spark.newSession()
+    session.conf.set(WIDTH_SETTING, 3)
+    page = parse_pages(session.createDataFrame([(1, line)], "line_id long, line string")).first()
     assert (page.status, page.category, page.label) == ("ok", "news", 1)
     assert page.features == [0.5, 0, -2]
 
