@@ -220,7 +220,7 @@ def _alternate(layout: Layout, settings: FactorSettings) -> FactorModel:
         for stage in [step.solve, step.deliver] if needs_hubs else [step.solve_and_deliver]:
             parcels = _run_stage(parcels.repartitionById(layout.n_blocks, "block"), stage)
         if step.steps_left > 3 and (number + 1) % CHECKPOINT_EVERY == 0:
-            parcels = checkpoint(parcels)
+            parcels = checkpoint(parcels, release_shuffles=True)
     factors = checkpoint(map_batches(parcels, _factor_rows, FACTOR_SCHEMA))
     return FactorModel(factors, settings.rank, {side: layout.census[side].n_ids for side in SIDES})
 

@@ -42,17 +42,18 @@ def fresh_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def checkpoint(frame: DataFrame) -> DataFrame:
+def checkpoint(frame: DataFrame, release_shuffles: bool = False) -> DataFrame:
     """Compute `frame` once into the shared folder, so that it outlives any executor.
 
-    The shuffles that led to it are released at once. Spark would wait for a garbage collection,
-    by which time a long chain of them can have filled the executors' disks.
+    Long chains of large shuffles should set `release_shuffles`, which frees those that led here.
+    Spark would wait for a garbage collection, by which time they can have filled the disks.
     """
     shared_folder(frame.sparkSession)
     # Renaming gives the columns new identities, so the result can be joined with its own origin.
     own_run = frame.toDF(*frame.columns)
     stored = own_run.checkpoint()
-    own_run._jdf.queryExecution().toRdd().cleanShuffleDependencies(False)
+    if release_shuffles:
+        own_run._jdf.queryExecution().toRdd().cleanShuffleDependencies(False)
     return stored
 
 

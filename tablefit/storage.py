@@ -8,6 +8,12 @@ def _resolve(spark: SparkSession, location: str):
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """`location` with the scheme and host that Spark would assume for it."""
+    store, path = _resolve(spark, location)
+    return store.makeQualified(path).toString()
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     store, path = _resolve(spark, location)
     return store.exists(path)
