@@ -4,7 +4,6 @@ Training reads the same vectors many times. Cached as whole matrices, they reach
 bytes, and one matrix product then serves every model that is being trained in that pass.
 """
 
-import math
 import operator
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -18,16 +17,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructType
 
-from tablefit.runtime import cached, core_count
+from tablefit.runtime import cached
 from tablefit.tasks import Batches, cut, map_batches, pack, to_matrix, unpack
 
 Summary = TypeVar("Summary")
 Transform = Callable[[np.ndarray], np.ndarray]
 
-TASKS_PER_CORE = 4
 # Starting a task costs more than passing over fewer cached values than this.
 MIN_TASK_VALUES = 2**18
-# No task, and no collect, has to merge more partial summaries than this.
+# No more partial summaries than this are ever collected.
 FAN_IN = 64
 
 _SUMMARIES = StructType().add("payload", BinaryType())
@@ -42,17 +40,22 @@ class Block(NamedTuple):
 
 @dataclass(frozen=True)
 class VectorBlocks:
-    """The `features` of a DataFrame, and optionally a label, seen as a sequence of matrices."""
+    """The `features` of a DataFrame, and optionally a label, seen as a sequence of matrices.
+
+    `partitions` is an upper bound on those of `frame`, where one is known.
+    """
 
     frame: DataFrame
     read: Callable[[Batches], Iterator[Block]]
     no_rows: Block
-    max_tasks: int
+    partitions: int | None
     transforms: tuple[Transform, ...] = ()
 
     @classmethod
-    def of(cls, table: DataFrame, width: int, label: str | None = None) -> "VectorBlocks":
-        """Blocks that are read from `table` anew in each pass."""
+    def of(
+        cls, table: DataFrame, width: int, label: str | None = None, partitions: int | None = None
+    ) -> "VectorBlocks":
+        """Blocks that are read from `table` anew in each pass, with a task for each partition."""
 
         def read(batches: Batches) -> Iterator[Block]:
             for batch in cut(batches, width):
@@ -61,7 +64,7 @@ class VectorBlocks:
 
         no_rows = Block(np.empty((0, width)), np.empty(0, int) if label else None)
         frame = table.select("features", *([label] if label else []))
-        return cls(frame, read, no_rows, TASKS_PER_CORE * core_count(table.sparkSession))
+        return cls(frame, read, no_rows, partitions)
 
     @property
     def width(self) -> int:
@@ -76,7 +79,7 @@ class VectorBlocks:
         summarise: Callable[[Block], Summary],
         combine: Callable[[Summary, Summary], Summary] = operator.add,
     ) -> Summary:
-        """Summarise every block and combine the summaries, in a tree on large clusters.
+        """Summarise every block and combine the summaries, in tasks unless they are few.
 
         A table without rows gives the summary of an empty block.
         """
@@ -89,12 +92,10 @@ class VectorBlocks:
         def merge(batches: Batches) -> Batches:
             return _combined(unpack(batches), combine)
 
-        tasks = self.max_tasks
-        partials = map_batches(self.frame.coalesce(tasks), scan, _SUMMARIES)
-        while tasks > FAN_IN:
-            tasks = math.ceil(tasks / FAN_IN)
-            dealt = partials.withColumn("task", F.spark_partition_id())
-            partials = map_batches(dealt.repartitionById(tasks, "task"), merge, _SUMMARIES)
+        partials = map_batches(self.frame, scan, _SUMMARIES)
+        if self.partitions is None or self.partitions > FAN_IN:
+            dealt = partials.withColumn("merger", F.spark_partition_id() % FAN_IN)
+            partials = map_batches(dealt.repartition("merger"), merge, _SUMMARIES)
         summaries = list(unpack(partials.toArrow().to_batches()))
         return reduce(combine, summaries or [summarise(_transformed(self.no_rows, transforms))])
 
@@ -110,9 +111,10 @@ def cached_blocks(table: DataFrame, width: int, label: str | None = None) -> Ite
             yield pa.record_batch({"values": [block.vectors.size], "payload": pack([block])})
 
     with cached(map_batches(rows.frame, task, "values bigint, payload binary")) as packed:
-        (values,) = packed.agg(F.sum("values")).collect()[0]
-        tasks = min(rows.max_tasks, 1 + (values or 0) // MIN_TASK_VALUES)
-        yield replace(rows, frame=packed, read=unpack, max_tasks=tasks)
+        counted = packed.select("values", F.spark_partition_id().alias("partition"))
+        values, last = counted.agg(F.sum("values"), F.max("partition")).fillna(0).collect()[0]
+        tasks = 1 + min(last, values // MIN_TASK_VALUES)
+        yield replace(rows, frame=packed.coalesce(tasks), read=unpack, partitions=tasks)
 
 
 def add_each(left: list, right: list) -> list:

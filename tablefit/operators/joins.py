@@ -25,12 +25,14 @@ def lookup(
     how: str = "left",
     size: TableSize | None = None,
     hot_rows: int = HOT_KEY_ROWS,
+    loads: DataFrame | None = None,
 ) -> DataFrame:
     """Join `facts` to `dimension`, whose `key` is unique: `left`, `inner`, `semi` or `anti`.
 
     The dimension is measured, unless its `size` is given, and broadcast if it fits the budget.
-    Otherwise only its rows for the busiest keys are, as many as fit. Those keys' facts then stay
-    where they are, and the remaining ones take an evenly loaded shuffle.
+    Otherwise both are shuffled, and the facts of each busy key are dealt out to several tasks,
+    which each get a copy of its row. `loads` is a table of the keys and about how many facts each
+    has. Without it, they are counted.
     """
     if size is None:
         dimension = checkpoint(dimension)
@@ -39,19 +41,27 @@ def lookup(
     if size.total_bytes <= budget:
         return facts.join(F.broadcast(dimension), key, how)
 
-    busiest = checkpoint(
-        facts.groupBy(F.col(key).alias("hot_key"))
-        .count()
-        .where(F.col("count") > hot_rows)
-        .orderBy(F.desc("count"), "hot_key")
-        .limit(max(1, budget // size.widest_row))
-    )
+    busy = _busy_keys(facts.groupBy(key).count() if loads is None else loads, hot_rows, budget)
+    lanes = F.coalesce("_lanes", F.lit(1))
 
-    def part(table: DataFrame, side: str) -> DataFrame:
-        return table.join(F.broadcast(busiest), F.col(key).eqNullSafe(F.col("hot_key")), side)
+    def in_lanes(table: DataFrame, lane: Column) -> DataFrame:
+        marked = table.join(F.broadcast(busy), F.col(key).eqNullSafe(F.col("_key")), "left")
+        return marked.withColumn("_lane", lane).drop("_key", "_lanes")
 
-    hot = part(facts, "semi").join(F.broadcast(part(dimension, "semi")), key, how)
-    return hot.unionByName(part(facts, "anti").join(dimension.hint("merge"), key, how))
+    dealt = in_lanes(facts, F.spark_partition_id() % lanes)
+    copied = in_lanes(dimension, F.explode(F.sequence(F.lit(0), lanes - 1)))
+    return dealt.join(copied.hint("merge"), [key, "_lane"], how).drop("_lane")
+
+
+def _busy_keys(loads: DataFrame, hot_rows: int, budget: int) -> DataFrame:
+    """Each `_key` that needs several `_lanes`. Lanes are widened until the list fits the budget."""
+    busy = checkpoint(loads.toDF("_key", "rows").where(F.col("rows") > hot_rows))
+    size = measure(busy)
+    if size.total_bytes > budget:
+        # No more keys than fit the budget can each have over this many rows.
+        hot_rows = busy.agg(F.sum("rows")).first()[0] * size.widest_row / budget
+    lanes = F.ceil(F.col("rows") / hot_rows).alias("_lanes")
+    return busy.select("_key", lanes).where(F.col("_lanes") > 1)
 
 
 def measure(table: DataFrame) -> TableSize:

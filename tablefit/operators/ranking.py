@@ -2,10 +2,15 @@
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
+from tablefit.operators.joins import lookup
 from tablefit.runtime import checkpoint
+from tablefit.tasks import Batches, map_batches
 
 
 def top_k(
@@ -25,34 +30,40 @@ def running_totals(
 ) -> DataFrame:
     """Add `running_<value>`, the sum up to each row, and `total_<value>`, within each group.
 
-    `order` must be unique within a group. The rows are cut into sorted ranges, each range is summed
-    up on its own, and only one row per range is needed to work out where the ranges start.
+    `values` are whole numbers, and `order` must be unique within a group. The rows are shuffled
+    once, into sorted ranges that are summed up where they lie. Only one row per group and range is
+    needed to work out where the ranges start.
     """
+
+    def accumulate(batches: Batches) -> Batches:
+        sums = dict.fromkeys(values, [0])
+        for batch in batches:
+            for value in values:
+                sums[value] = sums[value][-1] + np.cumsum(batch[value].to_numpy(), dtype=np.int64)
+                batch = batch.append_column(f"running_{value}", pa.array(sums[value]))
+            yield batch
+
+    added = [StructField(f"running_{value}", LongType()) for value in values]
+    in_order = rows.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
+    stretch = F.struct(*by, F.spark_partition_id().alias("_range"))
     ranged = checkpoint(
-        rows.repartitionByRange(*by, *order).withColumns(
-            {"_group": F.struct(F.lit(0).alias("all"), *by), "_range": F.spark_partition_id()}
+        map_batches(in_order, accumulate, StructType([*rows.schema, *added])).withColumns(
+            {"_stretch": stretch, "_place": F.monotonically_increasing_id()}
         )
     )
-    group = Window.partitionBy("_group")
-    earlier = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (
-        ranged.groupBy("_group", "_range")
-        .agg(*[F.sum(value).alias(value) for value in values])
-        .select(
-            "_group",
-            "_range",
-            *[F.zeroifnull(F.sum(value).over(earlier)).alias(f"_{value}") for value in values],
-            *[F.sum(value).over(group).alias(f"total_{value}") for value in values],
-        )
+    stretches = ranged.groupBy("_stretch").agg(
+        *[F.sum(value).alias(value) for value in values],
+        *[F.max_by(f"running_{value}", "_place").alias(f"_last_{value}") for value in values],
     )
-    so_far = (
-        Window.partitionBy("_group", "_range")
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    group = Window.partitionBy(F.lit(0), *[F.col("_stretch")[name] for name in by])
+    so_far = group.orderBy("_stretch._range").rowsBetween(Window.unboundedPreceding, 0)
+    shifts = stretches.select(
+        "_stretch",
+        *[(F.sum(v).over(so_far) - F.col(f"_last_{v}")).alias(f"_shift_{v}") for v in values],
+        *[F.sum(value).over(group).alias(f"total_{value}") for value in values],
     )
-    running = {f"running_{v}": F.col(f"_{v}") + F.sum(v).over(so_far) for v in values}
-    return (
-        ranged.join(starts, ["_group", "_range"])
-        .withColumns(running)
-        .drop("_group", "_range", *[f"_{value}" for value in values])
+    return lookup(ranged, shifts, "_stretch").select(
+        *rows.columns,
+        *[f"total_{value}" for value in values],
+        *[(F.col(f"running_{v}") + F.col(f"_shift_{v}")).alias(f"running_{v}") for v in values],
     )

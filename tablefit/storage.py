@@ -1,5 +1,6 @@
 """File operations on any store that Spark can read, through the session's Hadoop settings."""
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -14,6 +15,14 @@ def qualified(spark: SparkSession, location: str) -> str:
     return store.makeQualified(path).toString()
 
 
+def open_in_task(address: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system and path for a `qualified` address. Mounted files are memory-mapped."""
+    scheme, _, path = address.partition(":")
+    if scheme == "file":
+        return fs.LocalFileSystem(use_mmap=True), path
+    return fs.FileSystem.from_uri(f"s3:{path}" if scheme == "s3a" else address)
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     store, path = _resolve(spark, location)
     return store.exists(path)

@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
+from pyspark import TaskContext
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -35,6 +36,12 @@ def test_lookup_beyond_the_budget_equals_a_plain_join(spark, skewed, tight_budge
     assert_same_rows(joined, skewed.join(names, "key", how))
 
 
+def test_lookup_splits_the_busiest_keys_when_not_all_busy_ones_can_be_listed(spark, tight_budget):
+    facts = spark.range(0, 9000, 1, 4).selectExpr("id", "if(id % 3 = 0, 0, id % 1000) AS key")
+    names = spark.range(1000).selectExpr("id AS key", "string(id) AS name")
+    assert_same_rows(lookup(facts, names, "key", hot_rows=2), facts.join(names, "key", "left"))
+
+
 def test_lookup_in_a_small_table_does_not_shuffle(spark, skewed):
     joined = lookup(skewed, spark.range(10).toDF("key"), "key")
     assert "hashpartitioning" not in plan_of(joined)
@@ -68,6 +75,12 @@ def test_running_totals_over_many_ranges_equal_one_window(spark, skewed, by):
     assert_same_rows(found, skewed.withColumns(expected))
 
 
+def test_a_pass_keeps_the_partitions_of_its_input(spark):
+    table = spark.range(0, 100, 1, 100).selectExpr("array(1d) AS features")
+    tasks = VectorBlocks.of(table, 1).reduce(lambda _: {TaskContext.get().partitionId()}, set.union)
+    assert len(tasks) == 100
+
+
 def test_summaries_are_merged_in_a_tree(spark, monkeypatch):
     monkeypatch.setattr(blocks, "FAN_IN", 2)
     vectors = np.random.default_rng(0).normal(1e6, 1, (200, 3))
