@@ -15,6 +15,8 @@ import numpy as np
 STACK_ROWS = 2048
 # An equation's pairs are padded to the next power of this.
 SIZE_STEP = 1.1
+# A ridge below this share of a matrix would vanish in rounding, as it does for enormous ratings.
+MIN_DAMPING = 1e-13
 
 
 @dataclass(frozen=True)
@@ -53,30 +55,17 @@ class Terms(NamedTuple):
         return cls(confidence, liked * (1 + confidence), settings.reg * liked, np.ones_like(counts))
 
 
-class Equation(NamedTuple):
-    """One id's equation over some of its pairs. Those over disjoint pairs add up."""
+def equation_share(partners: np.ndarray, terms: Terms, pairs: slice) -> np.ndarray:
+    """Y'WY, Y'p and the ridge of some pairs of one id, in one flat array. Shares add up."""
+    matrix = (partners.T * terms.weight[pairs]) @ partners
+    return np.r_[matrix.ravel(), terms.pull[pairs] @ partners, terms.ridge[pairs].sum()]
 
-    matrix: np.ndarray
-    goal: np.ndarray
-    ridge: float
-    shared: np.ndarray | None
 
-    @classmethod
-    def of(
-        cls, partners: np.ndarray, terms: Terms, pairs: slice, shared: np.ndarray | None
-    ) -> "Equation":
-        rows = partners.astype(float)
-        matrix = (rows.T * terms.weight[pairs]) @ rows
-        return cls(matrix, terms.pull[pairs] @ rows, terms.ridge[pairs].sum(), shared)
-
-    @classmethod
-    def total(cls, parts: list["Equation"]) -> "Equation":
-        matrices, goals, ridges, shared = zip(*parts)
-        return cls(sum(matrices), sum(goals), sum(ridges), shared[0])
-
-    def solve(self) -> np.ndarray:
-        matrix = self.matrix + (0 if self.shared is None else self.shared)
-        return _solve_damped(matrix, _positive_ridge(self.ridge), self.goal)
+def solve_shares(shares: np.ndarray, rank: int, shared: np.ndarray | None) -> np.ndarray:
+    """Solve one id's equation from all its shares. `shared` is G."""
+    matrix, goal, ridge = np.split(shares.sum(axis=0), [rank * rank, -1])
+    matrix = matrix.reshape(rank, rank) + (0 if shared is None else shared)
+    return _solve_damped(matrix, _positive_ridge(ridge), goal)
 
 
 def solve_each(
@@ -100,7 +89,7 @@ def solve_each(
     for members, pairs, real in _stacks(bounds):
         real &= terms.weight[pairs] > 0
         weight, pull = np.where(real, terms.weight[pairs], 1.0), terms.pull[pairs] * real
-        rows = vectors.take(partners[pairs], axis=0).astype(float, copy=False)
+        rows = vectors.take(partners[pairs], axis=0)
         rows[~real] = 0
         solve = _solve_for_pairs if pairs.shape[1] < vectors.shape[1] else _solve_for_unknowns
         solutions[members] = solve(rows, weight, pull, ridges[members, None], spectrum)[:, :, 0]
@@ -142,12 +131,9 @@ def _positive_ridge(ridge: np.ndarray | float) -> np.ndarray:
 
 def _solve_damped(matrices: np.ndarray, diagonal: np.ndarray, goals: np.ndarray) -> np.ndarray:
     """Add `diagonal` to `matrices` in place and solve them."""
-    np.einsum("...ii->...i", matrices)[...] += diagonal
-    try:
-        return np.linalg.solve(matrices, goals)
-    except np.linalg.LinAlgError:
-        # Enormous ratings can make the diagonal vanish in rounding.
-        return np.linalg.pinv(matrices) @ goals
+    own = np.einsum("...ii->...i", matrices)
+    own += np.maximum(diagonal, MIN_DAMPING * own)
+    return np.linalg.solve(matrices, goals)
 
 
 def _stacks(bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:

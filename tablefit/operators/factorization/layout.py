@@ -7,7 +7,6 @@ to several blocks by a hash of the partner.
 import math
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -17,8 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablefit.operators.joins import lookup
-from tablefit.runtime import cached, checkpoint, core_count
-from tablefit.tasks import Batches, map_batches, pack
+from tablefit.runtime import cached, checkpoint, concurrently, core_count
+from tablefit.tasks import Batches, map_batches, to_lists
 
 SIDES = ("user", "movie")
 
@@ -26,24 +25,34 @@ SIDES = ("user", "movie")
 MAX_BLOCK_PAIRS = 1_000_000
 MIN_BLOCK_PAIRS = 75_000
 
+_BLOCKS = """
+    side string, block int, ids array<bigint>, is_split array<boolean>, bounds array<bigint>,
+    partners array<int>, counts array<bigint>, totals array<double>,
+    n_targets array<bigint>, targets array<int>
+"""
+
 
-@dataclass(frozen=True)
-class RatingBlock:
-    """The pairs of some ids of one side. The first `n_whole` ids have no pairs elsewhere.
+class RatingBlock(NamedTuple):
+    """The pairs of some ids of one side. Split ids, which have pairs elsewhere too, come last.
 
-    The pairs of `ids[i]` run from `bounds[i]` up to `bounds[i + 1]`. For each, `partners` points
-    into `partner_ids`. `routes` lists the positions in `ids` that each opposite block needs.
+    The pairs of `ids[i]` run from `bounds[i]` up to `bounds[i + 1]`. For each, `partners` is the
+    place of its other id among all that the block refers to, in ascending order. `targets` lists
+    the opposite blocks that need each id's vector, of which `ids[i]` has `n_targets[i]`.
     """
 
-    number: int
     ids: np.ndarray
-    n_whole: int
+    is_split: np.ndarray
     bounds: np.ndarray
-    partner_ids: np.ndarray
     partners: np.ndarray
     counts: np.ndarray
     totals: np.ndarray
-    routes: dict[int, np.ndarray]
+    n_targets: np.ndarray
+    targets: np.ndarray
+
+    @classmethod
+    def from_row(cls, row: pa.Table | pa.RecordBatch) -> "RatingBlock":
+        columns = (pc.list_flatten(row[name]) for name in cls._fields)
+        return cls(*(column.to_numpy(zero_copy_only=False) for column in columns))
 
 
 class Census(NamedTuple):
@@ -56,16 +65,13 @@ class Census(NamedTuple):
 
 
 class Layout(NamedTuple):
-    """Rows of `side, block, payload`, each holding a `RatingBlock`."""
+    """For each side, a table whose partition i is the one row of `block` i, a `RatingBlock`."""
 
-    frame: DataFrame
+    blocks: dict[str, DataFrame]
     n_blocks: int
     census: dict[str, Census]
     split_sides: set[str]
 
-    def blocks(self, side: str) -> DataFrame:
-        return self.frame.where(F.col("side") == side).select("block", "payload")
-
 
 @contextmanager
 def arrange(observations: DataFrame, block_pairs: int = MAX_BLOCK_PAIRS) -> Iterator[Layout]:
@@ -98,12 +104,15 @@ def arrange(observations: DataFrame, block_pairs: int = MAX_BLOCK_PAIRS) -> Iter
 
     edges = pairs.select(F.inline(F.array(_edge(*SIDES), _edge(*SIDES[::-1]))))
     # Each block gets a task of its own, which hashing the block numbers would not ensure.
-    packed = map_batches(
-        edges.repartitionById(n_blocks, "block"), _pack, "side string, block int, payload binary"
+    packed = checkpoint(map_batches(edges.repartitionById(n_blocks, "block"), _pack, _BLOCKS))
+    # A cache remembers how it is partitioned, so training never has to move the ratings again.
+    of_users, of_movies = (
+        packed.where(F.col("side") == side).drop("side").repartitionById(n_blocks, "block")
+        for side in SIDES
     )
-    with cached(checkpoint(packed)) as frame:
-        frame.count()
-        yield Layout(frame, n_blocks, census, split_sides)
+    with cached(of_users), cached(of_movies):
+        concurrently(observations.sparkSession, of_users.count, of_movies.count)
+        yield Layout({"user": of_users, "movie": of_movies}, n_blocks, census, split_sides)
 
 
 def _census(ids: DataFrame) -> dict[str, Census]:
@@ -140,8 +149,8 @@ def _pack(batches: Batches) -> Batches:
         edges = edges.filter(pc.equal(edges["side"], number))
         if edges.num_rows:
             block = _rating_block({name: edges[name].to_numpy() for name in edges.column_names})
-            address = pa.array([block.number], pa.int32())
-            yield pa.record_batch({"side": [side], "block": address, "payload": pack([block])})
+            arrays = {name: to_lists([len(part)], part) for name, part in block._asdict().items()}
+            yield pa.record_batch({"side": [side], "block": [edges["block"][0]], **arrays})
 
 
 def _rating_block(edges: dict[str, np.ndarray]) -> RatingBlock:
@@ -151,20 +160,18 @@ def _rating_block(edges: dict[str, np.ndarray]) -> RatingBlock:
     )
     owners = np.empty(len(whole), np.int64)
     owners[whole], owners[~whole] = whole_owners, len(whole_ids) + split_owners
-    partner_ids, partners = np.unique(edges["partner"], return_inverse=True)
+    _, partners = np.unique(edges["partner"], return_inverse=True)
     order = np.argsort(owners << 32 | partners)
 
-    wanted = np.sort(edges["partner_block"][whole].astype(np.int64) << 32 | whole_owners)
-    wanted = wanted[np.diff(wanted, prepend=-1) > 0]
-    targets, firsts = np.unique(wanted >> 32, return_index=True)
+    routes = np.sort(owners << 32 | edges["partner_block"])
+    routes = routes[np.diff(routes, prepend=-1) > 0]
     return RatingBlock(
-        number=int(edges["block"][0]),
         ids=np.concatenate([whole_ids, split_ids]),
-        n_whole=len(whole_ids),
+        is_split=np.repeat([False, True], [len(whole_ids), len(split_ids)]),
         bounds=np.append(0, np.bincount(owners).cumsum()),
-        partner_ids=partner_ids,
         partners=partners[order].astype(np.int32),
         counts=edges["count"][order],
         totals=edges["total"][order],
-        routes=dict(zip(targets.tolist(), np.split(wanted.astype(np.int32), firsts[1:]))),
+        n_targets=np.bincount(routes >> 32),
+        targets=routes.astype(np.int32),
     )

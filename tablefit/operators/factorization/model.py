@@ -35,13 +35,17 @@ class FactorModel:
         return self.vectors(side).join(wanted.toDF("id"), "id", "semi")
 
     def predict(self, pairs: DataFrame) -> DataFrame:
-        """Add `known_user`, `known_movie` and `prediction`, which is null unless both are known."""
+        """Add `known_user`, `known_movie` and `prediction`, which is null unless both are known.
+
+        `pairs` is read once. Ids that were busy in training are taken to be busy in it too.
+        """
         row_bytes = 8 * self.rank + 32
         # The larger side comes first, so that a shuffle for it doesn't carry the other's vectors.
         for side in sorted(self.n_ids, key=self.n_ids.get, reverse=True):
             vectors = self.vectors(side).toDF(f"{side}_id", f"{side}_vector")
             size = TableSize(self.n_ids[side], self.n_ids[side] * row_bytes, row_bytes)
-            pairs = lookup(pairs, vectors, f"{side}_id", size=size)
+            loads = self.factors.where(F.col("side") == side).select("id", "support")
+            pairs = lookup(pairs, vectors, f"{side}_id", size=size, loads=loads)
         return pairs.withColumns(
             {
                 "known_user": F.isnotnull("user_vector"),

@@ -1,23 +1,29 @@
-"""Alternating least squares as a chain of shuffles between blocks of users and of movies.
+"""Alternating least squares as a chain of cogroups between rating blocks and vectors.
 
-In each half-step a task gets one block of ratings and just the opposite vectors that it refers to.
-It solves its own vectors and sends them on to the blocks that need them next. For a split id it
-sends partial sums to a hub, which adds them up and solves. No vector is broadcast or collected.
+The ratings stay where `layout` put them. In each half-step, rows of `block, id, features` go to
+just the blocks that refer to them, and each block solves the vectors of its own ids. For a split id
+it gives its share of the equation instead, and the shares are added up by id. No vector is
+broadcast or collected.
 """
 
 import math
-from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Sequence
 from functools import partial
-from itertools import islice
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql.types import BinaryType, IntegerType, StructType
-
-from tablefit.operators.factorization.equations import Equation, FactorSettings, Terms, solve_each
+from pyspark.sql import functions as F
+
+from tablefit.operators.blocks import VectorBlocks
+from tablefit.operators.factorization.equations import (
+    FactorSettings,
+    Terms,
+    equation_share,
+    solve_each,
+    solve_shares,
+)
 from tablefit.operators.factorization.layout import (
     MAX_BLOCK_PAIRS,
     SIDES,
@@ -25,167 +31,17 @@ from tablefit.operators.factorization.layout import (
     RatingBlock,
     arrange,
 )
-from tablefit.operators.factorization.model import FACTOR_SCHEMA, FactorModel
+from tablefit.operators.factorization.model import FactorModel
 from tablefit.operators.hashing import uniform_rows
 from tablefit.runtime import checkpoint, concurrently
-from tablefit.tasks import Batches, map_batches, pack, to_arrow, unpack
+from tablefit.tasks import Batches, map_batches, to_arrow, to_lists, to_matrix
 
 # A lost executor costs about this many half-steps at most.
-CHECKPOINT_EVERY = 8
-# With more blocks than this, sums over a whole side go through hubs, not from all to all.
-MAX_DIRECT_BLOCKS = 128
-# A parcel can hold all vectors of a block, so a task hands over only a few at a time.
-PARCELS_PER_BATCH = 8
-
-_PARCELS = StructType().add("block", IntegerType()).add("payload", BinaryType())
-
-
-class Solved(NamedTuple):
-    """New vectors, with the positions of those that each opposite block needs."""
-
-    side: str
-    block: int
-    ids: np.ndarray
-    support: np.ndarray
-    values: np.ndarray
-    routes: dict[int, np.ndarray | slice]
+CHECKPOINT_EVERY = 7
 
-
-class Kept(Solved):
-    """Final vectors, on their way to the model."""
-
-
-class Vectors(NamedTuple):
-    """Opposite vectors for a block's next half-step."""
-
-    ids: np.ndarray
-    values: np.ndarray
-
-
-class Gram(NamedTuple):
-    """The sum of yy' over some vectors of a side. Implicit feedback needs it for the whole side."""
-
-    matrix: np.ndarray
-
-    @classmethod
-    def of(cls, values: np.ndarray) -> "Gram":
-        exact = values.astype(float)
-        return cls(exact.T @ exact)
-
-
-class Share(NamedTuple):
-    """One block's part of the equation of a split id."""
-
-    id: int
-    support: int
-    equation: Equation
-
-
-# A message, after the number of the block that it goes to.
-Parcel = tuple[int, object]
-Stage = Callable[[Iterable], Iterator[Parcel]]
-
-
-class HalfStep(NamedTuple):
-    """Update number `number` of one side. Number 0 only draws the starting vectors."""
-
-    number: int
-    settings: FactorSettings
-    n_blocks: int
-    typical_rating: float
-
-    @property
-    def side(self) -> str:
-        return SIDES[self.number % 2]
-
-    @property
-    def steps_left(self) -> int:
-        return 2 * self.settings.iterations - self.number
-
-    def solve(self, messages: Iterable) -> Iterator[Parcel]:
-        """Solve a block's whole ids, and send the shares of its split ids to their hubs."""
-        inbox = _by_kind(messages)
-        yield from ((kept.block, kept) for kept in inbox[Kept])
-        shared = sum(gram.matrix for gram in inbox[Gram]) if inbox[Gram] else None
-        for block in inbox[RatingBlock]:
-            terms = Terms.of(block.counts, block.totals, self.settings)
-            support = np.add.reduceat(terms.support, block.bounds[:-1])
-            opposite = self._opposite_vectors(block, inbox[Vectors])
-            for at in range(block.n_whole, len(block.ids)):
-                pairs = slice(*block.bounds[at : at + 2])
-                equation = Equation.of(opposite[block.partners[pairs]], terms, pairs, shared)
-                yield self._hub(block.ids[at]), Share(block.ids[at], support[at], equation)
-
-            ids, bounds = block.ids[: block.n_whole], block.bounds[: block.n_whole + 1]
-            solver = partial(solve_each, opposite, block.partners, terms, bounds, shared)
-            values = self._new_vectors(ids, solver)
-            solved = Solved(self.side, block.number, ids, support[: len(ids)], values, block.routes)
-            yield block.number, solved
-            if self.settings.implicit:
-                yield self._hub(block.number), Gram.of(values)
-
-    def deliver(self, messages: Iterable) -> Iterator[Parcel]:
-        """Finish the split ids, and send all new vectors to the opposite blocks."""
-        inbox = _by_kind(messages)
-        yield from ((kept.block, kept) for kept in inbox[Kept])
-        if inbox[Share]:
-            inbox[Solved].append(self._solve_split(inbox[Share]))
-            if self.settings.implicit:
-                inbox[Gram].append(Gram.of(inbox[Solved][-1].values))
-        for solved in inbox[Solved]:
-            if self.steps_left <= 1:
-                yield solved.block, Kept(*solved._replace(routes={}))
-            if self.steps_left:
-                for block, wanted in solved.routes.items():
-                    yield block, Vectors(solved.ids[wanted], solved.values[wanted])
-        if inbox[Gram] and self.steps_left:
-            total = Gram(sum(gram.matrix for gram in inbox[Gram]))
-            yield from ((block, total) for block in range(self.n_blocks))
-
-    def solve_and_deliver(self, messages: Iterable) -> Iterator[Parcel]:
-        """Both stages in one task, which is possible when nothing has to meet at a hub."""
-        return self.deliver(message for _, message in self.solve(messages))
-
-    def _hub(self, key: int) -> int:
-        return int(key) % math.isqrt(self.n_blocks)
-
-    def _opposite_vectors(self, block: RatingBlock, received: list[Vectors]) -> np.ndarray:
-        opposite = np.zeros((len(block.partner_ids), self.settings.rank), np.float32)
-        for ids, values in received:
-            at = np.searchsorted(block.partner_ids, ids)
-            known = block.partner_ids.take(at, mode="clip") == ids
-            opposite[at[known]] = values if known.all() else values[known]
-        return opposite
-
-    def _new_vectors(self, ids: np.ndarray, solver: Callable[[], np.ndarray]) -> np.ndarray:
-        """Vectors are solved in double precision but kept in single, which halves the shuffle."""
-        if self.number:
-            return np.asarray(solver(), np.float32)
-        return starting_vectors(ids, self.settings, self.typical_rating).astype(np.float32)
-
-    def _solve_split(self, shares: list[Share]) -> Solved:
-        by_id = defaultdict(list)
-        for share in shares:
-            by_id[share.id].append(share)
-        ids = np.array(list(by_id))
-        support = np.array([sum(share.support for share in own) for own in by_id.values()])
-        equations = [Equation.total([share.equation for share in own]) for own in by_id.values()]
-        values = self._new_vectors(ids, lambda: [equation.solve() for equation in equations])
-        everywhere = dict.fromkeys(range(self.n_blocks), slice(None))
-        return Solved(self.side, self._hub(ids[0]), ids, support, values, everywhere)
-
-
-def starting_vectors(
-    ids: np.ndarray, settings: FactorSettings, typical_rating: float
-) -> np.ndarray:
-    """Random vectors that depend only on the id and the seed, so that reruns agree.
-
-    They are positive and as long as the final ones will be. Otherwise the first iterations go into
-    finding the mean rating and evening out the lengths of the two sides.
-    """
-    length = 1.0 if settings.implicit else math.sqrt(typical_rating or 1.0)
-    drawn = uniform_rows(ids, settings.rank, settings.seed)
-    return length * drawn / np.linalg.norm(drawn, axis=1, keepdims=True)
+# `targets` are the opposite blocks that need the vector. A row that `is_share` holds a block's
+# share of a split id's equation as its `features`.
+_SOLVED = "id bigint, support bigint, is_share boolean, features array<double>, targets array<int>"
 
 
 def fit_factors(
@@ -193,7 +49,10 @@ def fit_factors(
     settings: FactorSettings = FactorSettings(),
     block_pairs: int = MAX_BLOCK_PAIRS,
 ) -> FactorModel:
-    """Learn user and movie vectors from `user_id, movie_id, rating`. Every repeat counts."""
+    """Learn user and movie vectors from `user_id, movie_id, rating`. Every repeat counts.
+
+    Ratings so large that the arithmetic overflows, which takes over 1e150, fail the job.
+    """
     return fit_factor_models(observations, [settings], block_pairs)[0]
 
 
@@ -208,47 +67,115 @@ def fit_factor_models(
         return concurrently(observations.sparkSession, *fits)
 
 
+def starting_vectors(
+    ids: np.ndarray, settings: FactorSettings, typical_rating: float
+) -> np.ndarray:
+    """Random vectors that depend only on the id and the seed, so that reruns agree.
+
+    They are positive and as long as the final ones will be. Otherwise the first iterations go into
+    finding the mean rating and evening out the lengths of the two sides.
+    """
+    length = 1.0 if settings.implicit else math.sqrt(typical_rating or 1.0)
+    drawn = uniform_rows(ids, settings.rank, settings.seed)
+    return length * drawn / np.linalg.norm(drawn, axis=1, keepdims=True)
+
+
+def half_step(
+    layout: Layout, side: str, opposite: DataFrame, settings: FactorSettings
+) -> DataFrame:
+    """The best vectors of `side`, given the `id, features, targets` of the other side."""
+    gram = None
+    if settings.implicit:
+        partitions = None if layout.split_sides else layout.n_blocks
+        everyone = VectorBlocks.of(opposite, settings.rank, partitions=partitions)
+        gram = everyone.reduce(lambda block: block.vectors.T @ block.vectors)
+
+    def solve_block(ratings: pa.Table, vectors: pa.Table) -> pa.Table:
+        return _solve_block(RatingBlock.from_row(ratings), vectors, settings, gram)
+
+    def solve_split(shares: pa.Table) -> pa.Table:
+        return _solve_split(shares, settings.rank, gram)
+
+    routed = opposite.selectExpr("explode(targets) AS block", "id", "features")
+    routed = routed.repartitionById(layout.n_blocks, "block").groupBy("block")
+    solved = layout.blocks[side].groupBy("block").cogroup(routed).applyInArrow(solve_block, _SOLVED)
+    if side not in layout.split_sides:
+        return solved
+    solved = checkpoint(solved, release_shuffles=True)
+    split = solved.where("is_share").groupBy("id").applyInArrow(solve_split, _SOLVED)
+    return solved.where("NOT is_share").union(split)
+
+
 def _alternate(layout: Layout, settings: FactorSettings) -> FactorModel:
-    sums_at_hubs = settings.implicit and layout.n_blocks > MAX_DIRECT_BLOCKS
-    ratings = {side: layout.blocks(side) for side in SIDES}
-    parcels = None
-    for number in range(2 * settings.iterations + 1):
-        step = HalfStep(number, settings, layout.n_blocks, layout.census["user"].typical_rating)
-        needs_hubs = sums_at_hubs or step.side in layout.split_sides
-        # The packed ratings ride along with the vectors, which are many times their size.
-        parcels = parcels.union(ratings[step.side]) if number else ratings[step.side]
-        for stage in [step.solve, step.deliver] if needs_hubs else [step.solve_and_deliver]:
-            parcels = _run_stage(parcels.repartitionById(layout.n_blocks, "block"), stage)
-        if step.steps_left > 3 and (number + 1) % CHECKPOINT_EVERY == 0:
-            parcels = checkpoint(parcels, release_shuffles=True)
-    factors = checkpoint(map_batches(parcels, _factor_rows, FACTOR_SCHEMA))
-    return FactorModel(factors, settings.rank, {side: layout.census[side].n_ids for side in SIDES})
-
-
-def _run_stage(parcels: DataFrame, stage: Stage) -> DataFrame:
+    vectors, steps, final = _start(layout, settings), 2 * settings.iterations, {}
+    for number in range(1, steps + 1):
+        side = SIDES[number % 2]
+        vectors = half_step(layout, side, vectors, settings)
+        is_final = number >= steps - 1
+        # Vectors that are read twice are stored: final ones, and those that implicit feedback sums.
+        if is_final or settings.implicit or number % CHECKPOINT_EVERY == 0:
+            vectors = checkpoint(vectors, release_shuffles=True)
+        if is_final:
+            final[side] = vectors.select(F.lit(side).alias("side"), "id", "support", "features")
+    n_ids = {side: layout.census[side].n_ids for side in SIDES}
+    return FactorModel(final["user"].union(final["movie"]), settings.rank, n_ids)
+
+
+def _start(layout: Layout, settings: FactorSettings) -> DataFrame:
+    """The users' first vectors, with their `targets`."""
+    typical_rating = layout.census["user"].typical_rating
+
     def task(batches: Batches) -> Batches:
-        outgoing = stage(unpack(batches))
-        while some := list(islice(outgoing, PARCELS_PER_BATCH)):
-            blocks, messages = zip(*some)
-            yield pa.record_batch([pa.array(blocks, pa.int32()), pack(messages)], _PARCELS.names)
-
-    return map_batches(parcels, task, _PARCELS)
-
-
-def _by_kind(messages: Iterable) -> dict[type, list]:
-    inbox = defaultdict(list)
-    for message in messages:
-        inbox[type(message)].append(message)
-    return inbox
-
-
-def _factor_rows(batches: Batches) -> Batches:
-    for kept in unpack(batches):
-        yield pa.record_batch(
-            {
-                "side": pa.repeat(kept.side, len(kept.ids)),
-                "id": kept.ids,
-                "support": kept.support,
-                "features": to_arrow(kept.values.astype(float)),
-            }
-        )
+        for block in map(RatingBlock.from_row, batches):
+            vectors = to_arrow(starting_vectors(block.ids, settings, typical_rating))
+            targets = to_lists(block.n_targets, block.targets)
+            yield pa.record_batch({"id": block.ids, "features": vectors, "targets": targets})
+
+    schema = "id bigint, features array<double>, targets array<int>"
+    drawn = map_batches(layout.blocks["user"], task, schema)
+    if "user" not in layout.split_sides:
+        return drawn
+    targets = F.array_distinct(F.flatten(F.collect_set("targets"))).alias("targets")
+    return checkpoint(drawn.groupBy("id").agg(F.first("features").alias("features"), targets))
+
+
+def _solve_block(
+    block: RatingBlock, vectors: pa.Table, settings: FactorSettings, gram: np.ndarray | None
+) -> pa.Table:
+    opposite = to_matrix(vectors["features"].combine_chunks(), settings.rank)
+    rows_by_id = np.argsort(vectors["id"].to_numpy())
+    partners, terms = rows_by_id[block.partners], Terms.of(block.counts, block.totals, settings)
+    n_whole = np.count_nonzero(~block.is_split)
+    whole = _finite(solve_each(opposite, partners, terms, block.bounds[: n_whole + 1], gram))
+    split = map(slice, block.bounds[n_whole:-1], block.bounds[n_whole + 1 :])
+    shares = [equation_share(opposite[partners[pairs]], terms, pairs) for pairs in split]
+    lengths = np.append(np.full(n_whole, settings.rank), [len(share) for share in shares])
+    return pa.table(
+        {
+            "id": block.ids,
+            "support": np.add.reduceat(terms.support, block.bounds[:-1]),
+            "is_share": block.is_split,
+            "features": to_lists(lengths, np.concatenate([whole.ravel(), *shares])),
+            "targets": to_lists(block.n_targets, block.targets),
+        }
+    )
+
+
+def _solve_split(shares: pa.Table, rank: int, gram: np.ndarray | None) -> pa.Table:
+    equations = pc.list_flatten(shares["features"]).to_numpy().reshape(len(shares), -1)
+    targets = pc.unique(pc.list_flatten(shares["targets"]))
+    return pa.table(
+        {
+            "id": shares["id"][:1],
+            "support": [pc.sum(shares["support"])],
+            "is_share": [False],
+            "features": to_arrow(_finite(solve_shares(equations, rank, gram))[None]),
+            "targets": to_lists([len(targets)], targets),
+        }
+    )
+
+
+def _finite(vectors: np.ndarray) -> np.ndarray:
+    if not np.isfinite(vectors).all():
+        raise OverflowError("some ratings are too large to factorise")
+    return vectors

@@ -2,14 +2,14 @@ import numpy as np
 import pytest
 from pyspark.ml.recommendation import ALS
 
-from tablefit.operators.factorization import FactorSettings, fit_factors, training
+from tablefit.operators.factorization import FactorModel, FactorSettings, fit_factors, training
 from tablefit.operators.factorization.layout import arrange
 from tablefit.runtime import small_table
 from tablefit.sources.ratings import stored_ratings
-from tablefit.tasks import unpack
-from tests.helpers import column, records, stored_rows
+from tests.helpers import column, plan_of, records, stored_rows
 
 SCHEMA = "user_id bigint, movie_id bigint, rating double"
+COALESCING = "spark.sql.adaptive.coalescePartitions.enabled"
 
 
 def matrices(model) -> list[np.ndarray]:
@@ -59,9 +59,43 @@ def test_a_dominant_user_and_movie_do_not_swell_any_block(spark):
         "if(id % 3 = 0, -1, id) AS user_id", "if(id % 3 = 1, -1, id) AS movie_id", "3d AS rating"
     )
     with arrange(ratings.union(ratings), block_pairs=2000) as layout:
-        blocks = list(unpack(layout.frame.toArrow().to_batches()))
-    assert sum(block.counts.sum() for block in blocks) == 2 * 60_000
-    assert max(len(block.counts) for block in blocks) < 2 * 2000
+        blocks = [block for side in layout.blocks.values() for block in records(side)]
+    assert sum(sum(block["counts"]) for block in blocks) == 2 * 60_000
+    assert max(len(block["counts"]) for block in blocks) < 2 * 2000
+
+
+def test_a_half_step_shuffles_only_vectors_and_only_to_blocks_that_need_them(spark):
+    ratings = spark.range(2000).selectExpr("id AS user_id", "id % 100 AS movie_id", "3d AS rating")
+    with arrange(ratings, block_pairs=200) as layout:
+        users = layout.blocks["user"].selectExpr("inline(arrays_zip(ids, targets))")
+        vectors = users.selectExpr("ids", "array(1d)", "array(targets)").collect()
+        vectors = small_table(spark, vectors, "id long, features array<double>, targets array<int>")
+        movies = training.half_step(layout, "movie", vectors, FactorSettings(rank=1, reg=0.5))
+        assert [row.features for row in movies.collect()] == [[2.0]] * 100
+    assert vectors.count() == 2000
+    before_cache = plan_of(movies).partition("InMemoryTableScan")[0]
+    assert "CoGroup" in before_cache and "Exchange" not in before_cache
+
+
+@pytest.mark.usefixtures("tight_budget")
+def test_prediction_reads_its_pairs_once_and_spreads_a_dominant_user(spark):
+    factors = spark.range(600).selectExpr(
+        "if(id < 200, 'user', 'movie') AS side",
+        "id",
+        "if(id = 0, 1600000L, 1L) AS support",
+        "array(double(id + 1)) AS features",
+    )
+    model = FactorModel.from_table(spark.createDataFrame(factors.toArrow()))
+    pairs = spark.range(0, 3000, 1, 8).selectExpr("0L AS user_id", "200 + id % 400 AS movie_id")
+    predicted = model.predict(pairs).selectExpr("*", "spark_partition_id() AS task")
+    assert plan_of(predicted).count("Range (") == 1
+    spark.conf.set(COALESCING, False)
+    try:
+        rows = records(predicted.select("*"))
+    finally:
+        spark.conf.unset(COALESCING)
+    assert np.array_equal(column(rows, "prediction"), column(rows, "movie_id") + 1)
+    assert len(rows) == 3000 and np.bincount(column(rows, "task")).max() <= 1500
 
 
 def test_the_fit_is_as_good_as_the_built_in_one(spark, small):
@@ -93,6 +127,19 @@ def test_a_planted_structure_is_recovered_on_held_out_pairs(spark):
     assert np.mean((column(rows, "rating") - column(rows, "prediction")) ** 2) < 0.01 * truth.var()
 
 
+@pytest.mark.parametrize("implicit", [False, True])
+def test_one_enormous_rating_among_many_leaves_the_vectors_finite(spark, small, implicit):
+    ratings = stored_ratings(spark, small).drop("rated_at")
+    spoiled = ratings.union(spark.createDataFrame([(1, 567, 1e80)], SCHEMA))
+    model = fit_factors(spoiled, FactorSettings(implicit=implicit))
+    assert all(np.isfinite(side).all() for side in matrices(model))
+
+
+def test_ratings_that_overflow_fail_the_fit(spark):
+    with pytest.raises(Exception, match="too large to factorise"):
+        fit_factors(spark.createDataFrame([(1, 1, 1e300), (2, 1, 3.0)], SCHEMA), FactorSettings(2))
+
+
 @pytest.mark.parametrize("implicit", [False, True])
 def test_enormous_ratings_leave_the_vectors_finite(spark, implicit):
     rows = [(user, movie, 1e15 if user == 1 else 3.0) for user in range(4) for movie in range(3)]
