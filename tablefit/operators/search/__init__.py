@@ -1,12 +1,13 @@
 """Top-k search among vectors by dot product, cosine or Euclidean distance.
 
 Pairs of vectors never become rows: tasks score them as matrix products and keep only the best k.
-A table of items that fits the broadcast budget is copied to the queries. A larger one is cut into
-cells of similar vectors, and a query travels only to the cells that can hold a better match.
+A table of items that fits the broadcast budget is copied to the queries. A larger one is stored in
+blocks that the queries' tasks read in turn. Either way the queries are not shuffled.
 """
 
 from tablefit.operators.search.approximate import approximate_neighbours
-from tablefit.operators.search.exact import build_index, nearest, ranked, without_spare_copies
+from tablefit.operators.search.exact import build_index, nearest, without_spare_copies
+from tablefit.operators.search.results import ranked
 from tablefit.operators.search.space import Space
 
 __all__ = [

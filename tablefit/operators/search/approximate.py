@@ -1,10 +1,10 @@
-"""Approximate neighbours within one table, at a cost that grows about in step with its rows.
+"""Approximate neighbours within one table, by the same route at every size.
 
-Some items are drawn as landmarks, and every item joins the cell of its closest landmark. A query
-then looks only in the cells of its few closest landmarks. Cells keep their size as the table grows,
-and once the landmarks are too many to broadcast, they are searched in the same way themselves.
+About the square root of the items are drawn as landmarks, and every item joins the cell of its
+closest landmark. A query then looks only in the cells of its few closest landmarks.
 """
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,16 +13,18 @@ from pyspark.sql import functions as F
 
 from tablefit.functions.sampling import uniform
 from tablefit.operators.blocks import Block, VectorBlocks
-from tablefit.operators.search.broadcast import BroadcastIndex
-from tablefit.operators.search.exact import banning_self, build_index, without_spare_copies
+from tablefit.operators.search.exact import (
+    ExactIndex,
+    banning_self,
+    build_index,
+    without_spare_copies,
+)
+from tablefit.operators.search.results import with_matches
 from tablefit.operators.search.space import Space
-from tablefit.operators.search.visits import visit_cells, with_matches
+from tablefit.operators.search.visits import visit_cells
 from tablefit.runtime import checkpoint
 
 SEED = 7
-# Moving a query to a cell costs about as much as scoring it against this many items there.
-CELL_ROWS = 512
-TRIAL_QUERIES = 400
 FIRST_TRIAL_PROBES = 64
 
 
@@ -31,43 +33,36 @@ class LandmarkIndex:
     """Items with their `cell`, and an index of the landmarks, whose ids are the cell numbers."""
 
     space: Space
-    recall: float
-    landmarks: "BroadcastIndex | LandmarkIndex"
+    landmarks: ExactIndex
     items: DataFrame
     n_cells: int
 
     @classmethod
-    def build(
-        cls, items: DataFrame, space: Space, recall: float, seed: int = SEED
-    ) -> "LandmarkIndex | None":
-        """An index of `id, features`, or None if they are too few to fill two cells."""
-        drawn = items.where(uniform(F.col("features"), seed) < 1 / CELL_ROWS).select("features")
-        landmarks = checkpoint(drawn.distinct().withColumn("id", F.monotonically_increasing_id()))
-        n_cells = landmarks.count()
-        if n_cells < 2:
-            return None
-        index = BroadcastIndex.if_small(landmarks, space)
-        index = index or cls.build(landmarks, space, recall, seed + 1)
-        if index is None:
-            return None
+    def build(cls, items: DataFrame, space: Space) -> "LandmarkIndex":
+        draw = uniform(F.col("features"), SEED)
+        count, lowest = items.agg(F.count("*"), F.min(draw)).first()
+        drawn = items.where(draw <= (max(lowest, 1 / math.sqrt(count)) if count else 0))
+        drawn = drawn.select("features").distinct()
+        landmarks = checkpoint(drawn.withColumn("id", F.monotonically_increasing_id()))
+        index = build_index(landmarks, space)
         placed = index.search(items, 1, keep_features=True)
         placed = checkpoint(placed.selectExpr("id", "features", "matches[0] AS cell"))
-        return cls(space, recall, index, placed, n_cells)
+        return cls(space, index, placed, landmarks.count())
 
-    def search(self, queries: DataFrame, k: int, keep_features: bool = False) -> DataFrame:
-        """Replace `features` with `matches` and `scores`."""
+    def search(self, queries: DataFrame, k: int, probes: int) -> DataFrame:
+        """Replace `features` with the `matches` and `scores` from each query's `probes` cells."""
         # Banned ids are those of items, so the search among landmarks must not see them.
         travellers = queries.withColumnRenamed("banned", "banned_items")
-        found = self.landmarks.search(travellers, self._probes_needed(k), keep_features=True)
+        found = self.landmarks.search(travellers, probes, keep_features=True)
         names = {"matches": "cells"} | dict(zip(travellers.columns, queries.columns))
         routed = checkpoint(found.drop("scores").withColumnsRenamed(names))
-        kept = routed.drop("cells", "banned", *([] if keep_features else ["features"]))
-        return with_matches(kept, visit_cells(routed, self.items, self.space, k), k)
+        candidates = visit_cells(routed, self.items, self.space, k)
+        return with_matches(routed.drop("cells", "banned", "features"), candidates, k)
 
-    def _probes_needed(self, k: int) -> int:
+    def probes_needed(self, k: int, recall: float, trial_queries: int) -> int:
         """How many cells some items, as trial queries, must visit to meet `recall`."""
         drawn = self.items.select("id", "features").orderBy(uniform(F.col("id"), SEED))
-        trials = checkpoint(drawn.limit(TRIAL_QUERIES))
+        trials = checkpoint(drawn.limit(trial_queries))
         # A trial's best match is itself, which proves nothing.
         homes = self._cells_of_true_matches(trials, k + 1)[:, 1:]
         probes = FIRST_TRIAL_PROBES
@@ -78,7 +73,7 @@ class LandmarkIndex:
                 for route, cells in zip(routes.to_pylist(), homes)
                 for cell in cells
             ]
-            needed = int(np.quantile(places, self.recall, method="higher"))
+            needed = int(np.quantile(places or [1], recall, method="higher"))
             if needed <= probes:
                 return needed
             probes *= 4
@@ -101,20 +96,25 @@ class LandmarkIndex:
 
 
 def approximate_neighbours(
-    vectors: DataFrame, space: Space, k: int, recall: float = 0.97
+    vectors: DataFrame,
+    space: Space,
+    k: int,
+    recall: float = 0.97,
+    trial_queries: int = 400,
+    probes: int | None = None,
 ) -> DataFrame:
     """Replace `features` with `matches` and `scores`, about `recall` of which are the true best k.
 
-    Scores are exact. How many cells that recall takes depends on the data, so it is measured on
-    trial rows. Rows whose cells hold fewer than `k` others are searched exactly.
+    Scores are exact. Each row visits `probes` cells. Unless given, that is the number with which
+    `trial_queries` rows, drawn by a hash of their ids, reach `recall` against a full search. Rows
+    whose cells hold fewer than `k` others are searched exactly.
     """
     if space.metric == "dot":
         raise ValueError("approximate search needs a metric in which a vector is closest to itself")
     queries, items = banning_self(vectors), checkpoint(without_spare_copies(vectors, k + 1))
-    index = LandmarkIndex.build(items, space, recall)
-    if index is None:
-        return build_index(items, space).search(queries, k)
-    found = checkpoint(index.search(queries, k))
+    index = LandmarkIndex.build(items, space)
+    probes = probes or index.probes_needed(k, recall, trial_queries)
+    found = checkpoint(index.search(queries, k, probes))
     is_short = F.size("matches") < k
     if found.where(is_short).isEmpty():
         return found

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
 from tablefit.operators.joins import lookup, measure
-from tablefit.operators.ranking import top_k
 from tablefit.operators.search.shard import Shard
 from tablefit.operators.search.space import Space
 from tablefit.runtime import broadcast_budget, checkpoint, core_count
@@ -22,15 +21,13 @@ def group_rows(frame: DataFrame, space: Space) -> int:
     return 1 + min(GROUP_BYTES, broadcast_budget(frame.sparkSession)) // (8 + 8 * space.width)
 
 
-def visit_cells(
-    queries: DataFrame, items: DataFrame, space: Space, k: int, excluded: DataFrame | None = None
-) -> DataFrame:
+def visit_cells(queries: DataFrame, items: DataFrame, space: Space, k: int) -> DataFrame:
     """`id, match, score`: the candidates for each query's best `k` items in its `cells`.
 
     A crowded cell's items are dealt out to shards, and each visitor goes to all of them. A popular
     cell's visitors are dealt out to lanes, and each lane gets a copy of the items.
     """
-    carried = [name for name in ("id", "features", "banned", "floor") if name in queries.columns]
+    carried = [name for name in ("id", "features", "banned") if name in queries.columns]
     visits = queries.select(*carried, F.explode("cells").alias("cell"))
     parts = F.ceil(F.count("*") / group_rows(items, space))
     plan = checkpoint(
@@ -43,11 +40,6 @@ def visit_cells(
     visits = lookup(visits, plan, "cell", "inner", size).select(
         *carried, "cell", _each_of("shards").alias("shard"), _one_of("lanes").alias("lane")
     )
-    if excluded is not None:
-        homes = items.select(F.col("id").alias("match"), "cell", "shard")
-        banned = lookup(excluded, homes, "match", "inner").groupBy("id", "cell", "shard")
-        banned = banned.agg(F.collect_set("match").alias("banned"))
-        visits = visits.join(banned.hint("merge"), ["id", "cell", "shard"], "left")
     items = items.select("id", "features", "cell", "shard", _each_of("lanes").alias("lane"))
 
     def search_group(visitors: pa.Table, residents: pa.Table) -> pa.Table:
@@ -71,22 +63,6 @@ def visit_cells(
     return meetings.applyInArrow(search_group, schema)
 
 
-def best_candidates(candidates: DataFrame, k: int) -> DataFrame:
-    return top_k(candidates, ["id"], [F.desc("score"), "match"], k)
-
-
-def with_matches(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
-    """Add each query's best `k` candidates as the arrays `matches` and `scores`."""
-    in_order = F.sort_array(F.collect_list(F.struct("rank", "match", "score")))
-    lists = best_candidates(candidates, k).groupBy("id").agg(in_order.alias("best"))
-    return (
-        queries.join(lists.hint("merge"), "id", "left")
-        .withColumn("matches", F.coalesce("best.match", F.array()))
-        .withColumn("scores", F.coalesce("best.score", F.array()))
-        .drop("best")
-    )
-
-
 def _one_of(count: str) -> Column:
     return F.pmod(F.xxhash64("id"), F.col(count))
 

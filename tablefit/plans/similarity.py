@@ -72,18 +72,28 @@ def recommend_from_factors(spark: SparkSession, source: Source, *, k: int = 10)
 
 
 def similar_images_approx(
-    spark: SparkSession, source: Source, *, k: int = 10, recall: float = 0.97, codec: str = "png"
+    spark: SparkSession,
+    source: Source,
+    *,
+    k: int = 10,
+    recall: float = 0.97,
+    trial_queries: int = 400,
+    probes: int | None = None,
+    codec: str = "png",
 ) -> DataFrame:
     """Find look-alikes for every portrait, by the cosine of their differences from the mean face.
 
-    About `recall` of the listed pictures are among the true closest ones.
+    The archive is cut into cells of similar pictures, and each portrait looks in `probes` of them.
+    By default that is as many as `trial_queries` portraits need for `recall` of their listed
+    pictures to be among the true closest ones.
     """
     portraits = checkpoint(pictures.portraits(spark, source, codec=codec).toDF("id", "features"))
     mean = moments(VectorBlocks.of(portraits, VECTOR_WIDTH)).mean
     if (mean == mean.round()).all():
         # A picture that equals the mean face has no direction to compare.
         portraits = portraits.where(F.col("features") != F.lit(mean.astype("uint8").tobytes()))
-    found = approximate_neighbours(portraits, Space(VECTOR_WIDTH, "cosine", mean), k, recall)
+    space = Space(VECTOR_WIDTH, "cosine", mean)
+    found = approximate_neighbours(portraits, space, k, recall, trial_queries, probes)
     return ranked(found).selectExpr(
         "id AS path", "rank", "match AS match_path", "score AS similarity"
     )
