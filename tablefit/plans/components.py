@@ -14,14 +14,16 @@ from tablefit.sources.embeddings import embedding_width, is_whole, stored_vector
 from tablefit.sources.inputs import Source, read_input
 from tablefit.sources.outputs import Output
 from tablefit.sources.pages import page_width
-from tablefit.sources.pictures import THUMBNAIL_SIDE, VECTOR_WIDTH
+from tablefit.sources.pictures import THUMBNAIL_SIDE, VECTOR_SIDE, VECTOR_WIDTH
 from tablefit.sources.records import accepted
 
 COMPONENTS = 10
 
 
-def portrait_components(portraits: DataFrame, k: int = COMPONENTS) -> PrincipalComponents:
-    with cached_blocks(portraits, VECTOR_WIDTH) as blocks:
+def portrait_components(
+    portraits: DataFrame, k: int = COMPONENTS, pixels: int = VECTOR_WIDTH
+) -> PrincipalComponents:
+    with cached_blocks(portraits, pixels) as blocks:
         return fit_pca(blocks, k)
 
 
@@ -32,6 +34,9 @@ def eigen_images(
     *,
     k: int = COMPONENTS,
     codec: str = "png",
+    width: int = VECTOR_SIDE,
+    height: int = VECTOR_SIDE,
+    strict: bool = False,
 ) -> DataFrame:
     """Decompose the centred portraits as A = U s V', and give each one's place on each component.
 
@@ -39,10 +44,10 @@ def eigen_images(
     Writes `components` (s and V), `projections` (with U), `mean_face`, `summary` (counts and
     shapes) and `quarantine/face_files`.
     """
-    out = Output(spark, output)
-    files = out.sift("face_files", pictures.archive(spark, source, codec=codec))
+    out = Output(spark, output, strict)
+    files = out.sift("face_files", pictures.archive(spark, source, width, height, codec))
     portraits = accepted(files).select("path", "features")
-    components = portrait_components(portraits, k)
+    components = portrait_components(portraits, k, width * height)
     singular_value = constant(components.singular_values)[F.col("at")]
     projections = (
         components.transform(portraits)
@@ -55,8 +60,8 @@ def eigen_images(
             (F.col("projection") / singular_value).alias("u"),
         )
     )
-    rows, (width, found) = components.count, components.loadings.shape
-    shapes = {"a": [rows, width], "u": [rows, found], "s": [found], "v": [width, found]}
+    rows, (pixels, found) = components.count, components.loadings.shape
+    shapes = {"a": [rows, pixels], "u": [rows, found], "s": [found], "v": [pixels, found]}
     summary = files.agg(
         F.count("*").alias("n_files"),
         *[F.lit(sizes).alias(f"{name}_shape") for name, sizes in shapes.items()],
@@ -71,10 +76,17 @@ def eigen_images(
 
 
 def pca_fit(
-    spark: SparkSession, source: Source, *, k: int = COMPONENTS, codec: str = "png"
+    spark: SparkSession,
+    source: Source,
+    *,
+    k: int = COMPONENTS,
+    codec: str = "png",
+    width: int = VECTOR_SIDE,
+    height: int = VECTOR_SIDE,
 ) -> DataFrame:
     """Find the portraits' principal components and the variance that each explains."""
-    components = portrait_components(pictures.portraits(spark, source, codec=codec), k)
+    portraits = pictures.portraits(spark, source, width, height, codec)
+    components = portrait_components(portraits, k, width * height)
     rows = (
         (number, variance, variance / components.total_variance, components.loadings[:, number - 1])
         for number, variance in enumerate(components.variances, 1)
@@ -100,7 +112,7 @@ def truncated_svd_approx(
     codec: str = "png",
 ) -> DataFrame:
     """Find the leading components of larger portraits to within a percent, in a few passes."""
-    with cached_blocks(pictures.portraits(spark, source, side, codec), side * side) as blocks:
+    with cached_blocks(pictures.portraits(spark, source, side, side, codec), side * side) as blocks:
         components = fit_pca(blocks, k, ROUGH)
     n_rows = F.lit(components.count).cast("bigint").alias("n_rows")
     return components.to_table(spark).select("component", n_rows, "singular_value", "loadings")

@@ -14,7 +14,7 @@ from tablefit.runtime import checkpoint, small_table
 from tablefit.sources import pictures
 from tablefit.sources.inputs import Source
 from tablefit.sources.outputs import Output
-from tablefit.sources.pictures import THUMBNAIL_SIDE, VECTOR_SIDE, VECTOR_WIDTH, as_doubles
+from tablefit.sources.pictures import THUMBNAIL_SIDE, VECTOR_SIDE, as_doubles
 from tablefit.sources.records import OK, accepted
 
 PREVIEW_SPARES = 10
@@ -39,29 +39,36 @@ def image_gray_resize(
     source: Source,
     output: str | None = None,
     *,
-    side: int = THUMBNAIL_SIDE,
+    width: int = THUMBNAIL_SIDE,
+    height: int = THUMBNAIL_SIDE,
     codec: str = "png",
 ) -> DataFrame:
-    """Make a square gray thumbnail of every archived portrait.
+    """Make a gray thumbnail of every archived portrait.
 
     Writes `result` and `quarantine/face_files`.
     """
     out = Output(spark, output)
-    gray = out.sift("face_files", pictures.archive(spark, source, side, codec))
+    gray = out.sift("face_files", pictures.archive(spark, source, width, height, codec))
     columns = ["path", "width AS source_width", "height AS source_height", "features AS pixels"]
     return out.result(accepted(gray).selectExpr(*columns))
 
 
 def image_pixel_vectors(
-    spark: SparkSession, source: Source, output: str | None = None, *, codec: str = "png"
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    *,
+    codec: str = "png",
+    width: int = VECTOR_SIDE,
+    height: int = VECTOR_SIDE,
 ) -> DataFrame:
-    """Turn every archived portrait into its 50 by 50 gray values, row by row.
+    """Turn every archived portrait into its `width` by `height` gray values, row by row.
 
     Writes `result` and `quarantine/face_files`.
     """
     out = Output(spark, output)
-    gray = out.sift("face_files", pictures.archive(spark, source, codec=codec))
-    return out.result(as_doubles(accepted(gray).select("path", "features")))
+    gray = out.sift("face_files", pictures.archive(spark, source, width, height, codec))
+    return out.result(as_doubles(accepted(gray).select("path", "features"), width * height))
 
 
 def jpeg_pixel_vectors(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -100,17 +107,23 @@ def matrix_shape(spark: SparkSession, source: Source, *, codec: str = "png") ->
 
 
 def mean_center(
-    spark: SparkSession, source: Source, output: str | None = None, *, codec: str = "png"
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    *,
+    codec: str = "png",
+    width: int = VECTOR_SIDE,
+    height: int = VECTOR_SIDE,
 ) -> DataFrame:
     """Subtract the mean face from every portrait's vector.
 
     Writes `result` and `mean_face`, so that other pictures can be centred the same way.
     """
-    portraits = checkpoint(pictures.portraits(spark, source, codec=codec))
-    mean = moments(VectorBlocks.of(portraits, VECTOR_WIDTH)).mean
+    portraits = checkpoint(pictures.portraits(spark, source, width, height, codec))
+    mean = moments(VectorBlocks.of(portraits, width * height)).mean
     out = Output(spark, output)
     out.report("mean_face", mean_table(spark, mean))
-    return out.result(as_doubles(portraits, origin=mean))
+    return out.result(as_doubles(portraits, width * height, origin=mean))
 
 
 def mean_table(spark: SparkSession, mean: np.ndarray) -> DataFrame:

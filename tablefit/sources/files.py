@@ -1,13 +1,13 @@
 """Plain files as tables: numbered text lines, and whole files."""
 
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablefit import storage
+from tablefit.java import call_java
 from tablefit.operators.joins import lookup
 from tablefit.operators.ranking import running_totals
-from tablefit.runtime import checkpoint, small_table
+from tablefit.runtime import checkpoint, core_count
 
 
 def read_lines(spark: SparkSession, location: str) -> DataFrame:
@@ -36,12 +36,25 @@ def read_lines(spark: SparkSession, location: str) -> DataFrame:
 def read_files(spark: SparkSession, location: str) -> DataFrame:
     """Every file in or below a folder or folder pattern: `path, modified_at, length, content`.
 
-    Content is read only if it is selected. Spark lists empty files but gives them no row, so they
-    are added back from its listing, without a time.
+    Content is read only if it is selected. Spark's scan gives an empty file no row, so those are
+    added, without a time.
     """
     scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(location)
-    names = ([unquote(uri).replace(":///", ":/", 1)] for uri in scan.inputFiles())
-    empty = small_table(spark, names, "path string").join(scan.select("path"), "path", "left_anti")
+    empty = _empty_files(spark, location).withColumns({"length": F.lit(0), "content": F.lit(b"")})
     return scan.withColumnRenamed("modificationTime", "modified_at").unionByName(
-        empty.withColumns({"length": F.lit(0), "content": F.lit(b"")}), allowMissingColumns=True
+        empty, allowMissingColumns=True
     )
+
+
+def _empty_files(spark: SparkSession, location: str) -> DataFrame:
+    """The `path` of each empty file, from a walk that deals the folders out to tasks."""
+
+    def walk(paths: DataFrame, step: str) -> DataFrame:
+        found = call_java(spark, "EmptyFiles", "array<string>", "path", F.lit(step))
+        return paths.select(F.explode(found).alias("path"))
+
+    pattern = F.lit(storage.qualified(spark, location)).alias("path")
+    paths = walk(spark.range(1).select(pattern), "matches")
+    for step in ("children", "descendants"):
+        paths = walk(paths.repartition(core_count(spark), "path"), step)
+    return paths

@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from tablefit.runtime import cached, checkpoint, fresh_path
-from tablefit.sources.records import accepted, rejected
+from tablefit.sources.records import MalformedInputError, accepted, rejected
 
 log = logging.getLogger(__name__)
 
@@ -16,11 +16,12 @@ class Output:
     """A job's output folder, which holds one Parquet table per name.
 
     Without a location, a new folder in the cluster's shared folder is used. Existing tables are
-    never overwritten: writing one again is an error.
+    never overwritten: writing one again is an error. If `strict`, so is any rejected input row.
     """
 
-    def __init__(self, spark: SparkSession, location: str | None):
+    def __init__(self, spark: SparkSession, location: str | None, strict: bool = False):
         self.spark = spark
+        self._strict = strict
         self._is_named = bool(location)
         self.location = str(location).rstrip("/") if location else fresh_path(spark, "output")
 
@@ -42,8 +43,14 @@ class Output:
         return self.write("result", table) if self._is_named else table
 
     def quarantine(self, name: str, parsed: DataFrame) -> DataFrame:
-        """Set the rejected rows of input `name` aside, with their reasons."""
-        return self.write(f"quarantine/{name}", rejected(parsed))
+        """Set the rejected rows of input `name` aside, with their reasons, and say how many."""
+        bad = self.write(f"quarantine/{name}", rejected(parsed))
+        if count := bad.count():
+            problem = f"{name}: {count} rows rejected, see {self.path('quarantine')}/{name}"
+            if self._strict:
+                raise MalformedInputError(problem)
+            log.warning(problem)
+        return bad
 
     def sift(self, name: str, parsed: DataFrame) -> DataFrame:
         """Parse input `name` once into the shared folder, and quarantine its rejected rows."""

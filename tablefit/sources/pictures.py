@@ -1,8 +1,8 @@
 """Picture files as rasters and gray vectors.
 
-The codecs `png` and `jpeg` decode file contents inside Arrow tasks, from tables and loose files
-alike. The codec `any` is Spark's own image source: it reads every format that Java does, but only
-from loose files, and it gives no row for an empty one.
+The codecs `png` and `jpeg` decode file contents from tables and loose files alike: `png` inside
+Arrow tasks, and `jpeg` with the JDK's decoder. The codec `any` is Spark's own image source: it
+reads every format that Java does, but only from loose files, and it gives no row for an empty one.
 
 Unreadable files keep a row, whose `status` is `empty`, `wrong_format`, `cut_off`, `corrupt` or
 `unsupported`.
@@ -16,8 +16,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from tablefit.java import call_java
 from tablefit.runtime import spread
-from tablefit.sources import jpeg, png
+from tablefit.sources import png
 from tablefit.sources.inputs import Source, is_table, locate, read_input
 from tablefit.sources.records import OK, accepted
 from tablefit.tasks import Batches, map_batches, map_vectors
@@ -34,6 +35,7 @@ THUMBNAIL_SIDE = 100
 SAMPLES_AT_ONCE = 2**24
 
 PICTURE_SCHEMA = "path string, status string, width int, height int, channels int, pixels binary"
+_DECODED_JPEG = "struct<status:string, width:int, height:int, samples:binary>"
 _PICTURE_COLUMNS = pa.schema(
     {
         "path": pa.string(),
@@ -62,9 +64,17 @@ def _image_raster(image: dict) -> np.ndarray:
     return np.dstack([raster[:, :, 2::-1], raster[:, :, 3:]])
 
 
+def _jpeg_raster(decoded: dict) -> np.ndarray:
+    """A value of `_DECODED_JPEG`."""
+    if decoded["status"] != OK:
+        raise ValueError(decoded["status"])
+    samples = np.frombuffer(decoded["samples"], np.uint8)
+    return samples.reshape(decoded["height"], decoded["width"], -1)
+
+
 CODECS = {
     "png": _Codec(png.read_scanlines, lambda picture: picture.samples.size, png.unfilter),
-    "jpeg": _Codec(jpeg.read_raster, np.size, list),
+    "jpeg": _Codec(_jpeg_raster, np.size, list),
     "any": _Codec(_image_raster, np.size, list),
 }
 
@@ -94,6 +104,9 @@ def gray_resize(raster: np.ndarray, width: int, height: int) -> np.ndarray:
 def _decode(files: DataFrame, codec: str, convert: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
     if codec not in CODECS:
         raise ValueError(f"codec must be one of {sorted(CODECS)}, not {codec!r}")
+    if codec == "jpeg":
+        decoded = call_java(files.sparkSession, "JpegDecoder", _DECODED_JPEG, "content")
+        files = files.withColumn("content", decoded)
 
     def task(batches: Batches) -> Batches:
         for batch in batches:
@@ -141,17 +154,25 @@ def picture_files(spark: SparkSession, source: Source, name: str, codec: str) ->
 
 
 def archive(
-    spark: SparkSession, source: Source, side: int = VECTOR_SIDE, codec: str = "png"
+    spark: SparkSession,
+    source: Source,
+    width: int = VECTOR_SIDE,
+    height: int = VECTOR_SIDE,
+    codec: str = "png",
 ) -> DataFrame:
     """Every archived portrait, with its gray values as the byte vector `features`."""
-    return decode_gray(picture_files(spark, source, "face_files", codec), codec, side, side)
+    return decode_gray(picture_files(spark, source, "face_files", codec), codec, width, height)
 
 
 def portraits(
-    spark: SparkSession, source: Source, side: int = VECTOR_SIDE, codec: str = "png"
+    spark: SparkSession,
+    source: Source,
+    width: int = VECTOR_SIDE,
+    height: int = VECTOR_SIDE,
+    codec: str = "png",
 ) -> DataFrame:
     """`path, features` of the readable pictures in the archive."""
-    return accepted(archive(spark, source, side, codec)).select("path", "features")
+    return accepted(archive(spark, source, width, height, codec)).select("path", "features")
 
 
 def uploads(spark: SparkSession, source: Source) -> DataFrame:

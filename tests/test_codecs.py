@@ -1,12 +1,12 @@
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
-from tablefit.sources import jpeg, png
-from tablefit.sources.pictures import gray_resize
-from tests.picture_files import gray_vector, jpeg_bytes, png_bytes, png_chunk, spark_rasters
+from tablefit.sources import png
+from tablefit.sources.pictures import decode, gray_resize
+from tests.picture_files import jpeg_bytes, png_bytes, png_chunk, spark_rasters
 
 SIDES = st.integers(1, 5)
 RASTERS = arrays(np.uint8, st.tuples(SIDES, SIDES, st.sampled_from([1, 3, 4])))
@@ -49,20 +49,26 @@ def test_gray_values_and_stretching_by_hand():
     assert gray_resize(row, 2, 2).tolist() == [[20, 40], [20, 40]]
 
 
-def test_jpeg_agrees_with_sparks_decoder_for_gray_subsampled_and_restarted_files(spark, tmp_path):
+def decoded_jpegs(spark, files: dict[str, bytes | None]) -> dict:
+    table = spark.createDataFrame(list(files.items()), "path string, content binary")
+    return {row.path: row for row in decode(table, "jpeg").collect()}
+
+
+def test_every_kind_of_jpeg_agrees_with_sparks_image_source(spark, tmp_path):
     noise = np.random.default_rng(0).integers(0, 256, (16, 24, 1), np.uint8)
     files = {
         "gray": jpeg_bytes(spark, smooth_picture(37, 21, 1)),
         "noise": jpeg_bytes(spark, noise),
         "colour": jpeg_bytes(spark, smooth_picture(45, 70, 3)),
         "restarts": jpeg_bytes(spark, smooth_picture(45, 70, 3), restart=2),
+        "progressive": jpeg_bytes(spark, smooth_picture(45, 70, 3), progressive=True),
         "dot": jpeg_bytes(spark, smooth_picture(1, 1, 3)),
     }
     rasters = spark_rasters(spark, tmp_path, files)
-    for name, content in files.items():
-        found = jpeg.read_raster(content)
-        errors = np.abs(gray_vector(found, 50) - gray_vector(rasters[name], 50))
-        assert found.shape == rasters[name].shape and errors.max() <= 2 and errors.mean() < 0.5
+    for session in (spark, spark.newSession()):
+        for name, row in decoded_jpegs(session, files).items():
+            assert (row.height, row.width, row.channels) == rasters[name].shape
+            assert row.pixels == rasters[name].tobytes()
 
 
 def test_damaged_jpeg_files_are_refused_with_a_reason(spark):
@@ -70,26 +76,24 @@ def test_damaged_jpeg_files_are_refused_with_a_reason(spark):
     whole = jpeg_bytes(spark, raster)
     # Made-up files, each damaged on purpose.
     damaged = [
+        (None, "empty"),
         (png_bytes(raster), "wrong_format"),
         (whole[:-2], "cut_off"),
-        (whole[:-90] + jpeg.END, "corrupt"),
-        (jpeg.START + jpeg.END, "corrupt"),
-        (jpeg_bytes(spark, raster, progressive=True), "unsupported"),
+        (jpeg_bytes(spark, raster, progressive=True)[:-200], "cut_off"),
+        (whole[:-90] + whole[-2:], "corrupt"),
+        (whole[:2] + whole[-2:], "corrupt"),
+        (whole.replace(b"\0\x28\0\x28", b"\xfa\0\xfa\0", 1), "unsupported"),
     ]
-    for content, reason in damaged:
-        with pytest.raises(ValueError, match=reason):
-            jpeg.read_raster(content)
+    found = decoded_jpegs(spark, {str(at): content for at, (content, _) in enumerate(damaged)})
+    assert [found[str(at)].status for at in range(len(damaged))] == [why for _, why in damaged]
 
 
 def test_no_damage_to_a_jpeg_file_can_fail_a_task(spark):
     whole = jpeg_bytes(spark, smooth_picture(20, 20, 3))
-
-    @settings(deadline=None, max_examples=500)
-    @given(st.integers(0, len(whole) - 1), st.integers(0, 255))
-    def decode_damaged(at, value):
-        try:
-            assert jpeg.read_raster(whole[:at] + bytes([value]) + whole[at + 1 :]).size
-        except ValueError as error:
-            assert str(error) in ("wrong_format", "cut_off", "corrupt", "unsupported")
-
-    decode_damaged()
+    files = {
+        f"{at} {value}": whole[:at] + bytes([value]) + whole[at + 1 :]
+        for at in range(len(whole))
+        for value in (0, 255, at % 251)
+    }
+    statuses = {row.status for row in decoded_jpegs(spark, files).values()}
+    assert statuses <= {"ok", "wrong_format", "cut_off", "corrupt", "unsupported"}
