@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablefit.operators.ratings import latest_ratings, merge_latest
+from tablefit.operators.ratings import PAIR, latest_ratings, merge_latest
 from tablefit.runtime import cached, checkpoint, concurrently
 from tablefit.sources import movies, pages, ratings
 from tablefit.sources.inputs import PICTURE_INPUTS, SCHEMAS, Source, read_input
@@ -139,11 +139,12 @@ def merge_ratings(spark: SparkSession, source: Source, output: str | None = None
     lines twice changes nothing.
     """
     out = Output(spark, output)
-    table = UpsertTable(out, "latest_ratings", SCHEMAS["ratings"], latest_ratings)
+    table = UpsertTable(out, "latest_ratings", SCHEMAS["ratings"], PAIR, latest_ratings)
     table.upsert(ratings.stored_ratings(spark, source), batch=0)
-    before, batch = table.read(), table.next_batch()
+    batch = table.next_batch()
     parsed = checkpoint(ratings.delivered_ratings(spark, source))
     bad, incoming = rejected(parsed), latest_ratings(accepted(parsed))
     AppendTable(out, "quarantine/rating_lines", bad.schema).append(bad, batch)
-    table.upsert(incoming, batch)
-    return merge_latest(before, incoming)
+    actions = checkpoint(merge_latest(table.read(), incoming))
+    table.upsert(actions.where(F.col("action") != "kept").drop("action"), batch)
+    return actions

@@ -5,15 +5,19 @@ none. Like Spark's own stream checkpoints, this needs a store with atomic rename
 """
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablefit import storage
 from tablefit.runtime import small_table
 from tablefit.sources.outputs import Output
 
+# The number of hash buckets of an upsert table. A bucket can hold any number of files.
+BUCKETS = 16
+
 
 class _NumberedFolders:
     """The folders `<kind>=<number>` of one table."""
@@ -22,7 +26,6 @@ class _NumberedFolders:
         self._spark = out.spark
         self._location = out.path(name)
         self._schema = schema
-        self._created: list[str] = []
 
     def _folder(self, kind: str, number: int) -> str:
         return f"{self._location}/{kind}={number}"
@@ -39,12 +42,11 @@ class _NumberedFolders:
     def _commit(self, rows: DataFrame, folder: str, **options) -> None:
         # A repeated batch is computed too, since that is what advances a stream's state.
         staging = f"{self._location}/_staging-{uuid.uuid4().hex}"
-        rows.write.options(**options).parquet(staging)
+        rows.write.save(staging, "parquet", **options)
         if storage.exists(self._spark, folder):
             storage.remove(self._spark, staging)
         else:
             storage.rename(self._spark, staging, folder)
-            self._created.append(folder)
 
 
 class AppendTable(_NumberedFolders):
@@ -78,11 +80,14 @@ class VersionedTable(_NumberedFolders):
 
 
 class UpsertTable(_NumberedFolders):
-    """A keyed table that takes upserts at a cost that follows the batch, not the table.
+    """A keyed table of current rows, which any Parquet reader can read between batches.
+
+    Rows lie in folders `bucket=N` by a hash of their `keys`. `merge` reduces any rows to the
+    current ones, and a batch rewrites only the buckets that it touches. It commits them all at once
+    to `_batch-N` and then swaps them into place. The next use completes an interrupted swap.
 
-    `merge` reduces any rows to the current ones, and must give the same result however the rows
-    are grouped. A batch is stored as a `change`, and reading merges the changes into the newest
-    `base`. Once `max_changes` have piled up, the next batch writes a new base instead.
+    The buckets that a batch replaces move into its folder, where nothing reads them again. They
+    are deleted only if this object wrote them. Those of earlier runs are kept as history.
     """
 
     def __init__(
@@ -90,42 +95,51 @@ class UpsertTable(_NumberedFolders):
         out: Output,
         name: str,
         schema: StructType | str,
+        keys: Sequence[str],
         merge: Callable[[DataFrame], DataFrame],
-        max_changes: int = 16,
     ):
         super().__init__(out, name, schema)
+        self._bucket = F.pmod(F.hash(*keys), F.lit(BUCKETS)).alias("bucket")
         self._merge = merge
-        self._max_changes = max_changes
+        self._written: set[int] = set()
 
     def next_batch(self) -> int:
         """The number after that of the last stored batch; 0 for a new table."""
-        return max(self._numbers("base") + self._numbers("change"), default=-1) + 1
+        names = (name.partition("-") for name in storage.list_names(self._spark, self._location))
+        return max((int(n) for prefix, _, n in names if prefix == "_batch"), default=-1) + 1
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Merge a batch into the table, unless that has already happened."""
+        self._swap_in()
         if batch < self.next_batch():
             return
-        live = self._live_folders()
-        if 0 < len(live) <= self._max_changes:
-            self._commit(self._merge(rows), self._folder("change", batch))
-            return
-        # What the new base replaces stays for readers in flight, until the base after it.
-        for folder in [folder for folder in self._created if folder not in live]:
-            storage.remove(self._spark, folder)
-            self._created.remove(folder)
-        everything = self._read(live).unionByName(rows) if live else rows
-        self._commit(self._merge(everything), self._folder("base", batch))
+        touched = set(rows.agg(F.collect_set(self._bucket)).first()[0])
+        stored = [self._folder("bucket", n) for n in self._numbers("bucket") if n in touched]
+        merged = self._merge(self._read(stored).unionByName(rows) if stored else rows)
+        self._commit(merged.select("*", self._bucket), self._journal(batch), partitionBy="bucket")
+        self._swap_in()
+        self._written |= touched
 
     def read(self) -> DataFrame:
-        live = self._live_folders()
-        return self._merge(self._read(live)) if len(live) > 1 else self._read(live)
-
-    def _live_folders(self) -> list[str]:
-        bases = self._numbers("base")
-        if not bases:
-            return []
-        changes = [self._folder("change", n) for n in self._numbers("change") if n > bases[-1]]
-        return [self._folder("base", bases[-1]), *changes]
+        self._swap_in()
+        return self._read([self._folder("bucket", n) for n in self._numbers("bucket")])
+
+    def _journal(self, batch: int) -> str:
+        return f"{self._location}/_batch-{batch}"
+
+    def _swap_in(self) -> None:
+        """Move the last batch's buckets into place, as far as that hasn't happened."""
+        journal = self._journal(self.next_batch() - 1)
+        for name in storage.list_names(self._spark, journal):
+            kind, _, number = name.partition("=")
+            if kind != "bucket":
+                continue
+            current = self._folder("bucket", int(number))
+            if int(number) in self._written:
+                storage.remove(self._spark, current)
+            elif storage.exists(self._spark, current):
+                storage.rename(self._spark, current, f"{journal}/replaced={number}")
+            storage.rename(self._spark, f"{journal}/{name}", current)
 
 
 def stored_once(

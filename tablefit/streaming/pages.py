@@ -3,7 +3,8 @@
 The feed repeats pages and delivers them late without limit. So these jobs remember every line id
 and set no watermark, which would drop late pages.
 
-Jobs with a `model` option use the classifier stored there, instead of training one.
+Jobs with a `model` option use the classifier stored there, instead of training one. The online
+learners update once per batch, so their models depend on `files_per_batch`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,23 +26,38 @@ from tablefit.sources.inputs import Source
 from tablefit.sources.outputs import Output
 from tablefit.sources.records import accepted
 from tablefit.sources.tables import AppendTable, VersionedTable, stored_once
-from tablefit.streaming.runner import drain, drain_screened, first_deliveries, open_stream
+from tablefit.streaming.runner import (
+    FILES_PER_BATCH,
+    drain,
+    drain_screened,
+    first_deliveries,
+    open_stream,
+)
 
 
 def stream_column_summary(
-    spark: SparkSession, source: Source, output: str | None = None
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    *,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Watch the page features for drift, with statistics for each crawl day.
 
     Keeps `daily_summary`.
     """
     out = Output(spark, output)
-    summary = summarise_columns(_dated(_new_pages(source, out)), ["crawl_day"])
+    summary = summarise_columns(_dated(_new_pages(source, out, files_per_batch)), ["crawl_day"])
     return _keep_report(summary.drop("norm_l1", "norm_l2"), "daily_summary", out)
 
 
 def stream_classify_pages(
-    spark: SparkSession, source: Source, output: str | None = None, *, model: str | None = None
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    *,
+    model: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Classify each crawled page once, with the logistic model of the training pages.
 
@@ -56,12 +72,18 @@ def stream_classify_pages(
         verdict = [sigmoid(score).alias("probability"), decision(score).alias("prediction")]
         predictions.append(batch.select("line_id", "label", *verdict), number)
 
-    drain_screened(_feed(source, out), pages.parse_feed, "page_feed", out, classify)
+    feed = _feed(source, out, files_per_batch)
+    drain_screened(feed, pages.parse_feed, "page_feed", out, classify)
     return predictions.read()
 
 
 def stream_daily_metrics(
-    spark: SparkSession, source: Source, output: str | None = None, *, model: str | None = None
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    *,
+    model: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Watch the logistic classifier's quality on the judged pages of each crawl day.
 
@@ -69,12 +91,18 @@ def stream_daily_metrics(
     """
     out = Output(spark, output)
     prediction = decision(_fixed_classifier(source, out, model).score(F.col("features")))
-    judged = _dated(pages.judged(_new_pages(source, out)))
+    judged = _dated(pages.judged(_new_pages(source, out, files_per_batch)))
     quality = prediction_quality(judged.withColumn("prediction", prediction), ["crawl_day"])
     return _keep_report(quality, "daily_metrics", out)
 
 
-def stream_naive_bayes(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+def stream_naive_bayes(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    *,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> DataFrame:
     """Add judged pages to the Bayes model of the training pages. It equals one fit on them all.
 
     Keeps `model`, with a version for the training pages and one for each batch.
@@ -89,12 +117,16 @@ def stream_naive_bayes(spark: SparkSession, source: Source, output: str | None =
         totals = add_totals(model.read(before=number + 1), class_totals(batch))
         model.store(with_log_probabilities(totals), number + 1)
 
-    drain(pages.judged(_new_pages(source, out)), out, learn)
+    drain(pages.judged(_new_pages(source, out, files_per_batch)), out, learn)
     return model.read().drop("total")
 
 
 def stream_logistic_fit(
-    spark: SparkSession, source: Source, output: str | None = None
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    *,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Learn a logistic classifier from judged pages as they arrive.
 
@@ -109,12 +141,17 @@ def stream_logistic_fit(
         blocks = VectorBlocks.of(batch, scaler.width, "label").map(scaler.apply)
         model.store(current.update(blocks).to_table(spark).coalesce(1), number)
 
-    drain(pages.judged(_new_pages(source, out)), out, learn)
+    drain(pages.judged(_new_pages(source, out, files_per_batch)), out, learn)
     return model.read().drop("curvature")
 
 
 def stream_kmeans(
-    spark: SparkSession, source: Source, output: str | None = None, *, k: int = 5
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    *,
+    k: int = 5,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep clusters of standardized pages, moving their centres as pages arrive.
 
@@ -130,17 +167,17 @@ def stream_kmeans(
             updated = current.update(blocks.map(scaler.apply))
         model.store(updated.to_table(spark).coalesce(1), number)
 
-    drain(_new_pages(source, out), out, learn)
+    drain(_new_pages(source, out, files_per_batch), out, learn)
     final = OnlineKMeans.from_table(model.read(), k, scaler.width)
     return final.to_table(spark).withColumn("n_seen", F.lit(int(final.sizes.sum())).cast("bigint"))
 
 
-def _feed(source: Source, out: Output) -> DataFrame:
-    return first_deliveries(open_stream(source, "page_feed", out), "line_id")
+def _feed(source: Source, out: Output, files_per_batch: int) -> DataFrame:
+    return first_deliveries(open_stream(source, "page_feed", out, files_per_batch), "line_id")
 
 
-def _new_pages(source: Source, out: Output) -> DataFrame:
-    return accepted(pages.parse_feed(_feed(source, out)))
+def _new_pages(source: Source, out: Output, files_per_batch: int) -> DataFrame:
+    return accepted(pages.parse_feed(_feed(source, out, files_per_batch)))
 
 
 def _dated(feed: DataFrame) -> DataFrame:

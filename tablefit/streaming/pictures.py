@@ -9,11 +9,16 @@ from tablefit.sources.inputs import Source
 from tablefit.sources.outputs import Output
 from tablefit.sources.pictures import VECTOR_SIDE, VECTOR_WIDTH, decode_gray
 from tablefit.sources.tables import AppendTable, VersionedTable
-from tablefit.streaming.runner import drain_screened, open_stream
+from tablefit.streaming.runner import PICTURES_PER_BATCH, drain_screened, open_stream
 
 
 def stream_mean_face(
-    spark: SparkSession, source: Source, output: str | None = None, *, codec: str = "png"
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    *,
+    codec: str = "png",
+    files_per_batch: int = PICTURES_PER_BATCH,
 ) -> DataFrame:
     """Turn portraits into vectors as they arrive, and keep each pixel's mean and variance.
 
@@ -32,5 +37,6 @@ def stream_mean_face(
         total = before + moments(VectorBlocks.of(arrived, VECTOR_WIDTH))
         running.store(total.to_table(spark).coalesce(1), number)
 
-    drain_screened(open_stream(source, "face_files", out), decode, "face_files", out, add)
+    landed = open_stream(source, "face_files", out, files_per_batch)
+    drain_screened(landed, decode, "face_files", out, add)
     return running.read().where("n > 0").selectExpr("feature AS pixel", "n", "mean", "variance")

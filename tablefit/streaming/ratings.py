@@ -8,7 +8,7 @@ from tablefit.functions.metrics import squared_error
 from tablefit.operators.factorization import FACTOR_SCHEMA, FactorModel
 from tablefit.operators.joins import lookup
 from tablefit.operators.ranking import top_k
-from tablefit.operators.ratings import latest_ratings
+from tablefit.operators.ratings import PAIR, latest_ratings
 from tablefit.operators.search import Space, build_index, without_spare_copies
 from tablefit.plans.recommender import rating_model
 from tablefit.sources.inputs import SCHEMAS, Source
@@ -16,7 +16,7 @@ from tablefit.sources.outputs import Output
 from tablefit.sources.ratings import OBSERVATION, parse_ratings, stored_ratings
 from tablefit.sources.records import accepted
 from tablefit.sources.tables import AppendTable, UpsertTable, VersionedTable, stored_once
-from tablefit.streaming.runner import drain, drain_screened, open_stream
+from tablefit.streaming.runner import FILES_PER_BATCH, drain, drain_screened, open_stream
 
 ANSWER_SCHEMA = """
     request_id bigint, user_id bigint, requested_at timestamp,
@@ -29,7 +29,11 @@ DAILY_ERROR_SCHEMA = """
 
 
 def stream_merge_ratings(
-    spark: SparkSession, source: Source, output: str | None = None
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    *,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep each user's latest rating of each movie. A late line never replaces a newer rating.
 
@@ -40,19 +44,25 @@ def stream_merge_ratings(
         out,
         "latest_ratings",
         f"{SCHEMAS['ratings']}, n_lines bigint",
+        keys=PAIR,
         merge=lambda rows: latest_ratings(rows, F.sum("n_lines").alias("n_lines")),
     )
 
     def upsert(batch: DataFrame, number: int) -> None:
         table.upsert(batch.selectExpr(*OBSERVATION, "rated_at", "1L AS n_lines"), number)
 
-    lines = open_stream(source, "rating_lines", out)
+    lines = open_stream(source, "rating_lines", out, files_per_batch)
     drain_screened(lines, parse_ratings, "rating_lines", out, upsert)
     return table.read()
 
 
 def stream_top_rated(
-    spark: SparkSession, source: Source, output: str | None = None, *, k: int = 10
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    *,
+    k: int = 10,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep each user's highest ratings. Only those are stored, however many a user sends.
 
@@ -63,10 +73,10 @@ def stream_top_rated(
     def best(rows: DataFrame) -> DataFrame:
         return top_k(rows, ["user_id"], [F.desc("rating"), "movie_id", "line_id"], k)
 
-    lines = _new_ratings(source, out).select(
+    lines = _new_ratings(source, out, files_per_batch).select(
         "user_id", F.lit(None).cast("int").alias("rank"), "movie_id", "rating", "line_id"
     )
-    table = UpsertTable(out, "top_rated", lines.schema, merge=best)
+    table = UpsertTable(out, "top_rated", lines.schema, keys=["user_id"], merge=best)
     drain(lines, out, table.upsert)
     return table.read()
 
@@ -78,6 +88,7 @@ def stream_recommend(
     *,
     k: int = 10,
     model: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Answer each request with its user's highest-scoring movies, or none for an unknown user.
 
@@ -101,12 +112,17 @@ def stream_recommend(
         )
         answers.append(answered, number)
 
-    drain(open_stream(source, "rating_requests", out), out, answer)
+    drain(open_stream(source, "rating_requests", out, files_per_batch), out, answer)
     return answers.read()
 
 
 def stream_rating_error(
-    spark: SparkSession, source: Source, output: str | None = None, *, model: str | None = None
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    *,
+    model: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Watch the factor model's daily error and cold starts, which tell when to retrain.
 
@@ -138,12 +154,12 @@ def stream_rating_error(
         )
         days.store(totals, number)
 
-    drain(_new_ratings(source, out), out, add)
+    drain(_new_ratings(source, out, files_per_batch), out, add)
     return days.read().drop("baseline_squares", "squares")
 
 
-def _new_ratings(source: Source, out: Output) -> DataFrame:
-    return accepted(parse_ratings(open_stream(source, "rating_lines", out)))
+def _new_ratings(source: Source, out: Output, files_per_batch: int) -> DataFrame:
+    return accepted(parse_ratings(open_stream(source, "rating_lines", out, files_per_batch)))
 
 
 def _fixed_model(source: Source, out: Output, model: str | None) -> FactorModel:

@@ -17,16 +17,17 @@ from tablefit.tasks import Batches, map_batches, ship_package
 
 BatchHandler = Callable[[DataFrame, int], object]
 
-# A backlog is taken in at least this many batches, none with more than so many files per core.
-MIN_BATCHES = 3
-FILES_PER_CORE = 4
-PICTURES_PER_CORE = 1000
+# How many landed files a batch takes by default: Parquet files, or loose pictures.
+FILES_PER_BATCH = 100
+PICTURES_PER_BATCH = 100_000
+# A stored table is replayed in this many batches.
+REPLAY_BATCHES = 3
 
 _LOOSE_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def open_stream(source: Source, name: str, out: Output) -> DataFrame:
-    """Input `name` as a stream of the files that land in its folder.
+def open_stream(source: Source, name: str, out: Output, files_per_batch: int) -> DataFrame:
+    """Input `name` as a stream of the files that land in its folder, `files_per_batch` at a time.
 
     The folder holds Parquet files or, for pictures, the pictures themselves. If the input is a
     single Parquet file, it is replayed in row order, to backfill a job from a stored table.
@@ -35,17 +36,15 @@ def open_stream(source: Source, name: str, out: Output) -> DataFrame:
     location = locate(spark, source, name)
     if is_table(name, location):
         if storage.is_file(spark, location):
-            location = _deliveries(location, name, out)
-        form, schema, per_core = "parquet", SCHEMAS[name], FILES_PER_CORE
+            location, files_per_batch = _deliveries(location, name, out), 1
+        form, schema = "parquet", SCHEMAS[name]
     elif name in PICTURE_INPUTS:
-        form, schema, per_core = "binaryFile", _LOOSE_FILES, PICTURES_PER_CORE
+        form, schema = "binaryFile", _LOOSE_FILES
     else:
         raise ValueError(f"a stream of {name} must be Parquet, since it needs stable line ids")
     options = {"format": form, "schema": schema, "recursiveFileLookup": True}
-    backlog = len(spark.read.load(location, **options).inputFiles())
-    per_batch = min(max(1, backlog // MIN_BATCHES), per_core * core_count(spark))
     # By default Spark would skip files that are a week older than the newest one.
-    limits = {"maxFilesPerTrigger": per_batch, "maxFileAge": "36500d"}
+    limits = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
     return spark.readStream.load(location, **options, **limits)
 
 
@@ -54,7 +53,7 @@ def _deliveries(table: str, name: str, out: Output) -> str:
     deliveries = AppendTable(out, f"deliveries/{name}", SCHEMAS[name])
     if not deliveries.batches():
         rows = out.spark.read.schema(SCHEMAS[name]).parquet(table)
-        deliveries.append(rows, 0, maxRecordsPerFile=math.ceil(rows.count() / MIN_BATCHES))
+        deliveries.append(rows, 0, maxRecordsPerFile=math.ceil(rows.count() / REPLAY_BATCHES))
     return out.path(f"deliveries/{name}")
 
 

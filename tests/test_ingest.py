@@ -105,6 +105,8 @@ def test_merging_the_same_lines_again_changes_nothing(spark, odd, tmp_path):
     assert {row["action"] for row in records(first)} == {"inserted", "updated", "kept"}
     assert {row["action"] for row in records(second)} == {"kept"}
     assert_same_rows(second.drop("action"), first.drop("action"))
+    stored = spark.read.parquet(f"{tmp_path}/latest_ratings")
+    assert_same_rows(stored.drop("bucket"), first.drop("action"))
 
 
 def test_loose_files_are_listed_under_a_pattern_empty_ones_too(spark, tmp_path):

@@ -50,6 +50,24 @@ def test_an_interrupted_stream_ends_like_an_undisturbed_one(spark, odd, tmp_path
     assert len(list((tmp_path / "undisturbed" / "progress" / "commits").glob("[0-9]"))) == 3
 
 
+def test_the_stream_leaves_a_plain_table_with_one_row_per_pair(spark, odd, tmp_path):
+    result = run_interrupted(spark, JOBS["stream_merge_ratings"], odd, "rating_lines", tmp_path)
+    stored = spark.read.parquet(f"{tmp_path}/output/latest_ratings")
+    assert_same_rows(stored.drop("bucket"), result)
+    assert stored.count() == stored.select("user_id", "movie_id").distinct().count()
+    assert len(records(tmp_path / "output" / "quarantine" / "rating_lines")) == 13
+
+
+def test_a_batch_takes_the_given_number_of_files(spark, odd, tmp_path):
+    landing = tmp_path / "landing.parquet"
+    landing.mkdir()
+    for at in range(5):
+        pq.write_table(pq.read_table(f"{odd}/page_feed.parquet")[at::5], landing / f"{at}.parquet")
+    source = {"page_lines": f"{odd}/page_lines.parquet", "page_feed": str(landing)}
+    pages.stream_logistic_fit(spark, source, str(tmp_path / "out"), files_per_batch=3)
+    assert len(list(tmp_path.glob("out/model/version=*"))) == 2
+
+
 def test_interrupted_online_models_see_each_page_once(spark, odd, tmp_path_factory):
     feed = feed_rows(odd)
     judged = [page for page in feed if page["label"] is not None]

@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tablefit import storage
 from tablefit.sources.outputs import Output
 from tablefit.sources.tables import AppendTable, UpsertTable, VersionedTable, stored_once
 from tests.helpers import records
@@ -41,21 +42,49 @@ def test_a_stored_table_is_computed_only_once(spark, out):
         assert stored_once(out, "once", "id bigint", lambda n=size: spark.range(n)).count() == 2
 
 
-def test_upserts_count_once_across_compactions_and_restarts(spark, out, tmp_path):
-    def open_table():
-        def merge(rows):
-            return rows.groupBy("id").agg(F.sum("n").alias("n"))
+def sums_table(out) -> UpsertTable:
+    def merge(rows):
+        return rows.groupBy("id").agg(F.sum("n").alias("n"))
 
-        return UpsertTable(out, "sums", "id bigint, n bigint", merge, max_changes=1)
+    return UpsertTable(out, "sums", "id bigint, n bigint", ["id"], merge)
 
-    def upsert(table, batch):
-        table.upsert(spark.range(batch + 1).selectExpr("id", "1L AS n"), batch)
 
-    upsert(open_table(), 0)
-    table = open_table()
+def ones(spark, count: int):
+    return spark.range(count).selectExpr("id", "1L AS n")
+
+
+def plain_read(out) -> list[int]:
+    return [row["n"] for row in records(out.spark.read.parquet(out.path("sums")), "id")]
+
+
+def test_a_plain_read_gives_current_rows_after_replays_and_restarts(spark, out):
+    sums_table(out).upsert(ones(spark, 1), 0)
+    table = sums_table(out)
     for batch in (0, 1, 2, 2, 3, 4, 5, 6, 6, 7):
-        upsert(table, batch)
+        table.upsert(ones(spark, batch + 1), batch)
+    table.upsert(ones(spark, 0), 8)
     assert [row["n"] for row in records(table.read(), "id")] == [8, 7, 6, 5, 4, 3, 2, 1]
-    # Replaced folders are cleared away, except for those that an earlier run wrote.
-    left = {folder.name for folder in (tmp_path / "sums").iterdir()}
-    assert left == {"base=0", "base=4", "change=5", "base=6", "change=7"}
+    assert plain_read(out) == [8, 7, 6, 5, 4, 3, 2, 1] and table.next_batch() == 9
+
+
+def test_an_upsert_rewrites_only_its_buckets_and_keeps_earlier_runs_data(spark, out, tmp_path):
+    sums_table(out).upsert(ones(spark, 200), 0)
+    before = set(tmp_path.glob("sums/bucket=*/*.parquet"))
+    table = sums_table(out)
+    for batch in (1, 2, 3):
+        table.upsert(ones(spark, 1), batch)
+    replaced = before - set(tmp_path.glob("sums/bucket=*/*.parquet"))
+    assert len({file.parent for file in replaced}) == 1
+    history = tmp_path.glob("sums/_batch-*/*/*.parquet")
+    assert {file.name for file in history} == {file.name for file in replaced}
+
+
+@pytest.mark.parametrize("renames", [0, 1, 2, 9])
+def test_an_interrupted_upsert_counts_once(spark, out, monkeypatch, renames):
+    sums_table(out).upsert(ones(spark, 200), 0)
+    allowed = [storage.rename] * renames
+    with monkeypatch.context() as patch, pytest.raises(IndexError):
+        patch.setattr(storage, "rename", lambda *arguments: allowed.pop()(*arguments))
+        sums_table(out).upsert(ones(spark, 200), 1)
+    sums_table(out).upsert(ones(spark, 200), 1)
+    assert plain_read(out) == [2] * 200
