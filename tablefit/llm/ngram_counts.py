@@ -18,9 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablefit.llm import varints
-from tablefit.llm.arrays import GOLDEN, bounds_of, flat_bytes, run_starts, scramble
+from tablefit.llm.arrays import GOLDEN, bounds_of, flat_bytes, run_starts
 from tablefit.llm.corpus import stored, text_slabs
 from tablefit.llm.words import split_words
+from tablefit.operators.hashing import scramble
 from tablefit.runtime import core_count
 from tablefit.tasks import Batches, map_batches, to_lists
 
@@ -79,7 +80,7 @@ def over_blocks(
 
 
 class Block:
-    """Some documents' tokens. Those of document i are `bounds[i]:bounds[i + 1]`, the end included."""
+    """Some documents' tokens. Those of document i, with its end, are `bounds[i]:bounds[i + 1]`."""
 
     def __init__(self, row: pa.Table | pa.RecordBatch, answers: pa.Table | None = None):
         self.role = Role(row["role"][0].as_py())

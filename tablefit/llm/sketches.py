@@ -7,7 +7,8 @@ takes about n + t log t hashes for t coordinates, instead of n times t.
 
 import numpy as np
 
-from tablefit.llm.arrays import GOLDEN, owners, scramble
+from tablefit.llm.arrays import GOLDEN, owners
+from tablefit.operators.hashing import scramble
 
 EMPTY = np.iinfo(np.uint64).max
 HASHES_AT_ONCE = 2**20
@@ -22,7 +23,7 @@ def sketch(elements: np.ndarray, bounds: np.ndarray, size: int) -> np.ndarray:
     """
     rounds = np.arange(2 * size, dtype=np.uint64)
     round_bits = (2 * size).bit_length()
-    seeds = scramble((rounds + 1) * GOLDEN)
+    seeds = scramble(rounds)
     bins = np.full((len(bounds) - 1, size), EMPTY)
     owner, done = owners(bounds), 0
     while len(elements):

@@ -13,14 +13,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tablefit.llm.arrays import GOLDEN, binary_column, flat_bytes, owner_of, run_starts, scramble
+from tablefit.llm.arrays import binary_column, flat_bytes, owner_of, run_starts
 from tablefit.llm.corpus import IDENTITY, identity, stored, text_slabs
 from tablefit.llm.words import digests
+from tablefit.operators.hashing import scramble
 from tablefit.tasks import Batches, map_batches
 
 # The hash shifts left once per byte, so it has forgotten a byte after as many steps as it has bits.
 GEAR_BITS = 16
-GEAR = scramble(np.arange(1, 257, dtype=np.uint64) * GOLDEN).astype(np.uint16)
+GEAR = scramble(np.arange(256)).astype(np.uint16)
 
 _CHUNKS = f"identity {IDENTITY}, digest bigint, start int, end int, again boolean"
 _SPAN = pa.struct({"start": pa.int64(), "end": pa.int64()})

@@ -18,7 +18,6 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -96,7 +95,7 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def _write_part(
     batches: Batches, encoder: Encoder, end_id: int, token_bytes: int, address: str
 ) -> pa.RecordBatch:
-    store, folder = _open_store(address)
+    store, folder = storage.open_in_task(address)
     store.create_dir(folder)
     part = TaskContext.get().partitionId()
     stem = f"tokens-{part:06d}-{uuid.uuid4().hex}"
@@ -127,7 +126,7 @@ def _write_part(
 
 
 def _read_part(address: str, part: dict) -> Iterator[pa.RecordBatch]:
-    store, folder = _open_store(address)
+    store, folder = storage.open_in_task(address)
     stem, width = f"{folder}/{part['stem']}", part["token_bytes"]
     with (
         store.open_input_file(f"{stem}.bin") as tokens,
@@ -151,11 +150,3 @@ def _read_part(address: str, part: dict) -> Iterator[pa.RecordBatch]:
                     "ids": packed.cast(pa.binary()),
                 }
             )
-
-
-def _open_store(address: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system for a Hadoop address. Files on a mounted disk are memory-mapped."""
-    scheme, _, path = address.partition(":")
-    if scheme == "file":
-        return fs.LocalFileSystem(use_mmap=True), path
-    return fs.FileSystem.from_uri(f"s3:{path}" if scheme == "s3a" else address)

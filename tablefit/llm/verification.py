@@ -67,7 +67,7 @@ def _follow_pivots(members: DataFrame, sets: DataFrame, threshold: Fraction) ->
 
 
 def _open_groups(camps: DataFrame) -> DataFrame:
-    """The members of open buckets. Buckets led by one camp overlap, so they merge into a `group`."""
+    """The members of open buckets. Those led by one camp overlap, so they form one `group`."""
     members = camps.select("node", "camp", F.explode("buckets").alias("bucket"))
     open_buckets = stored(
         members.groupBy("bucket")
@@ -80,7 +80,7 @@ def _open_groups(camps: DataFrame) -> DataFrame:
 
 
 def _tiles(groups: DataFrame, sets: DataFrame) -> DataFrame:
-    """Cut each group into slices, strays first, and pair every slice of strays with all from it on."""
+    """Cut each group into slices, and pair every slice of strays with each of the group's."""
     load = F.greatest(F.size("shingles"), F.lit(SET_LOAD)).alias("load")
     members = stored(groups.join(sets.select("node", load), "node"))
     is_stray = F.col("is_stray")

@@ -17,8 +17,8 @@ from tablefit.llm.arrays import (
     owners,
     ranges,
     run_starts,
-    scramble,
 )
+from tablefit.operators.hashing import scramble
 
 SPACE = ord(" ")
 
