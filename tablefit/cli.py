@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import logging
+import typing
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -77,8 +78,10 @@ def _add_arguments(command: argparse.ArgumentParser, job: Job) -> None:
             form = {"action": "store_true"}
         elif isinstance(default, tuple):
             form = {"type": type(default[0]), "nargs": "+"}
+        elif default is None:
+            form = {"type": typing.get_args(option.annotation)[0]}
         else:
-            form = {"type": str if default is None else type(default)}
+            form = {"type": type(default)}
         command.add_argument(flag, default=default, help="default: %(default)s", **form)
 
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,14 +61,30 @@ def logistic_fit(
     return _standardized_weights(spark, source, Descent(step=step, max_iterations=iterations))
 
 
-def logistic_fit_l2(spark: SparkSession, source: Source, *, reg: float = 0.1) -> DataFrame:
+def logistic_fit_l2(
+    spark: SparkSession,
+    source: Source,
+    *,
+    reg: float = 0.1,
+    step: float = 1.0,
+    iterations: int = 10,
+) -> DataFrame:
     """Train a logistic classifier with a squared penalty, which shrinks all weights."""
-    return _standardized_weights(spark, source, Descent(penalty="l2", reg=reg))
+    settings = Descent(penalty="l2", reg=reg, step=step, max_iterations=iterations)
+    return _standardized_weights(spark, source, settings)
 
 
-def logistic_fit_l1(spark: SparkSession, source: Source, *, reg: float = 0.01) -> DataFrame:
+def logistic_fit_l1(
+    spark: SparkSession,
+    source: Source,
+    *,
+    reg: float = 0.01,
+    step: float = 1.0,
+    iterations: int = 10,
+) -> DataFrame:
     """Train a logistic classifier with an absolute penalty, which zeroes weak features."""
-    return _standardized_weights(spark, source, Descent(penalty="l1", reg=reg))
+    settings = Descent(penalty="l1", reg=reg, step=step, max_iterations=iterations)
+    return _standardized_weights(spark, source, settings)
 
 
 def _standardized_weights(spark: SparkSession, source: Source, settings: Descent) -> DataFrame:
@@ -75,10 +92,18 @@ def _standardized_weights(spark: SparkSession, source: Source, settings: Descent
     return model.to_table(spark)
 
 
-def svm_fit(spark: SparkSession, source: Source) -> DataFrame:
+def svm_fit(
+    spark: SparkSession,
+    source: Source,
+    *,
+    reg: float = SVM.reg,
+    step: float = 1.0,
+    iterations: int = 10,
+) -> DataFrame:
     """Train a linear support vector classifier on unscaled pages, and give its weights."""
+    settings = replace(SVM, reg=reg, step=step, max_iterations=iterations)
     with page_blocks(pages.examples(spark, source)) as blocks:
-        return fit_linear(blocks, [SVM])[0].to_table(spark)
+        return fit_linear(blocks, [settings])[0].to_table(spark)
 
 
 def naive_bayes_fit(spark: SparkSession, source: Source, *, smoothing: float = 1.0) -> DataFrame:

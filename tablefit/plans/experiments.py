@@ -51,14 +51,14 @@ PROGRESS_SCHEMA = "rounds int, weight_norm double"
 
 
 def compare_classifiers(
-    spark: SparkSession, source: Source, output: str | None = None
+    spark: SparkSession, source: Source, output: str | None = None, *, strict: bool = False
 ) -> DataFrame:
     """Train logistic, support vector, Bayes and tree classifiers on raw features, and compare them.
 
     Bayes learns from features clipped at 0. It is judged on those, and also on unclipped ones to
     show what that mismatch costs. Writes `report` and `quarantine/page_lines`.
     """
-    out = Output(spark, output)
+    out = Output(spark, output, strict)
     with _screened_examples(source, out) as examples, page_blocks(examples) as blocks:
         (logistic, svm), bayes, tree = concurrently(
             spark,
@@ -78,13 +78,15 @@ def compare_classifiers(
     return out.report("report", metrics.transpose().select(F.col("key").alias("metric"), *models))
 
 
-def compare_scaling(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+def compare_scaling(
+    spark: SparkSession, source: Source, output: str | None = None, *, strict: bool = False
+) -> DataFrame:
     """Show what standardizing does for a logistic classifier.
 
     `scaled_on_raw` is the scaled model fed unscaled pages, which is what forgetting the scaler at
     prediction time gives. Writes `report`, `feature_summary` and `quarantine/page_lines`.
     """
-    out = Output(spark, output)
+    out = Output(spark, output, strict)
     with _screened_examples(source, out) as examples, page_blocks(examples) as blocks:
         out.report("feature_summary", summarise_columns(examples))
         raw, scaled = fit_linear(blocks, [LOGISTIC, Descent(view=Scaler.fit(blocks).apply)])
@@ -98,13 +100,13 @@ def compare_scaling(spark: SparkSession, source: Source, output: str | None = No
 
 
 def compare_category_feature(
-    spark: SparkSession, source: Source, output: str | None = None
+    spark: SparkSession, source: Source, output: str | None = None, *, strict: bool = False
 ) -> DataFrame:
     """Show whether the one-hot page category improves a standardized logistic classifier.
 
     Writes `report`, `categories` and `quarantine/page_lines`.
     """
-    out = Output(spark, output)
+    out = Output(spark, output, strict)
     with _screened_examples(source, out) as examples:
         one_hot = OneHot.from_table(out.write("categories", index_categories(examples)))
         numeric = page_width(spark)
@@ -117,12 +119,14 @@ def compare_category_feature(
     return out.report("report", report)
 
 
-def tune_logistic(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+def tune_logistic(
+    spark: SparkSession, source: Source, output: str | None = None, *, strict: bool = False
+) -> DataFrame:
     """Try five step sizes and five strengths of each penalty for the logistic classifier.
 
     Writes `report` and `quarantine/page_lines`.
     """
-    out = Output(spark, output)
+    out = Output(spark, output, strict)
     with _screened_examples(source, out) as examples:
         return out.report("report", _sweep_settings(examples, CANDIDATES))
 
@@ -189,12 +193,13 @@ def sweep_tree(
     output: str | None = None,
     *,
     depths: Sequence[int] = DEPTHS,
+    strict: bool = False,
 ) -> DataFrame:
     """Compare decision trees of several depths, grown by entropy and by Gini impurity.
 
     Writes `report` and `quarantine/page_lines`.
     """
-    out = Output(spark, output)
+    out = Output(spark, output, strict)
     with _screened_examples(source, out) as examples:
         trees = fit_trees(examples, page_width(spark), IMPURITIES, max(depths))
         quality = _tree_report(_labelled(examples), trees, depths)

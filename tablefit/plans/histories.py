@@ -18,10 +18,10 @@ from tablefit.sources.records import accepted
 BASELINES = {"global_mean": None, "user_mean": "user_id", "movie_mean": "movie_id"}
 
 
-def user_ratings(spark: SparkSession, source: Source) -> DataFrame:
-    """Give every stored rating of the users that the recommender was asked about."""
+def user_ratings(spark: SparkSession, source: Source, *, user_id: int | None = None) -> DataFrame:
+    """Give every stored rating of the requesting users, or of only `user_id` if that is given."""
     ratings = stored_ratings(spark, source).select(*OBSERVATION)
-    return lookup(ratings, requested(spark, source, "user_id"), "user_id", "semi")
+    return lookup(ratings, requested(spark, source, "user_id", user_id), "user_id", "semi")
 
 
 def top_rated_titles(spark: SparkSession, source: Source, *, k: int = 10) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablefit.functions.text import as_integer, as_number, is_finite, matches, trimmed
-from tablefit.runtime import spread
-from tablefit.sources.inputs import Source, read_input
+from tablefit.runtime import small_table, spread
+from tablefit.sources.inputs import SCHEMAS, Source, read_input
 from tablefit.sources.records import accepted, if_ok, with_pinned, with_status
 
 OBSERVATION = ("user_id", "movie_id", "rating")
@@ -62,6 +62,17 @@ def all_ratings(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     return stored.select(*OBSERVATION).union(delivered.select(*OBSERVATION))
 
 
-def requested(spark: SparkSession, source: Source, column: str) -> DataFrame:
-    """The distinct values of `user_id` or `movie_id` that the recommender was asked about."""
-    return read_input(spark, source, "rating_requests").select(column).dropna().distinct()
+def rating_requests(
+    spark: SparkSession, source: Source, user_id: int | None = None, movie_id: int | None = None
+) -> DataFrame:
+    """The table of requests or, if an id is given, just the request for that."""
+    if user_id is None and movie_id is None:
+        return read_input(spark, source, "rating_requests")
+    return small_table(spark, [(0, user_id, movie_id, None)], SCHEMAS["rating_requests"])
+
+
+def requested(
+    spark: SparkSession, source: Source, column: str, only: int | None = None
+) -> DataFrame:
+    """The distinct values of `user_id` or `movie_id` that were asked about, or `only` one."""
+    return rating_requests(spark, source, **{column: only}).select(column).dropna().distinct()

@@ -1,3 +1,4 @@
+import os
 import subprocess
 import sys
 from pathlib import Path
@@ -26,6 +27,11 @@ def test_options_reach_the_job_and_its_result_is_written(spark, odd, tmp_path):
     assert column(records(tmp_path / "result", "rounds"), "rounds").tolist() == [1, 3]
 
 
+def test_an_option_without_a_default_is_typed_by_its_annotation(spark, odd, tmp_path):
+    run(spark, "user_ratings", "--input", odd, "--output", tmp_path, "--user-id", 90)
+    assert records(tmp_path / "result") == [{"user_id": 90, "movie_id": 90, "rating": 0.0}]
+
+
 def test_a_named_input_wins_over_the_folder(spark, odd, tmp_path):
     (tmp_path / "genres.txt").write_text("A|0\nB|1\nC|2\nD|3\n")
     inputs = ["--input", f"genre_lines={tmp_path}/genres.txt", "--input", odd]
@@ -42,9 +48,11 @@ def test_a_whole_job_runs_as_a_program_from_a_text_file(tmp_path):
     subprocess.run(
         [sys.executable, "-m", "tablefit", *command, "--output", tmp_path / "out"],
         cwd=Path(tablefit.__file__).parent.parent,
+        env=os.environ | {"TMPDIR": str(tmp_path)},
         check=True,
         timeout=300,
     )
+    assert not list(tmp_path.glob("tablefit-*"))
     report = {row["variant"]: row for row in records(tmp_path / "out" / "report")}
     assert report["scaled"]["auc_roc"] == 1 > report["raw"]["auc_roc"]
     assert len(records(tmp_path / "out" / "feature_summary")) == 22
