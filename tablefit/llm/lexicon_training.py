@@ -21,10 +21,11 @@ from tablefit.tasks import Batches, map_batches
 
 STEM_LENGTHS = (4, 5, 6, 7)
 
-# A candidate occurs in so many toxic texts, and in so many times the share of clean ones.
+# A candidate occurs in so many toxic texts, and is so many times as common there as in clean ones.
 MIN_TOXIC_TEXTS = 3
-MIN_LIFT = 8
+MIN_LIFT = 4
 
+MIN_WEIGHT = 0.05
 MAX_WEIGHT = 64.0
 SWEEPS = 40
 
@@ -72,7 +73,7 @@ def fit_lexicon(
     )
     # Sampling the labels at different rates shifts the log-odds by a constant.
     bias += np.log(label_counts[True] / label_counts[False] * sampled[False] / sampled[True])
-    kept = {term: float(weight) for term, weight in zip(start, weights) if weight > 0}
+    kept = {term: float(weight) for term, weight in zip(start, weights) if weight >= MIN_WEIGHT}
     return replace(prior, weights=kept, bias=float(bias))
 
 
@@ -100,11 +101,13 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> tuple[DataFrame
 def _candidates(examples: DataFrame, n_toxic: int, n_clean: int, limit: int) -> list[str]:
     """The terms that best tell the labels apart, strongest first."""
     lift = (F.col("toxic") / n_toxic) / ((F.col("clean") + 0.5) / n_clean)
+    counts = ["toxic_texts", "toxic", "clean"]
+    schema = ", ".join(["term string", *(f"{name} bigint" for name in counts)])
     best = (
-        map_batches(examples, _count_terms, "term string, toxic bigint, clean bigint")
+        map_batches(examples, _count_terms, schema)
         .groupBy("term")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-        .where((F.col("toxic") >= MIN_TOXIC_TEXTS) & (lift >= MIN_LIFT))
+        .agg(*[F.sum(name).alias(name) for name in counts])
+        .where((F.col("toxic_texts") >= MIN_TOXIC_TEXTS) & (lift >= MIN_LIFT))
         .orderBy(F.desc(F.col("toxic") * F.log(lift)), F.desc(F.length("term")), "term")
         .limit(limit)
     )
@@ -112,19 +115,30 @@ def _candidates(examples: DataFrame, n_toxic: int, n_clean: int, limit: int) ->
 
 
 def _count_terms(batches: Batches) -> Batches:
-    """In how many toxic and clean texts of a slab each word and stem occurs."""
+    """How often each word and stem occurs in the toxic and in the clean texts of a slab.
+
+    A text counts each word once, so repetition adds nothing, but a stem once for each of its words.
+    """
     for batch in text_slabs(batches, 4 * SLAB_BYTES):
         words = split_words(pa.array(fold(batch["text"]), pa.large_string()))
         vocabulary = pa.array(words.vocabulary, pa.string())
-        is_toxic, text = batch["toxic"].to_numpy(zero_copy_only=False), owners(words.bounds)
+        word, text = _distinct_pairs(words.codes, owners(words.bounds))
+        is_toxic = batch["toxic"].to_numpy(zero_copy_only=False)[text]
         for spellings in [vocabulary, *(_stems(vocabulary, length) for length in STEM_LENGTHS)]:
             terms = spellings.dictionary_encode(null_encoding="encode")
-            codes = terms.indices.to_numpy().astype(np.int64)[words.codes]
-            pairs = np.sort(codes * len(batch) + text)
-            term, holder = np.divmod(pairs[run_starts(pairs)], len(batch))
-            counts = np.bincount(2 * term + is_toxic[holder], minlength=2 * len(terms.dictionary))
-            columns = {"term": terms.dictionary, "toxic": counts[1::2], "clean": counts[::2]}
-            yield pa.record_batch(columns).drop_null()
+            term, size = terms.indices.to_numpy()[word], len(terms.dictionary)
+            counted = {
+                "toxic_texts": _distinct_pairs(term[is_toxic], text[is_toxic])[0],
+                "toxic": term[is_toxic],
+                "clean": term[~is_toxic],
+            }
+            counts = {name: np.bincount(found, minlength=size) for name, found in counted.items()}
+            yield pa.record_batch({"term": terms.dictionary, **counts}).drop_null()
+
+
+def _distinct_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    pairs = np.sort(left.astype(np.int64) << 32 | right)
+    return np.divmod(pairs[run_starts(pairs)], 2**32)
 
 
 def _stems(vocabulary: pa.Array, length: int) -> pa.Array:
