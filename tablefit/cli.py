@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 import typing
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -16,38 +16,41 @@ from tablefit.sources.outputs import Output
 from tablefit.sources.records import MalformedInputError
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(
+    jobs: Mapping[str, Job] = JOBS, input_names: Collection[str] = SCHEMAS
+) -> argparse.ArgumentParser:
     """One subcommand per job, whose keyword-only parameters become its options."""
     parser = argparse.ArgumentParser(prog="tablefit", description=__doc__)
-    commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    commands = parser.add_subparsers(dest="name", required=True, metavar="JOB")
+    for name, job in jobs.items():
         text = inspect.getdoc(job)
         command = commands.add_parser(
             name,
-            help=text.splitlines()[0],
+            help=text.splitlines()[0].replace("%", "%%"),
             description=text,
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )
         _add_arguments(command, job)
+        command.set_defaults(job=job, input_names=input_names)
     return parser
 
 
 def run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Run the chosen job, leaving its tables in the output folder."""
-    job = JOBS[arguments.job]
-    source = _source(spark, arguments.input)
+    job = arguments.job
+    source = _source(spark, arguments.input, arguments.input_names)
     options = {option.name: getattr(arguments, option.name) for option in _options(job)}
     if "output" in inspect.signature(job).parameters:
         return job(spark, source, arguments.output, **options)
     return Output(spark, arguments.output).result(job(spark, source, **options))
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = build_parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> None:
+    arguments = (parser or build_parser()).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tablefit").setLevel(logging.INFO)
     settings = dict(text.partition("=")[::2] for text in arguments.conf)
-    with start_session(f"tablefit {arguments.job}", settings) as spark:
+    with start_session(f"tablefit {arguments.name}", settings) as spark:
         try:
             run(spark, arguments).show()
         except MalformedInputError as error:
@@ -90,13 +93,13 @@ def _options(job: Job) -> list[inspect.Parameter]:
     return [parameter for parameter in parameters if parameter.kind is parameter.KEYWORD_ONLY]
 
 
-def _source(spark: SparkSession, inputs: Sequence[str]) -> Source:
+def _source(spark: SparkSession, inputs: Sequence[str], names: Collection[str]) -> Source:
     """Locations by input name. A named location wins over the folder."""
     in_folder, named = {}, {}
     for text in inputs:
         name, separator, location = text.partition("=")
-        if separator and name in SCHEMAS:
+        if separator and name in names:
             named[name] = location
         else:
-            in_folder = {name: locate(spark, text, name) for name in SCHEMAS}
+            in_folder = {name: locate(spark, text, name) for name in names}
     return in_folder | named

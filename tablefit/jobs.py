@@ -1,7 +1,8 @@
 """The catalogue of jobs, by name."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -52,9 +53,13 @@ def _is_job(function: Callable) -> bool:
     )
 
 
-JOBS: dict[str, Job] = {
-    name: member
-    for module in MODULES
-    for name, member in vars(module).items()
-    if inspect.isfunction(member) and member.__module__ == module.__name__ and _is_job(member)
-}
+def jobs_in(modules: Iterable[ModuleType]) -> dict[str, Job]:
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and _is_job(member)
+    }
+
+
+JOBS = jobs_in(MODULES)
