@@ -4,7 +4,6 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tablefit.llm.corpus import in_fold, read_documents, read_table
 from tablefit.llm.decontamination import find_leaks
@@ -90,18 +89,16 @@ def near_duplicate_groups(spark: SparkSession, source: Source) -> DataFrame:
 
 def shard_index(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Write all documents as shards, and give each one's shard as it is stored."""
-    docs = read_table(spark, source, "documents")
     folder = Output(spark, output).location
-    directory = write_shards(docs, folder).table(spark)
-    schema = StructType().add("document", docs.schema).add("shard", "long")
-    written = spark.read.schema(schema).parquet(f"{folder}/shards")
-    sizes = written.select("document.doc_id", "document.text", "shard")
+    directory = write_shards(read_table(spark, source, "documents"), folder).table(spark)
+    written = spark.read.schema("doc_id bigint, text string").parquet(f"{folder}/shards")
+    shard = F.regexp_extract("_metadata.file_path", r"(\d+)/[^/]+$", 1).cast("bigint")
+    sizes = written.select("doc_id", shard.alias("shard"), document_bytes())
     last_shard = F.col("first_shard") + F.col("shards") - 1
     shards = directory.select(
         F.explode(F.sequence("first_shard", last_shard)).alias("shard"), "prefix", "depth"
     )
-    placed = lookup(sizes.select("doc_id", "shard", document_bytes()), shards, "shard")
-    return placed.select("doc_id", "shard", "prefix", "depth", "bytes")
+    return lookup(sizes, shards, "shard").select("doc_id", "shard", "prefix", "depth", "bytes")
 
 
 def learned_lexicon(spark: SparkSession, source: Source) -> Lexicon:

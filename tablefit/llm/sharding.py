@@ -85,18 +85,21 @@ def document_bytes() -> Column:
 def write_shards(docs: DataFrame, folder: str, max_bytes: int = 64 * 2**20) -> Directory:
     """Write the rows of `docs` to `folder/shards/shard=N`, and the directory to `folder/directory`.
 
-    A stored row is the struct `document`, with all the columns of `docs`. No shard exceeds
-    `max_bytes` unless it is a single larger document. Every row is written, repeated ones too. Null
-    ids hash alike, and a null text has no bytes. The same rows always give the same shards.
+    If `docs` has its own column `shard`, the folders' name gets underscores until it differs. No
+    shard exceeds `max_bytes` unless it is a single larger document. Every row is written, repeated
+    ones too. Null ids hash alike, and a null text has no bytes. The same rows give the same shards.
     """
     spark = docs.sparkSession
     directory = build_directory(stored(docs.select(document_hash(), document_bytes())), max_bytes)
     placed = _with_shards(wrapped(docs, document_hash()), directory)
     writers = min(int(directory.shard_bounds()[-1]), 64 * core_count(spark))
+    name = "shard"
+    while name in map(str.lower, docs.columns):
+        name += "_"
     (
-        placed.select("shard", F.col("row").alias("document"))
-        .repartitionById(writers, (F.col("shard") % writers).cast("int"))
-        .write.partitionBy("shard")
+        placed.repartitionById(writers, (F.col("shard") % writers).cast("int"))
+        .select("row.*", F.col("shard").alias(name))
+        .write.partitionBy(name)
         .parquet(f"{folder}/shards", compression="zstd")
     )
     directory.table(spark).coalesce(1).write.parquet(f"{folder}/directory")

@@ -32,7 +32,7 @@ def brute_force(sized, limit, prefix=0, depth=0):
 def assert_whole_and_within(spark, folder, rows, limit):
     shards = defaultdict(list)
     for row in spark.read.parquet(f"{folder}/shards").collect():
-        shards[row.shard].append(row.document[:2])
+        shards[row[-1]].append(row[:2])
     assert Counter(sum(shards.values(), [])) == Counter(row[:2] for row in rows)
     for held in shards.values():
         assert len(held) == 1 or sum(size_of(text) for _, text in held) <= limit
@@ -47,7 +47,7 @@ def test_only_oversized_buckets_split_and_rows_lie_under_their_prefix(spark, tmp
     assert len({bucket.depth for bucket in directory.buckets}) > 1
     assert_whole_and_within(spark, tmp_path, rows, 20_000)
 
-    written = spark.read.parquet(f"{tmp_path}/shards").select("shard", "document.*")
+    written = spark.read.parquet(f"{tmp_path}/shards")
     entries = spark.read.parquet(f"{tmp_path}/directory").withColumnRenamed("first_shard", "shard")
     placed = written.select("shard", document_hash()).join(entries, "shard").collect()
     assert [row.hash >> (HASH_BITS - row.depth) == row.prefix for row in placed] == [True] * 400
@@ -72,8 +72,8 @@ def test_a_dominant_id_and_identical_rows_still_fit(spark, tmp_path):
 def test_odd_rows_and_empty_tables(spark, tmp_path, odd_docs, no_docs):
     write_shards(odd_docs, f"{tmp_path}/odd", 700)
     assert_whole_and_within(spark, tmp_path / "odd", ODD_ROWS, 700)
-    written = spark.read.parquet(f"{tmp_path}/odd/shards").select("document.*")
-    assert written.dtypes == odd_docs.dtypes
+    written = spark.read.parquet(f"{tmp_path}/odd/shards")
+    assert written.dtypes == [*odd_docs.dtypes, ("shard_", "int")]
     assert write_shards(no_docs, f"{tmp_path}/none").buckets == [(0, 0, 0, 0)]
 
 
