@@ -4,8 +4,11 @@ The result connects exactly the sets that testing every pair of every bucket wou
 
 1. Each set is compared with one pivot, the most central set that it shares a bucket with. That
    settles a group of close copies of any size with one comparison per member.
-2. Buckets whose members don't all follow the same pivot stay open. Their stray members are compared
-   with all other members, in tiles of bounded size that give back only a spanning forest.
+2. Buckets whose members don't all follow the same pivot stay open. A member leaves if so many of
+   its shingles are its own that no partner can be similar. That settles any number of texts that
+   merely share a template, with one count per shingle.
+3. The remaining strays are compared with all other members, in tiles of bounded size that give back
+   only a spanning forest.
 """
 
 from fractions import Fraction
@@ -39,7 +42,7 @@ def confirmed_links(candidates: DataFrame, sets: DataFrame, threshold: Fraction)
     camp = F.coalesce("pivot", standing).alias("camp")
     camps = stored(candidates.join(followers, "node", "left").select("node", camp, "buckets"))
     remaining = (
-        _tiles(_open_groups(camps), sets)
+        _tiles(_viable(_open_groups(camps), sets, threshold), sets)
         .groupBy("group", "row", "column")
         .applyInArrow(lambda tile: _link_tile(tile, threshold), "a bigint, b bigint")
     )
@@ -79,16 +82,42 @@ def _open_groups(camps: DataFrame) -> DataFrame:
     return members.join(open_buckets, "bucket").select("group", "node", is_stray).distinct()
 
 
-def _tiles(groups: DataFrame, sets: DataFrame) -> DataFrame:
+def _viable(groups: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The members, with their `size`, that would be similar to the best conceivable partner.
+
+    That partner holds all the shingles that the member shares with anyone, and as few others as the
+    group's smallest set allows.
+    """
+    members = stored(groups.join(sets.select("node", F.size("shingles").alias("size")), "node"))
+    smallest = stored(members.groupBy("group").agg(F.min("size").alias("smallest")))
+    unshared = (
+        sets.join(members, "node", "semi")
+        .select("node", F.explode("shingles").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.min("node").alias("node"), F.count("*").alias("holders"))
+        .where(F.col("holders") == 1)
+        .groupBy("node")
+        .agg(F.count("*").alias("unshared"))
+    )
+    shared = F.col("size") - F.zeroifnull("unshared")
+    return stored(
+        members.join(smallest, "group")
+        .join(unshared, "node", "left")
+        .where(_is_similar(shared, F.col("size") + F.greatest("smallest", shared), threshold))
+        .select(members.columns)
+    )
+
+
+def _tiles(members: DataFrame, sets: DataFrame) -> DataFrame:
     """Cut each group into slices, and pair every slice of strays with each of the group's."""
-    load = F.greatest(F.size("shingles"), F.lit(SET_LOAD)).alias("load")
-    members = stored(groups.join(sets.select("node", load), "node"))
-    is_stray = F.col("is_stray")
+    is_stray, load = F.col("is_stray"), F.greatest("size", F.lit(SET_LOAD))
     slices = stored(
-        members.groupBy("group").agg(
-            F.ceil(F.sum(F.when(is_stray, F.col("load"))) / SLICE_LOAD).alias("strays"),
-            F.ceil(F.sum(F.when(~is_stray, F.col("load"))) / SLICE_LOAD).alias("settled"),
+        members.groupBy("group")
+        .agg(
+            F.ceil(F.sum(F.when(is_stray, load)) / SLICE_LOAD).alias("strays"),
+            F.ceil(F.sum(F.when(~is_stray, load)) / SLICE_LOAD).alias("settled"),
         )
+        .dropna(subset="strays")
     )
     strays, settled, dealt = F.col("strays"), F.col("settled"), F.xxhash64("node")
     own = F.when(is_stray, F.pmod(dealt, strays)).otherwise(strays + F.pmod(dealt, settled))

@@ -76,6 +76,21 @@ def test_groups_with_many_borderline_members_match_brute_force(spark, monkeypatc
     assert {row.doc_id: tuple(row) for row in found.collect()} == brute_force(texts, 4)
 
 
+def test_texts_that_only_share_a_template_are_never_compared_in_tiles(spark, monkeypatch):
+    tiled, make_tiles = [], verification._tiles
+
+    def counting(members, sets):
+        tiled.append(members.count())
+        return make_tiles(members, sets)
+
+    monkeypatch.setattr(verification, "_tiles", counting)
+    texts = {doc_id: f"{prose(0, 160)} {prose(doc_id, 26)}" for doc_id in range(1, 3000)}
+    texts[3000] = edited(texts[7], 1, 2)
+    found = group_near_duplicates(documents(spark, texts.items())).where("NOT kept").collect()
+    assert [(row.doc_id, row.component_id) for row in found] == [(3000, 7)]
+    assert tiled[0] < 50
+
+
 def test_the_threshold_itself_links(spark):
     def first_words(seed, count):
         return " ".join(f"w{seed}x{n}" for n in range(count))
