@@ -43,11 +43,12 @@ class Chunking:
 
     Only runs of repeated chunks of at least `min_bytes` count as passages, so common phrases stay.
     A passage's ends share their chunks with other text and stay too: about 2.5 times `reach` bytes
-    on each side. With the defaults, repeats of 300 bytes are found almost surely.
+    on each side. With the defaults, 50 repeated words of prose are found almost surely and a
+    repeated line of 15 almost never. A run of one short word has no cuts, so it is a single chunk.
     """
 
     reach: int = 24
-    min_bytes: int = 64
+    min_bytes: int = 112
 
 
 def remove_repeats(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:

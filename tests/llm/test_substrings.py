@@ -3,7 +3,7 @@ from collections import Counter
 import numpy as np
 
 from tablefit.llm import jobs
-from tablefit.llm.substrings import GEAR, GEAR_BITS, chunk_bounds, remove_repeats
+from tablefit.llm.substrings import GEAR, GEAR_BITS, Chunking, chunk_bounds, remove_repeats
 from tests.llm.texts import ODD_ROWS, by_id, documents, prose, stored_texts
 
 
@@ -73,7 +73,7 @@ def test_odd_rows_and_empty_tables(spark, odd_docs, no_docs):
 def test_the_job_removes_only_text_that_occurs_earlier(spark, small):
     found, earlier = by_id(jobs.repeated_passages(spark, small)), []
     for doc_id, text in sorted(stored_texts(small).items()):
-        if text in earlier and len(text) > 64:
+        if text in earlier and len(text) >= Chunking().min_bytes:
             assert found[doc_id].text == ""
         for start, end in found[doc_id].removed:
             seen = "\0".join([*earlier, text[: end - 1]])
