@@ -39,9 +39,13 @@ from tablefit.tasks import Batches, map_batches, to_arrow, to_lists, to_matrix
 # A lost executor costs about this many half-steps at most.
 CHECKPOINT_EVERY = 7
 
-# `targets` are the opposite blocks that need the vector. A row that `is_share` holds a block's
-# share of a split id's equation as its `features`.
-_SOLVED = "id bigint, support bigint, is_share boolean, features array<double>, targets array<int>"
+# Vectors are solved in double precision. They travel in single, which halves the shuffle, unless
+# the ratings add up to more than this and so might overflow it.
+MAX_SINGLE_PRECISION_TOTAL = 1e20
+
+# `targets` are the opposite blocks that need the vector. At first a split id has no `features` yet,
+# but a row from each of its blocks with a `share` of its equation.
+_SOLVED = "id bigint, support bigint, features array<{}>, share array<double>, targets array<int>"
 
 
 def fit_factors(
@@ -90,20 +94,26 @@ def half_step(
         everyone = VectorBlocks.of(opposite, settings.rank, partitions=partitions)
         gram = everyone.reduce(lambda block: block.vectors.T @ block.vectors)
 
+    census = layout.census[side]
+    is_modest = census.typical_rating * census.n_ratings < MAX_SINGLE_PRECISION_TOTAL
+    kind = np.float32 if is_modest else np.float64
+    schema = _SOLVED.format("float" if is_modest else "double")
+
     def solve_block(ratings: pa.Table, vectors: pa.Table) -> pa.Table:
-        return _solve_block(RatingBlock.from_row(ratings), vectors, settings, gram)
+        return _solve_block(RatingBlock.from_row(ratings), vectors, settings, gram, kind)
 
     def solve_split(shares: pa.Table) -> pa.Table:
-        return _solve_split(shares, settings.rank, gram)
+        return _solve_split(shares, settings.rank, gram, kind)
 
     routed = opposite.selectExpr("explode(targets) AS block", "id", "features")
     routed = routed.repartitionById(layout.n_blocks, "block").groupBy("block")
-    solved = layout.blocks[side].groupBy("block").cogroup(routed).applyInArrow(solve_block, _SOLVED)
+    solved = layout.blocks[side].groupBy("block").cogroup(routed).applyInArrow(solve_block, schema)
     if side not in layout.split_sides:
         return solved
     solved = checkpoint(solved, release_shuffles=True)
-    split = solved.where("is_share").groupBy("id").applyInArrow(solve_split, _SOLVED)
-    return solved.where("NOT is_share").union(split)
+    is_share = F.size("share") > 0
+    split = solved.where(is_share).groupBy("id").applyInArrow(solve_split, schema)
+    return solved.where(~is_share).union(split)
 
 
 def _alternate(layout: Layout, settings: FactorSettings) -> FactorModel:
@@ -116,7 +126,8 @@ def _alternate(layout: Layout, settings: FactorSettings) -> FactorModel:
         if is_final or settings.implicit or number % CHECKPOINT_EVERY == 0:
             vectors = checkpoint(vectors, release_shuffles=True)
         if is_final:
-            final[side] = vectors.select(F.lit(side).alias("side"), "id", "support", "features")
+            features = F.col("features").cast("array<double>")
+            final[side] = vectors.select(F.lit(side).alias("side"), "id", "support", features)
     n_ids = {side: layout.census[side].n_ids for side in SIDES}
     return FactorModel(final["user"].union(final["movie"]), settings.rank, n_ids)
 
@@ -140,42 +151,46 @@ def _start(layout: Layout, settings: FactorSettings) -> DataFrame:
 
 
 def _solve_block(
-    block: RatingBlock, vectors: pa.Table, settings: FactorSettings, gram: np.ndarray | None
+    block: RatingBlock,
+    vectors: pa.Table,
+    settings: FactorSettings,
+    gram: np.ndarray | None,
+    kind: type,
 ) -> pa.Table:
-    opposite = to_matrix(vectors["features"].combine_chunks(), settings.rank)
+    opposite = to_matrix(vectors["features"].combine_chunks(), settings.rank).astype(float)
     rows_by_id = np.argsort(vectors["id"].to_numpy())
     partners, terms = rows_by_id[block.partners], Terms.of(block.counts, block.totals, settings)
     n_whole = np.count_nonzero(~block.is_split)
-    whole = _finite(solve_each(opposite, partners, terms, block.bounds[: n_whole + 1], gram))
+    whole = solve_each(opposite, partners, terms, block.bounds[: n_whole + 1], gram)
     split = map(slice, block.bounds[n_whole:-1], block.bounds[n_whole + 1 :])
-    shares = [equation_share(opposite[partners[pairs]], terms, pairs) for pairs in split]
-    lengths = np.append(np.full(n_whole, settings.rank), [len(share) for share in shares])
+    shares = np.array([equation_share(opposite[partners[pairs]], terms, pairs) for pairs in split])
     return pa.table(
         {
             "id": block.ids,
             "support": np.add.reduceat(terms.support, block.bounds[:-1]),
-            "is_share": block.is_split,
-            "features": to_lists(lengths, np.concatenate([whole.ravel(), *shares])),
+            "features": to_lists(~block.is_split * settings.rank, _finite(whole.ravel(), kind)),
+            "share": to_lists(block.is_split * shares.shape[-1], shares.ravel()),
             "targets": to_lists(block.n_targets, block.targets),
         }
     )
 
 
-def _solve_split(shares: pa.Table, rank: int, gram: np.ndarray | None) -> pa.Table:
-    equations = pc.list_flatten(shares["features"]).to_numpy().reshape(len(shares), -1)
+def _solve_split(shares: pa.Table, rank: int, gram: np.ndarray | None, kind: type) -> pa.Table:
+    equations = pc.list_flatten(shares["share"]).to_numpy().reshape(len(shares), -1)
     targets = pc.unique(pc.list_flatten(shares["targets"]))
     return pa.table(
         {
             "id": shares["id"][:1],
             "support": [pc.sum(shares["support"])],
-            "is_share": [False],
-            "features": to_arrow(_finite(solve_shares(equations, rank, gram))[None]),
+            "features": to_lists([rank], _finite(solve_shares(equations, rank, gram), kind)),
+            "share": to_lists([0], np.empty(0)),
             "targets": to_lists([len(targets)], targets),
         }
     )
 
 
-def _finite(vectors: np.ndarray) -> np.ndarray:
-    if not np.isfinite(vectors).all():
+def _finite(values: np.ndarray, kind: type) -> np.ndarray:
+    values = values.astype(kind)
+    if not np.isfinite(values).all():
         raise OverflowError("some ratings are too large to factorise")
-    return vectors
+    return values
