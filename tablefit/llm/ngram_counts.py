@@ -32,8 +32,11 @@ BLOCK_TOKENS = 2**20
 START, END = 1, 2
 
 BLOCKS = "role int, doc_ids array<bigint>, lengths array<bigint>, vocabulary binary, codes binary"
-QUESTIONS = "bucket bigint, block bigint, role int, gaps binary, counts binary"
-ANSWERS = "block bigint, trained binary, retained binary, n_trained bigint, n_retained bigint"
+QUESTIONS = "bucket bigint, home int, block bigint, role int, gaps binary, counts binary"
+ANSWERS = """
+    bucket bigint, home int, block bigint,
+    trained binary, retained binary, n_trained bigint, n_retained bigint
+"""
 
 
 class Role(IntEnum):
@@ -47,7 +50,8 @@ class Role(IntEnum):
 def pack_blocks(texts: DataFrame) -> DataFrame:
     """Tokenise `doc_id`, `text` and `role` once, into stored blocks that each have one role."""
     blocks = map_batches(texts, _blocks, BLOCKS)
-    return stored(blocks.withColumn("block", F.monotonically_increasing_id()))
+    names = {"home": F.spark_partition_id(), "block": F.monotonically_increasing_id()}
+    return stored(blocks.withColumns(names))
 
 
 def count_ngrams(blocks: DataFrame, order: int, n_tokens: int) -> list[DataFrame]:
@@ -60,7 +64,7 @@ def count_ngrams(blocks: DataFrame, order: int, n_tokens: int) -> list[DataFrame
 
     def counts_of(n: int) -> DataFrame:
         questions = map_batches(blocks, lambda batches: _ask(batches, n, buckets), QUESTIONS)
-        answers = questions.groupBy("bucket").applyInArrow(_answer, f"bucket bigint, {ANSWERS}")
+        answers = questions.groupBy("bucket").applyInArrow(_answer, ANSWERS)
         return stored(answers.withColumn("n", F.lit(n)))
 
     # One order at a time, so that only one order's n-grams are ever on the disks.
@@ -70,13 +74,21 @@ def count_ngrams(blocks: DataFrame, order: int, n_tokens: int) -> list[DataFrame
 def over_blocks(
     blocks: DataFrame, counts: list[DataFrame], compute: Callable[["Block"], pa.Table], schema: str
 ) -> DataFrame:
-    """Bring each block together with its counts, and run `compute` on it."""
+    """Bring each block together with its counts, and run `compute` on it.
+
+    The blocks of one input partition, their `home`, share a task. Hashing them to tasks would give
+    some tasks several times the load of others.
+    """
 
     def task(block: pa.Table, answers: pa.Table) -> pa.Table:
         return compute(Block(block, answers))
 
-    answers = reduce(DataFrame.union, counts)
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(task, schema)
+    homes = max(1, blocks.rdd.getNumPartitions())
+    ours, theirs = (
+        side.repartitionById(homes, "home").groupBy("home", "block")
+        for side in (blocks, reduce(DataFrame.union, counts))
+    )
+    return ours.cogroup(theirs).applyInArrow(task, schema)
 
 
 class Block:
@@ -168,8 +180,7 @@ def _ask(batches: Batches, n: int, buckets: int) -> Batches:
         yield pa.record_batch(
             {
                 "bucket": bucket[starts].astype(np.int64),
-                "block": pa.repeat(row["block"][0], len(starts)),
-                "role": pa.repeat(row["role"][0], len(starts)),
+                **{key: pa.repeat(row[key][0], len(starts)) for key in ("home", "block", "role")},
                 "gaps": varints.pack(gaps, bounds),
                 "counts": varints.pack(counts, bounds),
             }
@@ -191,8 +202,7 @@ def _answer(questions: pa.Table) -> pa.Table:
     once = (np.arange(len(questions)) == 0).astype(np.int64)
     return pa.table(
         {
-            "bucket": questions["bucket"],
-            "block": questions["block"],
+            **{key: questions[key] for key in ("bucket", "home", "block")},
             "trained": varints.pack(trained[ngram], bounds),
             "retained": varints.pack(retained[ngram[role == Role.DELETED]], deleted_bounds),
             "n_trained": once * np.count_nonzero(trained),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tablefit.llm import jobs, language_model, varints
 from tablefit.llm.language_model import EXPONENTS, fit_weights, score_texts
+from tests.helpers import plan_of
 from tests.llm.texts import ODD_ROWS, by_id, documents, lower_words, stored_texts
 
 START, END = " start", " end"
@@ -96,6 +97,11 @@ def test_scores_and_weights_match_brute_force(spark, monkeypatch, order):
     assert fitted[0] == pytest.approx(unpooled, abs=0.05)
 
 
+def test_counts_return_to_the_partitions_that_asked_for_them(spark):
+    plan = plan_of(score_texts(documents(spark, [(1, "a b"), (2, "b a")]), order=2))
+    assert plan.count("Exchange") == 2 and "hashpartitioning" not in plan
+
+
 def test_odd_rows_and_empty_tables(odd_docs, no_docs):
     found = score_texts(odd_docs, F.col("doc_id") == 6).collect()
     model = BruteForce([text for doc_id, text, _ in ODD_ROWS if doc_id != 6], 1)
