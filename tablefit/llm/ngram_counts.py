@@ -32,9 +32,9 @@ BLOCK_TOKENS = 2**20
 START, END = 1, 2
 
 BLOCKS = "role int, doc_ids array<bigint>, lengths array<bigint>, vocabulary binary, codes binary"
-QUESTIONS = "bucket bigint, home int, block bigint, role int, gaps binary, counts binary"
+QUESTIONS = "bucket int, home int, block bigint, role int, gaps binary, counts binary"
 ANSWERS = """
-    bucket bigint, home int, block bigint,
+    bucket int, home int, block bigint,
     trained binary, retained binary, n_trained bigint, n_retained bigint
 """
 
@@ -64,8 +64,8 @@ def count_ngrams(blocks: DataFrame, order: int, n_tokens: int) -> list[DataFrame
 
     def counts_of(n: int) -> DataFrame:
         questions = map_batches(blocks, lambda batches: _ask(batches, n, buckets), QUESTIONS)
-        answers = questions.groupBy("bucket").applyInArrow(_answer, ANSWERS)
-        return stored(answers.withColumn("n", F.lit(n)))
+        by_bucket = questions.repartitionById(buckets, "bucket").groupBy("bucket")
+        return stored(by_bucket.applyInArrow(_answer, ANSWERS).withColumn("n", F.lit(n)))
 
     # One order at a time, so that only one order's n-grams are ever on the disks.
     return [counts_of(n) for n in range(1, order + 1)]
@@ -179,7 +179,7 @@ def _ask(batches: Batches, n: int, buckets: int) -> Batches:
         bounds = np.append(starts, len(hashes))
         yield pa.record_batch(
             {
-                "bucket": bucket[starts].astype(np.int64),
+                "bucket": bucket[starts].astype(np.int32),
                 **{key: pa.repeat(row[key][0], len(starts)) for key in ("home", "block", "role")},
                 "gaps": varints.pack(gaps, bounds),
                 "counts": varints.pack(counts, bounds),
