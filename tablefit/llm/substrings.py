@@ -3,6 +3,9 @@
 A gear hash rolls over every text, and a chunk ends wherever the hash is lowest within a fixed
 distance on both sides. Cuts thus depend on nearby bytes alone, so copies of a passage are cut alike
 wherever they stand and whatever was inserted before them. Equal chunks are found by digest.
+
+Where a short piece repeats over and over, its lowest hash does too, so each repetition is a chunk.
+Such a run travels as two rows however long it is: its first chunk, and all the others.
 """
 
 from dataclasses import dataclass
@@ -44,7 +47,7 @@ class Chunking:
     Only runs of repeated chunks of at least `min_bytes` count as passages, so common phrases stay.
     A passage's ends share their chunks with other text and stay too: about 2.5 times `reach` bytes
     on each side. With the defaults, 50 repeated words of prose are found almost surely and a
-    repeated line of 15 almost never. A run of one short word has no cuts, so it is a single chunk.
+    repeated line of 15 almost never.
     """
 
     reach: int = 24
@@ -84,7 +87,7 @@ def remove_repeats(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFram
 
 
 def chunk_bounds(data: np.ndarray, text_bounds: np.ndarray, reach: int) -> np.ndarray:
-    """Where the chunks of some texts begin and end. Of equally low hashes, the first cuts."""
+    """Where the chunks of some texts begin and end. Equally low hashes all cut."""
     hashes, shift = GEAR.take(data), 1
     while shift < GEAR_BITS:
         hashes[shift:] += hashes[:-shift] << shift
@@ -94,7 +97,7 @@ def chunk_bounds(data: np.ndarray, text_bounds: np.ndarray, reach: int) -> np.nd
         step = min(covered, reach - covered)
         lowest, covered = np.minimum(lowest[:-step], lowest[step:]), covered + step
     inner = hashes[reach:-reach]
-    is_cut = (inner < lowest[: len(inner)]) & (inner <= lowest[reach + 1 :])
+    is_cut = (inner <= lowest[: len(inner)]) & (inner <= lowest[reach + 1 :])
     cuts = np.flatnonzero(is_cut) + reach + 1
     # Closer to a text's ends, a cut would depend on the bytes of the neighbouring text.
     text = owner_of(text_bounds, cuts)
@@ -109,6 +112,9 @@ def _chunks(batches: Batches, reach: int) -> Batches:
         bounds = chunk_bounds(data, text_bounds, reach)
         text = owner_of(text_bounds, bounds[:-1])
         digest = digests(binary_column(data, bounds).to_numpy(zero_copy_only=False))
+        opens_run = run_starts(digest, text)
+        is_row = opens_run | np.roll(opens_run, 1)
+        digest, text, bounds = digest[is_row], text[is_row], bounds[np.append(is_row, True)]
         order = np.argsort(digest, kind="stable")
         again = np.empty(len(order), bool)
         again[order] = ~run_starts(digest[order], text[order])

@@ -26,7 +26,7 @@ def test_cuts_follow_a_byte_by_byte_gear_hash():
     expected = [
         at + 1
         for at in range(24 + GEAR_BITS - 1, len(hashes) - 24)
-        if min(hashes[at - 24 : at]) > hashes[at] <= min(hashes[at + 1 : at + 25])
+        if min(hashes[at - 24 : at]) >= hashes[at] <= min(hashes[at + 1 : at + 25])
     ]
     assert cuts_of(text) == [0, *expected, len(hashes)]
     assert all(cuts_of("x" * length)[-1] == length for length in range(60))
@@ -62,6 +62,16 @@ def test_repeats_inside_one_text_and_in_scripts_without_spaces(spark):
     assert found[3].removed_chars > 300 and found[3].text == without(texts[3], found[3].removed)
 
 
+def test_runs_of_one_word_or_letter_are_repeats_whatever_their_lengths(spark):
+    runs = {1: "Der " * 60, 2: "Der " * 75, 3: "é" * 100_000 + " ", 4: "Der " * 12}
+    texts = {i: f"{prose(i, 30)} {run}{prose(i + 500, 30)}" for i, run in runs.items()}
+    for doc_id, row in by_id(remove_repeats(documents(spark, texts.items()))).items():
+        assert row.has_repeats == (doc_id != 4)
+        assert row.text == without(texts[doc_id], row.removed)
+        assert row.text.startswith(prose(doc_id, 30)) and row.text.endswith(prose(doc_id + 500, 30))
+        assert len(runs[doc_id]) - row.removed_chars < 80
+
+
 def test_odd_rows_and_empty_tables(spark, odd_docs, no_docs):
     found = remove_repeats(odd_docs).collect()
     assert Counter(row[:2] for row in found) == Counter(row[:2] for row in ODD_ROWS)
