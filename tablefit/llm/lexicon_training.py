@@ -45,7 +45,8 @@ def fit_lexicon(
     costs `penalty` per unit.
 
     Null ids and labels are ignored. An id with both labels is toxic, and one with several texts
-    contributes the last in sort order. Without examples of both labels, `prior` is returned.
+    contributes the last in sort order. Copies of a text count once for each label that they have.
+    Without examples of both labels, `prior` is returned.
     """
     examples, label_counts = _examples(docs, labels, rows_per_label)
     sampled = dict(examples.groupBy("toxic").count().collect())
@@ -62,7 +63,7 @@ def fit_lexicon(
             "toxic",
             length_divisor(F.col("found.n_words")).alias("divisor"),
             F.map_keys("found.hits").alias("terms"),
-            F.map_values("found.hits").alias("hits"),
+            "found.strengths",
         )
         .toArrow()
         .sort_by("doc_id")
@@ -78,7 +79,7 @@ def fit_lexicon(
 
 
 def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> tuple[DataFrame, dict[bool, int]]:
-    """The sampled documents with their labels, and how many ids have each label."""
+    """The distinct sampled texts with their labels, and how many ids have each label."""
     labelled = stored(
         labels.select(document_id(), F.col("toxic").cast("boolean"))
         .dropna()
@@ -94,6 +95,8 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> tuple[DataFrame
         .join(F.broadcast(toxic.union(clean)), "doc_id")
         .groupBy("doc_id", "toxic")
         .agg(F.max("text").alias("text"))
+        .groupBy("text", "toxic")
+        .agg(F.min("doc_id").alias("doc_id"))
     )
     return stored(examples), dict(labelled.groupBy("toxic").count().collect())
 
@@ -147,10 +150,10 @@ def _stems(vocabulary: pa.Array, length: int) -> pa.Array:
 
 
 def _feature_columns(table: pa.Table, terms: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
-    """The rows and values of each term's damped hit counts, and last those of the bias."""
+    """The rows and values of each term's damped strengths, and last those of the bias."""
     row = owners(bounds_of(pc.list_value_length(table["terms"]).to_numpy()))
     term = pc.index_in(pc.list_flatten(table["terms"]), pa.array(terms, pa.string())).to_numpy()
-    value = pc.list_flatten(table["hits"]).to_numpy() / table["divisor"].to_numpy()[row]
+    value = pc.list_flatten(table["strengths"]).to_numpy() / table["divisor"].to_numpy()[row]
     order = np.argsort(term, kind="stable")
     bounds = bounds_of(np.bincount(term, minlength=len(terms)))
     columns = [(row[at], value[at]) for at in np.split(order, bounds[1:])[:-1]]

@@ -50,9 +50,14 @@ EXCEPTIONS = (
 # Hits count almost in full in texts of up to about this many words, and less in longer ones.
 PIVOT_WORDS = 200
 
-HITS = "n_words bigint, weight double, hits map<string, bigint>"
+HITS = "n_words bigint, weight double, hits map<string, bigint>, strengths array<double>"
 _HITS_IN_ARROW = pa.struct(
-    {"n_words": pa.int64(), "weight": pa.float64(), "hits": pa.map_(pa.string(), pa.int64())}
+    {
+        "n_words": pa.int64(),
+        "weight": pa.float64(),
+        "hits": pa.map_(pa.string(), pa.int64()),
+        "strengths": pa.list_(pa.float64()),
+    }
 )
 
 
@@ -69,23 +74,31 @@ class Lexicon:
     bias: float = -3.0
 
     def match(self, texts: pa.Array) -> pa.Array:
-        """Each text's word count, the total weight of its hits, and its hits by term."""
+        """Each text's word count, total weight, hits by term, and those terms' strengths.
+
+        A word that occurs n times adds the root of n to its term's strength, so one harmless word
+        said over and over weighs less than as many different insults.
+        """
         rows = []
         for text in fold(texts):
-            hits = self._hits(text)
-            weight = math.fsum(self.weights[term] * count for term, count in hits.items())
-            rows.append((text.count(" ") - 1, weight, sorted(hits.items())))
+            hits, strengths = Counter(), Counter()
+            for (term, _), count in sorted(self._hits(text).items()):
+                hits[term] += count
+                strengths[term] += math.sqrt(count)
+            weight = math.fsum(self.weights[term] * value for term, value in strengths.items())
+            rows.append((text.count(" ") - 1, weight, list(hits.items()), list(strengths.values())))
         return pa.array(rows, _HITS_IN_ARROW)
 
     def _hits(self, text: str) -> Counter:
+        """How often each term occurs with each ending."""
         found, excused = [], set()
         for end, (length, terms) in self._automaton.iter(text) if len(self._automaton) else ():
             span = range(end - length + 1, end + 1)
             if terms:
-                found += [(term, span) for term in terms]
+                found += [((term, text[end : text.index(" ", end)]), span) for term in terms]
             else:
                 excused.update(span)
-        return Counter(term for term, span in found if not excused.issuperset(span))
+        return Counter(hit for hit, span in found if not excused.issuperset(span))
 
     @cached_property
     def _automaton(self) -> ahocorasick.Automaton:

@@ -64,6 +64,20 @@ def test_training_finds_new_terms_and_not_the_words_of_copied_texts(spark):
     assert [found[doc_id].score >= 0.5 for doc_id in range(3)] == [True, False, True]
 
 
+def test_one_repeated_word_weighs_less_than_different_ones():
+    texts = ["bruxa " * 4, "bruxa bruxe bruxi bruxo", "zork " * 9 + "bruxa"]
+    found = Lexicon({"zork": 1.0, "brux*": 2.0}).match(pa.array(texts))
+    assert found.field("strengths").to_pylist() == [[2], [4], [1, 3]]
+    assert found.field("weight").to_pylist() == [4, 8, 5]
+
+
+def test_copies_of_one_mislabelled_text_teach_no_terms(spark):
+    rows = [(i, prose(i, 40)) for i in range(100)]
+    rows += [(i, "perfectly ordinary bystander") for i in range(100, 110)]
+    labels = labels_of(spark, [(doc_id, int(doc_id >= 100)) for doc_id, _ in rows])
+    assert fit_lexicon(documents(spark, rows), labels).weights == Lexicon().weights
+
+
 def test_odd_rows_and_empty_tables(spark, odd_docs, no_docs):
     labels = labels_of(spark, [(1, 0), (2, None), (None, 1), (5, 0), (5, 1), (6, 0), (99, 1)])
     found = score_toxicity(odd_docs, fit_lexicon(odd_docs, labels)).collect()
