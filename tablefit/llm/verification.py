@@ -3,23 +3,27 @@
 The result connects exactly the sets that testing every pair of every bucket would connect.
 
 1. Each set is compared with one pivot, the most central set that it shares a bucket with. That
-   settles a group of close copies of any size with one comparison per member.
-2. Buckets whose members don't all follow the same pivot stay open. A member leaves if so many of
-   its shingles are its own that no partner can be similar. That settles any number of texts that
-   merely share a template, with one count per shingle.
+   makes a group of close copies of any size one camp, with one comparison per member. Where a pivot
+   turns a crowd away, the step is repeated among those left, which settles the next largest group.
+2. Buckets whose members aren't all in one camp stay open. A member leaves if other camps hold so
+   few of its shingles that no partner there can be similar. That settles any number of texts or
+   camps that merely share a template, with one count per shingle.
 3. The remaining strays are compared with all other members, in tiles of bounded size that give back
    only a spanning forest.
 """
 
+import math
 from fractions import Fraction
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablefit.llm.arrays import flat_lists, owners, run_starts
+from tablefit.llm.components import connected_components
 from tablefit.llm.corpus import stored
 
 # One side of a tile holds about so many shingles. A set counts as at least SET_LOAD of them, which
@@ -28,25 +32,38 @@ SLICE_LOAD = 2**18
 SET_LOAD = 256
 SHINGLES_PER_PRODUCT = 2048
 
+# The first two steps are repeated while they leave more sets than this in one place, and that
+# number falls by at least this share. Repeats spare the tiles work and never change the result.
+CROWD = 256
+MIN_PROGRESS = 0.05
+
+
+def sharing_buckets(nodes: DataFrame) -> DataFrame:
+    """The nodes that share `buckets`. Their `centrality` is how many others they meet there."""
+    members = nodes.select("node", F.explode("buckets").alias("bucket"))
+    shared = stored(members.groupBy("bucket").count().where(F.col("count") > 1))
+    return stored(
+        members.join(shared, "bucket")
+        .groupBy("node")
+        .agg(
+            F.collect_list("bucket").alias("buckets"),
+            F.sum(F.col("count") - 1).alias("centrality"),
+        )
+    )
+
 
 def confirmed_links(candidates: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Links `a`, `b` between sets whose Jaccard similarity is at least `threshold`.
+    """Links `a`, `b` that connect the sets whose Jaccard similarity is at least `threshold`.
 
-    `candidates` has each `node`'s shared `buckets` and its `centrality`, and `sets` its `shingles`.
+    `candidates` comes from `sharing_buckets`, and `sets` has each `node`'s `shingles`.
     """
-    standing = F.struct("centrality", "node")
-    members = candidates.select(
-        "node", standing.alias("standing"), F.explode("buckets").alias("bucket")
-    )
-    followers = _follow_pivots(members, sets, threshold)
-    camp = F.coalesce("pivot", standing).alias("camp")
-    camps = stored(candidates.join(followers, "node", "left").select("node", camp, "buckets"))
+    roots = connected_components(_pivot_links(candidates, sets, threshold))
     remaining = (
-        _tiles(_viable(_open_groups(camps), sets, threshold), sets)
+        _tiles(_thinned(_open_groups(candidates, roots), sets, threshold), sets)
         .groupBy("group", "row", "column")
         .applyInArrow(lambda tile: _link_tile(tile, threshold), "a bigint, b bigint")
     )
-    return remaining.union(followers.select("node", "pivot.node"))
+    return remaining.union(roots)
 
 
 def _is_similar(common, total, threshold: Fraction):
@@ -54,55 +71,99 @@ def _is_similar(common, total, threshold: Fraction):
     return common * threshold.denominator >= (total - common) * threshold.numerator
 
 
-def _follow_pivots(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The nodes that are similar to their `pivot`."""
+def _largest(rows: DataFrame, key: str) -> int:
+    return rows.groupBy(key).count().agg(F.max("count")).first()[0] or 0
+
+
+def _is_worth_repeating(crowd: int, before: float) -> bool:
+    return CROWD < crowd <= (1 - MIN_PROGRESS) * before
+
+
+def _pivot_links(candidates: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Links from the nodes `a` to pivots `b` that they are similar to."""
+    rounds, crowd = [], math.inf
+    while True:
+        tried = _try_pivots(candidates, sets, threshold)
+        rounds.append(tried.where("follows").selectExpr("node AS a", "pivot AS b"))
+        turned_away = tried.where("NOT follows")
+        crowd, before = _largest(turned_away, "pivot"), crowd
+        if not _is_worth_repeating(crowd, before):
+            return reduce(DataFrame.union, rounds)
+        candidates = sharing_buckets(candidates.join(turned_away, "node", "semi"))
+
+
+def _try_pivots(candidates: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each `node` that has another as its `pivot`, and whether it is similar and so `follows`."""
+    standing = F.struct("centrality", "node").alias("standing")
+    members = candidates.select("node", standing, F.explode("buckets").alias("bucket"))
     leaders = stored(members.groupBy("bucket").agg(F.max("standing").alias("leader")))
-    pivots = members.join(leaders, "bucket").groupBy("node").agg(F.max("leader").alias("pivot"))
-    theirs = sets.select(F.col("node").alias("pivot_node"), F.col("shingles").alias("theirs"))
+    theirs = sets.select(F.col("node").alias("pivot"), F.col("shingles").alias("theirs"))
     common = F.size(F.array_intersect("shingles", "theirs")).cast("bigint")
+    follows = _is_similar(common, F.size("shingles") + F.size("theirs"), threshold)
     return stored(
-        pivots.where(F.col("node") != F.col("pivot.node"))
+        members.join(leaders, "bucket")
+        .groupBy("node")
+        .agg(F.max("leader")["node"].alias("pivot"))
+        .where(F.col("node") != F.col("pivot"))
         .join(sets, "node")
-        .join(theirs, F.col("pivot.node") == F.col("pivot_node"))
-        .where(_is_similar(common, F.size("shingles") + F.size("theirs"), threshold))
-        .select("node", "pivot")
+        .join(theirs, "pivot")
+        .select("node", "pivot", follows.alias("follows"))
     )
 
 
-def _open_groups(camps: DataFrame) -> DataFrame:
-    """The members of open buckets. Those led by one camp overlap, so they form one `group`."""
-    members = camps.select("node", "camp", F.explode("buckets").alias("bucket"))
+def _open_groups(candidates: DataFrame, roots: DataFrame) -> DataFrame:
+    """The members of open buckets. Those whose largest `camp` is the same form one `group`."""
+    sized = stored(roots.join(stored(roots.groupBy("root").count()), "root"))
+    camp = F.struct(F.zeroifnull("count").alias("count"), F.coalesce("root", "node").alias("root"))
+    members = stored(
+        candidates.join(sized, "node", "left").select("node", camp.alias("camp"), "buckets")
+    ).select("node", "camp", F.explode("buckets").alias("bucket"))
     open_buckets = stored(
         members.groupBy("bucket")
         .agg(F.max("camp").alias("leading"), F.min("camp").alias("trailing"))
         .where(F.col("leading") != F.col("trailing"))
-        .select("bucket", F.col("leading.node").alias("group"))
+        .select("bucket", F.col("leading.root").alias("group"))
     )
-    is_stray = (F.col("camp.node") != F.col("group")).alias("is_stray")
-    return members.join(open_buckets, "bucket").select("group", "node", is_stray).distinct()
+    in_open_buckets = members.join(open_buckets, "bucket")
+    return in_open_buckets.select("group", "node", F.col("camp.root").alias("camp")).distinct()
 
 
-def _viable(groups: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The members, with their `size`, that would be similar to the best conceivable partner.
+def _is_stray() -> Column:
+    return F.col("camp") != F.col("group")
 
-    That partner holds all the shingles that the member shares with anyone, and as few others as the
-    group's smallest set allows.
-    """
+
+def _thinned(groups: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The viable members, with their `size`. Once some have left, others may cease to be."""
     members = stored(groups.join(sets.select("node", F.size("shingles").alias("size")), "node"))
+    crowd = math.inf
+    while True:
+        members = _viable(members, sets, threshold)
+        crowd, before = _largest(members.where(_is_stray()), "group"), crowd
+        if not _is_worth_repeating(crowd, before):
+            return members
+
+
+def _viable(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The members that would be similar to the best conceivable partner in another camp.
+
+    That partner holds all the shingles that the member shares with other camps, and as few others
+    as the group's smallest set allows.
+    """
     smallest = stored(members.groupBy("group").agg(F.min("size").alias("smallest")))
-    unshared = (
-        sets.join(members, "node", "semi")
-        .select("node", F.explode("shingles").alias("shingle"))
-        .groupBy("shingle")
-        .agg(F.min("node").alias("node"), F.count("*").alias("holders"))
-        .where(F.col("holders") == 1)
-        .groupBy("node")
-        .agg(F.count("*").alias("unshared"))
+    held = sets.join(members.select("node", "camp").distinct(), "node").select(
+        "node", "camp", F.explode("shingles").alias("shingle")
+    )
+    crossing = stored(
+        held.groupBy("shingle")
+        .agg((F.min("camp") != F.max("camp")).alias("crosses"))
+        .where("crosses")
+        .select("shingle")
     )
-    shared = F.col("size") - F.zeroifnull("unshared")
+    counts = held.join(crossing, "shingle").groupBy("node").agg(F.count("*").alias("shared"))
+    shared = F.col("shared")
     return stored(
         members.join(smallest, "group")
-        .join(unshared, "node", "left")
+        .join(counts, "node")
         .where(_is_similar(shared, F.col("size") + F.greatest("smallest", shared), threshold))
         .select(members.columns)
     )
@@ -110,7 +171,7 @@ def _viable(groups: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFram
 
 def _tiles(members: DataFrame, sets: DataFrame) -> DataFrame:
     """Cut each group into slices, and pair every slice of strays with each of the group's."""
-    is_stray, load = F.col("is_stray"), F.greatest("size", F.lit(SET_LOAD))
+    is_stray, load = _is_stray(), F.greatest("size", F.lit(SET_LOAD))
     slices = stored(
         members.groupBy("group")
         .agg(

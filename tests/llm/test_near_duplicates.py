@@ -76,14 +76,20 @@ def test_groups_with_many_borderline_members_match_brute_force(spark, monkeypatc
     assert {row.doc_id: tuple(row) for row in found.collect()} == brute_force(texts, 4)
 
 
-def test_texts_that_only_share_a_template_are_never_compared_in_tiles(spark, monkeypatch):
-    tiled, make_tiles = [], verification._tiles
+@pytest.fixture
+def tiled(monkeypatch):
+    """How many sets each run left for comparison in tiles."""
+    counts, make_tiles = [], verification._tiles
 
     def counting(members, sets):
-        tiled.append(members.count())
+        counts.append(members.count())
         return make_tiles(members, sets)
 
     monkeypatch.setattr(verification, "_tiles", counting)
+    return counts
+
+
+def test_texts_that_only_share_a_template_are_never_compared_in_tiles(spark, tiled):
     texts = {doc_id: f"{prose(0, 160)} {prose(doc_id, 26)}" for doc_id in range(1, 3000)}
     texts[3000] = edited(texts[7], 1, 2)
     found = group_near_duplicates(documents(spark, texts.items())).where("NOT kept").collect()
@@ -91,6 +97,16 @@ def test_texts_that_only_share_a_template_are_never_compared_in_tiles(spark, mon
     assert tiled[0] < 50
 
 
+def test_large_groups_that_share_bands_without_links_are_never_compared_in_tiles(spark, tiled):
+    versions = [f"{prose(0, 160)} {prose(version, 40)}" for version in (1, 2, 3)]
+    texts = {doc_id: f"{versions[doc_id % 3]} visitor{doc_id}" for doc_id in range(2400)}
+    texts |= {doc_id: edited(versions[doc_id % 3], doc_id, 14) for doc_id in range(2400, 2412)}
+    found = group_near_duplicates(documents(spark, texts.items())).collect()
+    expected = {doc_id: doc_id % 3 if doc_id < 2400 else doc_id for doc_id in texts}
+    assert {row.doc_id: row.component_id for row in found} == expected
+    assert tiled[0] < 50
+
+
 def test_the_threshold_itself_links(spark):
     def first_words(seed, count):
         return " ".join(f"w{seed}x{n}" for n in range(count))
