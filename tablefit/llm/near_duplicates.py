@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tablefit.llm.components import connected_components
 from tablefit.llm.corpus import identity, over_texts, stored, wrapped
 from tablefit.llm.sketches import band_keys, sketch
-from tablefit.llm.verification import confirmed_links, sharing_buckets
+from tablefit.llm.verification import confirmed_links
 from tablefit.llm.words import shingle_sets, split_words
 from tablefit.tasks import to_arrow, to_lists
 
@@ -69,7 +69,7 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
         .agg(F.min(precedence)["identity"].alias("identity"), F.first("buckets").alias("buckets"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    candidates = sharing_buckets(nodes)
+    candidates = _candidates(nodes)
     sets = _full_sets(docs, nodes.join(candidates, "node", "semi"), similarity.width)
     links = confirmed_links(candidates, sets, Fraction(str(similarity.threshold)))
 
@@ -101,6 +101,20 @@ def _sketched(docs: DataFrame, similarity: Similarity) -> DataFrame:
     return docs.select(identity(), summary.alias("summary")).select("identity", "summary.*")
 
 
+def _candidates(nodes: DataFrame) -> DataFrame:
+    """The nodes that share `buckets`. Their `centrality` is how many others they meet there."""
+    members = nodes.select("node", F.explode("buckets").alias("bucket"))
+    shared = stored(members.groupBy("bucket").count().where(F.col("count") > 1))
+    return stored(
+        members.join(shared, "bucket")
+        .groupBy("node")
+        .agg(
+            F.collect_list("bucket").alias("buckets"),
+            F.sum(F.col("count") - 1).alias("centrality"),
+        )
+    )
+
+
 def _full_sets(docs: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
     """The `shingles` of each node, from a second reading of its text."""
 
