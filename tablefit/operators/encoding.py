@@ -10,7 +10,7 @@ from tablefit.functions.vectors import constant
 from tablefit.operators.blocks import VectorBlocks
 from tablefit.operators.joins import lookup
 from tablefit.operators.ranking import running_totals
-from tablefit.operators.statistics import moments
+from tablefit.operators.statistics import Moments, moments
 from tablefit.runtime import checkpoint, small_table
 
 
@@ -25,7 +25,10 @@ class Scaler:
 
     @classmethod
     def fit(cls, blocks: VectorBlocks) -> "Scaler":
-        summary = moments(blocks)
+        return cls.of(moments(blocks))
+
+    @classmethod
+    def of(cls, summary: Moments) -> "Scaler":
         return cls(summary.mean, np.sqrt(summary.variance))
 
     @property

@@ -18,6 +18,13 @@ OUTCOME_SCHEMA = "tp bigint, fp bigint, fn bigint, tn bigint"
 Predictor = Callable[[np.ndarray], np.ndarray]
 
 
+def count_outcomes(predicted: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """A row of `tp, fp, fn, tn` for each column of predictions."""
+    positives, negatives = predicted[labels == 1], predicted[labels != 1]
+    tp, fp = positives.sum(axis=0), negatives.sum(axis=0)
+    return np.column_stack([tp, fp, len(positives) - tp, len(negatives) - fp])
+
+
 def compare_predictors(
     examples: VectorBlocks, predictors: Sequence[Predictor], names: Iterable[Sequence], schema: str
 ) -> DataFrame:
@@ -28,9 +35,7 @@ def compare_predictors(
 
     def summarise(block: Block) -> np.ndarray:
         predicted = np.column_stack([predict(block.vectors) for predict in predictors])
-        positives, negatives = predicted[block.labels == 1], predicted[block.labels != 1]
-        tp, fp = positives.sum(axis=0), negatives.sum(axis=0)
-        return np.column_stack([tp, fp, len(positives) - tp, len(negatives) - fp])
+        return count_outcomes(predicted, block.labels)
 
     outcomes = examples.reduce(summarise)
     rows = ((*name, *counts) for name, counts in zip(names, outcomes, strict=True))

@@ -71,11 +71,7 @@ class LinearModel:
 
     def gradient_sum(self, block: Block) -> np.ndarray:
         vectors = self.settings.view(block.vectors)
-        margins = vectors @ self.weights
-        if self.settings.loss == "logistic":
-            return (probability(margins) - block.labels) @ vectors
-        signs = 2.0 * block.labels - 1
-        return np.where(signs * margins < 1, -signs, 0.0) @ vectors
+        return loss_slopes(self.settings.loss, vectors @ self.weights, block.labels) @ vectors
 
     def advance(self, gradient: np.ndarray) -> "LinearModel":
         """The model after one more iteration along the mean `gradient`."""
@@ -123,6 +119,14 @@ def probability(margins: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(margins / 2)
 
 
+def loss_slopes(loss: str, margins: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """How fast each example's loss grows with its margin."""
+    if loss == "logistic":
+        return probability(margins) - labels
+    signs = 2.0 * labels - 1
+    return np.where(signs * margins < 1, -signs, 0.0)
+
+
 def fit_linear(examples: VectorBlocks, candidates: Sequence[Descent]) -> list[LinearModel]:
     """Train every candidate from zero weights. Each stops on its own; the rest share the passes."""
     no_rows = np.empty((0, examples.width))

@@ -6,12 +6,13 @@ Areas are those of 0/1 predictions; `tablefit.plans.diagnostics` judges continuo
 
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablefit.functions.metrics import OUTCOMES, accuracy
+from tablefit.functions.metrics import OUTCOMES, accuracy, prediction_areas
 from tablefit.operators.bayes import BayesModel
 from tablefit.operators.blocks import VectorBlocks, cached_blocks
 from tablefit.operators.decomposition import fit_pca
@@ -29,6 +30,7 @@ from tablefit.operators.linear import (
 )
 from tablefit.operators.statistics import summarise_columns
 from tablefit.operators.trees import Tree
+from tablefit.operators.validation import cross_validate
 from tablefit.plans.classifiers import fit_page_tree, fit_standardized, page_blocks
 from tablefit.runtime import cached, concurrently, small_table
 from tablefit.sources import pages
@@ -39,6 +41,7 @@ from tablefit.sources.pages import page_width
 # The values that the sweeps try.
 GRID = (0.001, 0.01, 0.1, 1.0, 10.0)
 ITERATIONS = (1, 5, 10, 50)
+LINEAR_MODELS = ("logistic", "l2", "l1", "svm")
 IMPURITIES = ("entropy", "gini")
 DEPTHS = (1, 2, 3, 4, 5, 10, 20)
 COMPONENT_COUNTS = (2, 5, 10)
@@ -187,6 +190,58 @@ def holdout_model_selection(
     return out.result(small_table(spark, ranking, schema))
 
 
+def cross_validate_classifiers(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    *,
+    models: Sequence[str] = LINEAR_MODELS,
+    steps: Sequence[float] = GRID,
+    limits: Sequence[int] = ITERATIONS,
+    l2_reg: float = 0.1,
+    l1_reg: float = 0.01,
+    svm_reg: float = SVM.reg,
+    folds: int = 5,
+    strict: bool = False,
+) -> DataFrame:
+    """Choose a linear classifier, its step and its rounds by cross-validation, and train it.
+
+    Pages are dealt to the folds by line number. `l2` and `l1` are penalised logistic models.
+    Candidates rank by right predictions, then by fewer rounds, a smaller step and the order of
+    `models`. Writes `report`, `quarantine/page_lines` and `chosen_model`: the winner's weights and
+    scaler from all pages, which the page streams accept as their `model`.
+    """
+    kinds = {
+        "logistic": LOGISTIC,
+        "l2": Descent(penalty="l2", reg=l2_reg),
+        "l1": Descent(penalty="l1", reg=l1_reg),
+        "svm": replace(SVM, reg=svm_reg),
+    }
+    if not set(models) <= set(kinds):
+        raise ValueError(f"models must be among {LINEAR_MODELS}")
+    candidates = {
+        (model, float(step), limit): replace(kinds[model], step=step, max_iterations=limit)
+        for limit in sorted(limits)
+        for step in sorted(steps)
+        for model in models
+    }
+    out = Output(spark, output, strict)
+    with _screened_examples(source, out) as examples:
+        settings = list(candidates.values())
+        outcomes = cross_validate(examples, page_width(spark), settings, F.col("line_id"), folds)
+        counts = dict(zip(candidates, outcomes))
+        mistakes = {name: fp + fn for name, (_, fp, fn, _) in counts.items()}
+        ranking = sorted(candidates, key=mistakes.get)
+        scaler, (winner,) = fit_standardized(examples, [candidates[ranking[0]]])
+
+    described = dict(zip(("model", "step", "max_rounds"), map(F.lit, ranking[0])))
+    chosen_model = ScaledClassifier(scaler, winner.weights).to_table(spark).withColumns(described)
+    out.report("chosen_model", chosen_model)
+    rows = ((*name, rank, *counts[name]) for rank, name in enumerate(ranking, 1))
+    schema = f"model string, step double, max_rounds int, rank int, {OUTCOME_SCHEMA}"
+    return out.report("report", small_table(spark, rows, schema).select("*", *prediction_areas()))
+
+
 def sweep_tree(
     spark: SparkSession,
     source: Source,
