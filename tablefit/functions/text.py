@@ -42,3 +42,8 @@ def as_number(text: Column) -> Column:
 def is_finite(value: Column) -> Column:
     """False for infinities and for NaN, which Spark orders above infinity."""
     return F.abs(value) < math.inf
+
+
+def folder_of(path: Column) -> Column:
+    """What comes before a path's last slash, or the empty text if it has none."""
+    return F.regexp_extract(path, r"(?s)\A(.*)/", 1)

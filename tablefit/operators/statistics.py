@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablefit.operators.blocks import VectorBlocks
@@ -51,10 +51,16 @@ def profile_missing(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def mean_vector(width: int) -> Column:
+    """The aggregate that averages `features` position by position."""
+    means = ", ".join(f"avg(features[{at}])" for at in range(width))
+    return F.expr(f"array({means})").cast("array<double>")
+
+
 def group_means(vectors: DataFrame, key: str, width: int) -> DataFrame:
     """`id, features`: the mean vector for each non-null value of `key`."""
-    means = F.expr(f"array({', '.join(f'avg(features[{at}])' for at in range(width))})")
-    return vectors.dropna(subset=key).groupBy(F.col(key).alias("id")).agg(means.alias("features"))
+    groups = vectors.dropna(subset=key).groupBy(F.col(key).alias("id"))
+    return groups.agg(mean_vector(width).alias("features"))
 
 
 def shape(vectors: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablefit.functions.text import folder_of
 from tablefit.operators.ratings import PAIR, latest_ratings, merge_latest
 from tablefit.runtime import cached, checkpoint, concurrently
 from tablefit.sources import movies, pages, ratings
@@ -90,7 +91,7 @@ def list_image_files(spark: SparkSession, source: Source, output: str | None = N
     listings = (read_input(spark, source, name).select("path", "length") for name in PICTURE_INPUTS)
     folders = checkpoint(
         reduce(DataFrame.union, listings)
-        .groupBy(F.regexp_extract("path", r"(?s)\A(.*)/", 1).alias("folder"))
+        .groupBy(folder_of(F.col("path")).alias("folder"))
         .agg(
             F.count("*").alias("n_files"),
             F.sum("length").alias("n_bytes"),

@@ -8,13 +8,15 @@ Unreadable files keep a row, whose `status` is `empty`, `wrong_format`, `cut_off
 `unsupported`.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablefit.java import call_java
 from tablefit.runtime import spread
@@ -90,6 +92,18 @@ def decode_gray(files: DataFrame, codec: str, width: int, height: int) -> DataFr
     return gray.withColumnRenamed("pixels", "features")
 
 
+def decode_gray_sizes(files: DataFrame, codec: str, sizes: Sequence[tuple[int, int]]) -> DataFrame:
+    """As `decode`, with `versions` for `pixels`: the gray bytes at each width and height."""
+
+    def one_after_another(raster: np.ndarray) -> np.ndarray:
+        return np.concatenate([gray_resize(raster, *size).ravel() for size in sizes])
+
+    lengths = [width * height for width, height in sizes]
+    spans = zip(accumulate(lengths, initial=1), lengths)
+    versions = F.array([F.substring("pixels", *span) for span in spans])
+    return _decode(files, codec, one_after_another).withColumn("versions", versions).drop("pixels")
+
+
 def gray_resize(raster: np.ndarray, width: int, height: int) -> np.ndarray:
     """A gray picture whose pixels take the source pixel under their centre. Alpha is ignored."""
     rows = (2 * np.arange(height) + 1) * raster.shape[0] // (2 * height)

@@ -70,9 +70,10 @@ def spark_rasters(spark, folder, contents: dict[str, bytes | None]) -> dict[str,
     return dict(sorted(rasters.items()))
 
 
-def gray_vector(raster: np.ndarray, side: int) -> np.ndarray:
+def gray_vector(raster: np.ndarray, side: int, tall: int | None = None) -> np.ndarray:
+    tall = tall or side
     height, width, channels = raster.shape
     gray = raster[:, :, 0] if channels == 1 else (raster[:, :, :3] @ [77, 150, 29] + 128) // 256
-    rows = [int((y + 0.5) * height // side) for y in range(side)]
+    rows = [int((y + 0.5) * height // tall) for y in range(tall)]
     columns = [int((x + 0.5) * width // side) for x in range(side)]
     return gray[np.ix_(rows, columns)].ravel().astype(float)
