@@ -7,6 +7,13 @@ makes that task the whole job. Here repeats are summed first and busy ids are sp
 
 from tablefit.operators.factorization.equations import FactorSettings
 from tablefit.operators.factorization.model import FACTOR_SCHEMA, FactorModel
-from tablefit.operators.factorization.training import fit_factor_models, fit_factors
+from tablefit.operators.factorization.training import fit_factor_models, fit_factors, fold_in
 
-__all__ = ["FACTOR_SCHEMA", "FactorModel", "FactorSettings", "fit_factor_models", "fit_factors"]
+__all__ = [
+    "FACTOR_SCHEMA",
+    "FactorModel",
+    "FactorSettings",
+    "fit_factor_models",
+    "fit_factors",
+    "fold_in",
+]

@@ -7,13 +7,13 @@ broadcast or collected.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablefit.operators.blocks import VectorBlocks
@@ -47,6 +47,9 @@ MAX_SINGLE_PRECISION_TOTAL = 1e20
 # but a row from each of its blocks with a `share` of its equation.
 _SOLVED = "id bigint, support bigint, features array<{}>, share array<double>, targets array<int>"
 
+# Gives solved values the form in which they leave their task.
+Finish = Callable[[np.ndarray], np.ndarray]
+
 
 def fit_factors(
     observations: DataFrame,
@@ -71,6 +74,26 @@ def fit_factor_models(
         return concurrently(observations.sparkSession, *fits)
 
 
+def fold_in(
+    observations: DataFrame,
+    model: FactorModel,
+    reg: float = FactorSettings.reg,
+    block_pairs: int = MAX_BLOCK_PAIRS,
+) -> FactorModel:
+    """The movies of `model` as they are, with the best vectors for the users in `observations`.
+
+    Every observed movie must have a vector. This is a single half-step, in which users don't affect
+    each other: ratings that overflow the arithmetic spoil only their own user's vector.
+    """
+    settings = FactorSettings(max(1, model.rank), reg=reg)
+    with arrange(observations, block_pairs) as layout:
+        needed = _targets(layout, "movie").join(model.vectors("movie").hint("merge"), "id")
+        solved = half_step(layout, "user", needed, settings, travels_on=False)
+        users = checkpoint(solved.select(F.lit("user").alias("side"), "id", "support", "features"))
+    factors = users.union(model.factors.where(F.col("side") == "movie"))
+    return FactorModel(factors, model.rank, model.n_ids | {"user": layout.census["user"].n_ids})
+
+
 def starting_vectors(
     ids: np.ndarray, settings: FactorSettings, typical_rating: float
 ) -> np.ndarray:
@@ -85,9 +108,16 @@ def starting_vectors(
 
 
 def half_step(
-    layout: Layout, side: str, opposite: DataFrame, settings: FactorSettings
+    layout: Layout,
+    side: str,
+    opposite: DataFrame,
+    settings: FactorSettings,
+    travels_on: bool = True,
 ) -> DataFrame:
-    """The best vectors of `side`, given the `id, features, targets` of the other side."""
+    """The best vectors of `side`, given the `id, features, targets` of the other side.
+
+    A result that `travels_on` into other ids' equations may be narrowed, and must be finite.
+    """
     gram = None
     if settings.implicit:
         partitions = None if layout.split_sides else layout.n_blocks
@@ -96,14 +126,15 @@ def half_step(
 
     census = layout.census[side]
     is_modest = census.typical_rating * census.n_ratings < MAX_SINGLE_PRECISION_TOTAL
-    kind = np.float32 if is_modest else np.float64
-    schema = _SOLVED.format("float" if is_modest else "double")
+    kind, name = (np.float32, "float") if is_modest and travels_on else (np.float64, "double")
+    finish = partial(_finite, kind=kind) if travels_on else np.asarray
+    schema = _SOLVED.format(name)
 
     def solve_block(ratings: pa.Table, vectors: pa.Table) -> pa.Table:
-        return _solve_block(RatingBlock.from_row(ratings), vectors, settings, gram, kind)
+        return _solve_block(RatingBlock.from_row(ratings), vectors, settings, gram, finish)
 
     def solve_split(shares: pa.Table) -> pa.Table:
-        return _solve_split(shares, settings.rank, gram, kind)
+        return _solve_split(shares, settings.rank, gram, finish)
 
     routed = opposite.selectExpr("explode(targets) AS block", "id", "features")
     routed = routed.repartitionById(layout.n_blocks, "block").groupBy("block")
@@ -146,8 +177,25 @@ def _start(layout: Layout, settings: FactorSettings) -> DataFrame:
     drawn = map_batches(layout.blocks["user"], task, schema)
     if "user" not in layout.split_sides:
         return drawn
-    targets = F.array_distinct(F.flatten(F.collect_set("targets"))).alias("targets")
-    return checkpoint(drawn.groupBy("id").agg(F.first("features").alias("features"), targets))
+    features = F.first("features").alias("features")
+    return checkpoint(drawn.groupBy("id").agg(features, _all_targets()))
+
+
+def _targets(layout: Layout, side: str) -> DataFrame:
+    """Each `id` of `side`, with the opposite blocks that need its vector as `targets`."""
+
+    def task(batches: Batches) -> Batches:
+        for block in map(RatingBlock.from_row, batches):
+            targets = to_lists(block.n_targets, block.targets)
+            yield pa.record_batch({"id": block.ids, "targets": targets})
+
+    listed = map_batches(layout.blocks[side], task, "id bigint, targets array<int>")
+    return listed.groupBy("id").agg(_all_targets())
+
+
+def _all_targets() -> Column:
+    """Unites the `targets` that a split id has in each of its blocks."""
+    return F.array_distinct(F.flatten(F.collect_set("targets"))).alias("targets")
 
 
 def _solve_block(
@@ -155,7 +203,7 @@ def _solve_block(
     vectors: pa.Table,
     settings: FactorSettings,
     gram: np.ndarray | None,
-    kind: type,
+    finish: Finish,
 ) -> pa.Table:
     opposite = to_matrix(vectors["features"].combine_chunks(), settings.rank).astype(float)
     rows_by_id = np.argsort(vectors["id"].to_numpy())
@@ -168,21 +216,21 @@ def _solve_block(
         {
             "id": block.ids,
             "support": np.add.reduceat(terms.support, block.bounds[:-1]),
-            "features": to_lists(~block.is_split * settings.rank, _finite(whole.ravel(), kind)),
+            "features": to_lists(~block.is_split * settings.rank, finish(whole.ravel())),
             "share": to_lists(block.is_split * shares.shape[-1], shares.ravel()),
             "targets": to_lists(block.n_targets, block.targets),
         }
     )
 
 
-def _solve_split(shares: pa.Table, rank: int, gram: np.ndarray | None, kind: type) -> pa.Table:
+def _solve_split(shares: pa.Table, rank: int, gram: np.ndarray | None, finish: Finish) -> pa.Table:
     equations = pc.list_flatten(shares["share"]).to_numpy().reshape(len(shares), -1)
     targets = pc.unique(pc.list_flatten(shares["targets"]))
     return pa.table(
         {
             "id": shares["id"][:1],
             "support": [pc.sum(shares["support"])],
-            "features": to_lists([rank], _finite(solve_shares(equations, rank, gram), kind)),
+            "features": to_lists([rank], finish(solve_shares(equations, rank, gram))),
             "share": to_lists([0], np.empty(0)),
             "targets": to_lists([len(targets)], targets),
         }
