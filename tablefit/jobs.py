@@ -15,7 +15,9 @@ from tablefit.plans import (
     features,
     histories,
     ingest,
+    personal,
     pictures,
+    recognition,
     recommender,
     similarity,
 )
@@ -33,10 +35,12 @@ MODULES = (
     diagnostics,
     histories,
     recommender,
+    personal,
     similarity,
     clustering,
     pictures,
     components,
+    recognition,
     page_streams,
     rating_streams,
     picture_streams,
