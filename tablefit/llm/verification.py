@@ -118,6 +118,7 @@ def _tiles(members: DataFrame, sets: DataFrame) -> DataFrame:
             F.ceil(F.sum(F.when(~is_stray, load)) / SLICE_LOAD).alias("settled"),
         )
         .dropna(subset="strays")
+        .fillna(0, "settled")
     )
     strays, settled, dealt = F.col("strays"), F.col("settled"), F.xxhash64("node")
     own = F.when(is_stray, F.pmod(dealt, strays)).otherwise(strays + F.pmod(dealt, settled))

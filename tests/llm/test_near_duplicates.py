@@ -1,4 +1,5 @@
 import random
+from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
@@ -91,6 +92,15 @@ def test_texts_that_only_share_a_template_are_never_compared_in_tiles(spark, mon
     assert tiled[0] < 50
 
 
+def test_a_bucket_whose_pivot_resembles_nobody_still_links_its_other_members(spark):
+    members = [(1, [7], 9), (2, [7], 2), (3, [7], 2)]
+    contents = [(1, list(range(50, 150))), (2, list(range(100))), (3, list(range(5, 100)))]
+    candidates = spark.createDataFrame(members, ["node", "buckets", "centrality"])
+    sets = spark.createDataFrame(contents, ["node", "shingles"])
+    links = verification.confirmed_links(candidates, sets, Fraction(4, 5))
+    assert [sorted(link) for link in links.collect()] == [[2, 3]]
+
+
 def test_the_threshold_itself_links(spark):
     def first_words(seed, count):
         return " ".join(f"w{seed}x{n}" for n in range(count))
