@@ -7,16 +7,20 @@ The result connects exactly the sets that testing every pair of every bucket wou
 2. Buckets whose members don't all follow the same pivot stay open. A member leaves if so many of
    its shingles are its own that no partner can be similar. That settles any number of texts that
    merely share a template, with one count per shingle.
-3. The remaining strays are compared with all other members, in tiles of bounded size that give back
+3. Where a crowd of strays remains, one of them becomes a further pivot. That settles the next large
+   group of close copies, and is repeated for as long as the crowds shrink.
+4. The remaining strays are compared with all other members, in tiles of bounded size that give back
    only a spanning forest.
 """
 
+import math
 from fractions import Fraction
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablefit.llm.arrays import flat_lists, owners, run_starts
@@ -28,6 +32,13 @@ SLICE_LOAD = 2**18
 SET_LOAD = 256
 SHINGLES_PER_PRODUCT = 2048
 
+# Up to this many strays cost less in tiles than with a further pivot. Pivots are tried while they
+# settle at least this share of the crowds. They spare the tiles work and never change the result.
+CROWD = 2 * SLICE_LOAD // SET_LOAD
+MIN_PROGRESS = 0.05
+
+MEMBER = ["group", "node"]
+
 
 def confirmed_links(candidates: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Links `a`, `b` between sets whose Jaccard similarity is at least `threshold`.
@@ -41,12 +52,13 @@ def confirmed_links(candidates: DataFrame, sets: DataFrame, threshold: Fraction)
     followers = _follow_pivots(members, sets, threshold)
     camp = F.coalesce("pivot", standing).alias("camp")
     camps = stored(candidates.join(followers, "node", "left").select("node", camp, "buckets"))
+    thinned, further = _thin_crowds(_viable(_open_groups(camps), sets, threshold), sets, threshold)
     remaining = (
-        _tiles(_viable(_open_groups(camps), sets, threshold), sets)
+        _tiles(thinned, sets)
         .groupBy("group", "row", "column")
         .applyInArrow(lambda tile: _link_tile(tile, threshold), "a bigint, b bigint")
     )
-    return remaining.union(followers.select("node", "pivot.node"))
+    return reduce(DataFrame.union, [remaining, followers.select("node", "pivot.node"), *further])
 
 
 def _is_similar(common, total, threshold: Fraction):
@@ -54,21 +66,31 @@ def _is_similar(common, total, threshold: Fraction):
     return common * threshold.denominator >= (total - common) * threshold.numerator
 
 
-def _follow_pivots(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The nodes that are similar to their `pivot`."""
-    leaders = stored(members.groupBy("bucket").agg(F.max("standing").alias("leader")))
-    pivots = members.join(leaders, "bucket").groupBy("node").agg(F.max("leader").alias("pivot"))
+def _could_link(shared: Column, threshold: Fraction) -> Column:
+    """Whether `shared` shingles can link a set of `size` to one of at least `smallest`."""
+    return _is_similar(shared, F.col("size") + F.greatest("smallest", shared), threshold)
+
+
+def _similar_to(pivot: Column, rows: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The rows whose `node` is similar to the node `pivot`."""
     theirs = sets.select(F.col("node").alias("pivot_node"), F.col("shingles").alias("theirs"))
     common = F.size(F.array_intersect("shingles", "theirs")).cast("bigint")
     return stored(
-        pivots.where(F.col("node") != F.col("pivot.node"))
-        .join(sets, "node")
-        .join(theirs, F.col("pivot.node") == F.col("pivot_node"))
+        rows.join(sets, "node")
+        .join(theirs, pivot == F.col("pivot_node"))
         .where(_is_similar(common, F.size("shingles") + F.size("theirs"), threshold))
-        .select("node", "pivot")
+        .select(rows.columns)
     )
 
 
+def _follow_pivots(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The nodes that are similar to their `pivot`."""
+    leaders = stored(members.groupBy("bucket").agg(F.max("standing").alias("leader")))
+    pivots = members.join(leaders, "bucket").groupBy("node").agg(F.max("leader").alias("pivot"))
+    pivot = F.col("pivot.node")
+    return _similar_to(pivot, pivots.where(F.col("node") != pivot), sets, threshold)
+
+
 def _open_groups(camps: DataFrame) -> DataFrame:
     """The members of open buckets. Those led by one camp overlap, so they form one `group`."""
     members = camps.select("node", "camp", F.explode("buckets").alias("bucket"))
@@ -103,11 +125,59 @@ def _viable(groups: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFram
     return stored(
         members.join(smallest, "group")
         .join(unshared, "node", "left")
-        .where(_is_similar(shared, F.col("size") + F.greatest("smallest", shared), threshold))
+        .where(_could_link(shared, threshold))
         .select(members.columns)
     )
 
 
+def _thin_crowds(
+    members: DataFrame, sets: DataFrame, threshold: Fraction
+) -> tuple[DataFrame, list[DataFrame]]:
+    """The same members with fewer strays among them, and the links that settled the others."""
+    links, before = [], math.inf
+    while True:
+        drawn = F.min_by("node", F.xxhash64("node", F.lit(len(links)))).alias("pivot")
+        groups = members.where("is_stray").groupBy("group").agg(F.count("*").alias("strays"), drawn)
+        crowds = groups.where(F.col("strays") > CROWD)
+        waiting = crowds.agg(F.sum("strays")).first()[0]
+        if not waiting or waiting > (1 - MIN_PROGRESS) * before:
+            return members, links
+        crowds = stored(crowds.drop("strays"))
+        crowded = stored(members.join(crowds, "group"))
+        followers = _similar_to(F.col("pivot"), crowded, sets, threshold)
+        settled = _settled(crowded, followers, sets, threshold).withColumn("is_stray", F.lit(False))
+        sorted_anew = crowded.drop("pivot", "is_stray").join(settled, MEMBER, "left").fillna(True)
+        members = stored(sorted_anew.unionByName(members.join(crowds, "group", "anti")))
+        links, before = [*links, followers.select("node", "pivot")], waiting
+
+
+def _settled(
+    members: DataFrame, followers: DataFrame, sets: DataFrame, threshold: Fraction
+) -> DataFrame:
+    """Members of which any two in a group are either connected already or can't be similar.
+
+    Settled members that don't follow the new pivot are its rivals. A few of them give way to the
+    followers. A crowd stays, and is joined by the followers that share too little with all of it.
+    """
+    earlier = members.where(~F.col("is_stray"))
+    rivals = stored(earlier.join(followers, MEMBER, "anti"))
+    contested = stored(
+        rivals.groupBy("group")
+        .agg(F.count("*").alias("rivals"), F.min("size").alias("smallest"))
+        .where(F.col("rivals") > CROWD)
+    )
+
+    def shingles_of(some: DataFrame) -> DataFrame:
+        with_sets = some.join(contested, "group").join(sets, "node")
+        return with_sets.select(*MEMBER, "size", "smallest", F.explode("shingles").alias("shingle"))
+
+    held = stored(shingles_of(rivals).select("group", "shingle").distinct())
+    shared = shingles_of(followers).join(held, held.columns).groupBy(*MEMBER, "size", "smallest")
+    doubtful = shared.count().where(_could_link(F.col("count"), threshold))
+    joining = followers.join(doubtful, MEMBER, "anti").select(MEMBER)
+    return stored(joining.union(earlier.join(contested, "group").select(MEMBER)).distinct())
+
+
 def _tiles(members: DataFrame, sets: DataFrame) -> DataFrame:
     """Cut each group into slices, and pair every slice of strays with each of the group's."""
     is_stray, load = F.col("is_stray"), F.greatest("size", F.lit(SET_LOAD))

@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -77,19 +78,47 @@ def test_groups_with_many_borderline_members_match_brute_force(spark, monkeypatc
     assert {row.doc_id: tuple(row) for row in found.collect()} == brute_force(texts, 4)
 
 
-def test_texts_that_only_share_a_template_are_never_compared_in_tiles(spark, monkeypatch):
-    tiled, make_tiles = [], verification._tiles
+@pytest.fixture
+def tiled(monkeypatch):
+    """The members that were left for comparison in tiles."""
+    rows, make_tiles = [], verification._tiles
 
-    def counting(members, sets):
-        tiled.append(members.count())
+    def recording(members, sets):
+        rows.extend(members.collect())
         return make_tiles(members, sets)
 
-    monkeypatch.setattr(verification, "_tiles", counting)
+    monkeypatch.setattr(verification, "_tiles", recording)
+    return rows
+
+
+def test_large_groups_that_share_bands_without_links_leave_few_strays(spark, monkeypatch, tiled):
+    monkeypatch.setattr(verification, "CROWD", 40)
+    versions = [f"{prose(0, 160)} {prose(version, 40)}" for version in (1, 2, 3)]
+    texts = {doc_id: f"{versions[doc_id % 3]} visitor{doc_id}" for doc_id in range(600)}
+    texts |= {at: edited(versions[at % 3], at, 2 + at % 7) for at in range(600, 630)}
+    found = group_near_duplicates(documents(spark, texts.items())).collect()
+    assert {row.doc_id: tuple(row) for row in found} == brute_force(texts, 5)
+    assert max(Counter(row.group for row in tiled if row.is_stray).values()) <= 40
+
+
+def test_the_only_link_between_two_crowds_is_found(spark, monkeypatch, tiled):
+    monkeypatch.setattr(verification, "CROWD", 10)
+    contents = [[*range(at % 2 * 24, at % 2 * 24 + 100), -at - 1] for at in range(80)]
+    contents += [list(range(8, 108)), list(range(16, 116))]
+    members = [(node, [7], int(node == 0)) for node in range(82)]
+    candidates = spark.createDataFrame(members, ["node", "buckets", "centrality"])
+    sets = spark.createDataFrame(enumerate(contents), ["node", "shingles"])
+    links = verification.confirmed_links(candidates, sets, Fraction(4, 5)).collect()
+    assert set(roots_of(range(82), links).values()) == {0}
+    assert [row.node for row in tiled if row.is_stray] == [81]
+
+
+def test_texts_that_only_share_a_template_are_never_compared_in_tiles(spark, tiled):
     texts = {doc_id: f"{prose(0, 160)} {prose(doc_id, 26)}" for doc_id in range(1, 3000)}
     texts[3000] = edited(texts[7], 1, 2)
     found = group_near_duplicates(documents(spark, texts.items())).where("NOT kept").collect()
     assert [(row.doc_id, row.component_id) for row in found] == [(3000, 7)]
-    assert tiled[0] < 50
+    assert len(tiled) < 50
 
 
 def test_a_bucket_whose_pivot_resembles_nobody_still_links_its_other_members(spark):
