@@ -8,13 +8,14 @@ import pytest
 
 from tablefit import storage
 from tablefit.jobs import JOBS
-from tablefit.operators.factorization import FactorModel, FactorSettings, fit_factors
+from tablefit.operators.factorization import FactorModel, FactorSettings, fit_factors, fold_in
 from tablefit.sources.ratings import stored_ratings
 from tests import test_factorization
 from tests.helpers import assert_same_rows, plan_of, records
 
 TRAINING_JOBS = [
     "holdout_rating_mse",
+    "refresh_recommendations",
 ]
 
 
@@ -128,3 +129,13 @@ def test_a_trained_model_beyond_the_budget_predicts_without_any_shuffle(spark, r
 @pytest.mark.usefixtures("unmounted", "tight_budget")
 def test_prediction_on_an_unmounted_store_spreads_a_dominant_user(spark):
     test_factorization.test_prediction_reads_its_pairs_once_and_spreads_a_dominant_user(spark)
+
+
+def test_folding_in_stores_each_vector_once(spark, request):
+    ratings = full_grid(spark)
+    model = fit_factors(ratings, FactorSettings(4, iterations=1))
+    mapped = fold_in(ratings, model, block_pairs=100)
+    stored = [ids_in(files.address) for files in mapped.files.values()]
+    assert stored == [list(range(40)), list(range(30))]
+    request.getfixturevalue("unmounted")
+    assert_same_rows(mapped.factors, fold_in(ratings, model, block_pairs=100).factors)
