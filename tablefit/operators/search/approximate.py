@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tablefit.functions.sampling import uniform
 from tablefit.operators.blocks import Block, VectorBlocks
+from tablefit.operators.ranking import top_k
 from tablefit.operators.search.exact import (
     ExactIndex,
     banning_self,
@@ -56,9 +57,21 @@ class LandmarkIndex:
         found = self.landmarks.search(travellers, probes, keep_features=True)
         names = {"matches": "cells"} | dict(zip(travellers.columns, queries.columns))
         routed = checkpoint(found.drop("scores").withColumnsRenamed(names))
-        candidates = visit_cells(routed, self.items, self.space, k)
+        candidates = self._candidates(routed, k, probes)
         return with_matches(routed.drop("cells", "banned", "features"), candidates, k)
 
+    def _candidates(self, routed: DataFrame, k: int, probes: int) -> DataFrame:
+        """Visit each query's closest cell first. The others need only give what can beat it."""
+        at_home = routed.withColumn("cells", F.slice("cells", 1, 1))
+        near = visit_cells(at_home, self.items, self.space, k)
+        if probes == 1:
+            return near
+        near = checkpoint(top_k(near, ["id"], [F.desc("score"), "match"], k))
+        floors = near.where(F.col("rank") == k).selectExpr("id", "score AS floor")
+        onward = routed.withColumn("cells", F.slice("cells", 2, probes - 1))
+        onward = onward.join(floors.hint("shuffle_hash"), "id", "left")
+        return near.drop("rank").union(visit_cells(onward, self.items, self.space, k))
+
     def probes_needed(self, k: int, recall: float, trial_queries: int) -> int:
         """How many cells some items, as trial queries, must visit to meet `recall`."""
         drawn = self.items.select("id", "features").orderBy(uniform(F.col("id"), SEED))

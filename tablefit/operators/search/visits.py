@@ -25,9 +25,10 @@ def visit_cells(queries: DataFrame, items: DataFrame, space: Space, k: int) -> D
     """`id, match, score`: the candidates for each query's best `k` items in its `cells`.
 
     A crowded cell's items are dealt out to shards, and each visitor goes to all of them. A popular
-    cell's visitors are dealt out to lanes, and each lane gets a copy of the items.
+    cell's visitors are dealt out to lanes, and each lane gets a copy of the items. Matches below a
+    query's `floor`, if it has one, may be left out.
     """
-    carried = [name for name in ("id", "features", "banned") if name in queries.columns]
+    carried = [name for name in ("id", "features", "banned", "floor") if name in queries.columns]
     visits = queries.select(*carried, F.explode("cells").alias("cell"))
     parts = F.ceil(F.count("*") / group_rows(items, space))
     plan = checkpoint(
