@@ -17,6 +17,7 @@ TRAINING_JOBS = [
     "holdout_rating_mse",
     "refresh_recommendations",
     "evaluate_recommender",
+    "actual_vs_predicted",
 ]
 
 
