@@ -18,6 +18,7 @@ TRAINING_JOBS = [
     "refresh_recommendations",
     "evaluate_recommender",
     "actual_vs_predicted",
+    "cluster_factors",
 ]
 
 
