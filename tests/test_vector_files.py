@@ -19,6 +19,7 @@ TRAINING_JOBS = [
     "evaluate_recommender",
     "actual_vs_predicted",
     "cluster_factors",
+    "cluster_silhouette",
 ]
 
 
