@@ -20,6 +20,7 @@ TRAINING_JOBS = [
     "actual_vs_predicted",
     "cluster_factors",
     "cluster_silhouette",
+    "cluster_genre_mix",
 ]
 
 
