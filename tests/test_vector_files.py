@@ -21,6 +21,7 @@ TRAINING_JOBS = [
     "cluster_factors",
     "cluster_silhouette",
     "cluster_genre_mix",
+    "stream_rating_error",
 ]
 
 
