@@ -24,6 +24,7 @@ TRAINING_JOBS = [
     "stream_rating_error",
     "holdout_apk",
     "predict_ratings",
+    "stream_recommend",
 ]
 
 
