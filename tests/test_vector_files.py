@@ -32,6 +32,7 @@ TRAINING_JOBS = [
     "als_fit",
     "movie_cosine",
     "user_report",
+    "factor_summary",
 ]
 
 
