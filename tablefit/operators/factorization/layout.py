@@ -1,24 +1,26 @@
 """Arranging rated pairs into blocks of bounded size, once by user and once by movie.
 
 An id normally has all its pairs in one block. One with too many is split: its pairs are dealt out
-to several blocks by a hash of the partner.
+to several blocks by a hash of the partner. Pairs reach their blocks in a single shuffle, as arrays,
+which take far less space and time than a row for each.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablefit.operators.factorization.vector_files import home_of
-from tablefit.operators.joins import lookup
+from tablefit.operators.factorization.vector_files import homes_of
+from tablefit.operators.hashing import scramble
 from tablefit.runtime import cached, checkpoint, concurrently, core_count
-from tablefit.tasks import Batches, map_batches, to_lists
+from tablefit.tasks import Batches, gathered, map_batches, to_lists
 
 SIDES = ("user", "movie")
 
@@ -26,12 +28,36 @@ SIDES = ("user", "movie")
 MAX_BLOCK_PAIRS = 1_000_000
 MIN_BLOCK_PAIRS = 75_000
 
+# The `Pairs` that one stretch of the ratings holds for one block. `side` is a place in `SIDES`.
+_DEALT = """
+    side int, block int,
+    ids array<bigint>, partners array<bigint>, counts array<bigint>, totals array<double>
+"""
+
 _BLOCKS = """
     side string, block int, ids array<bigint>, is_split array<boolean>, bounds array<bigint>,
     partners array<int>, counts array<bigint>, totals array<double>,
 """
 _ROUTED_BLOCKS = _BLOCKS + "n_targets array<bigint>, targets array<int>"
-_UNROUTED_BLOCKS = _BLOCKS + "partner_ids array<bigint>, partner_homes array<int>"
+_UNROUTED_BLOCKS = _BLOCKS + "partner_ids array<bigint>"
+
+
+class Pairs(NamedTuple):
+    """Rated pairs as one side sees them, with the number and the sum of each one's ratings."""
+
+    ids: np.ndarray
+    partners: np.ndarray
+    counts: np.ndarray
+    totals: np.ndarray
+
+    def summed(self) -> "Pairs":
+        """Each pair once, in order of id and partner."""
+        ids, id_at = np.unique(self.ids, return_inverse=True)
+        partners, partner_at = np.unique(self.partners, return_inverse=True)
+        keys, places = np.unique(id_at * len(partners) + partner_at, return_inverse=True)
+        id_at, partner_at = np.divmod(keys, len(partners))
+        counts = np.bincount(places, self.counts).astype(np.int64)
+        return Pairs(ids[id_at], partners[partner_at], counts, np.bincount(places, self.totals))
 
 
 class RatingBlock(NamedTuple):
@@ -40,7 +66,7 @@ class RatingBlock(NamedTuple):
     The pairs of `ids[i]` run from `bounds[i]` up to `bounds[i + 1]`. For each, `partners` is the
     place of its other id among all that the block refers to, in ascending order. Where vectors are
     routed, `targets` lists the opposite blocks that need each id's vector, of which `ids[i]` has
-    `n_targets[i]`. Otherwise the block looks up those of `partner_ids` in their `partner_homes`.
+    `n_targets[i]`. Otherwise the block looks up those of `partner_ids`.
     """
 
     ids: np.ndarray
@@ -52,7 +78,6 @@ class RatingBlock(NamedTuple):
     n_targets: np.ndarray | None = None
     targets: np.ndarray | None = None
     partner_ids: np.ndarray | None = None
-    partner_homes: np.ndarray | None = None
 
     @classmethod
     def from_row(cls, row: pa.Table | pa.RecordBatch) -> "RatingBlock":
@@ -61,12 +86,38 @@ class RatingBlock(NamedTuple):
 
 
 class Census(NamedTuple):
-    """What one side of the ratings looks like."""
+    """What one side of the ratings looks like.
+
+    `busy` lists the `id, n` of those with over a quarter block of ratings, so at most four a block.
+    """
 
     n_ids: int = 0
     n_ratings: int = 0
     busiest: int = 0
     typical_rating: float = 0.0
+    busy: Sequence[tuple[int, int]] = ()
+
+
+class Placement(NamedTuple):
+    """Where one side's pairs go. Each of the ascending `split_ids` is cut into its `slices`."""
+
+    n_blocks: int
+    split_ids: np.ndarray
+    slices: np.ndarray
+
+    @classmethod
+    def of(cls, own: Census, other: Census, n_blocks: int, slice_pairs: int) -> "Placement":
+        ids, n_ratings = np.array(sorted(own.busy), np.int64).reshape(-1, 2).T
+        # However many ratings an id has, it has at most one pair per id of the other side.
+        slices = np.ceil(np.minimum(n_ratings, other.n_ids) / slice_pairs).astype(np.uint64)
+        return cls(n_blocks, ids[slices > 1], slices[slices > 1])
+
+    def blocks(self, ids: np.ndarray, partners: np.ndarray) -> np.ndarray:
+        """Each pair's block: its id's home, or for a split id one of the blocks from there on."""
+        blocks, split = homes_of(ids, self.n_blocks), np.isin(ids, self.split_ids)
+        slices = self.slices[self.split_ids.searchsorted(ids[split])]
+        blocks[split] += (scramble(partners[split]) % slices).astype(np.int32)
+        return blocks % self.n_blocks
 
 
 class Layout(NamedTuple):
@@ -86,40 +137,23 @@ def arrange(
 
     `routed` tells whether vectors will be shuffled to the blocks, rather than looked up by them.
     """
-    ids = (
-        observations.selectExpr("stack(2, 0, user_id, 1, movie_id) AS (side, id)", "rating")
-        .groupBy("side", "id")
-        .agg(F.count("*").alias("n"), F.sum(F.abs("rating")).alias("stars"))
-    )
-    census = _census(ids)
+    slice_pairs = max(1, block_pairs // 4)
+    census = _census(observations, slice_pairs)
     cores = core_count(observations.sparkSession)
     n_blocks = _block_count(census["user"].n_ratings, block_pairs, cores)
-
-    pairs = observations.groupBy("user_id", "movie_id").agg(
-        F.count("*").alias("count"), F.sum("rating").alias("total")
-    )
-    slice_pairs, split_sides = max(1, block_pairs // 4), set()
-    for number, (side, other) in enumerate((SIDES, SIDES[::-1])):
-        # However many ratings an id has, it has at most one pair per id of the other side.
-        most_pairs = min(census[side].busiest, census[other].n_ids)
-        slices = F.lit(1)
-        if most_pairs > slice_pairs:
-            split_sides.add(side)
-            busy = ids.where((ids.side == number) & (ids.n > slice_pairs))
-            pairs = lookup(pairs, busy.selectExpr(f"id AS {side}_id", "n"), f"{side}_id")
-            slices = F.ceil(F.least(F.coalesce("n", F.lit(1)), F.lit(most_pairs)) / slice_pairs)
-        piece = F.pmod(F.xxhash64(f"{other}_id"), slices)
-        block = F.pmod(F.xxhash64(f"{side}_id", piece), n_blocks).cast("int")
-        pairs = pairs.withColumns({f"{side}_block": block, f"{side}_split": slices > 1}).drop("n")
-
-    edges = pairs.select(F.inline(F.array(_edge(*SIDES), _edge(*SIDES[::-1]))))
-    edges = edges if routed else edges.drop("partner_block")
+    placements = [
+        Placement.of(census[side], census[other], n_blocks, slice_pairs)
+        for side, other in (SIDES, SIDES[::-1])
+    ]
+    split_sides = {side for side, placed in zip(SIDES, placements) if placed.split_ids.size}
+
+    ratings = observations.selectExpr("bigint(user_id)", "bigint(movie_id)", "double(rating)")
+    deal = partial(_deal, placements=placements, block_pairs=block_pairs)
     # Each block gets a task of its own, which hashing the block numbers would not ensure.
-    edges, schema = edges.repartitionById(n_blocks, "block"), _ROUTED_BLOCKS
-    if not routed:
-        edges = edges.withColumn("partner_home", home_of("partner", n_blocks))
-        schema = _UNROUTED_BLOCKS
-    packed = checkpoint(map_batches(edges, _pack, schema), release_shuffles=True)
+    dealt = map_batches(ratings, deal, _DEALT).repartitionById(n_blocks, "block")
+    pack = partial(_pack, placements=placements, routed=routed)
+    schema = _ROUTED_BLOCKS if routed else _UNROUTED_BLOCKS
+    packed = checkpoint(map_batches(dealt, pack, schema), release_shuffles=True)
     sides = [packed.where(F.col("side") == side).drop("side") for side in SIDES]
     if routed:
         # A cache remembers how it is partitioned, so no cogroup has to move the ratings again.
@@ -130,9 +164,17 @@ def arrange(
         yield Layout({"user": of_users, "movie": of_movies}, n_blocks, census, split_sides)
 
 
-def _census(ids: DataFrame) -> dict[str, Census]:
+def _census(observations: DataFrame, slice_pairs: int) -> dict[str, Census]:
     typical_rating = F.round(F.sum("stars") / F.sum("n"), 1)
-    rows = ids.groupBy("side").agg(F.count("*"), F.sum("n"), F.max("n"), typical_rating).collect()
+    busy = F.collect_list(F.when(F.col("n") > slice_pairs, F.struct("id", "n")))
+    rows = (
+        observations.selectExpr("stack(2, 0, user_id, 1, movie_id) AS (side, id)", "rating")
+        .groupBy("side", "id")
+        .agg(F.count("*").alias("n"), F.sum(F.abs("rating")).alias("stars"))
+        .groupBy("side")
+        .agg(F.count("*"), F.sum("n"), F.max("n"), typical_rating, busy)
+        .collect()
+    )
     return dict.fromkeys(SIDES, Census()) | {SIDES[row.side]: Census(*row[1:]) for row in rows}
 
 
@@ -143,54 +185,56 @@ def _block_count(pairs: int, block_pairs: int, cores: int) -> int:
     return max(1, needed, worthwhile)
 
 
-def _edge(side: str, other: str) -> Column:
-    """A pair as one of its sides sees it."""
-    return F.struct(
-        F.lit(SIDES.index(side)).alias("side"),
-        F.col(f"{side}_block").alias("block"),
-        F.col(f"{side}_id").alias("id"),
-        F.col(f"{side}_split").alias("split"),
-        F.col(f"{other}_id").alias("partner"),
-        F.col(f"{other}_block").alias("partner_block"),
-        "count",
-        "total",
-    )
-
-
-def _pack(batches: Batches) -> Batches:
-    received = list(batches)
-    for number, side in enumerate(SIDES if received else ()):
-        edges = pa.Table.from_batches(received)
-        edges = edges.filter(pc.equal(edges["side"], number))
-        if edges.num_rows:
-            block = _rating_block({name: edges[name].to_numpy() for name in edges.column_names})
-            parts = block._asdict().items()
-            arrays = {name: to_lists([len(part)], part) for name, part in parts if part is not None}
-            yield pa.record_batch({"side": [side], "block": [edges["block"][0]], **arrays})
-
-
-def _rating_block(edges: dict[str, np.ndarray]) -> RatingBlock:
-    whole = ~edges["split"]
-    (whole_ids, whole_owners), (split_ids, split_owners) = (
-        np.unique(edges["id"][chosen], return_inverse=True) for chosen in (whole, ~whole)
-    )
-    owners = np.empty(len(whole), np.int64)
-    owners[whole], owners[~whole] = whole_owners, len(whole_ids) + split_owners
-    partner_ids, partners = np.unique(edges["partner"], return_inverse=True)
-    order = np.argsort(owners << 32 | partners)
+def _deal(batches: Batches, placements: list[Placement], block_pairs: int) -> Batches:
+    """Turn ratings into rows of `_DEALT`, about `block_pairs` of them at a time."""
+    for batch in gathered(batches, block_pairs):
+        users, movies, ratings = (column.to_numpy() for column in batch.columns)
+        by_user = Pairs(users, movies, np.ones_like(users), ratings).summed()
+        by_movie = by_user._replace(ids=by_user.partners, partners=by_user.ids)
+        for side, pairs in enumerate((by_user, by_movie)):
+            blocks = placements[side].blocks(pairs.ids, pairs.partners)
+            numbers, sizes = np.unique(blocks, return_counts=True)
+            order = np.argsort(blocks, kind="stable")
+            arrays = {name: to_lists(sizes, part[order]) for name, part in pairs._asdict().items()}
+            yield pa.record_batch({"side": np.full_like(numbers, side), "block": numbers, **arrays})
+
+
+def _pack(batches: Batches, placements: list[Placement], routed: bool) -> Batches:
+    """Build a block for each side. Repeats are summed as they arrive, so they can't pile up."""
+    held = {}
+    for batch in batches:
+        for side in pc.unique(batch["side"]).to_pylist():
+            dealt = batch.filter(pc.equal(batch["side"], side))
+            arrived = [dealt[name].flatten().to_numpy() for name in Pairs._fields]
+            place = side, dealt["block"][0]
+            if place in held:
+                arrived = map(np.concatenate, zip(held[place], arrived))
+            held[place] = Pairs(*arrived).summed()
+    for (side, number), pairs in held.items():
+        opposite = placements[1 - side] if routed else None
+        parts = _rating_block(pairs, placements[side], opposite)._asdict().items()
+        arrays = {name: to_lists([len(part)], part) for name, part in parts if part is not None}
+        yield pa.record_batch({"side": [SIDES[side]], "block": [number], **arrays})
+
+
+def _rating_block(pairs: Pairs, own: Placement, opposite: Placement | None) -> RatingBlock:
+    """A block of `summed` pairs, with routes to the `opposite` blocks if those are given."""
+    order = np.argsort(np.isin(pairs.ids, own.split_ids), kind="stable")
+    pairs = Pairs(*(part[order] for part in pairs))
+    is_first = np.append(True, pairs.ids[1:] != pairs.ids[:-1])
+    partner_ids, partners = np.unique(pairs.partners, return_inverse=True)
     block = RatingBlock(
-        ids=np.concatenate([whole_ids, split_ids]),
-        is_split=np.repeat([False, True], [len(whole_ids), len(split_ids)]),
-        bounds=np.append(0, np.bincount(owners).cumsum()),
-        partners=partners[order].astype(np.int32),
-        counts=edges["count"][order],
-        totals=edges["total"][order],
+        ids=pairs.ids[is_first],
+        is_split=np.isin(pairs.ids[is_first], own.split_ids),
+        bounds=np.flatnonzero(np.append(is_first, True)),
+        partners=partners.astype(np.int32),
+        counts=pairs.counts,
+        totals=pairs.totals,
     )
-    if "partner_home" in edges:
-        homes = np.empty(len(partner_ids), np.int32)
-        homes[partners] = edges["partner_home"]
-        return block._replace(partner_ids=partner_ids, partner_homes=homes)
+    if opposite is None:
+        return block._replace(partner_ids=partner_ids)
 
-    routes = np.sort(owners << 32 | edges["partner_block"])
+    owners = is_first.cumsum() - 1
+    routes = np.sort(owners << 32 | opposite.blocks(pairs.partners, pairs.ids))
     routes = routes[np.diff(routes, prepend=-1) > 0]
     return block._replace(n_targets=np.bincount(routes >> 32), targets=routes.astype(np.int32))

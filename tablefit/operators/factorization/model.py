@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablefit.functions.vectors import unrolled_dot
-from tablefit.operators.factorization.vector_files import VectorFiles, can_map_files, home_of
+from tablefit.operators.factorization.vector_files import VectorFiles, can_map_files
 from tablefit.operators.joins import TableSize, lookup
 from tablefit.runtime import broadcast_budget, core_count
 from tablefit.tasks import Batches, gathered, map_batches
@@ -88,15 +88,14 @@ class FactorModel:
 def _predict_from_files(pairs: DataFrame, files: dict[str, VectorFiles]) -> DataFrame:
     schema = StructType(pairs.schema.fields + StructType.fromDDL(_PREDICTED).fields)
     kept = range(len(pairs.columns))
-    for side, stored in files.items():
+    for side in files:
         pairs = pairs.withColumn(f"_{side}", F.col(f"{side}_id").cast("bigint"))
-        pairs = pairs.withColumn(f"_{side}_home", home_of(f"_{side}", stored.n_homes))
 
     def look_up(batch: pa.RecordBatch, side: str) -> tuple[np.ndarray, np.ndarray]:
         asked = batch[f"_{side}"]
-        ids, first, places, _ = np.unique_all(asked.drop_null().to_numpy())
+        ids, places = np.unique_inverse(asked.drop_null().to_numpy())
         given = np.flatnonzero(asked.is_valid().to_numpy(zero_copy_only=False))
-        vectors, found = files[side].take(ids, batch[f"_{side}_home"].to_numpy()[given[first]])
+        vectors, found = files[side].take(ids)
         rows = np.full(len(batch), -1)
         rows[given] = found[places]
         return vectors, rows

@@ -228,7 +228,7 @@ def _half_step_in_files(
     _, finish = _precision(layout, side, travels_on)
 
     def solve_block(block: RatingBlock) -> pa.Table:
-        matrix, rows = opposite.take(block.partner_ids, block.partner_homes)
+        matrix, rows = opposite.take(block.partner_ids)
         if (rows < 0).any():
             raise ValueError("some ratings refer to an id without a vector")
         return _solve_block(block, matrix, rows, settings, gram, finish)

@@ -18,6 +18,10 @@ from tablefit import storage
 from tablefit.runtime import fresh_path, shared_folder, small_table
 from tablefit.tasks import Batches, cut, map_batches, ship_package
 
+# Homes come from a modular hash, which SQL and NumPy compute alike and without overflow.
+_PRIME = 2**31 - 1
+_MULTIPLIER = 950_706_376
+
 
 def can_map_files(spark: SparkSession) -> bool:
     """Whether the shared folder is mounted. From other stores, tasks would fetch whole files."""
@@ -26,7 +30,12 @@ def can_map_files(spark: SparkSession) -> bool:
 
 def home_of(ids: str, n_homes: int) -> Column:
     """The home of each id. With a home for each rating block, it is the block of an unsplit id."""
-    return F.pmod(F.xxhash64(ids, F.lit(0).cast("bigint")), n_homes).cast("int")
+    return (F.pmod(F.col(ids).cast("bigint"), _PRIME) * _MULTIPLIER % _PRIME % n_homes).cast("int")
+
+
+def homes_of(ids: np.ndarray, n_homes: int) -> np.ndarray:
+    """`home_of` inside a task, so that homes need not be stored or sent along with ids."""
+    return (ids % _PRIME * _MULTIPLIER % _PRIME % n_homes).astype(np.int32)
 
 
 @dataclass(frozen=True)
@@ -83,8 +92,9 @@ class VectorFiles:
                 writer.write_batch(batch)
         return name
 
-    def take(self, ids: np.ndarray, homes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def take(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """In a task, a matrix with the vectors of `ids`, and each one's row in it, or else -1."""
+        homes = homes_of(ids, self.n_homes)
         order = np.argsort(homes, kind="stable")
         bounds = homes[order].searchsorted(np.arange(self.n_homes + 1))
         vectors, rows, filled = np.empty((0, self.rank)), np.full(len(ids), -1), 0
