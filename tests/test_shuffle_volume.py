@@ -14,6 +14,7 @@ from tests.helpers import column, records
 TRAINING_JOBS = [
     "evaluate_recommender",
     "actual_vs_predicted",
+    "cluster_factors",
 ]
 
 
