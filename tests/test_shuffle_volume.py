@@ -18,6 +18,7 @@ TRAINING_JOBS = [
     "cluster_silhouette",
     "cluster_genre_mix",
     "stream_rating_error",
+    "holdout_apk",
 ]
 
 
