@@ -19,6 +19,7 @@ TRAINING_JOBS = [
     "cluster_genre_mix",
     "stream_rating_error",
     "holdout_apk",
+    "predict_ratings",
 ]
 
 
