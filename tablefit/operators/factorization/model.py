@@ -49,8 +49,12 @@ class FactorModel:
         return self.factors.where(F.col("side") == side).select("id", "features")
 
     def vectors_of(self, side: str, wanted: DataFrame) -> DataFrame:
-        """The vectors of the distinct ids in the single column of `wanted`."""
-        return self.vectors(side).join(wanted.toDF("id"), "id", "semi")
+        """The vectors of the distinct ids in the single column of `wanted`.
+
+        If the ids can be broadcast, no vector moves. A plain join would shuffle the whole side,
+        and in a stream would do so again for every batch.
+        """
+        return lookup(self.vectors(side), wanted.toDF("id"), "id", "semi")
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add `known_user`, `known_movie` and `prediction`, which is null unless both are known.

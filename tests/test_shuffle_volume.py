@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from tablefit.jobs import JOBS
-from tablefit.operators.factorization import training, vector_files
+from tablefit.operators.factorization import FactorModel, training, vector_files
 from tablefit.operators.factorization.layout import arrange
 from tests.helpers import column, records
 
@@ -20,6 +20,7 @@ TRAINING_JOBS = [
     "stream_rating_error",
     "holdout_apk",
     "predict_ratings",
+    "stream_recommend",
 ]
 
 
@@ -99,3 +100,23 @@ def test_a_job_shuffles_no_row_per_pair_before_training(spark, grid_source, monk
 
     monkeypatch.setattr(training, "_alternate_in_files", stop)
     assert rows_shuffled(spark, work) < 2000
+
+
+def test_picking_requested_vectors_leaves_all_vectors_in_place(spark, request):
+    factors = spark.range(0, 5000, 1, 2).selectExpr(
+        "'user' AS side", "id", "1L AS support", "array(double(id)) AS features"
+    )
+    model, found = FactorModel(factors, 1, {"user": 5000, "movie": 0}), []
+    wanted = spark.range(-5, 6000, 5, 2)
+    # As for ids drawn from a large table, which Spark would not broadcast by itself.
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    spark.conf.set(threshold, -1)
+    request.addfinalizer(lambda: spark.conf.unset(threshold))
+
+    def work():
+        found.extend(records(model.vectors_of("user", wanted), "id"))
+
+    assert rows_shuffled(spark, work) < 10
+    assert found == [{"id": user, "features": [user]} for user in range(0, 5000, 5)]
+    request.getfixturevalue("tight_budget")
+    assert records(model.vectors_of("user", wanted), "id") == found
