@@ -21,6 +21,7 @@ TRAINING_JOBS = [
     "holdout_apk",
     "predict_ratings",
     "stream_recommend",
+    "sweep_k_factors",
 ]
 
 
