@@ -22,6 +22,7 @@ TRAINING_JOBS = [
     "predict_ratings",
     "stream_recommend",
     "sweep_k_factors",
+    "recommend_titles",
 ]
 
 
