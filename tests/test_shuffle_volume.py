@@ -23,6 +23,7 @@ TRAINING_JOBS = [
     "stream_recommend",
     "sweep_k_factors",
     "recommend_titles",
+    "similar_movies",
 ]
 
 
