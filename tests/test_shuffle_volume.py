@@ -24,6 +24,7 @@ TRAINING_JOBS = [
     "sweep_k_factors",
     "recommend_titles",
     "similar_movies",
+    "als_fit_implicit",
 ]
 
 
