@@ -25,6 +25,7 @@ TRAINING_JOBS = [
     "recommend_titles",
     "similar_movies",
     "als_fit_implicit",
+    "als_fit",
 ]
 
 
