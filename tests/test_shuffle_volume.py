@@ -26,6 +26,7 @@ TRAINING_JOBS = [
     "similar_movies",
     "als_fit_implicit",
     "als_fit",
+    "movie_cosine",
 ]
 
 
