@@ -27,6 +27,7 @@ TRAINING_JOBS = [
     "als_fit_implicit",
     "als_fit",
     "movie_cosine",
+    "user_report",
 ]
 
 
