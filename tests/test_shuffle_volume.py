@@ -28,6 +28,7 @@ TRAINING_JOBS = [
     "als_fit",
     "movie_cosine",
     "user_report",
+    "factor_summary",
 ]
 
 
