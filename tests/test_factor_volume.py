@@ -82,3 +82,14 @@ def test_vectors_are_attached_alike_from_files_and_by_a_join(spark, model):
     mapped = records(model.with_vectors("movie", rows), "place")
     assert [row["place"] for row in mapped] == [0, 2, 4]
     assert mapped == records(replace(model, files={}).with_vectors("movie", rows), "place")
+
+
+def parquet_bytes(folder: Path) -> int:
+    return sum(file.stat().st_size for file in folder.rglob("*.parquet"))
+
+
+def test_silhouettes_are_written_compactly_and_without_loss(spark, cinema, model, tmp_path):
+    members = JOBS["cluster_silhouette"](spark, cinema, str(tmp_path), iterations=1, restarts=1)
+    assert parquet_bytes(tmp_path / "members") < (N_USERS + N_MOVIES) * RANK * 5.5
+    vectors = records(members.select("side", "id", "features"), "side", "id")
+    assert vectors == records(model.factors.drop("support"), "side", "id")
