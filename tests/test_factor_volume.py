@@ -7,6 +7,7 @@ import pytest
 
 from tablefit.jobs import JOBS
 from tablefit.operators.factorization import FactorSettings, fit_factors, training
+from tablefit.runtime import checkpoint
 from tablefit.sources.outputs import Output
 from tablefit.sources.ratings import stored_ratings
 from tests.helpers import records
@@ -93,3 +94,16 @@ def test_silhouettes_are_written_compactly_and_without_loss(spark, cinema, model
     assert parquet_bytes(tmp_path / "members") < (N_USERS + N_MOVIES) * RANK * 5.5
     vectors = records(members.select("side", "id", "features"), "side", "id")
     assert vectors == records(model.factors.drop("support"), "side", "id")
+
+
+def test_the_genre_mix_stores_no_second_copy_of_the_vectors(spark, cinema, monkeypatch):
+    copied = []
+
+    def noted(frame, **options):
+        copied.extend(frame.columns)
+        return checkpoint(frame, **options)
+
+    monkeypatch.setattr(training, "checkpoint", noted)
+    rows = records(JOBS["cluster_genre_mix"](spark, cinema))
+    assert sum(row["n_movies"] for row in rows) == N_MOVIES
+    assert "features" not in copied
