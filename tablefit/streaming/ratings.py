@@ -1,5 +1,7 @@
 """Jobs on arriving rating lines and recommendation requests. Nothing is dropped for being late."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -163,8 +165,16 @@ def _new_ratings(source: Source, out: Output, files_per_batch: int) -> DataFrame
 
 
 def _fixed_model(source: Source, out: Output, model: str | None) -> FactorModel:
-    """The vectors as they were when the job began, so that a restart changes no answer."""
-    factors = stored_once(
-        out, "factors", FACTOR_SCHEMA, lambda: rating_model(out.spark, source, model).factors
-    )
-    return FactorModel.from_table(factors)
+    """The vectors as they were when the job began, so that a restart changes no answer.
+
+    The run that trains them keeps looking them up in the files that training left.
+    """
+    files = {}
+
+    def train() -> DataFrame:
+        trained = rating_model(out.spark, source, model)
+        files.update(trained.files)
+        return trained.factors
+
+    factors = stored_once(out, "factors", FACTOR_SCHEMA, train)
+    return replace(FactorModel.from_table(factors), files=files)

@@ -7,10 +7,11 @@ import pytest
 
 from tablefit.jobs import JOBS
 from tablefit.operators.factorization import FactorSettings, fit_factors, training
+from tablefit.operators.factorization.vector_files import VectorFiles
 from tablefit.runtime import checkpoint
 from tablefit.sources.outputs import Output
 from tablefit.sources.ratings import stored_ratings
-from tests.helpers import records
+from tests.helpers import assert_same_rows, records
 
 N_USERS, N_MOVIES, N_RATINGS, N_REQUESTS = 20_000, 600, 100_000, 30
 RANK = FactorSettings.rank
@@ -107,3 +108,13 @@ def test_the_genre_mix_stores_no_second_copy_of_the_vectors(spark, cinema, monke
     rows = records(JOBS["cluster_genre_mix"](spark, cinema))
     assert sum(row["n_movies"] for row in rows) == N_MOVIES
     assert "features" not in copied
+
+
+@pytest.mark.usefixtures("model")
+def test_a_stream_scores_ratings_from_the_files_of_its_training(spark, cinema, request):
+    expected = JOBS["stream_rating_error"](spark, cinema).toArrow()
+    assert expected["n_scored"].to_pylist() == [200]
+    request.getfixturevalue("tight_budget")
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(VectorFiles, "of", lambda *arguments: pytest.fail("vectors stored again"))
+        assert_same_rows(JOBS["stream_rating_error"](spark, cinema), expected)
