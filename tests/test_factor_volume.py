@@ -8,6 +8,7 @@ import pytest
 from tablefit.jobs import JOBS
 from tablefit.operators.factorization import FactorSettings, fit_factors, training
 from tablefit.operators.factorization.vector_files import VectorFiles
+from tablefit.operators.search import Space, build_index
 from tablefit.runtime import checkpoint
 from tablefit.sources.outputs import Output
 from tablefit.sources.ratings import stored_ratings
@@ -118,3 +119,27 @@ def test_a_stream_scores_ratings_from_the_files_of_its_training(spark, cinema, r
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(VectorFiles, "of", lambda *arguments: pytest.fail("vectors stored again"))
         assert_same_rows(JOBS["stream_rating_error"](spark, cinema), expected)
+
+
+@pytest.mark.usefixtures("model")
+def test_judging_unseen_movies_collects_no_user_vectors(spark, cinema):
+    collected, users = stage_total(spark, "resultSize", lambda: JOBS["holdout_apk"](spark, cinema))
+    assert users.count() > 190
+    assert collected < N_USERS * RANK * 3
+
+
+def points_on_a_line(spark, first: int, end: int):
+    return spark.range(first, end, 1, 2).selectExpr("id", "array(double(id)) AS features")
+
+
+@pytest.mark.usefixtures("tight_budget")
+def test_short_lists_of_excluded_items_are_shuffled_whole(spark):
+    index = build_index(points_on_a_line(spark, 0, 1000), Space(1, "dot"))
+    excluded = spark.range(0, 4000, 1, 2).selectExpr("id DIV 200 AS id", "999 - id % 200 AS match")
+
+    def work():
+        return records(index.search(points_on_a_line(spark, 1, 21), 2, excluded), "id")
+
+    moved, rows = stage_total(spark, "shuffleWriteRecords", work)
+    assert [row["matches"] for row in rows] == [[799, 798]] * 19 + [[999, 998]]
+    assert moved < 400
