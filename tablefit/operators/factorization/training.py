@@ -11,6 +11,7 @@ With any other store, a cogroup brings each block its own copy of the vectors th
 import math
 from collections.abc import Callable, Sequence
 from functools import partial
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -189,10 +190,11 @@ def _alternate_in_files(layout: Layout, settings: FactorSettings) -> FactorModel
     """Only each side's newest files are kept. The last ones stay, as they hold the model."""
     vectors, gram = _start_in_files(layout, settings)
     newest = {"user": vectors}
-    for side in SIDES[::-1] * settings.iterations:
+    for iteration, side in product(range(1, settings.iterations + 1), SIDES[::-1]):
         if side in newest:
             storage.remove(layout.blocks[side].sparkSession, newest[side].address)
-        vectors, gram = _half_step_in_files(layout, side, vectors, settings, gram)
+        is_final = iteration == settings.iterations
+        vectors, gram = _half_step_in_files(layout, side, vectors, settings, gram, is_final)
         newest[side] = vectors
     users, movies = (_read_factors(layout, side, newest[side]) for side in SIDES)
     n_ids = {side: layout.census[side].n_ids for side in SIDES}
@@ -222,6 +224,7 @@ def _half_step_in_files(
     opposite: VectorFiles,
     settings: FactorSettings,
     gram: np.ndarray | None = None,
+    is_final: bool = True,
     travels_on: bool = True,
 ) -> tuple[VectorFiles, np.ndarray | None]:
     """`half_step` from files to files. For implicit feedback, `gram` sums yy' over `opposite`."""
@@ -234,7 +237,7 @@ def _half_step_in_files(
         return _solve_block(block, matrix, rows, settings, gram, finish)
 
     solve_split = partial(_solve_split, rank=settings.rank, gram=gram, finish=finish)
-    return _write_side(layout, side, settings, solve_block, solve_split)
+    return _write_side(layout, side, settings, solve_block, solve_split, is_final)
 
 
 def _write_side(
@@ -243,13 +246,17 @@ def _write_side(
     settings: FactorSettings,
     solve_block: Callable[[RatingBlock], pa.Table],
     solve_split: Callable[[pa.Table], pa.Table],
+    is_final: bool = False,
 ) -> tuple[VectorFiles, np.ndarray | None]:
-    """Solve and store every vector of `side`. For implicit feedback, also sum their yy'."""
-    blocks = layout.blocks[side]
+    """Solve and store every vector of `side`. For implicit feedback, also sum their yy'.
+
+    Only final vectors are stored with their `support`, which no half-step reads.
+    """
+    blocks, unread = layout.blocks[side], ["share"] if is_final else ["share", "support"]
     target = VectorFiles.empty(blocks.sparkSession, settings.rank, layout.n_blocks)
 
     def write(home: int, solved: pa.Table) -> dict:
-        report = {"home": home, "file": target.write(solved.drop("share"))}
+        report = {"home": home, "file": target.write(solved.drop(unread))}
         if settings.implicit:
             vectors = to_matrix(solved["features"].combine_chunks(), settings.rank).astype(float)
             report["share"] = (vectors.T @ vectors).ravel()

@@ -3,8 +3,10 @@
 from dataclasses import replace
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
+from tablefit import storage
 from tablefit.jobs import JOBS
 from tablefit.operators.factorization import FactorSettings, fit_factors, training
 from tablefit.operators.factorization.vector_files import VectorFiles
@@ -143,3 +145,23 @@ def test_short_lists_of_excluded_items_are_shuffled_whole(spark):
     moved, rows = stage_total(spark, "shuffleWriteRecords", work)
     assert [row["matches"] for row in rows] == [[799, 798]] * 19 + [[999, 998]]
     assert moved < 400
+
+
+@pytest.fixture
+def replaced_files(monkeypatch) -> list[pa.Table]:
+    """The contents of the vector files that training removes as it goes."""
+    tables, remove = [], storage.remove
+
+    def note(spark, folder: str) -> None:
+        files = Path(folder.removeprefix("file:")).glob("*.arrow")
+        tables.extend(pa.ipc.open_file(file.read_bytes()).read_all() for file in files)
+        remove(spark, folder)
+
+    monkeypatch.setattr(storage, "remove", note)
+    return tables
+
+
+def test_training_for_predictions_writes_only_what_is_read(spark, cinema, replaced_files):
+    rows = records(JOBS["predict_ratings"](spark, cinema))
+    assert [row["status"] for row in rows] == ["ok"] * N_REQUESTS
+    assert {tuple(table.column_names) for table in replaced_files} == {("id", "features")}
