@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructType
 
-from tablefit.runtime import cached
+from tablefit.runtime import cached, core_count
 from tablefit.tasks import Batches, cut, map_batches, pack, to_matrix, unpack
 
 Summary = TypeVar("Summary")
@@ -27,6 +27,8 @@ Transform = Callable[[np.ndarray], np.ndarray]
 MIN_TASK_VALUES = 2**18
 # No more partial summaries than this are ever collected.
 FAN_IN = 64
+# With this many tasks for each core, uneven ones still finish at about the same time.
+TASKS_PER_CORE = 4
 
 _SUMMARIES = StructType().add("payload", BinaryType())
 
@@ -113,7 +115,9 @@ def cached_blocks(table: DataFrame, width: int, label: str | None = None) -> Ite
     with cached(map_batches(rows.frame, task, "values bigint, payload binary")) as packed:
         counted = packed.select("values", F.spark_partition_id().alias("partition"))
         values, last = counted.agg(F.sum("values"), F.max("partition")).fillna(0).collect()[0]
-        tasks = 1 + min(last, values // MIN_TASK_VALUES)
+        # Each task sends a summary in each pass, so their number follows the cores, not the rows.
+        enough = max(FAN_IN, TASKS_PER_CORE * core_count(table.sparkSession))
+        tasks = min(1 + last, 1 + values // MIN_TASK_VALUES, enough)
         yield replace(rows, frame=packed.coalesce(tasks), read=unpack, partitions=tasks)
 
 

@@ -3,11 +3,13 @@
 from dataclasses import replace
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
 from tablefit import storage
 from tablefit.jobs import JOBS
+from tablefit.operators import blocks, kmeans
 from tablefit.operators.factorization import FactorSettings, fit_factors, training
 from tablefit.operators.factorization.vector_files import VectorFiles
 from tablefit.operators.search import Space, build_index
@@ -165,3 +167,16 @@ def test_training_for_predictions_writes_only_what_is_read(spark, cinema, replac
     rows = records(JOBS["predict_ratings"](spark, cinema))
     assert [row["status"] for row in rows] == ["ok"] * N_REQUESTS
     assert {tuple(table.column_names) for table in replaced_files} == {("id", "features")}
+
+
+def test_a_k_means_pass_over_many_partitions_shuffles_no_summaries(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "MIN_TASK_VALUES", 1)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 4)
+    points = spark.range(0, 800, 1, 80).selectExpr("array(double(id)) AS features")
+    centres = np.array([[0.0], [599.0]])
+    with blocks.cached_blocks(points, 1) as cached:
+        moved, (clustering,) = stage_total(
+            spark, "shuffleWriteRecords", lambda: kmeans.measure(cached, [centres])
+        )
+    assert clustering.sizes.tolist() == [300, 500]
+    assert moved == 0
