@@ -12,7 +12,7 @@ from tablefit.jobs import JOBS
 from tablefit.operators import blocks, kmeans
 from tablefit.operators.factorization import FactorSettings, fit_factors, training
 from tablefit.operators.factorization.vector_files import VectorFiles
-from tablefit.operators.search import Space, build_index
+from tablefit.operators.search import Space, build_index, nearest
 from tablefit.runtime import checkpoint
 from tablefit.sources.outputs import Output
 from tablefit.sources.ratings import stored_ratings
@@ -180,3 +180,47 @@ def test_a_k_means_pass_over_many_partitions_shuffles_no_summaries(spark, monkey
         )
     assert clustering.sizes.tolist() == [300, 500]
     assert moved == 0
+
+
+@pytest.mark.parametrize("copies", [0, 300])
+def test_a_search_shuffles_only_the_vectors_with_many_copies(spark, copies):
+    features = f"transform(sequence(1, {RANK}), at -> sin(at * greatest(id, {copies})))"
+    items = spark.range(0, 3000, 1, 3).selectExpr("id", f"{features} AS features")
+
+    def work():
+        return records(nearest(items.where("id = 7"), items, Space(RANK, "euclidean"), 3))
+
+    moved, (row,) = stage_total(spark, "shuffleWriteBytes", work)
+    vectors = np.array([item["features"] for item in records(items, "id")])
+    distances = ((vectors - vectors[7]) ** 2).sum(axis=1)
+    assert row["matches"] == np.argsort(distances, kind="stable")[:3].tolist()
+    assert moved < 3000 * RANK
+
+
+def counted(frame, counter):
+    """`frame`, adding its number of rows to `counter` whenever it is computed."""
+
+    def task(batches):
+        for batch in batches:
+            counter.add(len(batch))
+            yield batch
+
+    return frame.mapInArrow(task, frame.schema)
+
+
+def queries_searched(spark, source, name: str) -> int:
+    counter = spark.sparkContext.accumulator(0)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(
+            f"{JOBS[name].__module__}.nearest",
+            lambda *arguments, **options: counted(nearest(*arguments, **options), counter),
+        )
+        rows = records(JOBS[name](spark, source))
+    assert len(rows) == 10 * N_REQUESTS
+    assert all(row["title"] == f"Film {row['movie_id']}" for row in rows)
+    return counter.value
+
+
+@pytest.mark.usefixtures("model", "tight_budget")
+def test_recommending_from_a_large_catalogue_searches_once(spark, cinema):
+    assert queries_searched(spark, cinema, "recommend_titles") == N_REQUESTS
