@@ -42,7 +42,9 @@ def similar_movies(
     nonzero = is_nonzero(F.col("features"))
     queries = factors.vectors_of("movie", requested(spark, source, "movie_id")).where(nonzero)
     movies = factors.vectors("movie").where(nonzero)
-    found = ranked(nearest(queries, movies, Space(factors.rank, "cosine"), k, exclude_self=True))
+    best = nearest(queries, movies, Space(factors.rank, "cosine"), k, exclude_self=True)
+    # Joining a large catalogue reads the lists twice, which must not repeat the search.
+    found = ranked(checkpoint(best))
     lists = found.selectExpr("id AS query_id", "rank", "match AS movie_id", "score AS similarity")
     return lookup(lists, movie_titles(spark, source), "movie_id").select(*lists.columns, "title")
 

@@ -224,3 +224,8 @@ def queries_searched(spark, source, name: str) -> int:
 @pytest.mark.usefixtures("model", "tight_budget")
 def test_recommending_from_a_large_catalogue_searches_once(spark, cinema):
     assert queries_searched(spark, cinema, "recommend_titles") == N_REQUESTS
+
+
+@pytest.mark.usefixtures("model", "tight_budget")
+def test_finding_similar_movies_in_a_large_catalogue_searches_once(spark, cinema):
+    assert queries_searched(spark, cinema, "similar_movies") == N_REQUESTS
