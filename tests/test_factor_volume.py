@@ -229,3 +229,11 @@ def test_recommending_from_a_large_catalogue_searches_once(spark, cinema):
 @pytest.mark.usefixtures("model", "tight_budget")
 def test_finding_similar_movies_in_a_large_catalogue_searches_once(spark, cinema):
     assert queries_searched(spark, cinema, "similar_movies") == N_REQUESTS
+
+
+def test_delivered_vectors_are_written_compactly_and_without_loss(spark, cinema, model, tmp_path):
+    JOBS["als_fit_implicit"](spark, cinema, str(tmp_path))
+    assert parquet_bytes(tmp_path) < (N_USERS + N_MOVIES) * RANK * 5
+    for side in ("user", "movie"):
+        written = spark.read.parquet(str(tmp_path / f"{side}_vectors")).select("id", "features")
+        assert records(written, "id") == records(model.vectors(side), "id")
