@@ -1,11 +1,12 @@
 """Arranging rated pairs into blocks of bounded size, once by user and once by movie.
 
 An id normally has all its pairs in one block. One with too many is split: its pairs are dealt out
-to several blocks by a hash of the partner. Pairs reach their blocks in a single shuffle, as arrays,
-which take far less space and time than a row for each.
+to several blocks by a hash of the partner. Pairs reach their blocks in a single shuffle, as
+compressed arrays, which take far less space and time than a row for each.
 """
 
 import math
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
@@ -29,10 +30,7 @@ MAX_BLOCK_PAIRS = 1_000_000
 MIN_BLOCK_PAIRS = 75_000
 
 # The `Pairs` that one stretch of the ratings holds for one block. `side` is a place in `SIDES`.
-_DEALT = """
-    side int, block int,
-    ids array<bigint>, partners array<bigint>, counts array<bigint>, totals array<double>
-"""
+_DEALT = "side int, block int, size bigint, pairs binary"
 
 _BLOCKS = """
     side string, block int, ids array<bigint>, is_split array<boolean>, bounds array<bigint>,
@@ -59,6 +57,22 @@ class Pairs(NamedTuple):
         counts = np.bincount(places, self.counts).astype(np.int64)
         return Pairs(ids[id_at], partners[partner_at], counts, np.bincount(places, self.totals))
 
+    @classmethod
+    def merged(cls, parts: Sequence["Pairs"]) -> "Pairs":
+        return cls(*map(np.concatenate, zip(*parts))).summed()
+
+    def compressed(self) -> bytes:
+        """The values' first bytes come first, then their second, as most of them hardly vary."""
+        planes = np.stack([part.view(np.uint8).reshape(-1, 8).T for part in self])
+        return pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+    @classmethod
+    def decompressed(cls, data: bytes, size: int) -> "Pairs":
+        shape = len(cls._fields), 8, size
+        planes = np.frombuffer(pa.decompress(data, math.prod(shape), "zstd"), np.uint8)
+        ids, partners, counts, totals = planes.reshape(shape).mT.copy().view(np.int64)[:, :, 0]
+        return cls(ids, partners, counts, totals.view(np.float64))
+
 
 class RatingBlock(NamedTuple):
     """The pairs of some ids of one side. Split ids, which have pairs elsewhere too, come last.
@@ -151,7 +165,7 @@ def arrange(
     deal = partial(_deal, placements=placements, block_pairs=block_pairs)
     # Each block gets a task of its own, which hashing the block numbers would not ensure.
     dealt = map_batches(ratings, deal, _DEALT).repartitionById(n_blocks, "block")
-    pack = partial(_pack, placements=placements, routed=routed)
+    pack = partial(_pack, placements=placements, block_pairs=block_pairs, routed=routed)
     schema = _ROUTED_BLOCKS if routed else _UNROUTED_BLOCKS
     packed = checkpoint(map_batches(dealt, pack, schema), release_shuffles=True)
     sides = [packed.where(F.col("side") == side).drop("side") for side in SIDES]
@@ -195,22 +209,24 @@ def _deal(batches: Batches, placements: list[Placement], block_pairs: int) -> Ba
             blocks = placements[side].blocks(pairs.ids, pairs.partners)
             numbers, sizes = np.unique(blocks, return_counts=True)
             order = np.argsort(blocks, kind="stable")
-            arrays = {name: to_lists(sizes, part[order]) for name, part in pairs._asdict().items()}
-            yield pa.record_batch({"side": np.full_like(numbers, side), "block": numbers, **arrays})
+            parts = (np.split(part[order], sizes.cumsum()[:-1]) for part in pairs)
+            data = pa.array([Pairs(*arrays).compressed() for arrays in zip(*parts)], pa.binary())
+            sides = np.full_like(numbers, side)
+            yield pa.record_batch({"side": sides, "block": numbers, "size": sizes, "pairs": data})
 
 
-def _pack(batches: Batches, placements: list[Placement], routed: bool) -> Batches:
+def _pack(batches: Batches, placements: list[Placement], block_pairs: int, routed: bool) -> Batches:
     """Build a block for each side. Repeats are summed as they arrive, so they can't pile up."""
-    held = {}
+    held, arrived = defaultdict(list), Counter()
     for batch in batches:
-        for side in pc.unique(batch["side"]).to_pylist():
-            dealt = batch.filter(pc.equal(batch["side"], side))
-            arrived = [dealt[name].flatten().to_numpy() for name in Pairs._fields]
-            place = side, dealt["block"][0]
-            if place in held:
-                arrived = map(np.concatenate, zip(held[place], arrived))
-            held[place] = Pairs(*arrived).summed()
-    for (side, number), pairs in held.items():
+        for dealt in batch.to_pylist():
+            place = dealt["side"], np.int32(dealt["block"])
+            held[place].append(Pairs.decompressed(dealt["pairs"], dealt["size"]))
+            arrived[place] += dealt["size"]
+            if arrived[place] > 2 * block_pairs:
+                held[place], arrived[place] = [Pairs.merged(held[place])], 0
+    for side, number in list(held):
+        pairs = Pairs.merged(held.pop((side, number)))
         opposite = placements[1 - side] if routed else None
         parts = _rating_block(pairs, placements[side], opposite)._asdict().items()
         arrays = {name: to_lists([len(part)], part) for name, part in parts if part is not None}

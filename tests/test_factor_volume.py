@@ -11,6 +11,7 @@ from tablefit import storage
 from tablefit.jobs import JOBS
 from tablefit.operators import blocks, kmeans
 from tablefit.operators.factorization import FactorSettings, fit_factors, training
+from tablefit.operators.factorization.layout import Pairs, arrange
 from tablefit.operators.factorization.vector_files import VectorFiles
 from tablefit.operators.search import Space, build_index, nearest
 from tablefit.runtime import checkpoint
@@ -237,3 +238,21 @@ def test_delivered_vectors_are_written_compactly_and_without_loss(spark, cinema,
     for side in ("user", "movie"):
         written = spark.read.parquet(str(tmp_path / f"{side}_vectors")).select("id", "features")
         assert records(written, "id") == records(model.vectors(side), "id")
+
+
+def test_ratings_reach_their_blocks_in_a_few_bytes_each(spark, cinema):
+    def work():
+        with arrange(stored_ratings(spark, cinema), routed=False) as layout:
+            return [records(side.select("counts")) for side in layout.blocks.values()]
+
+    moved, sides = stage_total(spark, "shuffleWriteBytes", work)
+    assert [sum(sum(block["counts"]) for block in side) for side in sides] == [N_RATINGS] * 2
+    assert moved < 10 * N_RATINGS
+
+
+@pytest.mark.parametrize("size", [1, 3])
+def test_compressed_pairs_keep_every_bit(size):
+    ids, totals = np.array([-(2**63), 2**63 - 1, 0]), np.array([-0.1, 1e300, 5e-324])
+    pairs = Pairs(*(part[:size] for part in (ids, ~ids, np.array([1, 2**40, 3]), totals)))
+    for part, restored in zip(pairs, Pairs.decompressed(pairs.compressed(), size)):
+        np.testing.assert_array_equal(restored, part, strict=True)
