@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from tablefit.functions.vectors import unrolled_dot
 from tablefit.operators.factorization.vector_files import VectorFiles, can_map_files
 from tablefit.operators.joins import TableSize, lookup
-from tablefit.runtime import broadcast_budget, core_count
+from tablefit.runtime import broadcast_budget, core_count, small_table
 from tablefit.tasks import Batches, cut, gathered, map_batches, to_arrow
 
 # `support` counts an id's ratings, or for implicit feedback its distinct partners.
@@ -48,6 +48,13 @@ class FactorModel:
         """`id, features` of every `user` or `movie`."""
         return self.factors.where(F.col("side") == side).select("id", "features")
 
+    def one_vector(self, side: str, wanted: int) -> DataFrame:
+        """`id, features` of one id, if it has a vector. Files are not scanned for it."""
+        if side not in self.files:
+            return self.vectors(side).where(F.col("id") == wanted)
+        asked = small_table(self.factors.sparkSession, [(wanted,)], "id bigint")
+        return self.with_vectors(side, asked)
+
     def vectors_of(self, side: str, wanted: DataFrame) -> DataFrame:
         """The vectors of the distinct ids in the single column of `wanted`.
 

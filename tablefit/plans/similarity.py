@@ -24,8 +24,8 @@ def movie_cosine(
     spark: SparkSession, source: Source, *, movie_id: int = 567, model: str | None = None
 ) -> DataFrame:
     """Measure how similar every movie's learned vector is to that of one chosen movie."""
-    movies = rating_model(spark, source, model).vectors("movie")
-    chosen = movies.where(F.col("id") == movie_id).collect()
+    factors = rating_model(spark, source, model)
+    movies, chosen = factors.vectors("movie"), factors.one_vector("movie", movie_id).collect()
     similarity = cosine(F.col("features"), constant(chosen[0].features if chosen else []))
     return movies.where(F.lit(bool(chosen))).select(
         F.lit(movie_id).cast("bigint").alias("query_id"),

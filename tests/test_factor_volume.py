@@ -256,3 +256,25 @@ def test_compressed_pairs_keep_every_bit(size):
     pairs = Pairs(*(part[:size] for part in (ids, ~ids, np.array([1, 2**40, 3]), totals)))
     for part, restored in zip(pairs, Pairs.decompressed(pairs.compressed(), size)):
         np.testing.assert_array_equal(restored, part, strict=True)
+
+
+@pytest.fixture
+def vectors_scanned(spark, trained, monkeypatch) -> dict:
+    """Counters of the rows that a job reads from each side of its model's table."""
+    counters = {side: spark.sparkContext.accumulator(0) for side in ("user", "movie")}
+    users, movies = (
+        counted(trained.factors.where(f"side = '{side}'"), counter).selectExpr(
+            f"'{side}' AS side", "id", "support", "features"
+        )
+        for side, counter in counters.items()
+    )
+    watched = replace(trained, factors=users.union(movies))
+    monkeypatch.setattr(training, "fit_factor_models", lambda *arguments: [watched])
+    return counters
+
+
+def test_comparing_all_movies_with_one_reads_them_once(spark, cinema, vectors_scanned):
+    rows = records(JOBS["movie_cosine"](spark, cinema, movie_id=7), "movie_id")
+    assert len(rows) == N_MOVIES and rows[7]["similarity"] == pytest.approx(1)
+    assert not records(JOBS["movie_cosine"](spark, cinema, movie_id=N_MOVIES))
+    assert (vectors_scanned["user"].value, vectors_scanned["movie"].value) == (0, N_MOVIES)
