@@ -278,3 +278,18 @@ def test_comparing_all_movies_with_one_reads_them_once(spark, cinema, vectors_sc
     assert len(rows) == N_MOVIES and rows[7]["similarity"] == pytest.approx(1)
     assert not records(JOBS["movie_cosine"](spark, cinema, movie_id=N_MOVIES))
     assert (vectors_scanned["user"].value, vectors_scanned["movie"].value) == (0, N_MOVIES)
+
+
+def test_a_report_on_one_user_reads_no_other_user(spark, cinema, vectors_scanned):
+    rows = records(JOBS["user_report"](spark, cinema, user_id=7))
+    assert len(rows) == 15 and all(row["title"] == f"Film {row['movie_id']}" for row in rows)
+    assert (vectors_scanned["user"].value, vectors_scanned["movie"].value) == (0, N_MOVIES)
+
+
+@pytest.mark.usefixtures("model", "tight_budget")
+def test_a_report_on_one_user_shuffles_only_the_movies_that_it_shows(spark, cinema):
+    moved, report = stage_total(
+        spark, "shuffleWriteRecords", lambda: JOBS["user_report"](spark, cinema, user_id=7)
+    )
+    assert report.count() == 15
+    assert moved < N_MOVIES / 2
