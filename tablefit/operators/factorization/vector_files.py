@@ -75,7 +75,7 @@ class VectorFiles:
             for batch in batches:
                 homes = batch["id"].to_pylist()
                 names = (name for home, name in self.files if home in homes)
-                yield from cut(map(self._open, names), self.rank)
+                yield from map(_with_list_size, cut(map(self._open, names), self.rank))
 
         return map_batches(spark.range(self.n_homes, numPartitions=self.n_homes), task, schema)
 
@@ -88,6 +88,7 @@ class VectorFiles:
         batch = pa.record_batch(columns, schema=rows.schema)
         if (batch["features"].value_lengths().to_numpy(zero_copy_only=False) != self.rank).any():
             raise ValueError(f"every vector must hold {self.rank} values")
+        batch = _with_list_size(batch, self.rank)
         with store.open_output_stream(f"{folder}/{name}") as sink:
             with pa.ipc.new_file(sink, batch.schema) as writer:
                 writer.write_batch(batch)
@@ -118,3 +119,9 @@ class VectorFiles:
         store, folder = storage.open_in_task(self.address)
         with store.open_input_file(f"{folder}/{name}") as source:
             return pa.ipc.open_file(source).get_batch(0)
+
+
+def _with_list_size(batch: pa.RecordBatch, size: int = -1) -> pa.RecordBatch:
+    """Files hold `features` of a fixed `size`, which need no offsets. Spark takes plain lists."""
+    features = batch["features"].cast(pa.list_(batch["features"].type.value_type, size))
+    return batch.set_column(batch.schema.get_field_index("features"), "features", features)

@@ -293,3 +293,16 @@ def test_a_report_on_one_user_shuffles_only_the_movies_that_it_shows(spark, cine
     )
     assert report.count() == 15
     assert moved < N_MOVIES / 2
+
+
+def test_training_for_a_summary_writes_bare_ids_and_values(spark, cinema, replaced_files):
+    rows = records(JOBS["factor_summary"](spark, cinema), "side")
+    assert [row["n"] for row in rows] == [N_MOVIES] * RANK + [N_USERS] * RANK
+    assert {table.nbytes / len(table) for table in replaced_files} == {8 + 8 * RANK, 8 + 4 * RANK}
+
+
+def test_a_file_of_several_batches_is_read_back_unchanged(spark, trained):
+    users = trained.vectors("user")
+    stored = VectorFiles.of(users, RANK, 1).table(spark, "id bigint, features array<double>")
+    looked_up = trained.with_vectors("user", spark.range(N_USERS))
+    assert records(stored, "id") == records(looked_up, "id")
